@@ -1,0 +1,161 @@
+"""Parquet tables that are replaced, whole or partition by partition, without a gap.
+
+Overwriting a Parquet folder deletes first and writes second, so a job that dies in between loses the table,
+and no job can read what it is replacing. Here each write goes to a new subfolder, and a small numbered file
+then says which subfolders make up the table::
+
+    daily/edition-0000000001.json
+    daily/edition-0000000002.json       day 18 is in write w1c..., day 19 in write w9f...
+    daily/write=w1c.../day=2024-03-18/
+    daily/write=w1c.../day=2024-03-19/
+    daily/write=w9f.../day=2024-03-19/
+
+A table has one writer at a time.
+"""
+
+import json
+import time
+from collections import deque
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from hazeline.operators.joins import same_keys
+from hazeline.sources.folders import Folder
+
+
+@dataclass(frozen=True)
+class Edition:
+    """One state of a table. `writes` names the write that holds each partition, `loads` what went in."""
+
+    number: int
+    schema: dict
+    writes: dict[str, str]
+    loads: list[str]
+
+
+def _file_name(number: int) -> str:
+    return f"edition-{number:010d}.json"
+
+
+class EditionTable:
+    """A replaceable table at `path`, with one folder per value of `partition_by` if that is given.
+
+    A long-running job removes its own superseded writes after `grace_seconds`, the time that readers have to
+    finish. What earlier runs wrote is never removed; `superseded` lists it.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str | None = None, grace_seconds: float = 3600
+    ) -> None:
+        self.spark = spark
+        self.partition_by = partition_by
+        self._grace_seconds = grace_seconds
+        self._folder = Folder(spark, path)
+        self._current: Edition | None = None
+        self._retired: deque[tuple[float, str]] = deque()
+
+    def current(self) -> Edition | None:
+        """The latest committed edition, if any."""
+        if self._current is None or self._folder.has(_file_name(self._current.number + 1)) or self._gone():
+            names = [name for name in self._folder.names() if name.startswith("edition-")]
+            self._current = Edition(**json.loads(self._folder.read_text(names[-1]))) if names else None
+        return self._current
+
+    def _gone(self) -> bool:
+        return not self._folder.has(_file_name(self._current.number))
+
+    def read(self, edition: Edition | None = None) -> DataFrame:
+        """The rows of the current edition, or of a staged one."""
+        edition = edition or self.current()
+        if edition is None:
+            raise FileNotFoundError(f"{self._folder.path} holds no table")
+        schema = StructType.fromJson(edition.schema)
+        paths = [self._folder.child(f"{write}/{partition}") for partition, write in edition.writes.items()]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self._folder.path)
+        return reader.parquet(*paths).select(*schema.names)
+
+    def read_touched(self, changes: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that `changes` has rows for. No other folder is scanned."""
+        touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
+        partition = F.col(self.partition_by)
+        wanted = partition.isin([value for value in touched if value is not None])
+        return self.read().where(wanted | partition.isNull() if None in touched else wanted)
+
+    def stage(self, rows: DataFrame, keep_others: bool = False, load: str | None = None) -> Edition:
+        """Write `rows`, partitioned as they are, without showing them to readers yet.
+
+        With `keep_others`, partitions that `rows` has nothing for carry over.
+        """
+        before = self.current() or Edition(0, {}, {}, [])
+        write = self._folder.reserve("write=w")
+        rows.write.parquet(self._folder.child(write), partitionBy=self.partition_by)
+        partitions = [""]
+        if self.partition_by:
+            partitions = [name for name in self._folder.names(write) if name.startswith(self.partition_by)]
+        return Edition(
+            number=before.number + 1,
+            schema=rows.schema.jsonValue(),
+            writes=(before.writes if keep_others else {}) | dict.fromkeys(partitions, write),
+            loads=before.loads if load is None else [*before.loads, load],
+        )
+
+    def commit(self, edition: Edition) -> None:
+        """Let a staged edition take over. Fails if another one did since it was staged."""
+        before = self.current()
+        if edition.number != (before.number if before else 0) + 1:
+            raise FileExistsError(f"{self._folder.path} changed since edition {edition.number} was staged")
+        self._folder.create_text(_file_name(edition.number), json.dumps(asdict(edition)))
+        self._current = edition
+        if before:
+            self._retire({_file_name(before.number), *before.writes.values()} - {*edition.writes.values()})
+
+    def _retire(self, names: set[str]) -> None:
+        now = time.monotonic()
+        self._retired.extend((now, name) for name in names if self._folder.made(name))
+        while self._retired and now - self._retired[0][0] >= self._grace_seconds:
+            self._folder.remove_own(self._retired.popleft()[1])
+
+    def superseded(self) -> list[str]:
+        """The writes that the current edition does not use, for a retention job to remove."""
+        edition = self.current()
+        used = set(edition.writes.values()) if edition else set()
+        names = [name for name in self._folder.names() if name.startswith("write=") and name not in used]
+        return [self._folder.child(name) for name in names]
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Few files per partition; adaptive execution still splits a large partition over many tasks."""
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+
+    def replace(self, rows: DataFrame, load: str | None = None) -> None:
+        """Make `rows` the whole table."""
+        self.commit(self.stage(self._gathered(rows), load=load))
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that `rows` has rows for and keep the others."""
+        self.commit(self.stage(self._gathered(rows), keep_others=True))
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Rewrite the partitions that `changes` touches as `combine(stored rows, changes)`."""
+        if self.current() is None:
+            self.replace(combine(changes.limit(0), changes))
+            return
+        changes.persist()
+        try:
+            self.replace_partitions(combine(self.read_touched(changes), changes))
+        finally:
+            changes.unpersist()
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Insert `changes`, replacing stored rows with the same keys. Repeating it has no effect."""
+
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            stored, new = stored.alias("stored"), new.alias("new")
+            return stored.join(new, same_keys("stored", "new", keys), "anti").unionByName(new)
+
+        self.merge(changes, combine)
