@@ -60,6 +60,13 @@ def start_ingest_with_quarantine(
         raise
 
 
+def stored_by_country(table: AppendTable) -> DataFrame:
+    """Control totals per country for the table as it is now, to confirm that a restart lost and doubled nothing."""
+    return table.read().groupBy("country").agg(
+        F.count("*").alias("row_count"), F.sum("pm10").alias("pm10_sum"), F.max("ts").alias("last_ts")
+    )
+
+
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the retained topic into a new observations table and return that."""
     out = fresh_path(spark, "ingest")
