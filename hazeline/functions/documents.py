@@ -80,3 +80,28 @@ def parse_document(text: str, shape: Shape) -> Column:
     return F.expr(f"""explode(transform(array({first_try}), attempt -> CASE
         WHEN attempt.fault IS NULL THEN IF(attempt.whole, attempt.doc, NULL)
         WHEN {_is_json(text)} THEN {second_try} END))""")
+
+
+def blank_values(text: str) -> Column:
+    """Valid JSON with 0 in place of every text or number, leaving its member names and nesting."""
+    string = r'"(?:[^"\\]++|\\.)*+"'
+    names_and_punctuation = rf'(?:[^-"\d]++|{string}\s*+:)*+'
+    return F.regexp_replace(text, rf"\G({names_and_punctuation})(?:{string}|[-+.\deE]++)", "$1 0")
+
+
+def _undeclared_paths(text: str, shape: dict | list, prefix: str) -> str:
+    if isinstance(shape, list):
+        items = f"coalesce(from_json({text}, 'array<string>'), array())"
+        return f"flatten(transform({items}, item -> {_undeclared_paths('item', shape[0], prefix)}))"
+    declared = ", ".join(f"'{name}'" for name in shape)
+    found = [f"transform(array_except(map_keys(members), array({declared})), name -> '{prefix}' || name)"]
+    for name, member in shape.items():
+        if not isinstance(member, str):
+            found.append(_undeclared_paths(f"members['{name}']", member, f"{prefix}{name}."))
+    if_object = f"array_compact(array(from_json({text}, 'map<string, string>')))"
+    return f"flatten(transform({if_object}, members -> concat({', '.join(found)})))"
+
+
+def undeclared_paths(text: str, shape: Shape) -> Column:
+    """The distinct dotted paths of the members in `text` that `shape` does not declare at their place."""
+    return F.array_distinct(F.expr(_undeclared_paths(text, shape, "")))

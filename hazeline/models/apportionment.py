@@ -88,7 +88,8 @@ def apportion(rows: DataFrame, tracers: Mapping[str, Mapping[str, float]] = TRAC
     # Measured against its own mean, a trace gas counts as much as carbon monoxide.
     means = samples.selectExpr(*(f"sum({name} * n) / sum(n)" for name in POLLUTANTS)).first()
     scales = [mean or 1.0 for mean in means]
-    scaled = samples.select("country", "n", *((F.col(name) / scale).alias(name) for name, scale in zip(POLLUTANTS, scales)))
+    scaled = samples.withColumns({name: F.col(name) / scale for name, scale in zip(POLLUTANTS, scales)})
+    scaled = scaled.select("country", "n", *POLLUTANTS)
     profiles = np.array([[emits.get(name, 0.0) for name in POLLUTANTS] for emits in tracers.values()])
     if means[0] is not None:
         profiles = learn_profiles(scaled, profiles)
@@ -109,7 +110,8 @@ def apportion(rows: DataFrame, tracers: Mapping[str, Mapping[str, float]] = TRAC
         for name, amount in zip(POLLUTANTS, amounts)
     )
     explained = F.sum("contribution").over(Window.partitionBy("country", "pollutant"))
-    return countries.selectExpr("country", f"inline(array({parts}))").withColumn("share", F.try_divide("contribution", explained))
+    contributions = countries.selectExpr("country", f"inline(array({parts}))")
+    return contributions.withColumn("share", F.try_divide("contribution", explained))
 
 
 def source_apportionment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from hazeline.functions.clock import DAY, HOUR
 from hazeline.operators.selection import having
 from hazeline.schemas import PM10_LIMIT
 from hazeline.sources.tables import analysed
-from hazeline.workspace import fresh_path
+from hazeline.workspace import checkpoint, fresh_path
 
 HOLDOUT_FROM = datetime(2024, 3, 4, tzinfo=UTC)
 
@@ -40,23 +39,24 @@ _FEATURES = {
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", *(f"{definition} AS {name}" for name, definition in _FEATURES.items()))
+    """Hashing needs no vocabulary, so a place that training never saw is no error."""
+    inputs = rows.selectExpr("*", *(f"{definition} AS {name}" for name, definition in _FEATURES.items()))
+    return FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=2**13).transform(inputs)
 
 
 def train_exceedance_model(rows: DataFrame, target: str, limit: float = PM10_LIMIT) -> None:
     """Fit a logistic regression on weather, place and local hour, and save it in the new folder `target`."""
-    examples = _with_features(having(rows, "pm10")).withColumn("label", (F.col("pm10") > limit).cast("double"))
+    known = _with_features(having(rows, "pm10"))
+    examples = checkpoint(known.selectExpr("features", f"double(pm10 > {limit}) AS label"))
     if examples.isEmpty():
         raise ValueError("There are no rows with PM10 to learn from")
-    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=2**13)
     # Without standardisation the penalty pulls seldom-visited cells towards their area and country.
-    regression = LogisticRegression(regParam=1e-3, standardization=False, maxIter=30, tol=1e-3)
-    Pipeline(stages=[hasher, regression]).fit(examples).save(target)
+    LogisticRegression(regParam=1e-3, standardization=False, maxIter=30, tol=1e-3).fit(examples).save(target)
 
 
 def score_exceedance(rows: DataFrame, model_path: str) -> DataFrame:
     """Add the saved model's `probability` that PM10 is above the limit. Any input may be null."""
-    scored = PipelineModel.load(model_path).transform(_with_features(rows))
+    scored = LogisticRegressionModel.load(model_path).transform(_with_features(rows))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
 
 

@@ -82,7 +82,7 @@ def backtest(rows: DataFrame, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
     if training.count() > 2 * len(_PREDICTORS):
         later = LinearRegression(regParam=1e-3, solver="normal").fit(training).transform(later)
         forecast = "expm1(least(prediction, 700))"
-    return later.selectExpr("country", "day", "actual_pm10", "previous_pm10", f"greatest({forecast}, 0) AS forecast_pm10")
+    return later.selectExpr(*days.drop("features").columns, f"greatest({forecast}, 0) AS forecast_pm10")
 
 
 def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

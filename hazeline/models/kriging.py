@@ -49,7 +49,8 @@ def daily_cells(rows: DataFrame, spacing: float) -> DataFrame:
     return (
         having(rows, "lat", "lon", "pollution_dt")
         .where("pm10 >= 0 AND abs(lat) <= 90 AND abs(lon) <= 180")
-        .groupBy(reading_day().alias("day"), F.expr(f"floor(lat / {spacing}) AS y"), F.expr(f"floor(lon / {spacing}) AS x"))
+        .withColumns({"day": reading_day(), "y": F.floor(F.col("lat") / spacing), "x": F.floor(F.col("lon") / spacing)})
+        .groupBy("day", "y", "x")
         .agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), F.log1p(F.avg("pm10")).alias("level"))
     )
 
@@ -65,7 +66,11 @@ def empirical_variogram(cells: DataFrame, bin_km: float) -> DataFrame:
         placed.join(moved.hint("merge"), ["day", "y", "x"])
         .withColumn("km", chord("at", "other_at") * EARTH_RADIUS_KM)
         .groupBy(F.floor(F.col("km") / bin_km).alias("bin"))
-        .agg(F.avg("km").alias("km"), F.expr("avg(pow(level - other_level, 2)) / 2 AS gamma"), F.count("*").alias("pairs"))
+        .agg(
+            F.avg("km").alias("km"),
+            F.expr("avg(pow(level - other_level, 2)) / 2 AS gamma"),
+            F.count("*").alias("pairs"),
+        )
     )
 
 
@@ -118,7 +123,8 @@ def predict_surface(cells: DataFrame, model: Covariance, spacing: float, box: Bo
     for axis, low, high in (("y", box.south, box.north), ("x", box.west, box.east)):
         reached = f"sequence(floor(({axis} - {MARGIN}) / {TILE}), floor(({axis} + {MARGIN}) / {TILE}))"
         first, last = (math.floor(edge / spacing / TILE) for edge in (low, high))
-        cells = cells.selectExpr("*", f"explode({reached}) AS tile_{axis}").where(F.col(f"tile_{axis}").between(first, last))
+        cells = cells.selectExpr("*", f"explode({reached}) AS tile_{axis}")
+        cells = cells.where(F.col(f"tile_{axis}").between(first, last))
     # The work per tile is large next to its bytes, so adaptive execution must not merge these partitions.
     tile = ["day", "tile_y", "tile_x"]
     tiles = cells.repartition(4 * cells.sparkSession.sparkContext.defaultParallelism, *tile).groupBy(*tile)

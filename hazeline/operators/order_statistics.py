@@ -16,17 +16,19 @@ from hazeline.operators.selection import having
 _BANDS_PER_E = 1024
 
 
-def _histogram(rows: DataFrame, keys: Sequence[str], value: str, counts: Mapping[str, Column]) -> DataFrame:
-    extra = [F.count_if(condition).alias(name) for name, condition in counts.items()]
-    histogram = having(rows, value).groupBy(*keys, value).agg(F.count("*").alias("_copies"), *extra)
-    return histogram.selectExpr("*", f"floor(signum({value}) * log1p(abs(double({value}))) * {_BANDS_PER_E}) AS _band")
+def _histogram(rows: DataFrame, keys: Sequence[str | Column], value: str, weight: str = "1L") -> DataFrame:
+    histogram = having(rows, value).groupBy(*keys, value).agg(F.expr(f"sum({weight}) AS _copies"))
+    band = f"floor(signum({value}) * log1p(abs(double({value}))) * {_BANDS_PER_E}) AS _band"
+    return histogram.selectExpr("*", band)
 
 
 def _bands(histogram: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
     """Per band the positions `_before` + 1 to `_through` that it covers, and its group's totals."""
     group = Window.partitionBy(*keys)
     through = F.sum("_copies").over(group.orderBy("_band"))
-    sizes = histogram.groupBy(*keys, "_band").agg(*(F.sum(name).alias(name) for name in ("_copies", *counts)))
+    sizes = histogram.groupBy(*keys, "_band").agg(
+        F.sum("_copies").alias("_copies"), *(F.expr(f"sum(IF({name}, _copies, 0)) AS {name}") for name in counts)
+    )
     return sizes.select(
         *keys,
         "_band",
@@ -56,14 +58,17 @@ def values_at(
     value: str,
     positions: Mapping[str, str],
     counts: Mapping[str, Column] | None = None,
+    weight: str = "1L",
 ) -> DataFrame:
     """Per group, the number `n` of non-null values and the values at given places in ascending order.
 
     `positions` maps result columns to SQL in terms of `n`, counting from 1. `counts` maps further result
-    columns to conditions, whose rows are counted in the same pass. Only bands holding a position are opened.
+    columns to conditions, whose rows are counted in the same pass. `weight` names a column that says how
+    many rows each stands for. Only the bands that hold a position are opened.
     """
     counts = counts or {}
-    histogram = _histogram(rows, keys, value, counts)
+    flags = [condition.alias(name) for name, condition in counts.items()]
+    histogram = _histogram(rows, [*keys, *flags], value, weight)
     holds_position = " OR ".join(f"(_before < {at} AND {at} <= _through)" for at in positions.values())
     bands = _bands(histogram, keys, list(counts)).where(holds_position)
     return (
@@ -73,14 +78,14 @@ def values_at(
     )
 
 
-def medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def medians(rows: DataFrame, keys: Sequence[str], value: str, name: str, weight: str = "1L") -> DataFrame:
     """The exact median per group; of an even number of values, the mean of the middle two."""
-    middle = values_at(rows, keys, value, {"_low": "(n + 1) div 2", "_high": "n div 2 + 1"})
+    middle = values_at(rows, keys, value, {"_low": "(n + 1) div 2", "_high": "n div 2 + 1"}, weight=weight)
     return middle.selectExpr(*keys, f"_low / 2 + _high / 2 AS {name}")
 
 
 def average_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group and distinct non-null value, `rank`: the mean of the positions that its copies take."""
-    histogram = _histogram(rows, keys, value, {})
+    histogram = _histogram(rows, keys, value)
     positions = _last_positions(histogram, _bands(histogram, keys, []), keys, value)
     return positions.selectExpr(*keys, value, "_last - (_copies - 1) / 2 AS rank")

@@ -17,3 +17,8 @@ def exclude_countries(rows: DataFrame, codes: Sequence[str] = EXCLUDED_COUNTRIES
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """Keep rows with a value in all `columns`. Unlike `dropna`, this filter reaches the Parquet scan."""
     return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+
+
+def without_error_marks(rows: DataFrame, *pollutants: str) -> DataFrame:
+    """Turn negative concentrations, with which the provider marks errors, into nulls."""
+    return rows.withColumns({name: F.expr(f"IF({name} >= 0, {name}, NULL)") for name in pollutants})

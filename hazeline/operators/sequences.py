@@ -80,18 +80,13 @@ def trailing_sums(rows: DataFrame, keys: Sequence[str], time: str, span: int, co
     return twice.selectExpr(*keys, time, "_carried", *sums).where("NOT _carried").drop("_carried")
 
 
-def as_of_join(
-    rows: DataFrame, donors: DataFrame, keys: Sequence[str], time: str, value: str, tolerance: int
-) -> DataFrame:
-    """Add `value` and `donor_time` from the latest donor of the same key, at most `tolerance` earlier.
+def fill_from_latest(rows: DataFrame, keys: Sequence[str], time: str, value: str, tolerance: int) -> DataFrame:
+    """The rows that lack `value`, given that of their key's latest row with one, and its `donor_time`.
 
-    Times are integers. Of donors at the same time the lowest value wins; without a donor both are null.
+    This is an as-of join on integer times, looking back at most `tolerance`. Of donors at the same time the lowest
+    value wins; without a donor both columns are null.
     """
-    offered = having(donors, value).selectExpr(*keys, time, value, "false AS _asked")
-    asked = rows.selectExpr(*keys, time, f"NULL AS {value}", "true AS _asked")
-    timeline = (
-        offered.union(asked).groupBy(*keys, time).agg(F.min(value).alias(value), F.max("_asked").alias("_asked"))
-    )
+    timeline = rows.groupBy(*keys, time).agg(F.min(value).alias(value), F.expr(f"any({value} IS NULL) AS _asked"))
     # A donor can serve its own period and the next, so it is listed in both.
     listed = timeline.selectExpr("*", f"explode(IF({value} IS NULL, array(0), array(0, 1))) AS _ahead")
     listed = listed.selectExpr("*", f"floor({time} / {max(tolerance, 1)}) + _ahead AS _period")
@@ -102,7 +97,7 @@ def as_of_join(
         .where(f"_asked AND _ahead = 0 AND {time} - _donor.donor_time <= {tolerance}")
         .select(*keys, time, "_donor.*")
     )
-    return rows.join(answers, [*keys, time], "left")
+    return rows.where(f"{value} IS NULL").drop(value).join(answers, [*keys, time], "left")
 
 
 def bridge_days(daily: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:

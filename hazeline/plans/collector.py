@@ -1,5 +1,6 @@
 """The collector: visit every point of a sweep's lattice and publish its pollution and weather as a message."""
 
+import random
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,21 @@ from hazeline.operators.lattice import lattice_points
 from hazeline.plans.sweep_status import run_log
 from hazeline.schemas import OBSERVATION_COLUMNS
 from hazeline.sources.appended import FolderTable
-from hazeline.sources.providers import Provider, recorded_provider
+from hazeline.sources.providers import POINT_KEY, Provider, recorded_provider
 from hazeline.sources.tables import read_table
 from hazeline.sources.topics import FolderTopic, Topic
 from hazeline.streaming.ingest import start_ingest
 from hazeline.streaming.running import CATCH_UP, wait_for
 from hazeline.workspace import fresh_path, temporary_path
 
+# The steps that scheduled sweeps choose from, in 700ths of a degree.
+STEP_CHOICES = range(500, 1500)
+
+
+def random_step(sweep_id: int) -> float:
+    """A step of 0.71 to 2.14 degrees. Varying it lets successive sweeps land between each other's points."""
+    return random.Random(sweep_id).choice(STEP_CHOICES) / 700
+
 
 @dataclass(frozen=True)
 class CollectorLog:
@@ -65,15 +74,15 @@ def visit_points(points: DataFrame, provider: Provider) -> DataFrame:
     )
 
 
-def collect(sweeps: DataFrame, provider: Provider, target: Topic, log: CollectorLog, box: Box = EUROPE) -> None:
-    """Run sweeps, given as `sweep_id` and `step`. A failed point is logged and skipped, never retried.
+def collect_points(points: DataFrame, provider: Provider, target: Topic, log: CollectorLog) -> None:
+    """Visit lattice points and publish their messages. A failed point is logged and skipped, never retried.
 
     The visits are written to the shared folder before anything reads them, so no point is asked for twice.
     A sweep enters the log only after its messages are out.
     """
-    spark = sweeps.sparkSession
+    spark = points.sparkSession
     with temporary_path(spark, "visits") as staging:
-        pending = visit_points(lattice_points(sweeps, box), provider)
+        pending = visit_points(points.select(*POINT_KEY, "lat", "lon"), provider)
         pending.write.parquet(staging)
         visits = spark.read.schema(pending.schema).parquet(staging)
         failures = visits.where("NOT sent").drop("sent", "msg_key", "msg_value", "msg_ts")
@@ -86,6 +95,11 @@ def collect(sweeps: DataFrame, provider: Provider, target: Topic, log: Collector
         run_log(visits).write.mode("append").parquet(log.sweeps)
 
 
+def collect(sweeps: DataFrame, provider: Provider, target: Topic, log: CollectorLog, box: Box = EUROPE) -> None:
+    """Run whole sweeps, given as `sweep_id` and `step`."""
+    collect_points(lattice_points(sweeps, box), provider, target, log)
+
+
 def collect_sweep(
     spark: SparkSession, box: Box, step: float, provider: Provider, target: Topic, log: CollectorLog, sweep_id: int
 ) -> None:
@@ -127,15 +141,12 @@ def sweeps_to_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-SWEEP_LATTICE_SQL = f"""
-SELECT sweep_id, point_no, south + (point_no // n_lon) * step AS lat, west + (point_no % n_lon) * step AS lon
-FROM (SELECT *, unnest(range(n_lat * n_lon)) AS point_no FROM {sql.LATTICE_SIZES})
-"""
+SWEEP_LATTICE_SQL = f"SELECT * FROM {sql.LATTICE_POINTS}"
 
 _PUBLISHED = f"""(
     SELECT sweep_id, point_no, msg_key, msg_value, weather_ended_at AS msg_ts,
         CASE WHEN json_valid(msg_value) THEN msg_value::JSON END AS doc
-    FROM {sql.SENT_POINTS} SEMI JOIN ({SWEEP_LATTICE_SQL}) USING (sweep_id, point_no))"""
+    FROM {sql.SENT_POINTS} SEMI JOIN {sql.LATTICE_POINTS} USING (sweep_id, point_no))"""
 
 COLLECT_SWEEPS_SQL = f"SELECT sweep_id, point_no, msg_key, msg_value FROM {_PUBLISHED}"
 

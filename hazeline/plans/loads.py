@@ -61,7 +61,8 @@ class CurrentReadings:
     def merge(self, readings: DataFrame) -> None:
         """Insert unknown readings and replace those with an earlier `ts`. Only days that change are rewritten."""
         offered = checkpoint(current_versions(readings))
-        stored = self.table.read_touched(offered).selectExpr(*READING_KEY, "ts AS stored_ts", "action")
+        days = self.table.partitions_of(offered)
+        stored = self.table.read_partitions(days).selectExpr(*READING_KEY, "ts AS stored_ts", "action")
         changes = checkpoint(
             offered.join(stored, READING_KEY, "left")
             .where("action IS NULL OR ts > stored_ts")

@@ -91,7 +91,8 @@ def dedupe_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_country_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysed PM10 and NO2 readings, exported by country."""
-    rows = analysed(spark, data_dir).select("country", "ts", "location_name", "lat", "lon", "pollution_dt", "pm10", "no2")
+    columns = ("country", "ts", "location_name", "lat", "lon", "pollution_dt", "pm10", "no2")
+    rows = analysed(spark, data_dir).select(*columns)
     return export_by_country(rows, read_table(spark, data_dir, "country_codes"), fresh_path(spark, "export"))
 
 

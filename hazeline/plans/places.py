@@ -14,6 +14,7 @@ from hazeline.plans.reports import near_capitals
 from hazeline.schemas import PM10_LIMIT
 from hazeline.sources.lookups import numeric_capitals
 from hazeline.sources.tables import analysed, read_table
+from hazeline.workspace import checkpoint
 
 _TOWN_POSITION = ["town_lat", "town_lon"]
 
@@ -53,25 +54,28 @@ def daily_by_capital(rows: DataFrame, capitals: DataFrame, measure: str = "no2")
 def distance_gradient(rows: DataFrame, capitals: DataFrame, measure: str = "no2", band_km: int = 25) -> DataFrame:
     """The mean per nearest capital and band of distance from it."""
     named = having(numeric_capitals(capitals), "capital")
-    measured = having(rows, measure).select("lat", "lon", measure)
+    sites = having(rows, measure, "lat", "lon").groupBy("lat", "lon")
+    totals = checkpoint(sites.agg(F.count("*").alias("n"), F.sum(measure).alias("total")))
     return (
-        nearest_join(measured, named, "capital_lat", "capital_lng", "capital")
+        nearest_join(totals, named, "capital_lat", "capital_lng", "capital")
         .groupBy("capital", F.expr(f"int(floor(distance_km / {band_km}) * {band_km}) AS band_km"))
-        .agg(F.count("*").alias("row_count"), F.avg(measure).alias(f"mean_{measure}"))
+        .agg(F.sum("n").alias("row_count"), F.expr(f"sum(total) / sum(n) AS mean_{measure}"))
     )
 
 
 def estimate_at_towns(rows: DataFrame, towns: DataFrame, measure: str = "pm10", km: float = 50) -> DataFrame:
     """Each town's level from the map cells within `km`, weighted by inverse squared distance, 1 km at least."""
     towns, positions = _positioned(towns)
-    cells = cell_tallies(rows, measure).select(F.expr("y / 10 AS lat"), F.expr("x / 10 AS lon"), mean("tally").alias("level"))
+    cells = cell_tallies(rows, measure).select(*cell_position(), mean("tally")).toDF("lat", "lon", "level")
     estimates = (
         radius_join(cells, positions, *_TOWN_POSITION, km)
         .withColumn("weight", F.expr("1 / greatest(distance_km * distance_km, 1)"))
         .groupBy(*_TOWN_POSITION)
         .agg(F.count("*").alias("cell_count"), F.expr(f"sum(weight * level) / sum(weight) AS {measure}"))
     )
-    return towns.join(estimates, _TOWN_POSITION, "left").select("town_id", "cell_count", measure).fillna(0, "cell_count")
+    return towns.join(estimates, _TOWN_POSITION, "left").selectExpr(
+        "town_id", "coalesce(cell_count, 0) AS cell_count", measure
+    )
 
 
 def exposure(rows: DataFrame, towns: DataFrame, measure: str = "pm10", limit: float = PM10_LIMIT) -> DataFrame:
@@ -82,7 +86,8 @@ def exposure(rows: DataFrame, towns: DataFrame, measure: str = "pm10", limit: fl
         .groupBy("country", *degree_cell())
         .agg(F.sum("population").alias("population"))
     )
-    levels = daily_degree_tallies(rows, measure).withColumns({"level": mean("tally"), "above": mean_above("tally", limit)})
+    cell_days = daily_degree_tallies(rows, measure)
+    levels = cell_days.withColumns({"level": mean("tally"), "above": mean_above("tally", limit)})
     return (
         levels.join(residents, ["lat_deg", "lon_deg"])
         .groupBy("country", "day")

@@ -8,18 +8,23 @@ from hazeline.functions.clock import DAY, HOUR, reading_day
 from hazeline.operators.messages import to_readings
 from hazeline.operators.selection import exclude_countries, having
 from hazeline.sources.tables import analysed, read_table
+from hazeline.workspace import checkpoint
 
 # The compass sectors, clockwise from north, and the wind speed in m/s below which there is no direction.
 SECTORS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
 CALM_BELOW = 0.5
 
+# The levels of the rollup, from the finest.
+LEVELS = ("day", "month", "country", "total")
+
 
 def by_condition(rows: DataFrame) -> DataFrame:
     """Mean pollution per weather condition, whatever its case or padding, and its PM10 relative to all rows."""
-    conditions = rows.groupBy(F.expr("nullif(lower(trim(weather_description)), '') AS condition")).agg(
-        F.count("*").alias("row_count"), *(F.avg(name).alias(f"mean_{name}") for name in ("pm10", "no2", "o3"))
-    )
-    return conditions.withColumn("pm10_ratio", F.try_divide("mean_pm10", rows.agg(F.avg("pm10")).scalar()))
+    means = (F.avg(name).alias(f"mean_{name}") for name in ("pm10", "no2", "o3"))
+    grouped = rows.groupBy(F.expr("nullif(lower(trim(weather_description)), '') AS condition"))
+    conditions = checkpoint(grouped.agg(F.count("*").alias("row_count"), *means, F.count("pm10").alias("n")))
+    overall = conditions.selectExpr("try_divide(sum(mean_pm10 * n), sum(n))").scalar()
+    return conditions.withColumn("pm10_ratio", F.try_divide("mean_pm10", overall)).drop("n")
 
 
 def wind_rose(readings: DataFrame) -> DataFrame:
@@ -47,26 +52,38 @@ def index_counts(readings: DataFrame) -> DataFrame:
 
 
 def calendar_rollup(rows: DataFrame) -> DataFrame:
-    """Rows, distinct sites and pollution by country, month and day, with subtotals and a grand total."""
-    # Adding up per site and day first means that the four levels fan out fewer rows.
+    """Rows, distinct sites and pollution by country, month and day, with subtotals and a grand total.
+
+    Distinct counts do not add up from level to level, but a site's first appearances do. Marking those takes
+    one shuffle of the site-days, where counting distinct sites at each level would take four times as much.
+    """
+    sums = {"n": "count(*)"}
+    sums |= {f"{name}_{how}": f"{how}({name})" for name in ("pm10", "no2") for how in ("sum", "count")}
     site_days = (
         having(rows, "pollution_dt")
-        .groupBy("country", reading_day().alias("day"), "lat", "lon")
-        .agg(
-            F.count("*").alias("n"),
-            F.max("pm10").alias("pm10_max"),
-            *(F.sum(name).alias(f"{name}_sum") for name in ("pm10", "no2")),
-            *(F.count(name).alias(f"{name}_n") for name in ("pm10", "no2")),
-        )
+        .groupBy("lat", "lon", "country", reading_day().alias("day"))
+        .agg(F.max("pm10").alias("peak"), *(F.expr(total).alias(name) for name, total in sums.items()))
         .withColumn("month", F.trunc("day", "month"))
     )
-    levels = site_days.rollup("country", "month", "day").agg(
-        F.expr("array('day', 'month', 'country', 'total')[bit_count(grouping_id())] AS level"),
+    before = F.lag(F.struct("country", "month")).over(Window.partitionBy("lat", "lon").orderBy("country", "day"))
+    marked = site_days.withColumn("before", before).selectExpr(
+        "*",
+        """CASE WHEN lat IS NULL OR lon IS NULL THEN 0 WHEN before IS NULL THEN 4
+            WHEN NOT before.country <=> country THEN 3 WHEN before.month != month THEN 2 ELSE 1 END AS new_levels""",
+    )
+    days = marked.groupBy("country", "month", "day").agg(
+        F.max("peak").alias("peak"),
+        *(F.sum(name).alias(name) for name in sums),
+        *(F.expr(f"count_if(new_levels > {height}) AS new_in_{level}") for height, level in enumerate(LEVELS)),
+    )
+    height = "bit_count(grouping_id())"
+    levels = days.rollup("country", "month", "day").agg(
+        F.expr(f"array{LEVELS}[{height}] AS level"),
         F.sum("n").alias("row_count"),
-        F.count_distinct("lat", "lon").alias("site_count"),
-        F.expr("try_divide(sum(pm10_sum), sum(pm10_n)) AS mean_pm10"),
-        F.max("pm10_max").alias("max_pm10"),
-        F.expr("try_divide(sum(no2_sum), sum(no2_n)) AS mean_no2"),
+        F.expr(f"array({', '.join(f'sum(new_in_{level})' for level in LEVELS)})[{height}] AS site_count"),
+        F.expr("try_divide(sum(pm10_sum), sum(pm10_count)) AS mean_pm10"),
+        F.max("peak").alias("max_pm10"),
+        F.expr("try_divide(sum(no2_sum), sum(no2_count)) AS mean_no2"),
     )
     return levels.select("level", *levels.drop("level").columns)
 

@@ -1,16 +1,16 @@
-"""Faults in the stored observations: bad keys, implausible values, late arrivals, spikes and holes."""
+"""Faults in the stored observations: bad keys, implausible values, late arrivals, revisions, spikes and holes."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline import sql_fragments as sql
-from hazeline.functions.clock import DAY, HOUR, record_day
+from hazeline.functions.clock import DAY, HOUR, reading_day, record_day
 from hazeline.functions.geo import EUROPE, Box
 from hazeline.operators.grid import degree_cell
 from hazeline.operators.joins import join_lookup
 from hazeline.operators.order_statistics import medians, quantile_position, values_at
 from hazeline.operators.selection import EXCLUDED_COUNTRIES, having
-from hazeline.operators.sequences import as_of_join
+from hazeline.operators.sequences import fill_from_latest
 from hazeline.schemas import POLLUTANTS
 from hazeline.sources.tables import analysed, read_table
 from hazeline.workspace import checkpoint, fresh_path
@@ -82,6 +82,25 @@ def delay_profile(observations: DataFrame, late_after: int = HOUR) -> DataFrame:
     return profile.selectExpr("country", "n AS row_count", *positions, "late_rows")
 
 
+def revision_profile(observations: DataFrame, measure: str = "pm10") -> DataFrame:
+    """Per reading day, how many readings were sent again with another value, how different and how much later."""
+    readings = (
+        having(observations, "lat", "lon", "pollution_dt", measure)
+        .groupBy("lat", "lon", "pollution_dt")
+        .agg(
+            F.expr(f"nullif(max({measure}) - min({measure}), 0) AS change"),
+            F.expr("unix_seconds(max(ts)) - unix_seconds(min(ts)) AS seconds"),
+        )
+    )
+    return readings.groupBy(reading_day().alias("day")).agg(
+        F.count("*").alias("readings"),
+        F.count("change").alias("revised"),
+        F.avg("change").alias("mean_change"),
+        F.max("change").alias("max_change"),
+        F.expr("max(IF(change IS NULL, NULL, seconds)) AS max_seconds_apart"),
+    )
+
+
 def find_spikes(rows: DataFrame, measure: str = "pm10", threshold: float = 3.5) -> DataFrame:
     """Rows whose modified z-score within their country exceeds `threshold`, with median, `mad` and `score`.
 
@@ -89,9 +108,10 @@ def find_spikes(rows: DataFrame, measure: str = "pm10", threshold: float = 3.5)
     standard deviation.
     """
     median = f"median_{measure}"
-    centres = checkpoint(medians(rows, ["country"], measure, median))
-    deviations = join_lookup(rows, centres, ["country"]).selectExpr("*", f"abs({measure} - {median}) AS deviation")
-    spreads = checkpoint(medians(deviations, ["country", median], "deviation", "mad"))
+    values = checkpoint(having(rows, measure).groupBy("country", measure).count())
+    centres = checkpoint(medians(values, ["country"], measure, median, weight="count"))
+    deviations = join_lookup(values, centres, ["country"]).selectExpr("*", f"abs({measure} - {median}) AS deviation")
+    spreads = checkpoint(medians(deviations, ["country", median], "deviation", "mad", weight="count"))
     score = F.expr(f"try_divide({MAD_TO_SIGMA}D * ({measure} - {median}), mad)")
     scored = join_lookup(rows, spreads, ["country"]).select(*rows.columns, median, "mad", score.alias("score"))
     return scored.where(F.col("score") > threshold)
@@ -100,8 +120,7 @@ def find_spikes(rows: DataFrame, measure: str = "pm10", threshold: float = 3.5)
 def borrow_from_nearby(observations: DataFrame, column: str = "visibility", max_age: int = DAY) -> DataFrame:
     """The rows that lack `column`, given the latest value from their whole-degree cell and its `donor_dt`."""
     located = having(observations, "lat", "lon", "pollution_dt").select("*", *degree_cell())
-    lacking = located.where(F.col(column).isNull()).drop(column)
-    filled = as_of_join(lacking, located, ["lat_deg", "lon_deg"], "pollution_dt", column, max_age)
+    filled = fill_from_latest(located, ["lat_deg", "lon_deg"], "pollution_dt", column, max_age)
     return filled.select(*observations.drop(column).columns, F.col("donor_time").alias("donor_dt"), column)
 
 
@@ -120,6 +139,11 @@ def reading_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_profile(read_table(spark, data_dir, "observations"))
 
 
+def reading_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how much the provider revises a day's PM10, which tells when that day's figures are final."""
+    return revision_profile(read_table(spark, data_dir, "observations"))
+
+
 def pm10_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """PM10 readings far above what is usual for their country."""
     return find_spikes(analysed(spark, data_dir).select("ts", "country", "lat", "lon", "pollution_dt", "pm10"))
@@ -168,6 +192,16 @@ FROM (SELECT country, count(*) AS n, list_sort(list(delay)) AS sorted, count(*)
       WHERE delay IS NOT NULL GROUP BY 1)
 """
 
+READING_REVISIONS_SQL = f"""
+SELECT {sql.READING_DAY} AS day, count(*) AS readings, count(*) FILTER (versions > 1) AS revised,
+    avg(change) FILTER (versions > 1) AS mean_change, max(change) FILTER (versions > 1) AS max_change,
+    max(seconds) FILTER (versions > 1) AS max_seconds_apart
+FROM (SELECT lat, lon, pollution_dt, count(DISTINCT pm10) AS versions, max(pm10) - min(pm10) AS change,
+        (floor(epoch(max(ts))) - floor(epoch(min(ts))))::BIGINT AS seconds
+      FROM observations WHERE {sql.filled("lat", "lon", "pollution_dt", "pm10")} GROUP BY ALL)
+GROUP BY 1
+"""
+
 PM10_SPIKES_SQL = f"""
 SELECT ts, country, lat, lon, pollution_dt, pm10, median_pm10, mad, 0.6745 * (pm10 - median_pm10) / mad AS score
 FROM (SELECT *, median(abs(pm10 - median_pm10)) OVER (PARTITION BY country) AS mad

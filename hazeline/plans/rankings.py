@@ -11,7 +11,7 @@ from hazeline.functions.means import merge_tallies, rounded_mean, tally
 from hazeline.operators.grid import degree_cell
 from hazeline.operators.joins import name_countries
 from hazeline.operators.ranking import worst_first
-from hazeline.operators.selection import having
+from hazeline.operators.selection import having, without_error_marks
 from hazeline.schemas import POLLUTANTS
 from hazeline.sources.tables import analysed, read_table
 
@@ -25,9 +25,13 @@ def rank_by_pollutant(
     rows: DataFrame, codes: DataFrame, pollutants: Sequence[str] = POLLUTANTS, k: int = 10
 ) -> DataFrame:
     """The `k` worst countries per pollutant, from one scan. Negative readings are error marks and skipped."""
-    valid = rows.selectExpr("country", *(f"IF({name} >= 0, {name}, NULL) AS {name}" for name in pollutants))
-    tallies = valid.groupBy("country").agg(*(tally(name).alias(name) for name in pollutants))
-    means = _means_by_name(tallies.unpivot("country", list(pollutants), "pollutant", "value"), codes, "pollutant", "value")
+    tallies = (
+        without_error_marks(rows, *pollutants)
+        .groupBy("country")
+        .agg(*(tally(name).alias(name) for name in pollutants))
+        .unpivot("country", list(pollutants), "pollutant", "value")
+    )
+    means = _means_by_name(tallies, codes, "pollutant", "value")
     position = F.row_number().over(Window.partitionBy("pollutant").orderBy(*worst_first("value", "country")))
     ranked = having(means, "value").select("pollutant", position.alias("position"), "country", "value")
     return ranked.where(F.col("position") <= k)

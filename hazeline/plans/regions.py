@@ -40,8 +40,11 @@ def track_plumes(rows: DataFrame, measure: str = "pm10", limit: float = PM10_LIM
     A plume is made of whole-degree cells whose daily mean is above `limit` and that touch in space or from one
     day to the next. It is named after where it started.
     """
-    patches = having(daily_degree_tallies(rows, measure), "day", "lat_deg", "lon_deg").where(mean_above("tally", limit))
-    patches = patches.select("day", F.unix_date("day").alias("day_no"), "lat_deg", "lon_deg", mean("tally").alias("level"))
+    patches = (
+        having(daily_degree_tallies(rows, measure), "day", "lat_deg", "lon_deg")
+        .where(mean_above("tally", limit))
+        .select("day", F.unix_date("day").alias("day_no"), "lat_deg", "lon_deg", mean("tally").alias("level"))
+    )
     plume = ("date_from_unix_date(int(root[0])) AS start_day", "int(root[1]) AS start_lat", "int(root[2]) AS start_lon")
     return (
         label_components(patches, ["day_no", "lat_deg", "lon_deg"])

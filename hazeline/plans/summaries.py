@@ -23,10 +23,9 @@ def percentile_estimates(
     rows: DataFrame, pollutants: Sequence[str] = POLLUTANTS, rank_error: float = 0.001
 ) -> DataFrame:
     """Per country and pollutant, values whose rank is within the share `rank_error` of each percentile."""
-    shares = ", ".join(map(str, PERCENTILES.values()))
+    settings = f"array({', '.join(map(str, PERCENTILES.values()))}), {round(1 / rank_error)}"
     sketches = (
-        f"struct(count({name}) AS n, percentile_approx({name}, array({shares}), {round(1 / rank_error)}) AS at) AS {name}"
-        for name in pollutants
+        f"struct(count({name}) AS n, percentile_approx({name}, {settings}) AS at) AS {name}" for name in pollutants
     )
     return (
         rows.groupBy("country")

@@ -1,13 +1,13 @@
-"""How sweeps went: the run log, the latest sweeps, and what each has yet to visit."""
+"""Sweeps from plan to record: what they will cost, how they went, and what each has yet to visit."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline import sql_fragments as sql
-from hazeline.functions.clock import wall_clock, whole_minutes
+from hazeline.functions.clock import hour_start, wall_clock, whole_minutes
 from hazeline.functions.geo import EUROPE, Box
 from hazeline.operators.calls import judge_pollution_calls, judge_weather_calls
-from hazeline.operators.lattice import lattice_sizes
+from hazeline.operators.lattice import lattice_points, lattice_sizes
 from hazeline.sources.providers import POINT_KEY
 from hazeline.sources.tables import read_table
 
@@ -15,6 +15,8 @@ from hazeline.sources.tables import read_table
 SUMMARY_FORMAT = "%d messages were sent to Kafka at %s, finished at %s, lasted <b>%d</b> minutes"
 SUMMARY_ZONE = "Europe/Warsaw"
 
+CALLS_PER_POINT = 2
+
 
 def _per_point(pollution: DataFrame, weather: DataFrame) -> DataFrame:
     """One row per point with a call: `sent` if both calls are `usable`, and the time that they span.
@@ -82,6 +84,30 @@ def coverage(
     )
 
 
+def backlog(sweeps: DataFrame, visits: DataFrame, box: Box = EUROPE) -> DataFrame:
+    """The lattice points without a message, `failed` or `unvisited`, as `collect_points` takes them."""
+    points = lattice_points(sweeps, box)
+    owed = points.join(visits.hint("merge"), POINT_KEY, "left").where("sent IS NOT TRUE")
+    return owed.selectExpr(*points.columns, "IF(sent IS NULL, 'unvisited', 'failed') AS reason")
+
+
+def call_budget(sweeps: DataFrame, calls_per_hour: int = 3600, box: Box = EUROPE) -> DataFrame:
+    """Per UTC hour with scheduled sweeps, the calls that they need and those still queued when the hour ends.
+
+    The queue is the demand so far minus the capacity so far, measured from the lowest that this has ever been.
+    """
+    hours = (
+        lattice_sizes(sweeps, box)
+        .groupBy(hour_start("scheduled_at").alias("hour_start"))
+        .agg(F.count("*").alias("sweeps"), F.expr(f"sum(n_lat * n_lon) * {CALLS_PER_POINT} AS calls"))
+    )
+    so_far = Window.orderBy("hour_start")
+    capacity = F.expr(f"unix_seconds(hour_start) div 3600 * {calls_per_hour}")
+    balanced = hours.withColumn("opening", F.sum("calls").over(so_far) - F.col("calls") - capacity)
+    queued = F.expr(f"opening + calls - {calls_per_hour}") - F.min("opening").over(so_far)
+    return balanced.select(*hours.columns, F.greatest(queued, F.lit(0)).alias("queued_calls"))
+
+
 def _call_logs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in ("pollution_calls", "weather_calls")]
 
@@ -101,6 +127,16 @@ def sweep_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage(read_table(spark, data_dir, "sweeps"), *_call_logs(spark, data_dir))
 
 
+def sweep_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points that the planned sweeps still owe a message for."""
+    return backlog(read_table(spark, data_dir, "sweeps"), logged_visits(*_call_logs(spark, data_dir)))
+
+
+def sweep_call_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many calls the planned sweeps need per hour, and how far that outruns one call a second."""
+    return call_budget(read_table(spark, data_dir, "sweeps"))
+
+
 SWEEP_RUN_LOG_SQL = f"""
 SELECT sweep_id, coalesce(sent, 0) AS messages, started_at, finished_at,
     (epoch_us(finished_at) - epoch_us(started_at)) // 60000000 AS minutes,
@@ -126,3 +162,23 @@ LEFT JOIN (SELECT DISTINCT sweep_id, point_no, p.http_status = 200 AND w.http_st
     ON c.sweep_id = s.sweep_id AND point_no BETWEEN 0 AND n_lat * n_lon - 1
 GROUP BY s.sweep_id, n_lat, n_lon
 """
+
+SWEEP_BACKLOG_SQL = f"""
+SELECT sweep_id, point_no, lat, lon, coalesce(reason, 'unvisited') AS reason
+FROM {sql.LATTICE_POINTS} ANTI JOIN {sql.SENT_POINTS} USING (sweep_id, point_no)
+LEFT JOIN (SELECT DISTINCT sweep_id, point_no, 'failed' AS reason
+           FROM (FROM pollution_calls UNION ALL FROM weather_calls)) USING (sweep_id, point_no)
+"""
+
+SWEEP_CALL_BUDGET_SQL = f"""
+WITH RECURSIVE hours AS (
+    SELECT floor(epoch(scheduled_at) / 3600)::BIGINT AS hour, count(*) AS sweeps,
+        sum(2 * n_lat * n_lon)::BIGINT AS calls, row_number() OVER (ORDER BY hour) AS turn
+    FROM sweeps JOIN {sql.LATTICE_SIZES} USING (sweep_id) GROUP BY 1),
+queue AS (
+    SELECT *, greatest(calls - 3600, 0) AS queued_calls FROM hours WHERE turn = 1
+    UNION ALL
+    SELECT h.*, greatest(greatest(queued_calls - 3600 * (h.hour - q.hour - 1), 0) + h.calls - 3600, 0)
+    FROM queue q JOIN hours h ON h.turn = q.turn + 1)
+SELECT to_timestamp(hour * 3600) AS hour_start, sweeps, calls, queued_calls FROM queue
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline import sql_fragments as sql
-from hazeline.functions.documents import Shape, is_json
+from hazeline.functions.documents import Shape, blank_values, is_json, undeclared_paths
 from hazeline.operators.messages import decode_messages, field_expression, parse_envelope
 from hazeline.operators.sequences import running_max
 from hazeline.schemas import ENVELOPE, UNSTORED_FIELDS
@@ -50,28 +50,17 @@ def partition_health(messages: DataFrame) -> DataFrame:
     return offsets.join(top_keys, "partition_no", "left").fillna(0, "top_key_messages")
 
 
-def _undeclared_paths(value: str, shape: Shape, prefix: str = "") -> str:
-    """SQL for the paths of the members in the variant `value` that `shape` does not declare."""
-    if isinstance(shape, list):
-        inner = _undeclared_paths("item", shape[0], prefix)
-        return f"coalesce(flatten(transform(try_cast({value} AS ARRAY<VARIANT>), item -> {inner})), array())"
-    declared = ", ".join(f"'{name}'" for name in shape)
-    surplus = f"array_except(map_keys(try_cast({value} AS MAP<STRING, VARIANT>)), array({declared}))"
-    parts = [f"coalesce(transform({surplus}, name -> '{prefix}' || name), array())"]
-    for name, member in shape.items():
-        if not isinstance(member, str):
-            parts.append(_undeclared_paths(f"variant_get({value}, '$.{name}')", member, f"{prefix}{name}."))
-    return f"concat({', '.join(parts)})"
-
-
 def undeclared_fields(messages: DataFrame, shape: Shape = ENVELOPE) -> DataFrame:
-    """Members that messages hold but `shape` ignores: in how many, and when they were first and last seen."""
-    document = F.when(is_json("msg_value"), F.try_parse_json("msg_value"))
-    parsed = decode_messages(messages).select("msg_ts", document.alias("document"))
-    paths = parsed.selectExpr("msg_ts", f"explode(array_distinct({_undeclared_paths('document', shape)})) AS path")
-    return paths.groupBy("path").agg(
-        F.count("*").alias("messages"), F.min("msg_ts").alias("first_ts"), F.max("msg_ts").alias("last_ts")
-    )
+    """Members that messages hold but `shape` ignores: in how many, and when they were first and last seen.
+
+    Without their values, most messages are alike. They are counted by that outline, and only the few distinct
+    outlines are taken apart.
+    """
+    seen = [F.sum("messages").alias("messages"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
+    readable = decode_messages(messages).where(is_json("msg_value"))
+    singles = readable.selectExpr("msg_value", "1L AS messages", "msg_ts AS first_ts", "msg_ts AS last_ts")
+    outlines = singles.groupBy(blank_values("msg_value").alias("outline")).agg(*seen)
+    return outlines.withColumn("path", F.explode(undeclared_paths("outline", shape))).groupBy("path").agg(*seen)
 
 
 def parse_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:

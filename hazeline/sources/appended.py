@@ -7,7 +7,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hazeline.schemas import OBSERVATIONS
+from hazeline.schemas import OBSERVATION_COLUMNS, OBSERVATIONS
+from hazeline.sources.editions import EditionTable
 from hazeline.sources.folders import Folder
 
 
@@ -65,3 +66,13 @@ class CatalogTable:
     def read(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
+
+
+def read_observations(spark: SparkSession, path: str) -> DataFrame:
+    """The observations in a folder, whether ingest, a backfill, compaction or a plain Parquet write put them there."""
+    folder, editions = Folder(spark, path), EditionTable(spark, path)
+    if folder.has("history") or folder.has("stream"):
+        return FolderTable(spark, path).read()
+    if editions.current():
+        return editions.read().select(*OBSERVATION_COLUMNS)
+    return spark.read.schema(OBSERVATIONS).parquet(path).select(*OBSERVATION_COLUMNS)

@@ -60,13 +60,14 @@ class EditionTable:
 
     def current(self) -> Edition | None:
         """The latest committed edition, if any."""
-        if self._current is None or self._folder.has(_file_name(self._current.number + 1)) or self._gone():
+        if not self._is_up_to_date():
             names = [name for name in self._folder.names() if name.startswith("edition-")]
             self._current = Edition(**json.loads(self._folder.read_text(names[-1]))) if names else None
         return self._current
 
-    def _gone(self) -> bool:
-        return not self._folder.has(_file_name(self._current.number))
+    def _is_up_to_date(self) -> bool:
+        number = self._current.number if self._current else 0
+        return self._folder.has(_file_name(number)) and not self._folder.has(_file_name(number + 1))
 
     def read(self, edition: Edition | None = None) -> DataFrame:
         """The rows of the current edition, or of a staged one."""
@@ -80,12 +81,15 @@ class EditionTable:
         reader = self.spark.read.schema(schema).option("basePath", self._folder.path)
         return reader.parquet(*paths).select(*schema.names)
 
-    def read_touched(self, changes: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that `changes` has rows for. No other folder is scanned."""
-        touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The partition values that `rows` has, one per folder."""
+        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
+
+    def read_partitions(self, values: Sequence) -> DataFrame:
+        """The stored rows of some partitions. No other folder is scanned."""
         partition = F.col(self.partition_by)
-        wanted = partition.isin([value for value in touched if value is not None])
-        return self.read().where(wanted | partition.isNull() if None in touched else wanted)
+        wanted = partition.isin([value for value in values if value is not None])
+        return self.read().where(wanted | partition.isNull() if None in values else wanted)
 
     def stage(self, rows: DataFrame, keep_others: bool = False, load: str | None = None) -> Edition:
         """Write `rows`, partitioned as they are, without showing them to readers yet.
@@ -141,15 +145,14 @@ class EditionTable:
         self.commit(self.stage(self._gathered(rows), keep_others=True))
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that `changes` touches as `combine(stored rows, changes)`."""
+        """Rewrite the partitions that `changes` touches as `combine(stored rows, changes)`.
+
+        `changes` is read more than once, so it should be cached or checkpointed.
+        """
         if self.current() is None:
             self.replace(combine(changes.limit(0), changes))
-            return
-        changes.persist()
-        try:
-            self.replace_partitions(combine(self.read_touched(changes), changes))
-        finally:
-            changes.unpersist()
+        elif touched := self.partitions_of(changes):
+            self.replace_partitions(combine(self.read_partitions(touched), changes))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert `changes`, replacing stored rows with the same keys. Repeating it has no effect."""

@@ -46,8 +46,9 @@ class RecordedProvider:
 
     def call(self, points: DataFrame, endpoint: str, wanted: Column) -> DataFrame:
         recorded = self.calls[endpoint].select(*POINT_KEY, *RESPONSE_FIELDS).dropDuplicates(POINT_KEY)
+        # Bodies compress so well that their files can look small enough to broadcast when they are not.
         return (
-            points.join(recorded, POINT_KEY, "left")
+            points.join(recorded.hint("merge"), POINT_KEY, "left")
             .withColumn("error_text", F.expr("IF(requested_at IS NULL, 'call not on record', error_text)"))
             .select(*points.columns, F.when(wanted, F.struct(*RESPONSE_FIELDS)).alias("response"))
         )

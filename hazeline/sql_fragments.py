@@ -101,6 +101,10 @@ LATTICE_SIZES = """(
         if(step > 0, ceil((41.40564145542043e0 - west) / step), 0)::BIGINT AS n_lon
     FROM sweeps)"""
 
+LATTICE_POINTS = f"""(
+    SELECT sweep_id, point_no, south + (point_no // n_lon) * step AS lat, west + (point_no % n_lon) * step AS lon
+    FROM (SELECT *, unnest(range(n_lat * n_lon)) AS point_no FROM {LATTICE_SIZES}))"""
+
 PM10_CELLS = f"""(
     SELECT round({printed("lat")} * 10)::INT AS y, round({printed("lon")} * 10)::INT AS x,
         avg(pm10) AS mean_pm10, {mean_exceeds("pm10", 40)} AS above_40

@@ -37,17 +37,22 @@ def start_correlations(
     topic: Topic, store: ReportStore, checkpoint: str, trigger: str = EVERY_SECOND
 ) -> StreamingQuery:
     """Replace the served `live_correlations` after each batch. The state is a few moments per pair."""
-    readings = analysed_stream(topic, *sorted({name for pair in CORRELATED_PAIRS for name in pair})).fillna(0)
-    values = ", ".join(f"struct(double({x}) AS a, {y} AS b)" for x, y in CORRELATED_PAIRS)
-    names = ", ".join(f"struct('{x}' AS x, '{y}' AS y)" for x, y in CORRELATED_PAIRS)
-    correlations = (
-        readings.selectExpr(f"posexplode(array({values})) AS (pair_no, pair)")
+    names = ", ".join(f"({number}, '{x}', '{y}')" for number, (x, y) in enumerate(CORRELATED_PAIRS))
+    values = ", ".join(f"struct(double({x}) AS x, {y} AS y)" for x, y in CORRELATED_PAIRS)
+
+    def publish(batch: DataFrame) -> None:
+        pairs = batch.sparkSession.sql(f"VALUES {names} AS pairs(pair_no, x, y)").join(batch, "pair_no", "left")
+        report = pairs.selectExpr(*PAIR_LABELS, "coalesce(n, 0) AS reading_count", "pearson")
+        store.replace({"live_correlations": report})
+
+    moments = (
+        analysed_stream(topic, *sorted({name for pair in CORRELATED_PAIRS for name in pair}))
+        .fillna(0)
+        .selectExpr(f"posexplode(array({values})) AS (pair_no, pair)")
         .groupBy("pair_no")
-        .agg(F.count("*").alias("reading_count"), pearson("pair.a", "pair.b").alias("pearson"))
-        .selectExpr("*", f"inline(slice(array({names}), pair_no + 1, 1))")
-        .selectExpr(*PAIR_LABELS, "reading_count", "pearson")
+        .agg(F.count("*").alias("n"), pearson("pair.x", "pair.y").alias("pearson"))
     )
-    return serve(correlations, "complete", lambda batch: store.replace({"live_correlations": batch}), checkpoint, trigger)
+    return serve(moments, "complete", publish, checkpoint, trigger)
 
 
 class LiveGrid:

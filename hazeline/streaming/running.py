@@ -34,8 +34,16 @@ def serve(
     The running totals live in the checkpoint. `store` only ever sees finished values, never increments, so a
     batch that is replayed after a crash stores the same again and counts nothing twice.
     """
-    writer = _writer(totals, mode, trigger).foreachBatch(lambda batch, _: store(batch))
-    return writer.start(checkpointLocation=checkpoint)
+
+    def store_batch(batch: DataFrame, _batch_id: int) -> None:
+        # Computing a batch is what commits its state, so that has to happen in full, whatever `store` reads.
+        batch.persist().count()
+        try:
+            store(batch)
+        finally:
+            batch.unpersist()
+
+    return _writer(totals, mode, trigger).foreachBatch(store_batch).start(checkpointLocation=checkpoint)
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -97,10 +97,11 @@ def read_sessions(spark: SparkSession, target: str) -> DataFrame:
     in_order = Window.partitionBy("msg_key").orderBy("piece_start")
     silence = F.unix_micros("first_ts") - F.unix_micros(F.lag("last_ts").over(in_order))
     pieces = EditionTable(spark, target).read().withColumn("starts", silence > SESSION_GAP_MINUTES * 60_000_000)
+    merges = {"first_ts": F.min, "last_ts": F.max, "messages": F.sum}
     return (
         pieces.withColumn("session", F.count_if("starts").over(in_order))
         .groupBy("msg_key", "session")
-        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("messages").alias("messages"))
+        .agg(*(merge(name).alias(name) for name, merge in merges.items()))
         .drop("session")
     )
 
