@@ -1,16 +1,14 @@
 """Rewriting the observations table: without repeats, in fewer files, or by country."""
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline import sql_fragments as sql
 from hazeline.functions.clock import record_day
-from hazeline.operators.joins import join_country
+from hazeline.operators.joins import join_country, join_lookup
 from hazeline.sources.editions import EditionTable
 from hazeline.sources.tables import analysed, read_table
-from hazeline.workspace import fresh_path
+from hazeline.workspace import checkpoint, fresh_path
 
 FILE_BYTES = 256 << 20
 # About what one observation takes in a compressed Parquet file.
@@ -33,18 +31,25 @@ def write_without_copies(observations: DataFrame, target: str) -> DataFrame:
 def compact(
     observations: DataFrame, target: str, file_bytes: int = FILE_BYTES, row_bytes: int = ROW_BYTES
 ) -> EditionTable:
-    """Rewrite observations into one folder per UTC day, in time order, in files of up to about `file_bytes`.
+    """Rewrite observations into one folder per UTC day, in as few time-sorted files of `file_bytes` as hold it.
 
-    Each task gets a range of one file's worth of rows, so a busy day is written by many. The new table takes
-    over at `target` only if it has as many rows as the old one.
+    Each file is written by a task of its own, so a busy day is written by many. The new table takes over at
+    `target` only if it has as many rows as the old one.
     """
     spark = observations.sparkSession
-    expected = observations.count()
-    tasks = max(math.ceil(expected * row_bytes / file_bytes), spark.sparkContext.defaultParallelism)
+    dated = observations.withColumn("day", record_day())
+    days = checkpoint(
+        dated.groupBy("day")
+        .agg(F.count("*").alias("_rows"), F.expr(f"ceil(count(*) * {row_bytes} / {file_bytes}) AS _files"))
+        .withColumn("_last_file", F.sum("_files").over(Window.orderBy("day")))
+    )
+    expected, files = days.selectExpr("coalesce(sum(_rows), 0)", "coalesce(sum(_files), 1)").first()
+    file_no = F.expr("int(_last_file - pmod(xxhash64(ts, lat, lon, spark_partition_id()), _files))")
     arranged = (
-        observations.withColumns({"day": record_day(), "_source": F.spark_partition_id()})
-        .repartitionByRange(tasks, "ts", "_source")
-        .drop("_source")
+        join_lookup(dated, days, ["day"])
+        .select(*dated.columns, file_no.alias("_file"))
+        .repartitionById(files, "_file")
+        .drop("_file")
         .sortWithinPartitions("day", "ts")
     )
     table = EditionTable(spark, target, partition_by="day")

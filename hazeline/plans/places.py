@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hazeline import sql_fragments as sql
 from hazeline.functions.clock import reading_day
 from hazeline.functions.means import mean, mean_above, merge_tallies, rounded_mean, tally
-from hazeline.operators.grid import cell_tallies, daily_degree_tallies, degree_cell
+from hazeline.operators.grid import cell_position, cell_tallies, daily_degree_tallies, degree_cell
 from hazeline.operators.selection import having
 from hazeline.operators.sequences import bridge_days
 from hazeline.operators.spatial import box_join, nearest_join, radius_join

@@ -102,7 +102,7 @@ OBSERVATION_COLUMNS = ("ts", "country", *STORED_FIELDS)
 OBSERVATIONS = "ts timestamp, country string, " + ", ".join(
     f"{column} {field_type(column)}" for column in STORED_FIELDS
 )
-MESSAGES = "msg_key binary, msg_value binary, partition_no bigint, offset_no bigint, msg_ts timestamp"
+MESSAGES = "partition_no bigint, offset_no bigint, msg_ts timestamp, msg_key binary, msg_value binary"
 RESPONSE = "requested_at timestamp, ended_at timestamp, http_status int, body string, error_text string"
 CALLS = f"sweep_id bigint, point_no bigint, lat double, lon double, {RESPONSE}"
 

@@ -31,10 +31,6 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._locate(subfolder)))
 
-    def ensure(self) -> None:
-        """Create the folder unless it exists."""
-        self._files.mkdirs(self._locate(""))
-
     def read_text(self, name: str) -> str:
         """The contents of a small UTF-8 file."""
         stream = self._files.open(self._locate(name))

@@ -34,11 +34,11 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame) -> None:
         records = messages.selectExpr(
+            "bigint(partition_no) AS partition_no",
+            "bigint(offset_no) AS offset_no",
+            "msg_ts",
             "binary(msg_key) AS msg_key",
             "binary(msg_value) AS msg_value",
-            "partition_no",
-            "offset_no",
-            "msg_ts",
         )
         records.write.mode("append").parquet(self.path)
 
@@ -88,11 +88,11 @@ class KafkaTopic:
         }
         records = reader.format("kafka").options(**options).load()
         return records.selectExpr(
-            "key AS msg_key",
-            "value AS msg_value",
             "bigint(partition) AS partition_no",
             "offset AS offset_no",
             "timestamp AS msg_ts",
+            "key AS msg_key",
+            "value AS msg_value",
         )
 
 

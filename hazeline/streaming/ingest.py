@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazeline import sql_fragments as sql
 from hazeline.functions.documents import narrow
-from hazeline.operators.messages import parse_envelope, to_readings
+from hazeline.operators.messages import decode_messages, parse_envelope, to_readings
 from hazeline.schemas import ENVELOPE, MESSAGES, OBSERVATION_COLUMNS
 from hazeline.sources.appended import AppendTable, FolderTable
 from hazeline.sources.topics import Topic, retained_topic
@@ -81,9 +81,7 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     topic, table = retained_topic(spark, data_dir), FolderTable(spark, f"{out}/observations")
     quarantine = FolderTable(spark, f"{out}/quarantine", QUARANTINE)
     wait_for(*start_ingest_with_quarantine(topic, table, quarantine, f"{out}/checkpoint", CATCH_UP))
-    return quarantine.read().selectExpr(
-        "partition_no", "offset_no", "msg_ts", "string(msg_key) AS msg_key", "string(msg_value) AS msg_value", "reason"
-    )
+    return decode_messages(quarantine.read())
 
 
 def stream_dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
