@@ -4,6 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def steady_mean(column: str) -> Column:
+    """Like `avg`, except that equal values give exactly that value, so a constant column stays constant."""
+    return F.expr(f"IF(min({column}) = max({column}), min({column}), avg({column}))")
+
+
 def pearson(x: str, y: str) -> Column:
     """Aggregate the Pearson coefficient over rows that have both values; null if a side is constant.
 

@@ -19,26 +19,28 @@ from hazeline.schemas import POLLUTANTS
 from hazeline.sources.tables import analysed
 from hazeline.workspace import checkpoint
 
-# What each kind of source typically emits, relative to the pollutants' means. The fit starts from these, which
-# makes it repeatable and gives the learnt sources their names.
+# What each kind of source can emit, with a first guess of how much relative to the pollutants' means. The fit
+# learns the amounts but adds no pollutant to a source, so that each keeps the meaning of its name.
 TRACERS = {
-    "traffic": {"no1": 1.0, "no2": 1.0, "co": 0.3},
+    "traffic": {"no1": 1.0, "no2": 0.5, "co": 0.1, "pm2_5": 0.05, "pm10": 0.05},
+    "aged_exhaust": {"no2": 1.0, "co": 0.3},
     "heating": {"pm2_5": 1.0, "pm10": 0.6, "co": 0.4, "so2": 0.2},
-    "industry": {"so2": 1.0, "no2": 0.1},
-    "dust": {"pm10": 1.0, "pm2_5": 0.1},
-    "farming": {"nh3": 1.0},
+    "industry": {"so2": 1.0, "no2": 0.1, "pm2_5": 0.05, "pm10": 0.05},
+    "dust": {"pm10": 1.0},
+    "farming": {"nh3": 1.0, "pm2_5": 0.05, "pm10": 0.05},
     "background": {"o3": 1.0, "co": 0.6},
 }
 
 _DESCENT_SWEEPS = 30
 
 
-def non_negative_fit(gram: np.ndarray, cross: np.ndarray) -> np.ndarray:
-    """For each column b of `cross`, the x >= 0 that minimises x'Gx / 2 - b'x, by coordinate descent."""
+def non_negative_fit(gram: np.ndarray, cross: np.ndarray, allowed: np.ndarray | None = None) -> np.ndarray:
+    """For each column b of `cross`, the x >= 0 that minimises x'Gx / 2 - b'x and is 0 where not `allowed`."""
+    ceiling = np.full(len(gram), np.inf) if allowed is None else np.where(allowed, np.inf, 0)
     solution = np.maximum(np.linalg.pinv(gram) @ cross, 0)
     for _ in range(_DESCENT_SWEEPS):
         for k in np.flatnonzero(gram.diagonal() > 0):
-            solution[k] = np.maximum(solution[k] + (cross[k] - gram[k] @ solution) / gram[k, k], 0)
+            solution[k] = np.clip(solution[k] + (cross[k] - gram[k] @ solution) / gram[k, k], 0, ceiling[k])
     return solution
 
 
@@ -67,9 +69,9 @@ def learn_profiles(samples: DataFrame, start: np.ndarray, max_passes: int = 30,
     """Improve unit-length profiles, sources by pollutants, until no entry moves by more than `tolerance`."""
     profiles = start / np.linalg.norm(start, axis=1, keepdims=True)
     for _ in range(max_passes):
-        improved = non_negative_fit(*_add_up_products(samples, profiles))
+        improved = non_negative_fit(*_add_up_products(samples, profiles), allowed=start > 0)
         lengths = np.linalg.norm(improved, axis=1, keepdims=True)
-        previous, profiles = profiles, np.divide(improved, lengths, out=profiles.copy(), where=lengths > 0)
+        previous, profiles = profiles, np.divide(improved, lengths, out=profiles.copy(), where=lengths > 1e-9)
         if np.abs(profiles - previous).max() <= tolerance:
             break
     return profiles
@@ -115,5 +117,5 @@ def apportion(rows: DataFrame, tracers: Mapping[str, Mapping[str, float]] = TRAC
 
 
 def source_apportionment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's pollution, split among traffic, heating, industry, dust, farming and background."""
+    """Each country's pollution, split among fresh and aged exhaust, heating, industry, dust, farming and background."""
     return apportion(analysed(spark, data_dir))

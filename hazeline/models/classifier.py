@@ -34,7 +34,7 @@ _FEATURES = {
     "in_country": "country",
     "in_area": "concat(floor(lat / 4), ' ', floor(lon / 4))",
     "in_cell": "concat(floor(lat), ' ', floor(lon))",
-    "at_local_hour": f"string(pmod(pollution_dt + coalesce(timezone, 0), {DAY}) div {HOUR})",
+    "at_local_hour": f"string(pmod(try_add(pollution_dt, timezone), {DAY}) div {HOUR})",
 }
 
 
@@ -48,8 +48,6 @@ def train_exceedance_model(rows: DataFrame, target: str, limit: float = PM10_LIM
     """Fit a logistic regression on weather, place and local hour, and save it in the new folder `target`."""
     known = _with_features(having(rows, "pm10"))
     examples = checkpoint(known.selectExpr("features", f"double(pm10 > {limit}) AS label"))
-    if examples.isEmpty():
-        raise ValueError("There are no rows with PM10 to learn from")
     # Without standardisation the penalty pulls seldom-visited cells towards their area and country.
     LogisticRegression(regParam=1e-3, standardization=False, maxIter=30, tol=1e-3).fit(examples).save(target)
 
@@ -61,10 +59,18 @@ def score_exceedance(rows: DataFrame, model_path: str) -> DataFrame:
 
 
 def score_holdout(rows: DataFrame, model_path: str, holdout_from: datetime = HOLDOUT_FROM) -> DataFrame:
-    """Train on the readings before `holdout_from` and score the later ones, next to the truth in `above`."""
+    """Train on the readings before `holdout_from` and score the later ones, next to the truth in `above`.
+
+    With nothing to learn from, every probability is one half.
+    """
     is_later = F.col("pollution_dt") >= int(holdout_from.timestamp())
-    train_exceedance_model(rows.where(~is_later), model_path)
-    scored = score_exceedance(rows.where(is_later), model_path).withColumn("above", F.col("pm10") > PM10_LIMIT)
+    earlier = having(rows.where(~is_later), "pm10")
+    later = rows.where(is_later).withColumn("above", F.col("pm10") > PM10_LIMIT)
+    if earlier.isEmpty():
+        scored = later.withColumn("probability", F.lit(0.5))
+    else:
+        train_exceedance_model(earlier, model_path)
+        scored = score_exceedance(later, model_path)
     return scored.select("ts", "country", "lat", "lon", "pollution_dt", "above", "probability")
 
 

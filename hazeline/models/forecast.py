@@ -80,7 +80,9 @@ def backtest(rows: DataFrame, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
     later = days.where(F.col("day") >= holdout_from)
     forecast = "previous_pm10"
     if training.count() > 2 * len(_PREDICTORS):
-        later = LinearRegression(regParam=1e-3, solver="normal").fit(training).transform(later)
+        # Left unstandardised, a predictor that hardly varied in training cannot get a huge coefficient.
+        regression = LinearRegression(regParam=1e-3, standardization=False, solver="normal")
+        later = regression.fit(training).transform(later)
         forecast = "expm1(least(prediction, 700))"
     return later.selectExpr(*days.drop("features").columns, f"greatest({forecast}, 0) AS forecast_pm10")
 

@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.functions.statistics import steady_mean
 from hazeline.operators.grid import map_cell
 from hazeline.operators.selection import having
 from hazeline.sources.tables import analysed
@@ -18,8 +19,7 @@ PROFILE = ("co", "no2", "o3", "so2", "pm2_5", "pm10")
 
 def cluster_cells(rows: DataFrame, pollutants: Sequence[str] = PROFILE, regimes: int = 6, seed: int = 0) -> DataFrame:
     """Assign each map cell a `regime` from 0 by k-means on its standardised pollutant means."""
-    # Rounding keeps the noise of adding doubles from being standardised into a real difference.
-    means = F.array(*(F.rint(F.avg(name) * 1e9) / 1e9 for name in pollutants))
+    means = F.array(*map(steady_mean, pollutants))
     cells = checkpoint(
         having(rows, "lat", "lon", *pollutants)
         .groupBy(*map_cell())

@@ -9,8 +9,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.operators.selection import having
-
 BLOCK_BITS = 14
 
 
@@ -68,7 +66,7 @@ def trailing_sums(rows: DataFrame, keys: Sequence[str], time: str, span: int, co
     before: two running sums.
     """
     twice = rows.selectExpr("*", f"pmod({time}, {span}) AS _phase", "explode(array(false, true)) AS _carried")
-    twice = twice.selectExpr("*", f"({time} - _phase) div {span} + int(_carried) AS _period")
+    twice = twice.selectExpr("*", f"{time} div {span} - int({time} % {span} < 0) + int(_carried) AS _period")
     period = f"PARTITION BY {', '.join([*keys, '_period'])} ORDER BY _phase"
     head = f"{period} RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
     tail = f"{period} DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

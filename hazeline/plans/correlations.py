@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from hazeline import sql_fragments as sql
 from hazeline.functions.clock import reading_day
-from hazeline.functions.means import mean, tally
-from hazeline.functions.statistics import pearson
+from hazeline.functions.statistics import pearson, steady_mean
 from hazeline.operators.grid import degree_cell
 from hazeline.operators.joins import fits_broadcast, join_lookup
 from hazeline.operators.moments import co_moments
@@ -52,8 +51,7 @@ def lagged_correlations(
     daily = (
         having(rows, "lat", "lon", "pollution_dt")
         .groupBy(*degree_cell(), F.unix_date(reading_day()).alias("day"))
-        .agg(*(tally(name).alias(name) for name in columns))
-        .withColumns({name: mean(name) for name in columns})
+        .agg(*(steady_mean(name).alias(name) for name in columns))
     )
     cell = "PARTITION BY lat_deg, lon_deg ORDER BY day"
     later = (

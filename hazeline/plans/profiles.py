@@ -90,10 +90,11 @@ def calendar_rollup(rows: DataFrame) -> DataFrame:
 
 def by_local_hour(rows: DataFrame) -> DataFrame:
     """Mean NO2 and CO per country and local hour, on weekdays and at weekends, by each row's own time zone."""
-    hours = having(rows, "pollution_dt", "timezone").groupBy(
+    clocks = having(rows, "pollution_dt", "timezone").withColumn("clock", F.try_add("pollution_dt", "timezone"))
+    hours = clocks.groupBy(
         "country",
-        (F.weekday(reading_day("pollution_dt + timezone")) >= 5).alias("weekend"),
-        F.expr(f"int(pmod(pollution_dt + timezone, {DAY}) div {HOUR}) AS local_hour"),
+        (F.weekday(reading_day("clock")) >= 5).alias("weekend"),
+        F.expr(f"int(pmod(clock, {DAY}) div {HOUR}) AS local_hour"),
     )
     return hours.agg(F.count("*").alias("row_count"), F.avg("no2").alias("mean_no2"), F.avg("co").alias("mean_co"))
 

@@ -75,7 +75,7 @@ def validate(observations: DataFrame, target: str, rules: dict[str, Column] | No
 
 def delay_profile(observations: DataFrame, late_after: int = HOUR) -> DataFrame:
     """Per country, exact percentiles of the seconds from a reading to its message: a guide for watermarks."""
-    delays = observations.selectExpr("country", "unix_seconds(ts) - pollution_dt AS delay")
+    delays = observations.selectExpr("country", "try_subtract(unix_seconds(ts), pollution_dt) AS delay")
     shares = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99, "max_seconds": 1}
     positions = {name: quantile_position(share) for name, share in shares.items()}
     profile = values_at(delays, ["country"], "delay", positions, {"late_rows": F.col("delay") > late_after})

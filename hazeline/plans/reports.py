@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hazeline import sql_fragments as sql
 from hazeline.functions.means import merge_tallies, rounded_mean, tally

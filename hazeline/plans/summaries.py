@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.clock import record_day, week_start
@@ -56,6 +56,11 @@ def store_site_sketches(rows: DataFrame, target: str) -> DataFrame:
     return table.read()
 
 
+def _estimate(sketch: Column) -> Column:
+    """A sketch that was never merged estimates from the order of its input. A union makes it forget that."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def site_coverage(sketches: DataFrame) -> DataFrame:
     """Estimated distinct points per country, in each week and up to it, from the sketches alone."""
     to_date = F.hll_union_agg("sites").over(Window.partitionBy("country").orderBy("week_start"))
@@ -63,8 +68,8 @@ def site_coverage(sketches: DataFrame) -> DataFrame:
         "country",
         "week_start",
         "row_count",
-        F.hll_sketch_estimate("sites").alias("week_sites"),
-        F.hll_sketch_estimate(to_date).alias("sites_to_date"),
+        _estimate(F.col("sites")).alias("week_sites"),
+        _estimate(to_date).alias("sites_to_date"),
     )
 
 

@@ -81,13 +81,13 @@ class EditionTable:
         reader = self.spark.read.schema(schema).option("basePath", self._folder.path)
         return reader.parquet(*paths).select(*schema.names)
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partition values that `rows` has, one per folder."""
-        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> list[str | None]:
+        """The partition values that `rows` has, one per folder, as text."""
+        return [row[0] for row in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()]
 
-    def read_partitions(self, values: Sequence) -> DataFrame:
+    def read_partitions(self, values: Sequence[str | None]) -> DataFrame:
         """The stored rows of some partitions. No other folder is scanned."""
-        partition = F.col(self.partition_by)
+        partition = F.col(self.partition_by).cast("string")
         wanted = partition.isin([value for value in values if value is not None])
         return self.read().where(wanted | partition.isNull() if None in values else wanted)
 

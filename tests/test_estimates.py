@@ -76,6 +76,19 @@ def test_site_sketches_stay_small_and_accumulate_across_loads(spark, tmp_path):
     assert totals == pytest.approx([100_000, 150_000], rel=0.03)
 
 
+def test_site_estimates_ignore_order_and_repeats(spark, tmp_path):
+    sites = spark.range(0, 30_000, numPartitions=1).selectExpr(
+        "string(floor(log2(id + 1))) AS country", "id / 1e4 AS lat", "1D AS lon", f"timestamp_seconds({T0}) AS ts"
+    )
+    variants = [sites, sites.sortWithinPartitions(F.desc("lat")), sites.union(sites).repartition(7)]
+    first, *others = (
+        summaries.site_coverage(summaries.store_site_sketches(rows, str(tmp_path / str(number))))
+        for number, rows in enumerate(variants)
+    )
+    for other in others:
+        assert_same_rows(other.drop("row_count"), first.drop("row_count"))
+
+
 def test_the_map_sample_stands_for_all_rows(spark, data_dir, table):
     sample = local(summaries.balanced_map_sample(spark, data_dir))
     population = table.dropna(subset=["pm10", "lat", "lon"])
@@ -163,6 +176,11 @@ def test_forecasts_beat_yesterday_and_never_look_ahead(rows):
     assert_same_rows(*(r.where(F.col("day") <= changed_from).drop("actual_pm10") for r in (altered, result)))
 
 
+def test_forecasts_stay_sane_on_sparse_data(spark, data_root):
+    days = local(forecast.next_day_forecast(spark, str(data_root / "sf0.001")))
+    assert (days.forecast_pm10 - days.actual_pm10).abs().mean() < (days.previous_pm10 - days.actual_pm10).abs().mean()
+
+
 def test_without_history_the_forecast_is_yesterday(spark):
     days = observations(spark, [{"pollution_dt": T0 + 86400 * n, "pm10": v} for n, v in enumerate([-1.0, 4.0, 6.0])])
     assert sorted(rows_of(forecast.backtest(days, date(2024, 1, 1)).select("forecast_pm10"))) == [(0.0,), (4.0,)]
@@ -197,7 +215,9 @@ def test_apportionment_recovers_planted_sources(spark):
         {"country": "AB"[n // 200], "pollution_dt": T0 + 86400 * n, **dict(zip(POLLUTANTS, mix @ [exhaust, smoke]))}
         for n, mix in enumerate(strengths)
     ]
-    result = apportionment.apportion(observations(spark, air), {"traffic": {"no1": 1}, "heating": {"pm2_5": 1}})
+    vague = dict.fromkeys(POLLUTANTS, 0.01)
+    tracers = {"traffic": vague | {"no1": 1}, "heating": vague | {"pm2_5": 1}}
+    result = apportionment.apportion(observations(spark, air), tracers)
     found = dict(rows_of(result.where("source = 'traffic' AND pollutant = 'pm10'").select("country", "contribution")))
     planted = {"A": 2 * strengths[:200, 0].mean(), "B": 2 * strengths[200:, 0].mean()}
     assert found == pytest.approx(planted, rel=0.1)
@@ -209,4 +229,6 @@ def test_apportioned_sources_add_up_to_what_was_measured(spark, data_dir, table)
     measured = valid[list(POLLUTANTS)].mean()[valid.size() >= 100].stack()
     explained = result.groupby(["country", "pollutant"]).contribution.sum()[measured.index]
     assert (result.contribution >= 0).all() and result.country.nunique() == valid.ngroups
+    emitted = result[result.contribution > 0]
+    assert all(name in apportionment.TRACERS[source] for source, name in zip(emitted.source, emitted.pollutant))
     assert explained.tolist() == pytest.approx(measured.tolist(), rel=0.15)

@@ -1,5 +1,7 @@
 """Every ready-made query that has a SQL statement returns what that statement does."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from hazeline.catalogue import ready_made_queries
@@ -9,28 +11,46 @@ from tests.comparing import assert_matches_sql
 
 STATED = {name: query for name, query in ready_made_queries().items() if query.sql}
 
+# Settings under which every join takes its large-table path and the session's clock is not UTC.
+UNFRIENDLY = {
+    BROADCAST_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/St_Johns",
+    "spark.sql.shuffle.partitions": "3",
+}
+
+
+def compare_selected(request, spark, data_dir: str) -> dict[str, Future]:
+    """Compare the queries of the selected tests that use a fixture. Small jobs mostly wait, so several run at once."""
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+
+    def compare(name: str) -> None:
+        assert_matches_sql(STATED[name].run(spark, data_dir), STATED[name].sql, data_dir)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, data_root):
+    return compare_selected(request, spark, str(data_root / "sf0.001"))
+
 
 @pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory):
+def on_awkward_tables(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(spark, folder)
-    return str(folder)
+    session = spark.newSession()
+    for name, value in UNFRIENDLY.items():
+        session.conf.set(name, value)
+    return compare_selected(request, session, str(folder))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.001")
-    assert_matches_sql(STATED[name].run(spark, data_dir), STATED[name].sql, data_dir)
+def test_on_sample_tables(on_sample_tables, name):
+    on_sample_tables[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_without_broadcasts_in_another_time_zone(spark, configure, awkward_dir, name):
-    configure(
-        {
-            BROADCAST_SETTING: -1,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.sql.shuffle.partitions": 3,
-        }
-    )
-    assert_matches_sql(STATED[name].run(spark, awkward_dir), STATED[name].sql, awkward_dir)
+def test_on_awkward_tables_in_an_unfriendly_session(on_awkward_tables, name):
+    on_awkward_tables[name].result()
