@@ -27,9 +27,18 @@ from hazeline.sources.lookups import read_capitals, read_country_codes
 from hazeline.sources.providers import HttpProvider, recorded_provider
 from hazeline.sources.report_stores import FolderStore, JdbcStore, ReportStore
 from hazeline.sources.topics import FolderTopic, KafkaTopic, Topic, sasl_plain
-from hazeline.streaming import ingest
+from hazeline.streaming import conditions, ingest, live_reports, windows
 from hazeline.streaming.running import CATCH_UP, EVERY_SECOND, wait_for
 
+_LIVE_TABLES = {
+    "hourly": windows.start_hourly_means,
+    "sliding": windows.start_sliding_windows,
+    "sessions": windows.start_feed_activity,
+    "latest": conditions.start_latest_conditions,
+}
+_LIVE_INPUTS = {"countries": "--countries-csv", "grid": "--history", "alerts": "--capitals-csv"}
+_TRIGGER_HELP = f"an interval, or {CATCH_UP} to stop when idle"
+
 
 def _secret(name: str) -> str:
     if name not in os.environ:
@@ -67,12 +76,12 @@ def _collect(spark: SparkSession, args: Namespace) -> None:
     sweep_id = time.time_ns() // 1_000_000 if args.sweep_id is None else args.sweep_id
     step = random_step(sweep_id) if args.step is None else args.step
     target = open_topic(spark, args.topic)
-    collect_sweep(spark, Box(*args.box), step, provider, target, CollectorLog(args.log), sweep_id)
+    collect_sweep(spark, Box(*args.box), step, provider, target, CollectorLog(spark, args.log), sweep_id)
 
 
 def _status(spark: SparkSession, args: Namespace) -> None:
     """Show the latest sweeps of a collector log."""
-    latest_sweeps(spark.read.parquet(CollectorLog(args.log).sweeps)).show(truncate=False)
+    latest_sweeps(CollectorLog(spark, args.log).sweeps()).show(truncate=False)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -89,6 +98,26 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
         wait_for(ingest.start_ingest(topic, table, args.checkpoint, args.trigger))
 
 
+def _live(spark: SparkSession, args: Namespace) -> None:
+    """Keep a result current from a topic."""
+    topic, running = open_topic(spark, args.topic), (args.checkpoint, args.trigger)
+    if args.result == "countries":
+        codes = read_country_codes(spark, args.countries_csv)
+        query = live_reports.start_country_ranking(topic, codes, open_store(spark, args.target), *running)
+    elif args.result == "correlations":
+        query = live_reports.start_correlations(topic, open_store(spark, args.target), *running)
+    elif args.result == "grid":
+        grid = live_reports.LiveGrid(spark, args.target)
+        grid.start_from(read_observations(spark, args.history))
+        query = grid.start_updates(topic, *running)
+    elif args.result == "alerts":
+        alerts = FolderTable(spark, args.target, conditions.ALERTS)
+        query = conditions.start_capital_alerts(topic, read_capitals(spark, args.capitals_csv), alerts, *running)
+    else:
+        query = _LIVE_TABLES[args.result](topic, args.target, *running)
+    wait_for(query)
+
+
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Compute the four reports and replace the served ones."""
     lookups = read_country_codes(spark, args.countries_csv), read_capitals(spark, args.capitals_csv)
@@ -114,6 +143,12 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=40)
 
 
+def _with_positional(parser: ArgumentParser, *names: str) -> ArgumentParser:
+    for name in names:
+        parser.add_argument(name, metavar=name.upper())
+    return parser
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="hazeline", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -122,9 +157,7 @@ def _parser() -> ArgumentParser:
     def command(job: Callable[[SparkSession, Namespace], None], *positional: str) -> ArgumentParser:
         arguments = commands.add_parser(job.__name__.lstrip("_"), help=job.__doc__, description=job.__doc__)
         arguments.set_defaults(job=job)
-        for name in positional:
-            arguments.add_argument(name, metavar=name.upper())
-        return arguments
+        return _with_positional(arguments, *positional)
 
     options = command(_collect, "topic", "log")
     provider = options.add_mutually_exclusive_group(required=True)
@@ -139,11 +172,18 @@ def _parser() -> ArgumentParser:
     command(_status, "log")
 
     options = command(_ingest, "topic", "table", "checkpoint")
-    options.add_argument("--trigger", default=EVERY_SECOND, help=f"an interval, or {CATCH_UP} to stop when idle")
+    options.add_argument("--trigger", default=EVERY_SECOND, help=_TRIGGER_HELP)
     variant = options.add_mutually_exclusive_group()
     variant.add_argument("--quarantine", metavar="FOLDER", help="keep the messages without readings here")
     variant.add_argument("--deduplicate", action="store_true", help="drop messages that were delivered before")
 
+    results = command(_live).add_subparsers(dest="result", required=True)
+    for result in (*_LIVE_INPUTS, "correlations", *_LIVE_TABLES):
+        options = _with_positional(results.add_parser(result), "topic", "target", "checkpoint")
+        options.add_argument("--trigger", default=EVERY_SECOND, help=_TRIGGER_HELP)
+        if result in _LIVE_INPUTS:
+            options.add_argument(_LIVE_INPUTS[result], metavar="PATH", required=True)
+
     command(_report, "table", "countries_csv", "capitals_csv", "store")
 
     options = command(_backfill, "topic", "target")

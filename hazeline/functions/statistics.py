@@ -12,7 +12,7 @@ def steady_mean(column: str) -> Column:
 def pearson(x: str, y: str) -> Column:
     """Aggregate the Pearson coefficient over rows that have both values; null if a side is constant.
 
-    Constancy is judged by the extremes, because merging partial variances can leave a trace of rounding
+    Constancy is assessed by the extremes, because merging partial variances can leave a trace of rounding
     error. For many pairs over many rows, `operators.moments.co_moments` is much faster.
     """
     xs, ys = f"IF({y} IS NULL, NULL, {x})", f"IF({x} IS NULL, NULL, {y})"

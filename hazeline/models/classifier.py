@@ -1,4 +1,4 @@
-"""How likely PM10 is above its limit, judged without any pollutant: for points whose pollution call failed."""
+"""How likely PM10 is above its limit, assessed without any pollutant: for points whose pollution call failed."""
 
 from datetime import UTC, datetime
 
@@ -49,7 +49,7 @@ def train_exceedance_model(rows: DataFrame, target: str, limit: float = PM10_LIM
     known = _with_features(having(rows, "pm10"))
     examples = checkpoint(known.selectExpr("features", f"double(pm10 > {limit}) AS label"))
     # Without standardisation the penalty pulls seldom-visited cells towards their area and country.
-    LogisticRegression(regParam=1e-3, standardization=False, maxIter=30, tol=1e-3).fit(examples).save(target)
+    LogisticRegression(regParam=1e-3, standardization=False, maxIter=20, tol=1e-3).fit(examples).save(target)
 
 
 def score_exceedance(rows: DataFrame, model_path: str) -> DataFrame:

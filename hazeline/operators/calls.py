@@ -25,8 +25,8 @@ def fetch(points: DataFrame, provider: Provider, endpoint: str, wanted: Column |
         "response.requested_at",
         "response.ended_at",
     )
-    judged = answered.withColumn("outcome", outcome("response.http_status", "response.body"))
-    return judged.select(*points.columns, result.alias(endpoint))
+    assessed = answered.withColumn("outcome", outcome("response.http_status", "response.body"))
+    return assessed.select(*points.columns, result.alias(endpoint))
 
 
 def key_by_country(rows: DataFrame, payload: str) -> DataFrame:
@@ -45,11 +45,11 @@ def build_envelope(pollution: str, weather: str) -> Column:
         '{{"pollution":', coalesce({pollution}, 'null'), ',"weather":', coalesce({weather}, 'null'), '}}')""")
 
 
-def judge_pollution_calls(calls: DataFrame) -> DataFrame:
+def assess_pollution_calls(calls: DataFrame) -> DataFrame:
     """Add `usable` to logged pollution calls: a message can do without their payload, if they did not fail."""
     return calls.withColumn("usable", outcome() != "failed")
 
 
-def judge_weather_calls(calls: DataFrame) -> DataFrame:
+def assess_weather_calls(calls: DataFrame) -> DataFrame:
     """Add `usable` and `msg_key` to logged weather calls: a message needs their payload for its key."""
     return key_by_country(calls, "IF(http_status = 200, body, NULL)")

@@ -5,7 +5,7 @@ another, so only they move on to the next, larger tiles. The number of passes gr
 grid's extent, whatever the size or shape of a component.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import product
 
 import numpy as np
@@ -52,6 +52,27 @@ def _neighbour_links(cells: DataFrame, axes: Sequence[str], reach: int) -> DataF
     return reached.join(places, list(axes), "semi").selectExpr(f"{here} AS cell", "root")
 
 
+def _resolve_tiles(links: DataFrame, tasks: int) -> DataFrame:
+    tiles = links.repartition(tasks, "tile").groupBy("tile")
+    return tiles.applyInArrow(_resolve_tile, "tile array<bigint>, cell array<bigint>, root array<bigint>")
+
+
+def _passes(links: DataFrame, side: int, reach: int) -> Iterator[DataFrame]:
+    """Resolve links in ever larger tiles, until no link crosses a tile's edge or one tile holds all that do."""
+    parallelism = links.sparkSession.sparkContext.defaultParallelism
+    links, tasks = links.selectExpr("*", f"transform(root, at -> at div {side}) AS tile"), parallelism
+    while True:
+        resolved = checkpoint(_resolve_tiles(links, tasks))
+        yield resolved
+        near_edge = resolved.where(f"exists(cell, at -> (at - {reach}) div {side} != (at + {reach}) div {side})")
+        links = near_edge.withColumn("tile", F.expr(f"transform(tile, at -> at div {TILE_GROWTH})"))
+        tiles = links.select("tile").distinct().count()
+        if tiles <= 1:
+            yield _resolve_tiles(links, 1)
+            return
+        side, tasks = side * TILE_GROWTH, min(tiles, parallelism)
+
+
 def label_components(
     cells: DataFrame, axes: Sequence[str], reach: int = 1, cells_per_tile: int = CELLS_PER_TILE
 ) -> DataFrame:
@@ -62,23 +83,8 @@ def label_components(
     cells = checkpoint(cells)
     labelled = cells.selectExpr("*", f"CAST(array({', '.join(axes)}) AS ARRAY<BIGINT>) AS root")
     side = max(round(cells_per_tile ** (1 / len(axes))), 1)
-    links = _neighbour_links(cells, axes, reach).selectExpr("*", f"transform(root, at -> at div {side}) AS tile")
-    last_pass = False
-    while True:
-        resolved = links.groupBy("tile").applyInArrow(
-            _resolve_tile, "tile array<bigint>, cell array<bigint>, root array<bigint>"
-        )
-        if not last_pass:
-            resolved = checkpoint(resolved)
+    for resolved in _passes(_neighbour_links(cells, axes, reach), side, reach):
         # Several tiles may know a cell. Any of its roots will do, as later passes join them.
         moves = resolved.groupBy(F.col("cell").alias("root")).agg(F.min("root").alias("_moved"))
         labelled = labelled.join(moves, "root", "left").selectExpr(*cells.columns, "coalesce(_moved, root) AS root")
-        if last_pass:
-            return labelled
-        near_edge = f"exists(cell, at -> (at - {reach}) div {side} != (at + {reach}) div {side})"
-        links = resolved.where(near_edge).withColumn("tile", F.expr(f"transform(tile, at -> at div {TILE_GROWTH})"))
-        side *= TILE_GROWTH
-        tiles = links.select("tile").distinct().count()
-        if tiles == 0:
-            return labelled
-        last_pass = tiles == 1
+    return labelled

@@ -1,4 +1,12 @@
-"""Correlations and least-squares fits from sums, so that only a few rows per group are ever shuffled."""
+"""Correlations and least-squares fits from sums, so that only a few rows per group are ever shuffled.
+
+A built-in aggregate per pair of columns would repeat each column's work and outgrow whole-stage code generation.
+Instead, rows are grouped by the pattern of columns that they have values in, every sum is taken once per pattern,
+and a pair then adds up the patterns that have both its columns.
+
+Sums of squares cancel badly for a column like pressure, whose spread is small next to its size. So each column is
+measured from an origin in its own range. Which origin it is does not change the result.
+"""
 
 from collections.abc import Callable, Sequence
 from itertools import product
@@ -14,121 +22,129 @@ from hazeline.workspace import checkpoint
 # A feature adds nothing to a fit once the others explain all but this share of its variance.
 COLLINEAR = 1e-10
 
+Pair = tuple[str, str]
+Transformation = Callable[[DataFrame], DataFrame]
 
-def _origins(
-    rows: DataFrame, columns: Sequence[str], by: Sequence[str], centred: bool
-) -> Callable[[DataFrame], DataFrame]:
-    """A transformation that adds `_origin`, a typical value per column and group.
 
-    Sums of squares around zero cancel badly for a column like pressure, whose spread is small next to its
-    size. Any value from the column's own range cures that, and the choice does not change the result.
+def co_moments(rows: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = (), from_zero: bool = False) -> DataFrame:
+    """Per group and pair of columns, statistics over the rows that have both values.
+
+    The result has the column names `x` and `y`, the position `pair_no` in `pairs`, `n`, `mean_x`, `mean_y`, the
+    centred sums `sxx`, `syy` and `sxy`, and `pearson`, which is null if a side is constant. Rows with a null in `by`
+    are left out. `from_zero` saves the job that finds origins, for columns that need none.
     """
-    if centred or not by:
-        some_row = (not centred and rows.first()) or dict.fromkeys(columns)
-        origin = F.expr("array({})".format(", ".join(f"double('{some_row[name] or 0}')" for name in columns)))
-        return lambda table: table.withColumn("_origin", origin)
+    columns = list(dict.fromkeys(name for pair in pairs for name in pair))
+    products = list(dict.fromkeys(tuple(sorted(pair)) for pair in pairs))
+    rows = having(rows, *by).selectExpr(*by, *(f"double({name}) AS {name}" for name in columns))
+    if from_zero:
+        add_origin = _fixed_origin([0] * len(columns))
+    elif by:
+        add_origin = _origin_at_group_means(rows, columns, by)
+    else:
+        add_origin = _fixed_origin(rows.first() or [0] * len(columns))
+
+    sums = _sums_per_pattern(add_origin(rows), columns, products, by)
+    positions = ", ".join(
+        f"struct({number} AS pair_no, '{x}' AS x, '{y}' AS y, {columns.index(x)} AS _x, {columns.index(y)} AS _y, "
+        f"{products.index(tuple(sorted((x, y))))} AS _xy)"
+        for number, (x, y) in enumerate(pairs)
+    )
+    return _sums_per_pair(add_origin(sums).selectExpr("*", f"inline(array({positions}))"), by)
+
+
+def _fixed_origin(values: Sequence[float | None]) -> Transformation:
+    numbers = ", ".join(f"double('{value or 0}')" for value in values)
+    return lambda table: table.selectExpr("*", f"array({numbers}) AS _origin")
+
+
+def _origin_at_group_means(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> Transformation:
     means = ", ".join(f"coalesce(avg({name}), 0)" for name in columns)
     origins = checkpoint(rows.groupBy(*by).agg(F.expr(f"array({means}) AS _origin")))
     small = fits_broadcast(origins)
     return lambda table: join_lookup(table, origins, by, small=small)
 
 
-def co_moments(
-    rows: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str] = (), centred: bool = False
+def _sums_per_pattern(
+    rows: DataFrame, columns: Sequence[str], products: Sequence[Pair], by: Sequence[str]
 ) -> DataFrame:
-    """Per group and pair of columns, statistics over the rows that have both values.
-
-    The result has the column names `x` and `y`, the position `pair_no` in `pairs`, `n`, `mean_x`, `mean_y`,
-    the centred sums `sxx`, `syy` and `sxy`, and `pearson`, which is null if a side is constant. Rows with a
-    null in `by` are left out. Pass `centred` if no column's mean is large next to its spread; it saves a job.
-
-    A built-in aggregate per pair would repeat each column's work and outgrow whole-stage code generation.
-    Instead, rows are grouped by which columns they have, every sum is taken once per such pattern, and a
-    pair adds up the patterns that have both its columns.
-    """
-    columns = list(dict.fromkeys(name for pair in pairs for name in pair))
-    products = list(dict.fromkeys(tuple(sorted(pair)) for pair in pairs))
-    rows = rows.selectExpr(*by, *(f"double({name}) AS {name}" for name in columns))
-    with_origin = _origins(rows, columns, by, centred)
+    """`_rows`, an entry of `_sides` per column and one of `_products` per product; null where a column is absent."""
     pattern = " + ".join(f"IF({name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(columns))
-    shifted = with_origin(rows).selectExpr(
-        *by, f"{pattern} AS _pattern", *(f"{name} - _origin[{at}] AS {name}" for at, name in enumerate(columns))
-    )
-    sides = (f"struct(sum({c}) AS s, sum({c} * {c}) AS ss, min({c}) AS low, max({c}) AS high)" for c in columns)
-    sums = shifted.groupBy(*by, "_pattern").agg(
-        F.expr("count(*) AS _rows"),
-        F.expr(f"array({', '.join(sides)}) AS _sides"),
-        F.expr(f"array({', '.join(f'sum({x} * {y})' for x, y in products)}) AS _products"),
+    shifted = (f"{name} - _origin[{index}] AS {name}" for index, name in enumerate(columns))
+    sides = (
+        f"struct(sum({x}) AS total, sum({x} * {x}) AS squares, min({x}) AS low, max({x}) AS high)" for x in columns
     )
-    if not by:
-        # A pattern without any column, so that even an empty table yields a row per pair.
-        sums = sums.union(rows.sparkSession.sql("SELECT 0, 0, NULL, NULL"))
-    listed = ", ".join(
-        f"struct({number} AS pair_no, '{x}' AS x, '{y}' AS y, {columns.index(x)} AS _x, "
-        f"{columns.index(y)} AS _y, {products.index(tuple(sorted((x, y))))} AS _xy)"
-        for number, (x, y) in enumerate(pairs)
+    sums = (
+        rows.selectExpr(*by, f"{pattern} AS _pattern", *shifted)
+        .groupBy(*by, "_pattern")
+        .agg(
+            F.expr("count(*) AS _rows"),
+            F.expr(f"array({', '.join(sides)}) AS _sides"),
+            F.expr(f"array({', '.join(f'sum({x} * {y})' for x, y in products)}) AS _products"),
+        )
     )
-    return _add_up_patterns(with_origin(sums).selectExpr("*", f"inline(array({listed}))"), by)
+    # Without groups, a pattern of no rows makes even an empty table yield a result per pair.
+    return sums if by else sums.union(rows.sparkSession.sql("SELECT 0, 0, NULL, NULL"))
 
 
-def _add_up_patterns(patterns: DataFrame, by: Sequence[str]) -> DataFrame:
+def _sums_per_pair(patterns: DataFrame, by: Sequence[str]) -> DataFrame:
     has_both = "FILTER (WHERE _products[_xy] IS NOT NULL)"
-    totals = [f"coalesce(sum(_rows) {has_both}, 0) AS n", "sum(_products[_xy]) AS _sum_xy"]
+    totals = [f"coalesce(sum(_rows) {has_both}, 0) AS n", "sum(_products[_xy]) AS sum_xy"]
     for side in "xy":
-        part = f"_sides[_{side}]"
+        own = f"_sides[_{side}]"
         totals += [
-            f"max(_origin[_{side}]) AS _origin_{side}",
-            f"sum({part}.s) {has_both} AS _sum_{side}",
-            f"sum({part}.ss) {has_both} AS _sum_{side}{side}",
-            f"min({part}.low) {has_both} < max({part}.high) {has_both} AS _varies_{side}",
+            f"max(_origin[_{side}]) AS origin_{side}",
+            f"sum({own}.total) {has_both} AS sum_{side}",
+            f"sum({own}.squares) {has_both} AS sum_{side}{side}",
+            f"min({own}.low) {has_both} < max({own}.high) {has_both} AS {side}_varies",
         ]
-    centred = patterns.groupBy(*by, "pair_no", "x", "y").agg(*map(F.expr, totals)).selectExpr(
-        *by,
-        "pair_no",
-        "x",
-        "y",
-        "n",
-        *(f"_origin_{side} + try_divide(_sum_{side}, n) AS mean_{side}" for side in "xy"),
-        *(
-            f"IF(_varies_{a} AND _varies_{b}, _sum_{a}{b} - _sum_{a} * _sum_{b} / n, 0) AS s{a}{b}"
-            for a, b in ("xx", "yy", "xy")
-        ),
+    keys = [*by, "pair_no", "x", "y"]
+    return (
+        patterns.groupBy(*keys)
+        .agg(*map(F.expr, totals))
+        .selectExpr(
+            *keys,
+            "n",
+            "origin_x + try_divide(sum_x, n) AS mean_x",
+            "origin_y + try_divide(sum_y, n) AS mean_y",
+            "IF(x_varies, sum_xx - sum_x * sum_x / n, 0) AS sxx",
+            "IF(y_varies, sum_yy - sum_y * sum_y / n, 0) AS syy",
+            "IF(x_varies AND y_varies, sum_xy - sum_x * sum_y / n, 0) AS sxy",
+        )
+        .withColumn("pearson", within_one("try_divide(sxy, sqrt(sxx) * sqrt(syy))"))
     )
-    return centred.withColumn("pearson", within_one("try_divide(sxy, sqrt(sxx) * sqrt(syy))"))
 
 
 def least_squares(rows: DataFrame, target: str, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group, the ordinary least squares fit of `target` on `features` and a constant.
 
-    Rows with a null in any of these are left out. The result has `row_count`, `intercept`, `r_squared`, the
-    array `slopes`, and the array `lone_slopes` from fitting each feature alone. A fit that is not unique gives
-    nulls, as does `r_squared` for a constant target.
+    Rows with a null in any of these are left out. The result has `row_count`, `intercept`, `r_squared`, the array
+    `slopes`, and the array `lone_slopes` from fitting each feature alone. A fit that is not unique gives nulls, as
+    does `r_squared` for a constant target.
     """
     columns, k = [*features, target], len(features)
-    moments = co_moments(having(rows, *columns), list(product(columns, columns)), by)
-    gathered = moments.groupBy(*by).agg(
-        F.expr("max(n) AS row_count"), F.expr("sort_array(collect_list(struct(pair_no, mean_y, sxy))) AS _cells")
-    )
-    normal_equations = gathered.selectExpr(
-        *by,
-        "row_count",
-        f"slice(_cells.mean_y, 1, {k + 1}) AS _means",
-        f"transform(sequence(0, {k}), i -> slice(_cells.sxy, i * {k + 1} + 1, {k + 1})) AS _given",
+    each_feature = f"sequence(0, {k - 1})"
+    normal_equations = (
+        co_moments(having(rows, *columns), list(product(columns, columns)), by)
+        .groupBy(*by)
+        .agg(F.expr("max(n) AS row_count"), F.expr("sort_array(collect_list(struct(pair_no, mean_y, sxy))) AS cells"))
+        .selectExpr(
+            *by,
+            "row_count",
+            f"slice(cells.mean_y, 1, {k + 1}) AS means",
+            f"transform(sequence(0, {k}), i -> slice(cells.sxy, i * {k + 1} + 1, {k + 1})) AS matrix",
+        )
     )
     # Gauss-Jordan elimination leaves the slopes and the residual sum of squares in the last column.
-    pivot = f"IF(m[p][p] > {COLLINEAR} * _given[p][p], m[p][p], NULL)"
-    solved = normal_equations.selectExpr(
-        "*",
-        f"""aggregate(sequence(0, {k - 1}), CAST(_given AS ARRAY<ARRAY<DOUBLE>>),
-            (m, p) -> transform(m, (line, i) -> transform(line, (cell, j) ->
-                IF(i = p, cell / {pivot}, cell - line[p] * m[p][j] / {pivot}))),
-            m -> transform(m, line -> line[{k}])) AS _solved""",
-    )
-    return solved.selectExpr(
+    pivot = f"IF(m[p][p] > {COLLINEAR} * matrix[p][p], m[p][p], NULL)"
+    solution = f"""aggregate({each_feature}, CAST(matrix AS ARRAY<ARRAY<DOUBLE>>),
+        (m, p) -> transform(m, (line, i) -> transform(line, (cell, j) ->
+            IF(i = p, cell / {pivot}, cell - line[p] * m[p][j] / {pivot}))),
+        m -> transform(m, line -> line[{k}])) AS solution"""
+    return normal_equations.selectExpr("*", solution).selectExpr(
         *by,
         "row_count",
-        f"aggregate(sequence(0, {k - 1}), _means[{k}], (rest, i) -> rest - _solved[i] * _means[i]) AS intercept",
-        f"slice(_solved, 1, {k}) AS slopes",
-        f"transform(sequence(0, {k - 1}), i -> try_divide(_given[i][{k}], _given[i][i])) AS lone_slopes",
-        f"1 - try_divide(_solved[{k}], _given[{k}][{k}]) AS r_squared",
+        f"aggregate({each_feature}, means[{k}], (rest, i) -> rest - solution[i] * means[i]) AS intercept",
+        f"slice(solution, 1, {k}) AS slopes",
+        f"transform({each_feature}, i -> try_divide(matrix[i][{k}], matrix[i][i])) AS lone_slopes",
+        f"1 - try_divide(solution[{k}], matrix[{k}][{k}]) AS r_squared",
     )

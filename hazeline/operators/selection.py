@@ -16,7 +16,7 @@ def exclude_countries(rows: DataFrame, codes: Sequence[str] = EXCLUDED_COUNTRIES
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """Keep rows with a value in all `columns`. Unlike `dropna`, this filter reaches the Parquet scan."""
-    return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+    return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns) or "true")
 
 
 def without_error_marks(rows: DataFrame, *pollutants: str) -> DataFrame:

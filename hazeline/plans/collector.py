@@ -14,7 +14,7 @@ from hazeline.plans.sweep_status import run_log
 from hazeline.schemas import OBSERVATION_COLUMNS
 from hazeline.sources.appended import FolderTable
 from hazeline.sources.providers import POINT_KEY, Provider, recorded_provider
-from hazeline.sources.tables import read_table
+from hazeline.sources.tables import append_parquet, read_table, scan_parquet
 from hazeline.sources.topics import FolderTopic, Topic
 from hazeline.streaming.ingest import start_ingest
 from hazeline.streaming.running import CATCH_UP, wait_for
@@ -33,15 +33,22 @@ def random_step(sweep_id: int) -> float:
 class CollectorLog:
     """The two Parquet tables that every collector run appends to."""
 
+    spark: SparkSession
     path: str
 
-    @property
-    def failed_points(self) -> str:
-        return f"{self.path}/failed_points"
+    def add_failed_points(self, points: DataFrame) -> None:
+        append_parquet(points, f"{self.path}/failed_points")
 
-    @property
-    def sweeps(self) -> str:
-        return f"{self.path}/sweeps"
+    def add_sweeps(self, sweeps: DataFrame) -> None:
+        append_parquet(sweeps, f"{self.path}/sweeps")
+
+    def failed_points(self) -> DataFrame:
+        """The points that gave no message, with the `endpoint` that failed and the `cause`."""
+        return scan_parquet(self.spark, f"{self.path}/failed_points")
+
+    def sweeps(self) -> DataFrame:
+        """Messages sent, start, end and duration of each sweep."""
+        return scan_parquet(self.spark, f"{self.path}/sweeps")
 
 
 def visit_points(points: DataFrame, provider: Provider) -> DataFrame:
@@ -52,10 +59,10 @@ def visit_points(points: DataFrame, provider: Provider) -> DataFrame:
     """
     asked = fetch(points, provider, "pollution")
     asked = fetch(asked, provider, "weather", wanted=F.expr("pollution.outcome != 'failed'"))
-    judged = key_by_country(asked, "weather.payload").selectExpr(
+    assessed = key_by_country(asked, "weather.payload").selectExpr(
         "*", "IF(pollution.outcome = 'failed', pollution, weather) AS last_call"
     )
-    return judged.withColumn("envelope", build_envelope("pollution.payload", "weather.payload")).selectExpr(
+    return assessed.withColumn("envelope", build_envelope("pollution.payload", "weather.payload")).selectExpr(
         *points.columns,
         "usable AS sent",
         "least(pollution.requested_at, weather.requested_at) AS requested_at",
@@ -85,14 +92,13 @@ def collect_points(points: DataFrame, provider: Provider, target: Topic, log: Co
         pending = visit_points(points.select(*POINT_KEY, "lat", "lon"), provider)
         pending.write.parquet(staging)
         visits = spark.read.schema(pending.schema).parquet(staging)
-        failures = visits.where("NOT sent").drop("sent", "msg_key", "msg_value", "msg_ts")
-        failures.write.mode("append").parquet(log.failed_points)
+        log.add_failed_points(visits.where("NOT sent").drop("sent", "msg_key", "msg_value", "msg_ts"))
         target.publish(
             visits.where("sent").selectExpr(
                 "msg_key", "msg_value", "sweep_id AS partition_no", "point_no AS offset_no", "msg_ts"
             )
         )
-        run_log(visits).write.mode("append").parquet(log.sweeps)
+        log.add_sweeps(run_log(visits))
 
 
 def collect(sweeps: DataFrame, provider: Provider, target: Topic, log: CollectorLog, box: Box = EUROPE) -> None:
@@ -113,7 +119,7 @@ def collect_sweep(
 def _replay_sweeps(spark: SparkSession, data_dir: str, out: str) -> FolderTopic:
     topic = FolderTopic(spark, f"{out}/topic")
     provider = recorded_provider(spark, data_dir, "pollution", "weather")
-    collect(read_table(spark, data_dir, "sweeps"), provider, topic, CollectorLog(f"{out}/log"))
+    collect(read_table(spark, data_dir, "sweeps"), provider, topic, CollectorLog(spark, f"{out}/log"))
     return topic
 
 

@@ -53,19 +53,19 @@ def plausibility_rules(box: Box = EUROPE) -> dict[str, Column]:
 
 
 def validate(observations: DataFrame, target: str, rules: dict[str, Column] | None = None) -> DataFrame:
-    """Sort rows into `verdict=clean` and `verdict=quarantine` below the new folder `target`, in one pass.
+    """Sort rows into `status=clean` and `status=quarantine` below the new folder `target`, in one pass.
 
     Quarantined rows list their `broken_rules`. Returns the number of faults per day, counted in what was written.
     """
     rules = rules or plausibility_rules()
     broken = F.concat_ws(",", *(F.when(condition, name) for name, condition in rules.items()))
-    judged = observations.withColumn("broken", broken).selectExpr(
+    assessed = observations.withColumn("broken", broken).selectExpr(
         *observations.columns,
         "IF(broken = '', NULL, split(broken, ',')) AS broken_rules",
-        "IF(broken = '', 'clean', 'quarantine') AS verdict",
+        "IF(broken = '', 'clean', 'quarantine') AS status",
     )
-    judged.write.partitionBy("verdict").parquet(target)
-    stored = observations.sparkSession.read.schema(judged.schema).parquet(target)
+    assessed.write.partitionBy("status").parquet(target)
+    stored = observations.sparkSession.read.schema(assessed.schema).parquet(target)
     return stored.groupBy(record_day().alias("day")).agg(
         F.count("*").alias("row_count"),
         *(F.count_if(F.array_contains("broken_rules", name)).alias(name) for name in rules),

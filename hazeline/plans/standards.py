@@ -53,11 +53,11 @@ def guideline_breaches(rows: DataFrame, guidelines: Mapping[str, float] = DAILY_
         .groupBy("country", *degree_cell(), reading_day())
         .agg(*(tally(name).alias(name) for name in guidelines))
     )
-    verdicts = (
+    breaches = (
         F.when(F.col(f"{name}.n") > 0, mean_above(name, limit)).alias(name) for name, limit in guidelines.items()
     )
     return (
-        cell_days.select("country", *verdicts)
+        cell_days.select("country", *breaches)
         .unpivot("country", list(guidelines), "pollutant", "above")
         .where("above IS NOT NULL")
         .groupBy("country", "pollutant")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hazeline import sql_fragments as sql
 from hazeline.functions.clock import hour_start, wall_clock, whole_minutes
 from hazeline.functions.geo import EUROPE, Box
-from hazeline.operators.calls import judge_pollution_calls, judge_weather_calls
+from hazeline.operators.calls import assess_pollution_calls, assess_weather_calls
 from hazeline.operators.lattice import lattice_points, lattice_sizes
 from hazeline.sources.providers import POINT_KEY
 from hazeline.sources.tables import read_table
@@ -37,7 +37,7 @@ def _per_point(pollution: DataFrame, weather: DataFrame) -> DataFrame:
 
 def logged_visits(pollution_calls: DataFrame, weather_calls: DataFrame) -> DataFrame:
     """The visits that two call logs tell of, as `run_log` takes them."""
-    return _per_point(judge_pollution_calls(pollution_calls), judge_weather_calls(weather_calls))
+    return _per_point(assess_pollution_calls(pollution_calls), assess_weather_calls(weather_calls))
 
 
 def run_log(visits: DataFrame, zone: str = SUMMARY_ZONE) -> DataFrame:

@@ -13,11 +13,12 @@ then says which subfolders make up the table::
 A table has one writer at a time.
 """
 
+import dataclasses
 import json
 import time
 from collections import deque
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,11 @@ from pyspark.sql.types import StructType
 from hazeline.operators.joins import same_keys
 from hazeline.sources.folders import Folder
 
+# What Spark calls the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-@dataclass(frozen=True)
+
+@dataclasses.dataclass(frozen=True)
 class Edition:
     """One state of a table. `writes` names the write that holds each partition, `loads` what went in."""
 
@@ -69,27 +73,32 @@ class EditionTable:
         number = self._current.number if self._current else 0
         return self._folder.has(_file_name(number)) and not self._folder.has(_file_name(number + 1))
 
-    def read(self, edition: Edition | None = None) -> DataFrame:
-        """The rows of the current edition, or of a staged one."""
-        edition = edition or self.current()
+    def _existing(self) -> Edition:
+        edition = self.current()
         if edition is None:
             raise FileNotFoundError(f"{self._folder.path} holds no table")
+        return edition
+
+    def read(self, edition: Edition | None = None) -> DataFrame:
+        """The rows of the current edition, or of a staged one."""
+        edition = edition or self._existing()
         schema = StructType.fromJson(edition.schema)
         paths = [self._folder.child(f"{write}/{partition}") for partition, write in edition.writes.items()]
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self._folder.path)
         return reader.parquet(*paths).select(*schema.names)
 
-    def partitions_of(self, rows: DataFrame) -> list[str | None]:
-        """The partition values that `rows` has, one per folder, as text."""
-        return [row[0] for row in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that `rows` would be written to, named like `day=2024-03-18`."""
+        values = rows.select(F.col(self.partition_by).cast("string")).distinct().collect()
+        return {f"{self.partition_by}={value or _NULL_PARTITION}" for (value,) in values}
 
-    def read_partitions(self, values: Sequence[str | None]) -> DataFrame:
-        """The stored rows of some partitions. No other folder is scanned."""
-        partition = F.col(self.partition_by).cast("string")
-        wanted = partition.isin([value for value in values if value is not None])
-        return self.read().where(wanted | partition.isNull() if None in values else wanted)
+    def read_partitions(self, partitions: set[str]) -> DataFrame:
+        """The stored rows of some partitions. No other folder is listed or scanned."""
+        edition = self._existing()
+        writes = {name: write for name, write in edition.writes.items() if unquote(name) in partitions}
+        return self.read(dataclasses.replace(edition, writes=writes))
 
     def stage(self, rows: DataFrame, keep_others: bool = False, load: str | None = None) -> Edition:
         """Write `rows`, partitioned as they are, without showing them to readers yet.
@@ -114,7 +123,7 @@ class EditionTable:
         before = self.current()
         if edition.number != (before.number if before else 0) + 1:
             raise FileExistsError(f"{self._folder.path} changed since edition {edition.number} was staged")
-        self._folder.create_text(_file_name(edition.number), json.dumps(asdict(edition)))
+        self._folder.create_text(_file_name(edition.number), json.dumps(dataclasses.asdict(edition)))
         self._current = edition
         if before:
             self._retire({_file_name(before.number), *before.writes.values()} - {*edition.writes.values()})

@@ -1,4 +1,6 @@
-"""The Parquet tables of a data folder, each stored as the file or folder `<name>.parquet`."""
+"""Plain Parquet tables. A data folder keeps each of its tables as the file or folder `<name>.parquet`."""
+
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,11 +23,20 @@ def analysed(spark: SparkSession, data_dir: str) -> DataFrame:
     return exclude_countries(read_table(spark, data_dir, "observations"))
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: str, bytes_per_batch: int | None = None
-) -> DataFrame:
-    """Stream a Parquet file, or a folder of them, from the beginning."""
-    reader = spark.readStream.schema(schema)
+def append_parquet(rows: DataFrame, path: str) -> None:
+    """Add rows in a subfolder of their own. Spark's append mode lets overlapping jobs wipe each other's drafts."""
+    rows.write.parquet(f"{path}/write=w{uuid.uuid4().hex}")
+
+
+def scan_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read a Parquet file, or all those in and below a folder."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path, recursiveFileLookup=True)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: str, bytes_per_batch: int | None = None) -> DataFrame:
+    """Stream a Parquet file, or all those in and below a folder, from the beginning."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # A file stream refuses the path of a single file but accepts a pattern that matches it.

@@ -10,7 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.schemas import MESSAGES
-from hazeline.sources.tables import stream_parquet, table_path
+from hazeline.sources.tables import append_parquet, scan_parquet, stream_parquet, table_path
 
 
 class Topic(Protocol):
@@ -40,10 +40,10 @@ class FolderTopic:
             "binary(msg_key) AS msg_key",
             "binary(msg_value) AS msg_value",
         )
-        records.write.mode("append").parquet(self.path)
+        append_parquet(records, self.path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(MESSAGES).parquet(self.path)
+        return scan_parquet(self.spark, self.path, MESSAGES)
 
     def stream(self) -> DataFrame:
         return stream_parquet(self.spark, self.path, MESSAGES, self.bytes_per_batch)

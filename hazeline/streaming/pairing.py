@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline import sql_fragments as sql
-from hazeline.operators.calls import judge_pollution_calls, judge_weather_calls
+from hazeline.operators.calls import assess_pollution_calls, assess_weather_calls
 from hazeline.sources.appended import AppendTable, FolderTable
 from hazeline.sources.providers import POINT_KEY
 from hazeline.sources.tables import stream_table
@@ -29,9 +29,9 @@ def start_pairing(
     Either call may come first, by any delay, so calls wait in the state for good. Failed calls, repeats and all
     bodies are dropped before that, which leaves a few dozen bytes per point.
     """
-    pollution = judge_pollution_calls(pollution_calls).where("usable")
+    pollution = assess_pollution_calls(pollution_calls).where("usable")
     pollution = pollution.selectExpr(*POINT_KEY, "lat", "lon", "ended_at", "http_status = 200 AS has_pollution")
-    weather = judge_weather_calls(weather_calls).where("usable")
+    weather = assess_weather_calls(weather_calls).where("usable")
     weather = weather.selectExpr(*POINT_KEY, "ended_at AS weather_ended_at", "msg_key")
     pairs = first_copies(pollution, POINT_KEY).join(first_copies(weather, POINT_KEY), POINT_KEY)
     completed = "greatest(ended_at, weather_ended_at) AS completed_at"

@@ -60,7 +60,7 @@ def test_hotspot_scores_can_be_undefined(spark, cells):
 def test_each_row_is_either_clean_or_quarantined(spark, tmp_path):
     rows = [{"pm10": 1.0}, {"pm10": 1.0}, {"pm10": 2.0, "nh3": -9999.0, "lat": None, "lon": 99.0}]
     quality.validate(observations(spark, rows), str(tmp_path / "out"))
-    clean, faulty = (spark.read.parquet(str(tmp_path / "out" / f"verdict={name}")) for name in ("clean", "quarantine"))
+    clean, faulty = (spark.read.parquet(str(tmp_path / "out" / f"status={name}")) for name in ("clean", "quarantine"))
     assert_same_rows(clean.drop("broken_rules"), observations(spark, rows[:2]))
     assert rows_of(faulty.select("pm10", "broken_rules")) == [(2.0, ["incomplete", "outside_box", "negative"])]
 

@@ -1,16 +1,20 @@
 import pytest
 
 from hazeline.cli import main, open_store, open_topic
-from hazeline.sources.appended import read_observations
+from hazeline.sources.appended import FolderTable, read_observations
+from hazeline.sources.editions import EditionTable
 from hazeline.sources.report_stores import FolderStore
-from tests.builders import call, frame, pollution_payload, weather_payload
+from hazeline.sources.topics import FolderTopic
+from hazeline.streaming.conditions import ALERTS
+from tests.builders import call, envelope, frame, messages, observations, pollution_payload, weather_payload
 from tests.comparing import assert_same_rows
 
 
-def test_from_sweep_to_served_reports(spark, tmp_path, capsys):
-    def run(line: str) -> None:
-        main([word.replace("~", str(tmp_path)) for word in line.split()])
+def run(folder, line: str) -> None:
+    main([word.replace("~", str(folder)) for word in line.split()])
+
 
+def test_from_sweep_to_served_reports(spark, tmp_path, capsys):
     calls = {
         "pollution_calls": [call(0, 200, pollution_payload(pm10=10.0)), call(1, 200, pollution_payload(pm10=10.1))],
         "weather_calls": [call(point, 200, weather_payload()) for point in (0, 1)],
@@ -20,13 +24,13 @@ def test_from_sweep_to_served_reports(spark, tmp_path, capsys):
     (tmp_path / "countries.csv").write_text("Code,Country\nPL,Polia\n")
     (tmp_path / "capitals.csv").write_text("capital,capital_lat,capital_lng\nAlpha,52.2,21\n")
 
-    run("collect ~/topic ~/log --replay ~ --sweep-id 1")
-    run("ingest ~/topic ~/table ~/checkpoint --trigger catch-up --quarantine ~/rejected")
-    run("compact ~/table ~/compacted")
-    run("report ~/compacted ~/countries.csv ~/capitals.csv ~/served")
-    run("backfill ~/topic ~/daily --first 2024-02-05")
-    run("query recent_sweeps ~ --out ~/recent")
-    run("status ~/log")
+    run(tmp_path, "collect ~/topic ~/log --replay ~ --sweep-id 1")
+    run(tmp_path, "ingest ~/topic ~/table ~/checkpoint --trigger catch-up --quarantine ~/rejected")
+    run(tmp_path, "compact ~/table ~/compacted")
+    run(tmp_path, "report ~/compacted ~/countries.csv ~/capitals.csv ~/served")
+    run(tmp_path, "backfill ~/topic ~/daily --first 2024-02-05")
+    run(tmp_path, "query recent_sweeps ~ --out ~/recent")
+    run(tmp_path, "status ~/log")
 
     served = FolderStore(spark, str(tmp_path / "served"))
     assert_same_rows(served.read("countries"), [("Polia", 10.1)])
@@ -38,6 +42,25 @@ def test_from_sweep_to_served_reports(spark, tmp_path, capsys):
     assert "finished_at" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("result", "option", "table"),
+    [
+        ("countries", "--countries-csv=~/lookup.csv", "out/countries"),
+        ("correlations", "", "out/live_correlations"),
+        ("grid", "--history=~/history", "out"),
+        ("alerts", "--capitals-csv=~/lookup.csv", None),
+        ("latest", "", "out"),
+    ],
+)
+def test_live_results(spark, tmp_path, result, option, table):
+    FolderTopic(spark, str(tmp_path / "topic")).publish(messages(spark, [envelope(no2=41.0)]))
+    observations(spark, [{}]).write.parquet(str(tmp_path / "history"))
+    (tmp_path / "lookup.csv").write_text("Code,Country,capital,capital_lat,capital_lng\nPL,Polia,Alpha,52.2,21\n")
+    run(tmp_path, f"live {result} ~/topic ~/out ~/checkpoint --trigger catch-up {option}")
+    stored = EditionTable(spark, str(tmp_path / table)) if table else FolderTable(spark, str(tmp_path / "out"), ALERTS)
+    assert stored.read().count() == (37 if result == "correlations" else 1)
+
+
 def test_listing_queries(capsys):
     main(["list"])
     assert "The ten countries with the highest mean PM10." in capsys.readouterr().out

@@ -50,8 +50,8 @@ def topic(spark, tmp_path):
 
 
 @pytest.fixture
-def log(tmp_path):
-    return CollectorLog(str(tmp_path / "log"))
+def log(spark, tmp_path):
+    return CollectorLog(spark, str(tmp_path / "log"))
 
 
 @pytest.fixture
@@ -87,7 +87,7 @@ def test_a_sweep_publishes_pairs_and_logs_the_rest(spark, recorded, topic, log):
         2: (None, {"pollution": air, "weather": weather_payload(None)}),
     }
     assert_same_rows(
-        spark.read.parquet(log.failed_points).select("point_no", "endpoint", "cause"),
+        log.failed_points().select("point_no", "endpoint", "cause"),
         [
             (3, "pollution", "error_status"),
             (4, "pollution", "bad_payload"),
@@ -99,7 +99,7 @@ def test_a_sweep_publishes_pairs_and_logs_the_rest(spark, recorded, topic, log):
         ],
     )
     summary = "3 messages were sent to Kafka at 2024-02-05 01:00:00, finished at 2024-02-05 01:00:07, lasted <b>0</b>"
-    assert_same_rows(spark.read.parquet(log.sweeps), [(1, 3, at(0), at(7.25), 0, f"{summary} minutes")])
+    assert_same_rows(log.sweeps(), [(1, 3, at(0), at(7.25), 0, f"{summary} minutes")])
 
 
 def test_a_sweep_is_not_logged_as_sent_if_publishing_fails(spark, recorded, log, tmp_path):
@@ -125,7 +125,7 @@ def test_a_live_sweep_asks_once_per_point_and_hides_its_key(spark, topic, log, t
     expected = [f"air_pollution {lon}" for lon in range(10)] + [f"weather {lon}" for lon in sent]
     assert sorted((tmp_path / "requests").read_text().splitlines()) == expected
     assert_same_rows(topic.read().select("offset_no", "msg_key"), [(point, "Ż".encode()) for point in sent])
-    errors = dict(rows_of(spark.read.parquet(log.failed_points).select("point_no", "error")))
+    errors = dict(rows_of(log.failed_points().select("point_no", "error")))
     assert errors[1].startswith("ConnectionError") and errors[1].endswith("APPID=***")
     assert "made" not in f"{errors} {provider}"
 

@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,7 +13,7 @@ from hazeline.sources.editions import EditionTable
 from hazeline.sources.folders import Folder
 from hazeline.sources.lookups import read_capitals, read_country_codes
 from hazeline.sources.report_stores import FolderStore, JdbcStore
-from hazeline.sources.topics import KafkaTopic, sasl_plain
+from hazeline.sources.topics import FolderTopic, KafkaTopic, sasl_plain
 from hazeline.workspace import shared_root, temporary_path
 from tests.builders import START, frame, messages
 from tests.comparing import assert_same_rows
@@ -174,3 +175,18 @@ def test_kafka_records_become_messages(spark):
     assert (passed["subscribe"], passed["startingOffsets"]) == ("air", "earliest")
     assert passed["kafka.sasl.jaas.config"].endswith('username="user" password="made\\"up";')
     assert "made" not in repr(topic)
+
+
+def test_messages_go_to_kafka_as_key_and_value(spark):
+    outgoing = MagicMock()
+    KafkaTopic(spark, "broker.invalid:9093", "air").publish(outgoing)
+    outgoing.selectExpr.assert_called_once_with("msg_key AS key", "msg_value AS value")
+    options = outgoing.selectExpr.return_value.write.format.return_value.options
+    assert options.call_args.kwargs == {"kafka.bootstrap.servers": "broker.invalid:9093", "topic": "air"}
+
+
+def test_overlapping_publishers_lose_no_messages(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path))
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(topic.publish, [messages(spark, ["{}"] * 50, first_offset=50 * n) for n in range(4)]))
+    assert_same_rows(topic.read().select("offset_no"), spark.range(200))
