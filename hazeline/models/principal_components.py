@@ -24,7 +24,8 @@ def principal_components(rows: DataFrame, pollutants: Sequence[str] = POLLUTANTS
     components if a correlation is undefined.
     """
     valid = rows.where(" AND ".join(f"{name} >= 0" for name in pollutants))
-    cells = sorted(co_moments(valid, list(product(pollutants, repeat=2))).select("pair_no", "pearson").collect())
+    moments = co_moments(valid, list(product(pollutants, repeat=2)), nulls="listwise")
+    cells = sorted(moments.select("pair_no", "pearson").collect())
     matrix = np.array([cell.pearson for cell in cells], dtype=float).reshape(len(pollutants), -1)
     loadings = []
     if np.isfinite(matrix).all():

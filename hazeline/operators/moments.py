@@ -10,6 +10,7 @@ measured from an origin in its own range. Which origin it is does not change the
 
 from collections.abc import Callable, Sequence
 from itertools import product
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,20 +23,36 @@ from hazeline.workspace import checkpoint
 # A feature adds nothing to a fit once the others explain all but this share of its variance.
 COLLINEAR = 1e-10
 
+# A missing value takes its row out of the pairs that need it, or out of all pairs, or counts as 0.
+NullRule = Literal["pairwise", "listwise", "zero"]
 Pair = tuple[str, str]
 Transformation = Callable[[DataFrame], DataFrame]
 
 
-def co_moments(rows: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = (), from_zero: bool = False) -> DataFrame:
-    """Per group and pair of columns, statistics over the rows that have both values.
+def co_moments(
+    rows: DataFrame,
+    pairs: Sequence[Pair],
+    by: Sequence[str] = (),
+    nulls: NullRule = "pairwise",
+    from_zero: bool = False,
+) -> DataFrame:
+    """Means, centred sums and the correlation per group and pair of columns.
 
-    The result has the column names `x` and `y`, the position `pair_no` in `pairs`, `n`, `mean_x`, `mean_y`, the
-    centred sums `sxx`, `syy` and `sxy`, and `pearson`, which is null if a side is constant. Rows with a null in `by`
-    are left out. `from_zero` saves the job that finds origins, for columns that need none.
+    The result has the column names `x` and `y`, the position `pair_no` in `pairs`, `n`, `mean_x`, `mean_y`, `sxx`,
+    `syy`, `sxy`, and `pearson`, which is null if a side is constant. Rows with a null in `by` are left out.
+    `from_zero` saves the job that finds origins, for columns that need none.
     """
+    if nulls not in get_args(NullRule):
+        raise ValueError(f"nulls must be one of {get_args(NullRule)}, not {nulls!r}")
     columns = list(dict.fromkeys(name for pair in pairs for name in pair))
     products = list(dict.fromkeys(tuple(sorted(pair)) for pair in pairs))
     rows = having(rows, *by).selectExpr(*by, *(f"double({name}) AS {name}" for name in columns))
+    pattern = []
+    if nulls == "pairwise":
+        pattern = [" + ".join(f"IF({name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(columns))]
+    else:
+        rows = rows.fillna(0) if nulls == "zero" else having(rows, *columns)
+
     if from_zero:
         add_origin = _fixed_origin([0] * len(columns))
     elif by:
@@ -43,7 +60,10 @@ def co_moments(rows: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = (), f
     else:
         add_origin = _fixed_origin(rows.first() or [0] * len(columns))
 
-    sums = _sums_per_pattern(add_origin(rows), columns, products, by)
+    sums = _sums_per_pattern(add_origin(rows), columns, products, [*by, *pattern])
+    if pattern and not by:
+        # A pattern of no rows makes even an empty table yield a result per pair.
+        sums = sums.union(rows.sparkSession.sql("SELECT 0, 0, NULL, NULL"))
     positions = ", ".join(
         f"struct({number} AS pair_no, '{x}' AS x, '{y}' AS y, {columns.index(x)} AS _x, {columns.index(y)} AS _y, "
         f"{products.index(tuple(sorted((x, y))))} AS _xy)"
@@ -65,25 +85,18 @@ def _origin_at_group_means(rows: DataFrame, columns: Sequence[str], by: Sequence
 
 
 def _sums_per_pattern(
-    rows: DataFrame, columns: Sequence[str], products: Sequence[Pair], by: Sequence[str]
+    rows: DataFrame, columns: Sequence[str], products: Sequence[Pair], keys: Sequence[str]
 ) -> DataFrame:
     """`_rows`, an entry of `_sides` per column and one of `_products` per product; null where a column is absent."""
-    pattern = " + ".join(f"IF({name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(columns))
-    shifted = (f"{name} - _origin[{index}] AS {name}" for index, name in enumerate(columns))
+    shifted = rows.withColumns({name: F.expr(f"{name} - _origin[{index}]") for index, name in enumerate(columns)})
     sides = (
         f"struct(sum({x}) AS total, sum({x} * {x}) AS squares, min({x}) AS low, max({x}) AS high)" for x in columns
     )
-    sums = (
-        rows.selectExpr(*by, f"{pattern} AS _pattern", *shifted)
-        .groupBy(*by, "_pattern")
-        .agg(
-            F.expr("count(*) AS _rows"),
-            F.expr(f"array({', '.join(sides)}) AS _sides"),
-            F.expr(f"array({', '.join(f'sum({x} * {y})' for x, y in products)}) AS _products"),
-        )
+    return shifted.groupBy(*map(F.expr, keys)).agg(
+        F.expr("count(*) AS _rows"),
+        F.expr(f"array({', '.join(sides)}) AS _sides"),
+        F.expr(f"array({', '.join(f'sum({x} * {y})' for x, y in products)}) AS _products"),
     )
-    # Without groups, a pattern of no rows makes even an empty table yield a result per pair.
-    return sums if by else sums.union(rows.sparkSession.sql("SELECT 0, 0, NULL, NULL"))
 
 
 def _sums_per_pair(patterns: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -124,7 +137,7 @@ def least_squares(rows: DataFrame, target: str, features: Sequence[str], by: Seq
     columns, k = [*features, target], len(features)
     each_feature = f"sequence(0, {k - 1})"
     normal_equations = (
-        co_moments(having(rows, *columns), list(product(columns, columns)), by)
+        co_moments(rows, list(product(columns, columns)), by, "listwise")
         .groupBy(*by)
         .agg(F.expr("max(n) AS row_count"), F.expr("sort_array(collect_list(struct(pair_no, mean_y, sxy))) AS cells"))
         .selectExpr(

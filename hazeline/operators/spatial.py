@@ -1,12 +1,12 @@
 """Joins by position. Each is an equi-join on grid bins plus an exact test, never a comparison of all pairs.
 
-`rows` have `lat` and `lon`; `lat` and `lon` as arguments name the differently called columns of `places`.
+`rows` must have the columns `lat` and `lon`. The arguments `lat` and `lon` name the coordinates of `places`.
 """
 
 import math
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.geo import chord, chord_to_km, km_to_chord, unit_vector
@@ -17,6 +17,8 @@ from hazeline.workspace import checkpoint
 _BIN = ["_lat_bin", "_lon_bin"]
 _AXES = ("x", "y", "z")
 _CUBE = [f"_cube_{axis}" for axis in _AXES]
+# Widens a search distance just enough that rounding error cannot lose a match.
+_SLACK = 1 + 1e-9
 
 
 def _binned(rows: DataFrame, places: DataFrame, lat: str, lon: str, half_width: float) -> tuple[DataFrame, DataFrame]:
@@ -53,7 +55,7 @@ def box_names(rows: DataFrame, places: DataFrame, lat: str, lon: str, name: str,
     binned, places = _binned(rows, having(places, name), lat, lon, half_width)
     nearby = places.groupBy(*_BIN).agg(F.collect_set(F.struct(name, lat, lon)).alias("_nearby"))
     holding = f"filter(_nearby, place -> {_in_box(f'place.{lat}', f'place.{lon}', half_width)})"
-    return join_lookup(binned, nearby, _BIN).selectExpr(
+    return join_lookup(binned, checkpoint(nearby), _BIN).selectExpr(
         *rows.columns, f"explode(array_distinct({holding}.{name})) AS {name}"
     )
 
@@ -66,7 +68,7 @@ def radius_join(rows: DataFrame, places: DataFrame, lat: str, lon: str, km: floa
     """
     if km <= 0:
         raise ValueError("km must be positive")
-    reach = km_to_chord(km) * (1 + 1e-9)
+    reach = km_to_chord(km) * _SLACK
     side = f"{2 * reach}D"
     rows = having(rows, "lat", "lon").withColumn("_row", unit_vector("lat", "lon"))
     places = having(places, lat, lon).withColumn("_place", unit_vector(lat, lon))
@@ -129,11 +131,9 @@ def _refine_candidates(candidates: DataFrame, occupied: DataFrame, coarse: int,
         F.struct(*(F.expr(f"({axis} + 5e-1) * {side}D - 1 AS {axis}") for axis in _AXES)).alias("_centre"),
         *(F.shiftright(axis, fine - coarse).alias(cube) for axis, cube in zip(_AXES, _CUBE)),
     )
-    return (
-        candidates.join(cubes, _CUBE)
-        .withColumn("_gap", chord("_centre", "_place"))
-        .withColumn("_least_gap", F.min("_gap").over(Window.partitionBy("_fine")))
-        .where(f"_gap <= _least_gap + {side * math.sqrt(3) * (1 + 1e-9)}D")
-        .withColumns({cube: F.col(f"_fine.{axis}") for axis, cube in zip(_AXES, _CUBE)})
-        .select(*candidates.columns)
+    gaps = candidates.join(cubes, _CUBE).withColumns(
+        {"_gap": chord("_centre", "_place"), **{cube: F.col(f"_fine.{axis}") for axis, cube in zip(_AXES, _CUBE)}}
     )
+    closest = gaps.groupBy(*_CUBE).agg(F.min("_gap").alias("_least_gap"))
+    diagonal = side * math.sqrt(3) * _SLACK
+    return gaps.join(closest, _CUBE).where(f"_gap <= _least_gap + {diagonal}D").select(*candidates.columns)

@@ -39,7 +39,7 @@ def spearman_table(
         lookup = ranks.where(f"name = '{name}'").selectExpr(f"value AS {name}", f"rank AS {name}_rank")
         ranked = join_lookup(ranked, lookup, [name], small=small)
     ranked = ranked.selectExpr(*(f"{name}_rank AS {name}" for name in columns))
-    moments = co_moments(ranked, list(product(factors, pollutants)), from_zero=True)
+    moments = co_moments(ranked, list(product(factors, pollutants)), nulls="listwise", from_zero=True)
     return moments.selectExpr(*PAIR_LABELS, "n AS row_count", "pearson AS spearman")
 
 

@@ -4,7 +4,6 @@ All cover the whole history and weigh every row alike, so often-visited points c
 """
 
 from collections.abc import Sequence
-from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +11,7 @@ from hazeline import sql_fragments as sql
 from hazeline.functions.means import merge_tallies, rounded_mean, tally
 from hazeline.operators.grid import map_cell
 from hazeline.operators.joins import name_countries
-from hazeline.operators.moments import co_moments
+from hazeline.operators.moments import NullRule, Pair, co_moments
 from hazeline.operators.ranking import mean_by, top_k
 from hazeline.operators.spatial import box_join
 from hazeline.schemas import WEATHER_FACTORS
@@ -41,20 +40,13 @@ def top_countries(rows: DataFrame, codes: DataFrame, measure: str = "pm10", k: i
 
 
 def correlation_table(
-    rows: DataFrame,
-    pairs: Sequence[tuple[str, str]] = CORRELATED_PAIRS,
-    nulls: Literal["zero", "pairwise"] = "zero",
-    by: Sequence[str] = (),
+    rows: DataFrame, pairs: Sequence[Pair] = CORRELATED_PAIRS, nulls: NullRule = "zero", by: Sequence[str] = ()
 ) -> DataFrame:
     """`weather_factor, pollution_factor, pair_count, pearson` for all pairs at once, per group if `by` is given.
 
     The served report counts a missing value as 0. With `pairwise`, a pair skips rows that lack either value.
     """
-    if nulls not in ("zero", "pairwise"):
-        raise ValueError(f"nulls must be 'zero' or 'pairwise', not {nulls!r}")
-    if nulls == "zero":
-        rows = rows.fillna(0, list({column for pair in pairs for column in pair}))
-    return co_moments(rows, pairs, by).selectExpr(*by, *PAIR_LABELS, "n AS pair_count", "pearson")
+    return co_moments(rows, pairs, by, nulls).selectExpr(*by, *PAIR_LABELS, "n AS pair_count", "pearson")
 
 
 def near_capitals(rows: DataFrame, capitals: DataFrame, half_width: float = 0.1) -> DataFrame:

@@ -1,8 +1,9 @@
 """Starting streams and waiting for them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hazeline.operators.joins import salt
@@ -10,11 +11,30 @@ from hazeline.operators.messages import to_readings
 from hazeline.operators.selection import exclude_countries
 from hazeline.sources.appended import AppendTable
 from hazeline.sources.topics import Topic
+from hazeline.workspace import is_single_machine
 
 # A trigger is an interval, or CATCH_UP to process what has arrived and then stop.
 EVERY_SECOND = "1 second"
 CATCH_UP = "catch-up"
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def _fitting_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """On one machine, give a starting stream a state partition per core, unless the session chose a number.
+
+    Every partition writes files in every batch, and adaptive execution cannot merge Spark's default of 200.
+    """
+    if spark.conf.get(_PARTITIONS, None) or not is_single_machine(spark):
+        yield
+        return
+    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS)
+
 
 def _writer(rows: DataFrame, mode: str, trigger: str) -> DataStreamWriter:
     writer = rows.writeStream.outputMode(mode)
@@ -23,7 +43,8 @@ def _writer(rows: DataFrame, mode: str, trigger: str) -> DataStreamWriter:
 
 def append_to(rows: DataFrame, table: AppendTable, checkpoint: str, trigger: str) -> StreamingQuery:
     """Start appending a stream's rows to a table, each exactly once."""
-    return table.start_appending(_writer(rows, "append", trigger), checkpoint)
+    with _fitting_state_partitions(rows.sparkSession):
+        return table.start_appending(_writer(rows, "append", trigger), checkpoint)
 
 
 def serve(
@@ -43,7 +64,8 @@ def serve(
         finally:
             batch.unpersist()
 
-    return _writer(totals, mode, trigger).foreachBatch(store_batch).start(checkpointLocation=checkpoint)
+    with _fitting_state_partitions(totals.sparkSession):
+        return _writer(totals, mode, trigger).foreachBatch(store_batch).start(checkpointLocation=checkpoint)
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -5,6 +5,7 @@ import time
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hazeline import sql_fragments as sql
 from hazeline.operators.messages import decode_messages
 from hazeline.schemas import CALLS
 from hazeline.session import LARGE_STATE_SETTINGS
@@ -180,6 +181,13 @@ def test_copies_are_recognised_across_restarts(spark, configure, topic, target,
     assert_same_rows(table.read().select("country", "pm10"), expected)
 
 
+def test_deduplicated_ingest_keeps_each_distinct_message(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    distinct = f"(SELECT DISTINCT ON (msg_key, msg_value) * FROM {sql.MESSAGES})"
+    statement = f"SELECT country, lat, lon, pollution_dt, pm10, no2 FROM {sql.readings_of(distinct)}"
+    assert_matches_sql(ingest.stream_dedupe_readings(spark, data_dir).drop("ts"), statement, data_dir)
+
+
 def test_calls_wait_for_their_partner_across_restarts(spark, tmp_path, target, checkpoint):
     air, sky = [call(n, 200, {}) for n in range(4)], [call(n, 200, weather_payload(str(n))) for n in range(4)]
     table, folders = FolderTable(spark, target, pairing.PAIRS), [str(tmp_path / name) for name in ("air", "sky")]
@@ -213,6 +221,14 @@ def test_a_window_pulled_back_to_the_limit_disappears(spark, topic, target, chec
         assert windows.read_exceedances(spark, target).count() == windows_above
 
 
+def test_an_untuned_local_session_gets_a_state_partition_per_core(spark, topic, target, checkpoint, tmp_path):
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    topic.publish(messages(spark, [envelope()]))
+    wait_for(windows.start_hourly_means(topic, target, checkpoint, CATCH_UP))
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+
+
 def test_lateness_drops_only_what_is_older(spark, topic, target, checkpoint):
     for hours in ([100], [101], [99, 0]):
         topic.publish(messages(spark, [envelope(dt=T0 + 3600 * hour) for hour in hours]))
