@@ -84,17 +84,27 @@ def fill_from_latest(rows: DataFrame, keys: Sequence[str], time: str, value: str
     This is an as-of join on integer times, looking back at most `tolerance`. Of donors at the same time the lowest
     value wins; without a donor both columns are null.
     """
-    timeline = rows.groupBy(*keys, time).agg(F.min(value).alias(value), F.expr(f"any({value} IS NULL) AS _asked"))
-    # A donor can serve its own period and the next, so it is listed in both.
-    listed = timeline.selectExpr("*", f"explode(IF({value} IS NULL, array(0), array(0, 1))) AS _ahead")
-    listed = listed.selectExpr("*", f"floor({time} / {max(tolerance, 1)}) + _ahead AS _period")
-    donor = F.expr(f"IF({value} IS NULL, NULL, struct({time} AS donor_time, {value}))")
+    timeline = (
+        rows.groupBy(*keys, time, F.isnull(value).alias("_asks"))
+        .agg(F.min(value).alias(value))
+        .selectExpr("*", f"floor({time} / {max(tolerance, 1)}) AS _period")
+    )
+    # Of the period before, only the last donor can be anyone's latest.
+    carried = (
+        timeline.groupBy(*keys, (F.col("_period") + 1).alias("_period"))
+        .agg(F.expr(f"max(IF(_asks, NULL, struct({time}, _asks, {value}))) AS _last"))
+        .where("_last IS NOT NULL")
+        .select(*keys, "_period", "_last.*")
+    )
+    donor = F.expr(f"IF(_asks, NULL, struct({time} AS donor_time, {value}))")
     latest = F.last(donor, ignorenulls=True).over(Window.partitionBy(*keys, "_period").orderBy(time))
     answers = (
-        listed.withColumn("_donor", latest)
-        .where(f"_asked AND _ahead = 0 AND {time} - _donor.donor_time <= {tolerance}")
+        timeline.unionByName(carried)
+        .withColumn("_donor", latest)
+        .where(f"_asks AND {time} - _donor.donor_time <= {tolerance}")
         .select(*keys, time, "_donor.*")
     )
+    # There is one answer per key and time, so adaptive execution can split a hot one at no cost.
     return rows.where(f"{value} IS NULL").drop(value).join(answers, [*keys, time], "left")
 
 

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the following aggregation one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches per country and week are hundreds of groups; past 128, Spark would sort all rows instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Unlike the default INT96, this type has statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.checkpoint.compress": "true",

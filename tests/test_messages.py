@@ -1,12 +1,15 @@
 """Flattening envelopes. The faulty values are made up."""
 
+import json
+import random
+
 import pytest
 
 from hazeline.operators.messages import to_readings
-from hazeline.schemas import OBSERVATION_COLUMNS
+from hazeline.schemas import OBSERVATION_COLUMNS, STORED_FIELDS, field_type
 from hazeline.streaming.ingest import rejected_messages
 from tests.builders import ABSENT, START, T0, envelope, frame, item, messages
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 
 SOUND = dict(
     zip(
@@ -16,6 +19,7 @@ SOUND = dict(
         strict=True,
     )
 )
+NUMERIC = [name for name in STORED_FIELDS if field_type(name) != "string"]
 
 
 def flatten(spark, *values):
@@ -80,3 +84,48 @@ def test_a_message_without_readings_is_rejected_unchanged(spark):
     assert flatten(spark, *reasons) == []
     rejected = rejected_messages(messages(spark, [*reasons, envelope({"weather": None, "pollution.list": [None]})]))
     assert dict(rows_of(rejected.select("msg_value", "reason"))) == reasons
+
+
+def plain_readings(text: str) -> list[tuple]:
+    """The numeric fields of a message's readings, worked out with Python's own JSON parser."""
+
+    def member(value, path):
+        for name in path.split("."):
+            value = value.get(name) if isinstance(value, dict) else None
+        return value
+
+    def number(value, kind):
+        if kind == "double":
+            return float(value) if type(value) in (int, float) else None
+        limit = 2**31 if kind == "int" else 2**63
+        return value if type(value) is int and -limit <= value < limit else None
+
+    try:
+        document = json.loads(text)
+    except ValueError:
+        return []
+    items = member(document, "pollution.list")
+    if not isinstance(items, list):
+        return []
+    singles = [document | {"pollution": document["pollution"] | {"list": one}} for one in items]
+    return [tuple(number(member(one, STORED_FIELDS[name]), field_type(name)) for name in NUMERIC) for one in singles]
+
+
+def test_randomly_damaged_messages_flatten_as_in_plain_python(spark):
+    draw = random.Random(3)
+    strays = [None, True, 0, -7, 1.5, 2**40, 10**30, "", "7", "}]", [], [None], [[1], 2], {}, {"dt": {}}, [{"dt": 1}]]
+
+    def damage(value):
+        if draw.random() < 0.06:
+            return draw.choice(strays)
+        if isinstance(value, dict):
+            return {name: damage(value[name]) for name in draw.sample(list(value), len(value))}
+        return [damage(entry) for entry in value] if isinstance(value, list) else value
+
+    sound = envelope({"pollution.list": [item(), item(pm10=2)]})
+    values = [json.dumps(damage(json.loads(sound))) for _ in range(1500)]
+    for cut in range(len(sound)):
+        values += [sound[:cut], sound[cut:], sound[:cut] + sound[cut + 1 :]]
+        values += [sound[:cut] + mark + sound[cut:] for mark in '{}[],:"']
+    expected = [(offset, *reading) for offset, value in enumerate(values) for reading in plain_readings(value)]
+    assert_same_rows(to_readings(messages(spark, values), ["offset_no", *NUMERIC]), expected)
