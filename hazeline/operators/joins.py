@@ -1,13 +1,21 @@
 """Joins of large tables with lookups, whose size is measured rather than assumed."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.workspace import checkpoint
+
 BROADCAST_SETTING = "spark.hazeline.broadcastBytes"
 BROADCAST_BYTES = 64 << 20
-SALTS = 32
+
+# Hot keys are looked for among this many hash buckets, of which the fullest are examined.
+KEY_BUCKETS = 2**16
+FULLEST_BUCKETS = 256
+# A stream's keys cannot be counted in advance, so each is spread over this many tasks.
+STREAM_SALTS = 32
 
 
 def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
@@ -15,14 +23,6 @@ def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{left}.{key} <=> {right}.{key}" for key in keys))
 
 
-def salt() -> Column:
-    """A number that spreads the rows of one key, identical ones too, by the task that holds them.
-
-    Unlike a random number, it comes out the same when a lost task is run again.
-    """
-    return F.expr(f"spark_partition_id() % {SALTS}")
-
-
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure `lookup` against the limit in `spark.hazeline.broadcastBytes`. Runs a job."""
     widths = [str(8 * (len(lookup.columns) + 1))]
@@ -35,18 +35,44 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return size <= int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
 
+def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> Column:
+    """Over how many tasks a key must be spread for none to get more than its share of `rows`."""
+    if rows.isStreaming:
+        return F.lit(STREAM_SALTS)
+    bucket = F.pmod(F.xxhash64(*on), F.lit(KEY_BUCKETS))
+    sizes = checkpoint(rows.groupBy(bucket).count())
+    total = sizes.agg(F.sum("count")).first()[0]
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.lit(False), 1)
+    for number, size in sizes.orderBy(F.desc("count")).take(FULLEST_BUCKETS):
+        if size * tasks > total:
+            salts = salts.when(bucket == number, math.ceil(2 * size * tasks / total))
+    return salts.otherwise(1)
+
+
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", small: bool | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    small: bool | None = None,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Inner or left join `rows`, a table or a stream whose keys may be very uneven, with a lookup.
 
-    A small lookup is broadcast. Otherwise it is copied once per salt, which spreads every key of `rows` over
-    that many tasks. Pass `small` if `fits_broadcast` has been asked already.
+    A small lookup is broadcast; pass `small` if `fits_broadcast` has been asked already. Otherwise the keys are
+    counted, in `keys_like` if that is cheaper than in `rows`, and the lookup rows of hot keys are copied once per
+    salt. A row's salt comes from the task that holds it, which spreads identical rows too and, unlike a random
+    number, is the same when a lost task runs again.
     """
     if fits_broadcast(lookup) if small is None else small:
         return rows.join(F.broadcast(lookup), list(on), how)
-    copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-    return rows.withColumn("_salt", salt()).join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    if rows.select(*on).dtypes != lookup.select(*on).dtypes:
+        raise TypeError(f"The keys {list(on)} must have the same types on both sides")
+    salts = _salts_per_key(rows if keys_like is None else keys_like, on)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def join_country(rows: DataFrame, codes: DataFrame) -> DataFrame:

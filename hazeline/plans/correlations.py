@@ -33,11 +33,12 @@ def spearman_table(
     columns = [*factors, *pollutants]
     complete = having(rows, *columns).selectExpr(*(f"double({name}) AS {name}" for name in columns))
     ranks = checkpoint(average_ranks(complete.unpivot([], columns, "name", "value"), ["name"], "value"))
-    small = fits_broadcast(ranks)
+    # If all ranks together are too many to broadcast, each column's are measured on their own.
+    small = fits_broadcast(ranks) or None
     ranked = complete
     for name in columns:
         lookup = ranks.where(f"name = '{name}'").selectExpr(f"value AS {name}", f"rank AS {name}_rank")
-        ranked = join_lookup(ranked, lookup, [name], small=small)
+        ranked = join_lookup(ranked, lookup, [name], small=small, keys_like=complete)
     ranked = ranked.selectExpr(*(f"{name}_rank AS {name}" for name in columns))
     moments = co_moments(ranked, list(product(factors, pollutants)), nulls="listwise", from_zero=True)
     return moments.selectExpr(*PAIR_LABELS, "n AS row_count", "pearson AS spearman")

@@ -4,9 +4,9 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hazeline.operators.joins import salt
 from hazeline.operators.messages import to_readings
 from hazeline.operators.selection import exclude_countries
 from hazeline.sources.appended import AppendTable
@@ -86,8 +86,8 @@ def analysed_stream(topic: Topic, *columns: str) -> DataFrame:
 def first_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Let only the first row with each value of `keys` through, across batches and restarts.
 
-    Spark deduplicates a stream only after the shuffle, so a flood of copies would all go to one task. A salted
-    stage first thins them out to one per salt.
+    Spark deduplicates a stream only after the shuffle, so a flood of copies would all go to one task. A first stage,
+    salted with the task that read them, thins them out to one per task.
     """
-    thinned = rows.withColumn("_salt", salt()).dropDuplicates([*keys, "_salt"]).drop("_salt")
+    thinned = rows.withColumn("_salt", F.spark_partition_id()).dropDuplicates([*keys, "_salt"]).drop("_salt")
     return thinned.dropDuplicates(list(keys))

@@ -61,6 +61,14 @@ def test_lookup_join_with_a_hot_key(spark, small):
     assert_same_rows(join_lookup(rows, lookup, ["k"], "left", small), [*matched, ("lone", None), (None, None)])
 
 
+def test_a_large_lookup_spreads_its_hot_key(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 24})
+    rows = spark.range(0, 24_000, numPartitions=24).selectExpr("IF(id % 2 = 0, 0, id) AS k")
+    joined = join_lookup(rows, spark.range(24_000).toDF("k"), ["k"], small=False)
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 24_000 and max(per_task) < 24_000 / 6
+
+
 def test_broadcast_check_counts_bytes_not_rows(spark, configure):
     configure({BROADCAST_SETTING: 1000})
     assert fits_broadcast(frame(spark, "v string", [("short",)] * 10))
