@@ -5,10 +5,10 @@ and no job can read what it is replacing. Here each write goes to a new subfolde
 then says which subfolders make up the table::
 
     daily/edition-0000000001.json
-    daily/edition-0000000002.json       day 18 is in write w1c..., day 19 in write w9f...
-    daily/write=w1c.../day=2024-03-18/
-    daily/write=w1c.../day=2024-03-19/
-    daily/write=w9f.../day=2024-03-19/
+    daily/edition-0000000002.json       day 18 is in the first write, day 19 in the second
+    daily/write=0000000001-1c.../day=2024-03-18/
+    daily/write=0000000001-1c.../day=2024-03-19/
+    daily/write=0000000002-9f.../day=2024-03-19/
 
 A table has one writer at a time.
 """
@@ -45,6 +45,10 @@ def _file_name(number: int) -> str:
     return f"edition-{number:010d}.json"
 
 
+def _write_prefix(number: int) -> str:
+    return f"write={number:010d}-"
+
+
 class EditionTable:
     """A replaceable table at `path`, with one folder per value of `partition_by` if that is given.
 
@@ -106,7 +110,7 @@ class EditionTable:
         With `keep_others`, partitions that `rows` has nothing for carry over.
         """
         before = self.current() or Edition(0, {}, {}, [])
-        write = self._folder.reserve("write=w")
+        write = self._folder.reserve(_write_prefix(before.number + 1))
         rows.write.parquet(self._folder.child(write), partitionBy=self.partition_by)
         partitions = [""]
         if self.partition_by:
@@ -135,11 +139,15 @@ class EditionTable:
             self._folder.remove_own(self._retired.popleft()[1])
 
     def superseded(self) -> list[str]:
-        """The writes that the current edition does not use, for a retention job to remove."""
-        edition = self.current()
-        used = set(edition.writes.values()) if edition else set()
-        names = [name for name in self._folder.names() if name.startswith("write=") and name not in used]
-        return [self._folder.child(name) for name in names]
+        """Paths that only earlier editions need, for a retention job to remove. A write in progress is not one."""
+        edition = self._existing()
+        used = set(edition.writes.values())
+        return [
+            self._folder.child(name)
+            for name in self._folder.names()
+            if _file_name(0) < name < _file_name(edition.number)
+            or (_write_prefix(0) < name < _write_prefix(edition.number + 1) and name not in used)
+        ]
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Few files per partition; adaptive execution still splits a large partition over many tasks."""

@@ -5,13 +5,13 @@
 
 import time
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import Protocol
 from urllib.parse import quote_plus
 
 import pandas as pd
-import requests
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +63,14 @@ def recorded_provider(spark: SparkSession, data_dir: str, *endpoints: str) -> Re
     return RecordedProvider({name: read_table(spark, data_dir, f"{name}_calls") for name in endpoints})
 
 
+def _requests_session() -> AbstractContextManager:
+    try:
+        import requests
+    except ImportError as error:
+        raise ImportError("Calling the live provider needs the requests package on every executor") from error
+    return requests.Session()
+
+
 class _Pace:
     """Spaces one task's requests at least `interval` seconds apart."""
 
@@ -86,7 +94,8 @@ class HttpProvider:
 
     A task that is throttled, meets a server error or gets no response pauses for `pause_seconds`, or for as
     long as the server's Retry-After says, and goes on with its next point. Keep speculative execution off:
-    a speculative task would spend a second share of the rate.
+    a speculative task would spend a second share of the rate. `open_session` makes each task's `requests.Session`,
+    which is the place to add a proxy or certificates.
     """
 
     base_url: str
@@ -95,7 +104,7 @@ class HttpProvider:
     workers: int = 8
     timeout_seconds: float = 10.0
     pause_seconds: float = 30.0
-    open_session: Callable[[], requests.Session] = requests.Session
+    open_session: Callable[[], AbstractContextManager] = _requests_session
 
     def __post_init__(self) -> None:
         if not self.api_key or self.calls_per_second <= 0 or self.workers < 1:
@@ -119,13 +128,13 @@ class HttpProvider:
         shares = points.repartition(self.workers, *POINT_KEY)
         return shares.withColumn("response", request(F.struct("lat", "lon", wanted.alias("asked"))))
 
-    def _get(self, session: requests.Session, pace: _Pace, url: str, lat: float, lon: float) -> tuple:
+    def _get(self, session, pace: _Pace, url: str, lat: float, lon: float) -> tuple:
         pace.wait()
         requested_at = datetime.now(UTC)
         query = {"lat": lat, "lon": lon, "APPID": self.api_key}
         try:
             response = session.get(url, params=query, timeout=self.timeout_seconds)
-        except requests.RequestException as error:
+        except OSError as error:
             pace.hold(self.pause_seconds)
             complaint = str(error).replace(self.api_key, "***").replace(quote_plus(self.api_key), "***")
             return requested_at, datetime.now(UTC), None, None, f"{type(error).__name__}: {complaint}"

@@ -130,6 +130,12 @@ def test_a_live_sweep_asks_once_per_point_and_hides_its_key(spark, topic, log, t
     assert "made" not in f"{errors} {provider}"
 
 
+def test_a_request_that_cannot_be_sent_fails_only_its_point(spark):
+    provider = HttpProvider("no-such-scheme://provider.invalid", API_KEY, calls_per_second=1e6, pause_seconds=0)
+    results = fetch(points_at(spark, range(2)), provider, "geocode").select("geocode.*").collect()
+    assert [(row.outcome, row.error.split(":")[0]) for row in results] == [("failed", "InvalidSchema")] * 2
+
+
 def test_workers_share_the_rate_limit(spark, tmp_path):
     provider = scripted_provider(tmp_path / "requests", calls_per_second=30)
     answered = fetch(points_at(spark, range(10, 55)), provider, "weather")

@@ -85,7 +85,8 @@ def test_a_run_removes_only_its_own_superseded_writes(spark, tmp_path):
     table = EditionTable(spark, str(tmp_path), grace_seconds=0)
     for size in (2, 3, 4):
         table.replace(spark.range(size))
-    assert table.superseded() == [str(earlier_write)]
+    table.stage(spark.range(5))
+    assert table.superseded() == [str(tmp_path / "edition-0000000001.json"), str(earlier_write)]
     assert table.read().count() == 4
 
 
