@@ -67,6 +67,8 @@ def estimate_at_towns(rows: DataFrame, towns: DataFrame, measure: str = "pm10",
     """Each town's level from the map cells within `km`, weighted by inverse squared distance, 1 km at least."""
     towns, positions = _positioned(towns)
     cells = cell_tallies(rows, measure).select(*cell_position(), mean("tally")).toDF("lat", "lon", "level")
+    # The cells are few but each meets many towns, so adaptive execution must not merge them into one task.
+    cells = cells.repartition(rows.sparkSession.sparkContext.defaultParallelism, "lat", "lon")
     estimates = (
         radius_join(cells, positions, *_TOWN_POSITION, km)
         .withColumn("weight", F.expr("1 / greatest(distance_km * distance_km, 1)"))
