@@ -65,8 +65,12 @@ def snap(column: str, decimals: int = 1) -> Column:
 
 
 def cell_index(column: str, decimals: int = 1) -> Column:
-    """`snap` counted in whole grid steps, for finding neighbours: 52.25 gives 523."""
-    return F.expr(f"floor({_steps(column, decimals)})")
+    """`snap` counted in whole grid steps, for finding neighbours: 52.25 gives 523.
+
+    A garbled coordinate stops at 1e18 steps, so that stepping on from it cannot overflow.
+    """
+    steps = _steps(column, decimals)
+    return F.expr(f"floor(IF(abs({column}) < 1e{18 - decimals}, {steps}, signum({column}) * 1e18))")
 
 
 def degree(column: str) -> Column:

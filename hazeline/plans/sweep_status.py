@@ -7,6 +7,7 @@ from hazeline import sql_fragments as sql
 from hazeline.functions.clock import hour_start, wall_clock, whole_minutes
 from hazeline.functions.geo import EUROPE, Box
 from hazeline.operators.calls import assess_pollution_calls, assess_weather_calls
+from hazeline.operators.joins import join_lookup
 from hazeline.operators.lattice import lattice_points, lattice_sizes
 from hazeline.sources.providers import POINT_KEY
 from hazeline.sources.tables import read_table
@@ -54,22 +55,31 @@ def run_log(visits: DataFrame, zone: str = SUMMARY_ZONE) -> DataFrame:
     return timed.withColumn("summary", F.when(F.col("minutes").isNotNull(), summary))
 
 
+def _finished_last(sweeps: DataFrame, count: int) -> DataFrame:
+    return sweeps.orderBy(F.desc("finished_at"), F.desc("sweep_id")).limit(count)
+
+
 def latest_sweeps(log: DataFrame, count: int = 10) -> DataFrame:
     """The `count` sweeps of a run log that finished last, oldest first and numbered from 1."""
-    latest = log.orderBy(F.desc("finished_at"), F.desc("sweep_id")).limit(count)
+    latest = _finished_last(log, count)
     position = F.row_number().over(Window.orderBy("finished_at", "sweep_id"))
     return latest.select(position.alias("position"), "sweep_id", "finished_at", "messages").orderBy("position")
 
 
-def coverage(
-    sweeps: DataFrame, pollution_calls: DataFrame, weather_calls: DataFrame, box: Box = EUROPE
-) -> DataFrame:
+def recent_run_log(pollution_calls: DataFrame, weather_calls: DataFrame, count: int = 10) -> DataFrame:
+    """The run log of the `count` sweeps that finished last. No other sweep's bodies are parsed."""
+    calls = pollution_calls.unionByName(weather_calls)
+    finished = calls.groupBy("sweep_id").agg(F.max("ended_at").alias("finished_at"))
+    is_recent = F.col("sweep_id").isin([sweep.sweep_id for sweep in _finished_last(finished, count).collect()])
+    return run_log(logged_visits(pollution_calls.where(is_recent), weather_calls.where(is_recent)))
+
+
+def coverage(sweeps: DataFrame, pollution_calls: DataFrame, weather_calls: DataFrame, box: Box = EUROPE) -> DataFrame:
     """Per planned sweep, the points visited, answered and missing, and where it would resume."""
     planned = lattice_sizes(sweeps, box).selectExpr("sweep_id", "n_lat * n_lon AS planned")
     calls = (table.withColumn("usable", F.col("http_status") == 200) for table in (pollution_calls, weather_calls))
     progress = (
-        _per_point(*calls)
-        .join(planned, "sweep_id")
+        join_lookup(_per_point(*calls), planned, ["sweep_id"])
         .where("point_no >= 0 AND point_no < planned")
         .groupBy("sweep_id")
         .agg(F.count("*").alias("seen"), F.count_if("sent").alias("both"), F.max("point_no").alias("last_point"))
@@ -119,7 +129,7 @@ def sweep_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten sweeps that finished last, for the status page."""
-    return latest_sweeps(sweep_run_log(spark, data_dir))
+    return latest_sweeps(recent_run_log(*_call_logs(spark, data_dir)))
 
 
 def sweep_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from hazeline.plans import loads, maintenance, maps, quality, reports
+from hazeline.plans import loads, maintenance, maps, quality, regions, reports
 from hazeline.plans.charts import labelled_bars
 from hazeline.sources.appended import read_observations
 from hazeline.sources.editions import EditionTable
@@ -57,6 +57,13 @@ def test_hotspot_scores_can_be_undefined(spark, cells):
     assert {row.z_score for row in scores.collect()} == {None}
 
 
+def test_garbled_coordinates_form_cells_of_their_own(spark):
+    places = [(52.2, 21.0), (52.3, 21.0), (1e300, 21.0), (-1e18, 1e15)]
+    rows = observations(spark, [{"lat": lat, "lon": lon, "pm10": 60.0} for lat, lon in places])
+    assert sorted(row.neighbours for row in maps.hotspot_scores(rows).collect()) == [1, 1, 2, 2]
+    assert sorted(row.region_cells for row in regions.find_regions(rows).collect()) == [1, 1, 2, 2]
+
+
 def test_each_row_is_either_clean_or_quarantined(spark, tmp_path):
     rows = [{"pm10": 1.0}, {"pm10": 1.0}, {"pm10": 2.0, "nh3": -9999.0, "lat": None, "lon": 99.0}]
     quality.validate(observations(spark, rows), str(tmp_path / "out"))
