@@ -7,7 +7,8 @@ from hazeline import sql_fragments as sql
 from hazeline.functions.clock import DAY, HOUR, reading_day
 from hazeline.operators.messages import to_readings
 from hazeline.operators.selection import exclude_countries, having
-from hazeline.sources.tables import analysed, read_table
+from hazeline.sources.tables import analysed
+from hazeline.sources.topics import retained_topic
 from hazeline.workspace import checkpoint
 
 # The compass sectors, clockwise from north, and the wind speed in m/s below which there is no direction.
@@ -115,7 +116,7 @@ def by_daylight(rows: DataFrame) -> DataFrame:
 
 
 def _retained_readings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return exclude_countries(to_readings(read_table(spark, data_dir, "topic_messages"), ["country", *columns]))
+    return exclude_countries(to_readings(retained_topic(spark, data_dir).read(), ["country", *columns]))
 
 
 def pollution_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:

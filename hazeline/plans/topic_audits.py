@@ -11,6 +11,7 @@ from hazeline.operators.messages import decode_messages, field_expression, parse
 from hazeline.operators.sequences import running_max
 from hazeline.schemas import ENVELOPE, UNSTORED_FIELDS
 from hazeline.sources.tables import read_table
+from hazeline.sources.topics import retained_topic
 
 
 def envelope_details(messages: DataFrame) -> DataFrame:
@@ -57,15 +58,15 @@ def undeclared_fields(messages: DataFrame, shape: Shape = ENVELOPE) -> DataFrame
     outlines are taken apart.
     """
     seen = [F.sum("messages").alias("messages"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
-    readable = decode_messages(messages).where(is_json("msg_value"))
-    singles = readable.selectExpr("msg_value", "1L AS messages", "msg_ts AS first_ts", "msg_ts AS last_ts")
-    outlines = singles.groupBy(blank_values("msg_value").alias("outline")).agg(*seen)
+    outline = F.when(is_json("msg_value"), blank_values("msg_value")).alias("outline")
+    singles = decode_messages(messages).selectExpr("*", "1L AS messages", "msg_ts AS first_ts", "msg_ts AS last_ts")
+    outlines = singles.groupBy(outline).agg(*seen)
     return outlines.withColumn("path", F.explode(undeclared_paths("outline", shape))).groupBy("path").agg(*seen)
 
 
 def parse_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every retained message, parsed with the full envelope schema."""
-    return envelope_details(read_table(spark, data_dir, "topic_messages"))
+    return envelope_details(retained_topic(spark, data_dir).read())
 
 
 def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the provider sends but the envelope schema ignores."""
-    return undeclared_fields(read_table(spark, data_dir, "topic_messages"))
+    return undeclared_fields(retained_topic(spark, data_dir).read())
 
 
 PARSE_ENVELOPES_SQL = f"""

@@ -10,8 +10,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.schemas import MESSAGES
+from hazeline.sources.folders import Folder
 from hazeline.sources.tables import append_parquet, scan_parquet, stream_parquet, table_path
 
+_BYTES_WORTH_A_TASK = 512 << 10
+_ROW_GROUP_BYTES = 16 << 20
+
 
 class Topic(Protocol):
     def publish(self, messages: DataFrame) -> None:
@@ -26,11 +30,15 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages in Parquet files. They keep the partition and offset that their publisher gave them."""
+    """Messages in Parquet files. They keep the partition and offset that their publisher gave them.
+
+    With `tasks`, messages are dealt out to that many tasks once read, however few files they came in.
+    """
 
     spark: SparkSession
     path: str
     bytes_per_batch: int | None = None
+    tasks: int | None = None
 
     def publish(self, messages: DataFrame) -> None:
         records = messages.selectExpr(
@@ -43,15 +51,24 @@ class FolderTopic:
         append_parquet(records, self.path)
 
     def read(self) -> DataFrame:
-        return scan_parquet(self.spark, self.path, MESSAGES)
+        return self._dealt_out(scan_parquet(self.spark, self.path, MESSAGES))
 
     def stream(self) -> DataFrame:
-        return stream_parquet(self.spark, self.path, MESSAGES, self.bytes_per_batch)
+        return self._dealt_out(stream_parquet(self.spark, self.path, MESSAGES, self.bytes_per_batch))
+
+    def _dealt_out(self, messages: DataFrame) -> DataFrame:
+        return messages.repartition(self.tasks, "partition_no", "offset_no") if self.tasks else messages
 
 
 def retained_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
-    """The `topic_messages` table of a data folder, as a topic."""
-    return FolderTopic(spark, table_path(data_dir, "topic_messages"))
+    """The `topic_messages` table of a data folder, as a topic.
+
+    Parsing costs far more than moving messages, so a table with too few row groups to occupy all cores is dealt out.
+    """
+    path, cores = table_path(data_dir, "topic_messages"), spark.sparkContext.defaultParallelism
+    size = Folder(spark, path).size()
+    tasks = min(size // _BYTES_WORTH_A_TASK, cores)
+    return FolderTopic(spark, path, tasks=tasks if tasks > 1 and size < cores * _ROW_GROUP_BYTES else None)
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from hazeline.sources.editions import EditionTable
 from hazeline.sources.folders import Folder
 from hazeline.sources.lookups import read_capitals, read_country_codes
 from hazeline.sources.report_stores import FolderStore, JdbcStore
-from hazeline.sources.topics import FolderTopic, KafkaTopic, sasl_plain
+from hazeline.sources.topics import FolderTopic, KafkaTopic, retained_topic, sasl_plain
 from hazeline.workspace import shared_root, temporary_path
 from tests.builders import START, frame, messages
 from tests.comparing import assert_same_rows
@@ -191,3 +191,11 @@ def test_overlapping_publishers_lose_no_messages(spark, tmp_path):
     with ThreadPoolExecutor(4) as pool:
         list(pool.map(topic.publish, [messages(spark, ["{}"] * 50, first_offset=50 * n) for n in range(4)]))
     assert_same_rows(topic.read().select("offset_no"), spark.range(200))
+
+
+def test_a_topic_in_one_large_file_is_parsed_by_several_tasks(spark, data_root):
+    tiny, large = (retained_topic(spark, str(data_root / scale)) for scale in ("sf0.001", "sf0.1"))
+    per_task = [count for _, count in large.read().groupBy(F.spark_partition_id()).count().collect()]
+    assert tiny.tasks is None
+    assert len(per_task) >= min(2, spark.sparkContext.defaultParallelism)
+    assert sum(per_task) == spark.read.parquet(large.path).count()
