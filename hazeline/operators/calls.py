@@ -10,23 +10,26 @@ from hazeline.sources.providers import Provider
 NO_COUNTRY = "no country"
 
 
-def fetch(points: DataFrame, provider: Provider, endpoint: str, wanted: Column | None = None) -> DataFrame:
-    """Ask an endpoint once per point, or only where `wanted` holds, and add a struct named after it.
+def fetch(points: DataFrame, provider: Provider, *endpoints: str) -> DataFrame:
+    """Ask the endpoints in turn about each point, and add a struct named after each; null once one has failed.
 
     The struct has `outcome`, `http_status`, `requested_at`, `ended_at`, the `payload` of an `ok` call and the
     `error` of a failed one, without the API key.
     """
-    answered = provider.call(points, endpoint, F.lit(True) if wanted is None else wanted)
-    result = F.struct(
-        "outcome",
-        "response.http_status",
-        F.expr("IF(outcome = 'ok', response.body, NULL) AS payload"),
-        F.when(F.expr("outcome = 'failed'"), redact("response.error_text")).alias("error"),
-        "response.requested_at",
-        "response.ended_at",
-    )
-    assessed = answered.withColumn("outcome", outcome("response.http_status", "response.body"))
-    return assessed.select(*points.columns, result.alias(endpoint))
+    answered, still_asked = provider.call(points, endpoints), F.lit(True)
+    for endpoint in endpoints:
+        result = F.struct(
+            F.col("_outcome").alias("outcome"),
+            f"{endpoint}.http_status",
+            F.expr(f"IF(_outcome = 'ok', {endpoint}.body, NULL) AS payload"),
+            F.when(F.expr("_outcome = 'failed'"), redact(f"{endpoint}.error_text")).alias("error"),
+            f"{endpoint}.requested_at",
+            f"{endpoint}.ended_at",
+        )
+        answered = answered.withColumn("_outcome", outcome(f"{endpoint}.http_status", f"{endpoint}.body"))
+        answered = answered.withColumn(endpoint, F.when(still_asked, result))
+        still_asked = F.col(f"{endpoint}.outcome") != "failed"
+    return answered.drop("_outcome")
 
 
 def key_by_country(rows: DataFrame, payload: str) -> DataFrame:

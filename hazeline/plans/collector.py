@@ -57,8 +57,7 @@ def visit_points(points: DataFrame, provider: Provider) -> DataFrame:
     Weather is not asked for once pollution has failed. An empty pollution response still makes a message, but
     the key has to come from a weather object.
     """
-    asked = fetch(points, provider, "pollution")
-    asked = fetch(asked, provider, "weather", wanted=F.expr("pollution.outcome != 'failed'"))
+    asked = fetch(points, provider, "pollution", "weather")
     assessed = key_by_country(asked, "weather.payload").selectExpr(
         "*", "IF(pollution.outcome = 'failed', pollution, weather) AS last_call"
     )

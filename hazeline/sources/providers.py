@@ -3,23 +3,23 @@
 `HttpProvider` calls it from the executors; `RecordedProvider` replays calls that were logged earlier.
 """
 
+import json
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from typing import Protocol
+from typing import NamedTuple, Protocol
 from urllib.parse import quote_plus
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.schemas import RESPONSE
 from hazeline.sources.tables import read_table
 
 POINT_KEY = ["sweep_id", "point_no"]
-RESPONSE_FIELDS = ["requested_at", "ended_at", "http_status", "body", "error_text"]
 
 # The path of each endpoint below the provider's base URL.
 ENDPOINT_PATHS = {
@@ -29,12 +29,26 @@ ENDPOINT_PATHS = {
 }
 
 
+class Response(NamedTuple):
+    """The fields of `schemas.RESPONSE`. There is no status if no answer came."""
+
+    requested_at: datetime
+    ended_at: datetime
+    http_status: int | None
+    body: str | None
+    error_text: str | None
+
+
+_INSTANT = pa.timestamp("us", "UTC")
+_RESPONSE_TYPE = pa.struct(zip(Response._fields, (_INSTANT, _INSTANT, pa.int32(), pa.string(), pa.string())))
+
+
 class Provider(Protocol):
-    def call(self, points: DataFrame, endpoint: str, wanted: Column) -> DataFrame:
-        """Add the struct `response` (`schemas.RESPONSE`) to points with sweep_id, point_no, lat and lon.
+    def call(self, points: DataFrame, endpoints: Sequence[str]) -> DataFrame:
+        """Add a `Response` struct per endpoint, named after it, to points with sweep_id, point_no, lat and lon.
 
-        Each point where `wanted` holds costs one request, with no retry; the others get null fields. A
-        failed request shows in its response and never fails the job.
+        A point costs one request per endpoint, with no retry, and those after a failed one may be skipped. A
+        failure shows in the response and never fails the job.
         """
 
 
@@ -44,14 +58,16 @@ class RecordedProvider:
 
     calls: Mapping[str, DataFrame]
 
-    def call(self, points: DataFrame, endpoint: str, wanted: Column) -> DataFrame:
-        recorded = self.calls[endpoint].select(*POINT_KEY, *RESPONSE_FIELDS).dropDuplicates(POINT_KEY)
-        # Bodies compress so well that their files can look small enough to broadcast when they are not.
-        return (
-            points.join(recorded.hint("merge"), POINT_KEY, "left")
-            .withColumn("error_text", F.expr("IF(requested_at IS NULL, 'call not on record', error_text)"))
-            .select(*points.columns, F.when(wanted, F.struct(*RESPONSE_FIELDS)).alias("response"))
-        )
+    def call(self, points: DataFrame, endpoints: Sequence[str]) -> DataFrame:
+        for endpoint in endpoints:
+            recorded = self.calls[endpoint].select(*POINT_KEY, *Response._fields).dropDuplicates(POINT_KEY)
+            # Bodies compress so well that their files can look small enough to broadcast when they are not.
+            points = (
+                points.join(recorded.hint("merge"), POINT_KEY, "left")
+                .withColumn("error_text", F.expr("IF(requested_at IS NULL, 'call not on record', error_text)"))
+                .select(*points.columns, F.struct(*Response._fields).alias(endpoint))
+            )
+        return points
 
     def points(self, endpoint: str) -> DataFrame:
         """The distinct points on record for an endpoint."""
@@ -71,31 +87,15 @@ def _requests_session() -> AbstractContextManager:
     return requests.Session()
 
 
-class _Pace:
-    """Spaces one task's requests at least `interval` seconds apart."""
-
-    def __init__(self, interval: float) -> None:
-        self._interval = interval
-        self._next_turn = time.monotonic() + interval
-
-    def wait(self) -> None:
-        remaining = self._next_turn - time.monotonic()
-        if remaining > 0:
-            time.sleep(remaining)
-        self.hold(self._interval)
-
-    def hold(self, seconds: float) -> None:
-        self._next_turn = max(self._next_turn, time.monotonic() + seconds)
-
-
 @dataclass(frozen=True)
 class HttpProvider:
     """The live service, called by `workers` tasks that share `calls_per_second` equally.
 
-    A task that is throttled, meets a server error or gets no response pauses for `pause_seconds`, or for as
-    long as the server's Retry-After says, and goes on with its next point. Keep speculative execution off:
-    a speculative task would spend a second share of the rate. `open_session` makes each task's `requests.Session`,
-    which is the place to add a proxy or certificates.
+    A point's endpoints are asked one right after the other, so its pollution and weather are of the same moment. A
+    task that is throttled, meets a server error or gets no response pauses for `pause_seconds`, or for as long as
+    the server's Retry-After says, and goes on with its next point. Keep speculative execution off: a speculative
+    task would spend a second share of the rate. `open_session` makes each task's `requests.Session`, which is the
+    place to add a proxy or certificates.
     """
 
     base_url: str
@@ -110,38 +110,70 @@ class HttpProvider:
         if not self.api_key or self.calls_per_second <= 0 or self.workers < 1:
             raise ValueError("A provider needs an API key, a positive rate and at least one worker")
 
-    def call(self, points: DataFrame, endpoint: str, wanted: Column) -> DataFrame:
-        url = self.base_url.rstrip("/") + ENDPOINT_PATHS[endpoint]
+    def call(self, points: DataFrame, endpoints: Sequence[str]) -> DataFrame:
+        urls = [self.base_url.rstrip("/") + ENDPOINT_PATHS[endpoint] for endpoint in endpoints]
 
-        def call_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            pace = _Pace(self.workers / self.calls_per_second)
+        def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with self.open_session() as session:
+                caller = _Caller(self, session)
                 for batch in batches:
-                    responses = [
-                        self._get(session, pace, url, lat, lon) if asked else (None,) * len(RESPONSE_FIELDS)
-                        for lat, lon, asked in batch.itertuples(index=False)
-                    ]
-                    yield pd.DataFrame(responses, columns=RESPONSE_FIELDS)
-
-        # Catalyst may evaluate a deterministic function once for every use of its result.
-        request = F.pandas_udf(call_all, RESPONSE).asNondeterministic()
-        shares = points.repartition(self.workers, *POINT_KEY)
-        return shares.withColumn("response", request(F.struct("lat", "lon", wanted.alias("asked"))))
-
-    def _get(self, session, pace: _Pace, url: str, lat: float, lon: float) -> tuple:
-        pace.wait()
+                    positions = zip(batch["lat"].to_pylist(), batch["lon"].to_pylist())
+                    visits = [caller.visit(urls, lat, lon) for lat, lon in positions]
+                    for endpoint, url in zip(endpoints, urls):
+                        responses = pa.array([visit.get(url) for visit in visits], _RESPONSE_TYPE)
+                        batch = batch.append_column(endpoint, responses)
+                    yield batch
+
+        answered = points.withColumns(dict.fromkeys(endpoints, F.lit(None).cast(f"struct<{RESPONSE}>")))
+        return points.repartition(self.workers, *POINT_KEY).mapInArrow(visit_all, answered.schema)
+
+
+class _Caller:
+    """One task's session and its share of the rate."""
+
+    def __init__(self, provider: HttpProvider, session) -> None:
+        self._provider = provider
+        self._session = session
+        self._interval = provider.workers / provider.calls_per_second
+        self._next_turn = time.monotonic() + self._interval
+
+    def visit(self, urls: Sequence[str], lat: float, lon: float) -> dict[str, Response]:
+        """The responses by URL, up to the first failure."""
+        responses = {}
+        for url in urls:
+            responses[url] = self._get(url, {"lat": lat, "lon": lon, "APPID": self._provider.api_key})
+            if responses[url].error_text:
+                break
+        return responses
+
+    def _hold(self, seconds: float) -> None:
+        self._next_turn = max(self._next_turn, time.monotonic() + seconds)
+
+    def _get(self, url: str, query: dict) -> Response:
+        if (early := self._next_turn - time.monotonic()) > 0:
+            time.sleep(early)
         requested_at = datetime.now(UTC)
-        query = {"lat": lat, "lon": lon, "APPID": self.api_key}
+        self._hold(self._interval)
         try:
-            response = session.get(url, params=query, timeout=self.timeout_seconds)
+            answer = self._session.get(url, params=query, timeout=self._provider.timeout_seconds)
         except OSError as error:
-            pace.hold(self.pause_seconds)
-            complaint = str(error).replace(self.api_key, "***").replace(quote_plus(self.api_key), "***")
-            return requested_at, datetime.now(UTC), None, None, f"{type(error).__name__}: {complaint}"
-        status = response.status_code
+            self._hold(self._provider.pause_seconds)
+            key = self._provider.api_key
+            complaint = str(error).replace(key, "***").replace(quote_plus(key), "***")
+            return Response(requested_at, datetime.now(UTC), None, None, f"{type(error).__name__}: {complaint}")
+        status = answer.status_code
         if status == 429 or status >= 500:
-            retry_after = response.headers.get("Retry-After", "")
-            pace.hold(float(retry_after) if retry_after.isdecimal() else self.pause_seconds)
-        body = response.content.decode(errors="replace") if status == 200 else None
-        complaint = f"status {status} from {url}" if status >= 400 else None
-        return requested_at, datetime.now(UTC), status, body, complaint
+            retry_after = answer.headers.get("Retry-After", "")
+            self._hold(float(retry_after) if retry_after.isdecimal() else self._provider.pause_seconds)
+        body = answer.content.decode(errors="replace") if status == 200 else None
+        return Response(requested_at, datetime.now(UTC), status, body, _complaint(url, status, body))
+
+
+def _complaint(url: str, status: int, body: str | None) -> str | None:
+    if body is None:
+        return f"status {status} from {url}" if 400 <= status <= 599 else None
+    try:
+        json.loads(body)
+    except (ValueError, RecursionError):
+        return f"no JSON from {url}"
+    return None

@@ -7,7 +7,6 @@ from types import SimpleNamespace
 
 import pytest
 import requests
-from pyspark.sql import functions as F
 
 from hazeline.functions.geo import Box
 from hazeline.operators.calls import fetch
@@ -130,6 +129,14 @@ def test_a_live_sweep_asks_once_per_point_and_hides_its_key(spark, topic, log, t
     assert "made" not in f"{errors} {provider}"
 
 
+def test_weather_is_asked_for_right_after_the_same_points_pollution(spark, tmp_path):
+    provider = scripted_provider(tmp_path / "requests", workers=1)
+    fetch(points_at(spark, range(4, 9)), provider, "pollution", "weather").collect()
+    asked = (tmp_path / "requests").read_text().splitlines()
+    assert len(asked) == 10
+    assert [line.replace("air_pollution", "weather") for line in asked[::2]] == asked[1::2]
+
+
 def test_a_request_that_cannot_be_sent_fails_only_its_point(spark):
     provider = HttpProvider("no-such-scheme://provider.invalid", API_KEY, calls_per_second=1e6, pause_seconds=0)
     results = fetch(points_at(spark, range(2)), provider, "geocode").select("geocode.*").collect()
@@ -146,8 +153,8 @@ def test_workers_share_the_rate_limit(spark, tmp_path):
 
 def test_a_throttled_worker_pauses(spark, tmp_path):
     provider = scripted_provider(tmp_path / "requests", workers=1, pause_seconds=0.4)
-    answered = provider.call(points_at(spark, [2, 2]), "pollution", F.lit(True))
-    (first,), (second,) = rows_of(answered.select("response.requested_at"))
+    answered = fetch(points_at(spark, [2, 2]), provider, "pollution")
+    (first,), (second,) = rows_of(answered.select("pollution.requested_at"))
     assert (second - first).total_seconds() >= 0.4
 
 
