@@ -93,7 +93,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     elif args.deduplicate:
         for name, value in LARGE_STATE_SETTINGS.items():
             spark.conf.set(name, value)
-        wait_for(ingest.start_deduplicated_ingest(topic, table, args.checkpoint, args.trigger))
+        wait_for(ingest.start_deduplicated_ingest(topic, table, args.checkpoint, args.trigger, args.memory))
     else:
         wait_for(ingest.start_ingest(topic, table, args.checkpoint, args.trigger))
 
@@ -176,6 +176,7 @@ def _parser() -> ArgumentParser:
     variant = options.add_mutually_exclusive_group()
     variant.add_argument("--quarantine", metavar="FOLDER", help="keep the messages without readings here")
     variant.add_argument("--deduplicate", action="store_true", help="drop messages that were delivered before")
+    options.add_argument("--memory", metavar="INTERVAL", help="how long --deduplicate remembers; by default for good")
 
     results = command(_live).add_subparsers(dest="result", required=True)
     for result in (*_LIVE_INPUTS, "correlations", *_LIVE_TABLES):

@@ -22,14 +22,15 @@ def start_ingest(topic: Topic, table: AppendTable, checkpoint: str, trigger: str
 
 
 def start_deduplicated_ingest(
-    topic: Topic, table: AppendTable, checkpoint: str, trigger: str = EVERY_SECOND
+    topic: Topic, table: AppendTable, checkpoint: str, trigger: str = EVERY_SECOND, memory: str | None = None
 ) -> StreamingQuery:
     """Like `start_ingest`, but of messages with the same key and value only the first counts.
 
-    Copies may be any time apart, so the state keeps a key and a SHA-256 digest for every distinct message.
+    The state keeps a key and a SHA-256 digest per distinct message: for good, so that copies may be any time apart,
+    or for a `memory` such as "7 days".
     """
     digested = topic.stream().withColumn("digest", F.unhex(F.sha2("msg_value", 256)))
-    return append_to(to_readings(first_copies(digested, ["msg_key", "digest"])), table, checkpoint, trigger)
+    return append_to(to_readings(first_copies(digested, ["msg_key", "digest"], memory)), table, checkpoint, trigger)
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:

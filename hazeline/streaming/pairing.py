@@ -1,6 +1,7 @@
 """Pairing pollution and weather responses that arrive on two separate streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline import sql_fragments as sql
@@ -23,21 +24,25 @@ def start_pairing(
     table: AppendTable,
     checkpoint: str,
     trigger: str = EVERY_SECOND,
+    memory: str | None = None,
 ) -> StreamingQuery:
     """Append each point once, as soon as both streams have brought a usable call for it.
 
-    Either call may come first, by any delay, so calls wait in the state for good. Failed calls, repeats and all
-    bodies are dropped before that, which leaves a few dozen bytes per point.
+    Either call may come first and waits in the state: for good, or for a `memory` such as "1 day". Failed calls,
+    repeats and all bodies are dropped before that, which keeps the state per point small.
     """
     pollution = assess_pollution_calls(pollution_calls).where("usable")
     pollution = pollution.selectExpr(*POINT_KEY, "lat", "lon", "ended_at", "http_status = 200 AS has_pollution")
     weather = assess_weather_calls(weather_calls).where("usable")
     weather = weather.selectExpr(*POINT_KEY, "ended_at AS weather_ended_at", "msg_key")
-    pairs = first_copies(pollution, POINT_KEY).join(first_copies(weather, POINT_KEY), POINT_KEY)
+    pollution, weather = (first_copies(calls, POINT_KEY, memory) for calls in (pollution, weather))
+    paired = pollution.join(weather.withColumnRenamed("arrived_at", "weather_arrived_at"), POINT_KEY)
+    if memory:
+        partner, wait = F.col("weather_arrived_at"), F.expr(f"INTERVAL {memory}")
+        paired = paired.where(F.col("arrived_at").between(partner - wait, partner + wait))
     completed = "greatest(ended_at, weather_ended_at) AS completed_at"
-    return append_to(
-        pairs.selectExpr(*POINT_KEY, "lat", "lon", completed, "msg_key", "has_pollution"), table, checkpoint, trigger
-    )
+    pairs = paired.selectExpr(*POINT_KEY, "lat", "lon", completed, "msg_key", "has_pollution")
+    return append_to(pairs, table, checkpoint, trigger)
 
 
 def stream_pair_calls(spark: SparkSession, data_dir: str) -> DataFrame:

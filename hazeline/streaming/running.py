@@ -83,11 +83,18 @@ def analysed_stream(topic: Topic, *columns: str) -> DataFrame:
     return exclude_countries(to_readings(topic.stream(), ["country", *columns]))
 
 
-def first_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def first_copies(rows: DataFrame, keys: Sequence[str], memory: str | None = None) -> DataFrame:
     """Let only the first row with each value of `keys` through, across batches and restarts.
 
+    With a `memory` such as "7 days", keys are forgotten that long after they arrived, a time that is added as
+    `arrived_at`. Unlike a watermark on the sender's clock, this never drops a row for being late.
+
     Spark deduplicates a stream only after the shuffle, so a flood of copies would all go to one task. A first stage,
     salted with the task that read them, thins them out to one per task.
     """
-    thinned = rows.withColumn("_salt", F.spark_partition_id()).dropDuplicates([*keys, "_salt"]).drop("_salt")
-    return thinned.dropDuplicates(list(keys))
+    if memory:
+        rows = rows.withColumn("arrived_at", F.current_timestamp()).withWatermark("arrived_at", memory)
+    rows = rows.withColumn("_salt", F.spark_partition_id())
+    for stage_keys in ([*keys, "_salt"], list(keys)):
+        rows = rows.dropDuplicatesWithinWatermark(stage_keys) if memory else rows.dropDuplicates(stage_keys)
+    return rows.drop("_salt")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline import sql_fragments as sql
-from hazeline.functions.clock import record_day, reading_time
+from hazeline.functions.clock import reading_time, record_day
 from hazeline.functions.means import mean, mean_above, tally
 from hazeline.operators.grid import degree_cell
 from hazeline.operators.messages import decode_messages

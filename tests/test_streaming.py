@@ -11,7 +11,7 @@ from hazeline.schemas import CALLS
 from hazeline.session import LARGE_STATE_SETTINGS
 from hazeline.sources.appended import CatalogTable, FolderTable
 from hazeline.sources.report_stores import FolderStore
-from hazeline.sources.tables import read_table, stream_parquet
+from hazeline.sources.tables import append_parquet, read_table, stream_parquet
 from hazeline.sources.topics import FolderTopic
 from hazeline.streaming import conditions, ingest, live_reports, pairing, windows
 from hazeline.streaming.running import CATCH_UP, wait_for
@@ -166,8 +166,8 @@ def test_a_failed_batch_is_raised_and_counted_once_after_a_restart(spark, topic,
     assert_same_rows(store.read("countries"), [("Polia", 15.0)])
 
 
-@pytest.mark.parametrize("settings", [{}, LARGE_STATE_SETTINGS], ids=["memory", "disk"])
-def test_copies_are_recognised_across_restarts(spark, configure, topic, target, checkpoint, settings):
+@pytest.mark.parametrize(("settings", "memory"), [({}, None), (LARGE_STATE_SETTINGS, "1 hour")], ids=["heap", "disk"])
+def test_copies_are_recognised_across_restarts(spark, configure, topic, target, checkpoint, settings, memory):
     configure(settings)
     twins = envelope({"pollution.list": [item(pm10=1.0)] * 2})
     keyless = {"msg_key": None, "msg_value": envelope(pm10=2.0)}
@@ -176,7 +176,7 @@ def test_copies_are_recognised_across_restarts(spark, configure, topic, target,
     table = FolderTable(spark, target)
     for arrivals in ([twins] * 40 + [keyless, None], [much_later, keyless, other_key, envelope(pm10=2.5), None]):
         topic.publish(messages(spark, arrivals))
-        wait_for(ingest.start_deduplicated_ingest(topic, table, checkpoint, CATCH_UP))
+        wait_for(ingest.start_deduplicated_ingest(topic, table, checkpoint, CATCH_UP, memory))
     expected = [("PL", 1.0), ("PL", 1.0), (None, 2.0), ("", 2.0), ("PL", 2.5)]
     assert_same_rows(table.read().select("country", "pm10"), expected)
 
@@ -188,19 +188,38 @@ def test_deduplicated_ingest_keeps_each_distinct_message(spark, data_root):
     assert_matches_sql(ingest.stream_dedupe_readings(spark, data_dir).drop("ts"), statement, data_dir)
 
 
-def test_calls_wait_for_their_partner_across_restarts(spark, tmp_path, target, checkpoint):
-    air, sky = [call(n, 200, {}) for n in range(4)], [call(n, 200, weather_payload(str(n))) for n in range(4)]
-    table, folders = FolderTable(spark, target, pairing.PAIRS), [str(tmp_path / name) for name in ("air", "sky")]
-    deliveries = [
-        (([air[0], air[2], air[2]], [sky[1], sky[2], sky[2]]), [2]),
-        (([air[1], air[2], call(3, 500)], [sky[0], sky[2], sky[3]]), [0, 1, 2]),
-    ]
-    for arrivals, paired in deliveries:
-        for folder, calls in zip(folders, arrivals):
-            frame(spark, CALLS, calls).write.mode("append").parquet(folder)
-        streams = (stream_parquet(spark, folder, CALLS) for folder in folders)
-        wait_for(pairing.start_pairing(*streams, table, checkpoint, CATCH_UP))
-        assert_same_rows(table.read().select("point_no", "msg_key"), [(n, str(n)) for n in paired])
+@pytest.fixture
+def pair_up(spark, tmp_path, target, checkpoint):
+    """Deliver the calls of some points, catch up, and return the query that did."""
+
+    def deliver(pollution_points, weather_points, memory):
+        air = [call(point, 200, {}) for point in pollution_points]
+        sky = [call(point, 200, weather_payload(str(point))) for point in weather_points]
+        streams = []
+        for name, calls in {"air": air, "sky": sky}.items():
+            append_parquet(frame(spark, CALLS, calls), str(tmp_path / name))
+            streams.append(stream_parquet(spark, str(tmp_path / name), CALLS))
+        query = pairing.start_pairing(*streams, FolderTable(spark, target, pairing.PAIRS), checkpoint, CATCH_UP, memory)
+        wait_for(query)
+        return query
+
+    return deliver
+
+
+@pytest.mark.parametrize("memory", [None, "1 hour"])
+def test_calls_wait_for_their_partner_across_restarts(spark, pair_up, target, memory):
+    for air, sky, paired in [([0, 2, 2], [1, 2, 2], [2]), ([1, 2], [0, 2, 3], [0, 1, 2])]:
+        pair_up(air, sky, memory)
+        stored = FolderTable(spark, target, pairing.PAIRS).read()
+        assert_same_rows(stored.select("point_no", "msg_key"), [(point, str(point)) for point in paired])
+
+
+def test_a_short_memory_keeps_the_state_small(pair_up):
+    def state_rows(query):
+        return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+
+    crowded = state_rows(pair_up(range(100), range(100), "100 milliseconds"))
+    assert state_rows(pair_up([100], [100], "100 milliseconds")) == crowded / 100
 
 
 def test_a_late_message_merges_two_sessions(spark, topic, target, checkpoint):
