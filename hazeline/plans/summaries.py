@@ -9,7 +9,7 @@ from hazeline.functions.clock import record_day, week_start
 from hazeline.operators.grid import degree_cell
 from hazeline.operators.sampling import sample_per_group
 from hazeline.operators.selection import having
-from hazeline.schemas import POLLUTANTS
+from hazeline.schemas import PM10_LIMIT, POLLUTANTS
 from hazeline.sources.editions import EditionTable
 from hazeline.sources.tables import analysed
 from hazeline.workspace import fresh_path
@@ -73,14 +73,29 @@ def site_coverage(sketches: DataFrame) -> DataFrame:
     )
 
 
-def even_sample(rows: DataFrame, per_cell: int = 10, seed: int = 0) -> DataFrame:
-    """Up to `per_cell` random rows from every whole-degree cell, each with the `weight` that it stands for."""
+def even_sample(rows: DataFrame, marked: Column, per_cell: int = 10, seed: int = 0) -> DataFrame:
+    """Up to `per_cell` random rows from every whole-degree cell, each with the `weight` that it stands for.
+
+    A few draws can stand for a large part of all rows, so their share of `marked` rows is not left to luck: it is
+    the cell's own, rounded up or down at random so that every row stays equally likely.
+    """
     cell = ["lat_deg", "lon_deg"]
-    located = having(rows, "lat", "lon").select(*degree_cell(), "*")
-    sizes = located.groupBy(*cell).agg(F.count("*").alias("cell_rows"))
-    drawn = sample_per_group(located, cell, per_cell, seed).join(sizes, cell)
-    weight = f"cell_rows / least(cell_rows, {per_cell}) AS weight"
-    return drawn.selectExpr(*cell, "draw_no", "cell_rows", weight, *rows.columns)
+    located = having(rows, "lat", "lon").select(*degree_cell(), marked.eqNullSafe(True).alias("marked"), "*")
+    chance = f"pmod(xxhash64(lat_deg, lon_deg, {seed}), cell_rows)"
+    quotas = (
+        located.groupBy(*cell)
+        .agg(F.count("*").alias("cell_rows"), F.count_if("marked").alias("marked_rows"))
+        .withColumn("draws", F.least("cell_rows", F.lit(per_cell)))
+        .withColumn("marked_draws", F.expr(f"(draws * marked_rows + {chance}) div cell_rows"))
+    )
+    shuffled = Window.partitionBy(*cell).orderBy(F.xxhash64(*cell, "marked", "draw_no", F.lit(seed)))
+    return (
+        sample_per_group(located, [*cell, "marked"], per_cell, seed)
+        .join(quotas, cell)
+        .where("draw_no <= IF(marked, marked_draws, draws - marked_draws)")
+        .withColumn("draw_no", F.row_number().over(shuffled))
+        .selectExpr(*cell, "draw_no", "cell_rows", "cell_rows / draws AS weight", *rows.columns)
+    )
 
 
 def approx_pollutant_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,4 +110,5 @@ def approx_site_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_map_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A spatially even, weighted sample of PM10 readings that is small enough to plot."""
-    return even_sample(having(analysed(spark, data_dir), "pm10").select("ts", "lat", "lon", "pm10"))
+    readings = having(analysed(spark, data_dir), "pm10").select("ts", "lat", "lon", "pm10")
+    return even_sample(readings, marked=F.col("pm10") > PM10_LIMIT)

@@ -100,6 +100,16 @@ def test_the_map_sample_stands_for_all_rows(spark, data_dir, table):
     assert share == pytest.approx((population.pm10 > 50).mean(), abs=0.02)
 
 
+def test_each_cells_sample_has_its_share_of_marked_rows_and_all_rows_are_equally_likely(spark):
+    rows = spark.range(40 * 900).selectExpr("id div 1200 AS lat", "id div 40 % 30 AS lon", "id % 40 AS v")
+    sample = local(summaries.even_sample(rows, marked=F.col("v") < 9))
+    cells = sample.assign(marked=sample.v < 9).groupby(["lat_deg", "lon_deg"])
+    assert set(cells.marked.sum()) == {2, 3}
+    assert all(sorted(numbers) == list(range(1, 11)) for _, numbers in cells.draw_no)
+    assert (sample.v < 9).mean() == pytest.approx(9 / 40, abs=0.005)
+    assert (sample.v.value_counts() / 900).tolist() == pytest.approx([0.25] * 40, abs=0.06)
+
+
 def test_weather_regression(spark, data_dir, table):
     complete = table.dropna(subset=["pm10", *WEATHER_FACTORS])
     solution = ordinary_fit(complete, list(WEATHER_FACTORS))
