@@ -26,7 +26,7 @@ WEATHER_SCALES = {
     "cloudiness": (50, 35),
 }
 
-_FEATURES = {
+_INPUTS = {
     **{
         f"{name}_score": f"least(5, greatest(-5, coalesce((double({name}) - {typical}) / {spread}, 0)))"
         for name, (typical, spread) in WEATHER_SCALES.items()
@@ -38,23 +38,30 @@ _FEATURES = {
 }
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    """Hashing needs no vocabulary, so a place that training never saw is no error."""
-    inputs = rows.selectExpr("*", *(f"{definition} AS {name}" for name, definition in _FEATURES.items()))
-    return FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=2**13).transform(inputs)
+def _with_inputs(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", *(f"{definition} AS {name}" for name, definition in _INPUTS.items()))
+
+
+def _hashed(inputs: DataFrame) -> DataFrame:
+    """Add `features`. Hashing needs no vocabulary, so a place that training never saw is no error."""
+    return FeatureHasher(inputCols=list(_INPUTS), outputCol="features", numFeatures=2**13).transform(inputs)
 
 
 def train_exceedance_model(rows: DataFrame, target: str, limit: float = PM10_LIMIT) -> None:
-    """Fit a logistic regression on weather, place and local hour, and save it in the new folder `target`."""
-    known = _with_features(having(rows, "pm10"))
-    examples = checkpoint(known.selectExpr("features", f"double(pm10 > {limit}) AS label"))
+    """Fit a logistic regression on weather, place and local hour, and save it in the new folder `target`.
+
+    Identical examples weigh as the logarithm of their number, so that a flood of copies cannot take over the fit.
+    """
+    counted = _with_inputs(having(rows, "pm10")).groupBy(*_INPUTS, F.expr(f"double(pm10 > {limit}) AS label")).count()
+    examples = checkpoint(_hashed(counted).selectExpr("features", "label", "log2(1 + count) AS weight"))
     # Without standardisation the penalty pulls seldom-visited cells towards their area and country.
-    LogisticRegression(regParam=1e-3, standardization=False, maxIter=20, tol=1e-3).fit(examples).save(target)
+    regression = LogisticRegression(weightCol="weight", regParam=1e-3, standardization=False, maxIter=20, tol=1e-3)
+    regression.fit(examples).save(target)
 
 
 def score_exceedance(rows: DataFrame, model_path: str) -> DataFrame:
     """Add the saved model's `probability` that PM10 is above the limit. Any input may be null."""
-    scored = LogisticRegressionModel.load(model_path).transform(_with_features(rows))
+    scored = LogisticRegressionModel.load(model_path).transform(_hashed(_with_inputs(rows)))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
 
 

@@ -18,15 +18,13 @@ from hazeline.workspace import checkpoint
 
 HOLDOUT_FROM = date(2024, 3, 4)
 
-# Yesterday counts for more the more readings it rests on.
-_TRUST = "yesterday.n / (yesterday.n + 5)"
 _PREDICTORS = (
     "usual",
     "last_week - usual",
     "yesterday.level - usual",
     "yesterday.late_level - yesterday.level",
-    _TRUST,
-    f"{_TRUST} * (yesterday.level - usual)",
+    "yesterday.trust",
+    "yesterday.trust * (yesterday.level - usual)",
     "coalesce(yesterday.wind - usual_wind, 0)",
 )
 
@@ -39,7 +37,8 @@ def day_features(rows: DataFrame) -> DataFrame:
         .groupBy("country", reading_day().alias("day"))
         .agg(
             F.avg("pm10").alias("actual_pm10"),
-            F.count("*").alias("n"),
+            # A day counts for more the more readings it rests on, but a flood of them cannot outweigh other days.
+            F.expr("count(*) / (count(*) + 5) AS trust"),
             F.expr(f"avg({level}) AS level"),
             F.expr(f"sum({level} * {lateness}) / sum({lateness}) AS late_level"),
             F.expr("avg(log1p(wind_speed)) AS wind"),
@@ -49,7 +48,7 @@ def day_features(rows: DataFrame) -> DataFrame:
 
     def level_since(first: int) -> Column:
         earlier = by_day.rangeBetween(first, -1)
-        return F.sum(F.col("level") * F.col("n")).over(earlier) / F.sum("n").over(earlier)
+        return F.sum(F.col("level") * F.col("trust")).over(earlier) / F.sum("trust").over(earlier)
 
     history = {
         "yesterday": F.lag(F.struct(*daily.columns)).over(by_day),
