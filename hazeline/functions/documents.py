@@ -3,6 +3,7 @@
 A *shape* describes a document: a dict is an object, a list of one item an array, and text a SQL type.
 """
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -13,6 +14,9 @@ Shape = dict | list | str
 _OPTIONS = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"""
 
+# A name that no document can know in advance, and so cannot forge.
+_SEAL = f"s{uuid.uuid4().hex[:16]}"
+
 
 def sql_type(shape: Shape, items_as_text: bool = False) -> str:
     """The Spark type of a shape. With `items_as_text`, array items stay unparsed."""
@@ -37,17 +41,18 @@ def narrow(shape: Shape, paths: Iterable[str]) -> Shape:
     return {name: narrow(member, below[name]) for name, member in shape.items() if name in below}
 
 
-def _parse_framed(text: str, columns: str) -> str:
-    """Parse `text` as the member `doc` of a larger object.
+def _parse_framed(text: str, item_type: str, seal: str = f'"{_SEAL}"') -> str:
+    """Parse `text` as the first item of an array whose second item is `seal`.
 
-    `from_json` ignores whatever follows a document. Inside the frame, the parser reaches the member `whole`
-    only if the text held one complete value.
+    `from_json` ignores whatever follows a document. In this frame, the seal is read as the second of two items only
+    if the text held exactly one complete value.
     """
-    return f"""from_json(concat('{{"doc":', {text}, ',"whole":true}}'), '{columns}', {_OPTIONS})"""
+    framed = f"""concat('{{"{_SEAL}":[', {text}, ',{seal}]}}')"""
+    return f"from_json({framed}, '{_SEAL} array<{item_type}>, fault string', {_OPTIONS})"
 
 
 def _is_json(text: str) -> str:
-    return f"{_parse_framed(text, 'whole boolean')}.whole IS TRUE"
+    return f"(slice({_parse_framed(text, 'string')}.{_SEAL}, 2, 2) <=> array('{_SEAL}'))"
 
 
 def is_json(text: str) -> Column:
@@ -55,38 +60,59 @@ def is_json(text: str) -> Column:
     return F.expr(_is_json(text))
 
 
-def _parse_items(value: str, shape: Shape) -> str:
-    """Parse, one by one, the array items that `value` still holds as text."""
+def _parse_items(value: str, blank: str, shape: Shape) -> str:
+    """Parse, one by one, the array items that `value` still holds as text.
+
+    As text, an object looks like a string that spells one. In `blank`, where strings are blanked out, it does not.
+    """
     if sql_type(shape) == sql_type(shape, items_as_text=True):
         return value
     if isinstance(shape, list):
-        return f"transform({value}, item -> from_json(item, '{sql_type(shape[0])}', {_OPTIONS}))"
-    members = (f"'{name}', " + _parse_items(f"{value}.`{name}`", member) for name, member in shape.items())
+        item = f"from_json(IF(trim(kind) = '0', NULL, item), '{sql_type(shape[0])}', {_OPTIONS})"
+        return f"zip_with({value}, {blank}, (item, kind) -> {item})"
+    members = (
+        f"'{name}', " + _parse_items(f"{value}.`{name}`", f"{blank}.`{name}`", member) for name, member in shape.items()
+    )
     return f"IF({value} IS NULL, NULL, named_struct({', '.join(members)}))"
 
 
+def _parse_carefully(text: str, shape: Shape) -> str:
+    outline, blank = (
+        f"""from_json('{{"doc":' || {version} || '}}', 'doc {sql_type(shape, items_as_text=True)}', {_OPTIONS}).doc"""
+        for version in (text, _blank_values(text))
+    )
+    parsed = f"zip_with(array({outline}), array({blank}), (doc, blank) -> {_parse_items('doc', 'blank', shape)})[0]"
+    return f"IF({_is_json(text)}, {parsed}, NULL)"
+
+
 def parse_document(text: str, shape: Shape) -> Column:
     """Parse `text` into `shape`; null unless it is one complete JSON value of that kind.
 
-    An absent or mistyped member is null while its siblings survive. Spark's parser loses its place after a
-    mistyped array item, so the few documents with any fault are read again, item by item.
+    An absent or mistyped member is null while its siblings survive. A faultless object takes one pass. Spark's parser
+    loses its place after a mistyped array item, so all other documents are read item by item.
 
     The result is a generator of exactly one row. Catalyst pushes no filter through a generator, which
     keeps it from repeating the parse for every condition on the result.
     """
-    first_try = _parse_framed(text, f"doc {sql_type(shape)}, whole boolean, fault string")
-    outline = _parse_framed(text, f"doc {sql_type(shape, items_as_text=True)}")
-    second_try = f"transform(array({outline}.doc), outline -> {_parse_items('outline', shape)})[0]"
-    return F.expr(f"""explode(transform(array({first_try}), attempt -> CASE
-        WHEN attempt.fault IS NULL THEN IF(attempt.whole, attempt.doc, NULL)
-        WHEN {_is_json(text)} THEN {second_try} END))""")
+    if not isinstance(shape, dict):
+        return F.expr(f"explode(array({_parse_carefully(text, shape)}))")
+    attempt = _parse_framed(text, sql_type(shape | {_SEAL: "boolean"}), f'{{"{_SEAL}":true}}')
+    items = f"attempt.{_SEAL}"
+    members = ", ".join(f"'{name}', get({items}, 0).`{name}`" for name in shape)
+    return F.expr(f"""explode(transform(array({attempt}), attempt -> CASE
+        WHEN attempt.fault IS NOT NULL THEN {_parse_carefully(text, shape)}
+        WHEN get({items}, 1).{_SEAL} AND get({items}, 0) IS NOT NULL THEN named_struct({members}) END))""")
 
 
-def blank_values(text: str) -> Column:
-    """Valid JSON with 0 in place of every text or number, leaving its member names and nesting."""
+def _blank_values(text: str) -> str:
     string = r'"(?:[^"\\]++|\\.)*+"'
     names_and_punctuation = rf'(?:[^-"\d]++|{string}\s*+:)*+'
-    return F.regexp_replace(text, rf"\G({names_and_punctuation})(?:{string}|[-+.\deE]++)", "$1 0")
+    return rf"regexp_replace({text}, r'\G({names_and_punctuation})(?:{string}|[-+.\deE]++)', '$1 0')"
+
+
+def blank_values(text: str) -> Column:
+    """Valid JSON with 0 in place of every text or number, leaving its member names and nesting."""
+    return F.expr(_blank_values(text))
 
 
 def _undeclared_paths(text: str, shape: dict | list, prefix: str) -> str:

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from hazeline.functions.documents import is_json, parse_document
 from hazeline.operators.messages import to_readings
 from hazeline.schemas import OBSERVATION_COLUMNS, STORED_FIELDS, field_type
 from hazeline.streaming.ingest import rejected_messages
@@ -114,6 +115,7 @@ def plain_readings(text: str) -> list[tuple]:
 def test_randomly_damaged_messages_flatten_as_in_plain_python(spark):
     draw = random.Random(3)
     strays = [None, True, 0, -7, 1.5, 2**40, 10**30, "", "7", "}]", [], [None], [[1], 2], {}, {"dt": {}}, [{"dt": 1}]]
+    strays += ['{"dt": 1}', ['{"dt": 1}']]
 
     def damage(value):
         if draw.random() < 0.06:
@@ -129,3 +131,24 @@ def test_randomly_damaged_messages_flatten_as_in_plain_python(spark):
         values += [sound[:cut] + mark + sound[cut:] for mark in '{}[],:"']
     expected = [(offset, *reading) for offset, value in enumerate(values) for reading in plain_readings(value)]
     assert_same_rows(to_readings(messages(spark, values), ["offset_no", *NUMERIC]), expected)
+
+
+def test_only_one_complete_value_counts_as_json(spark):
+    def kind_of(text):
+        try:
+            return type(json.loads(text))
+        except ValueError:
+            return None
+
+    draw = random.Random(4)
+    sound = '{"a":{"b":[1,{"c":2}]},"d":[{"e":null},{}],"doc":{"whole":true}}'
+    texts = ['{"a":1},"b":2', '1,"x":2', "{},{}", '{}],"x":[{}', "{}]}", '{},"whole":true}', '{},{"', "null", "", "[]"]
+    for _ in range(6000):
+        letters = list(sound)
+        for _ in range(draw.randint(1, 2)):
+            mark = letters.pop(draw.choice([place for place, letter in enumerate(letters) if letter in "{}[],"]))
+            letters.insert(draw.randint(0, len(letters)), mark)
+        texts.append("".join(letters))
+    parsed = frame(spark, "text string", zip(texts)).withColumn("doc", parse_document("text", {"d": [{"e": "int"}]}))
+    verdicts = parsed.select("text", is_json("text"), parsed.doc.isNotNull())
+    assert_same_rows(verdicts, [(text, kind_of(text) is not None, kind_of(text) is dict) for text in texts])
