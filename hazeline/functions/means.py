@@ -16,27 +16,35 @@ def tally(column: str) -> Column:
     """Aggregate the non-null values of `column` into a tally.
 
     Values of up to four decimals, which is nearly all, are added as integers, several times faster than
-    decimals. Values of a million or more cannot be real; they are added as doubles, in `excess`, so that a
-    garbled reading counts without overflowing the sum.
+    decimals. The exact `total` reaches to 1e17. Only a value or a sum beyond that is kept as a double, in `excess`,
+    so that a garbled reading counts without failing the job.
     """
     units = f"rint({column} * 1e4)"
-    in_range = f"abs({column}) < 1e6"
-    is_short = f"{units} / 1e4 = {column}"
-    short_sum = f"sum(IF({in_range} AND {is_short}, bigint({units}), 0)) * 0.0001"
-    long_sum = f"sum(IF({in_range} AND NOT {is_short}, CAST({column} AS DECIMAL(25, 18)), NULL))"
-    return F.expr(f"""named_struct(
-        'n', count({column}),
-        'total', CAST(
-            coalesce(CAST({short_sum} AS {_TOTAL}), 0) + coalesce({long_sum}, 0) AS {_TOTAL}),
-        'excess', sum(IF({in_range}, NULL, {column})))""")
-
-
-def merge_tallies(column: str) -> Column:
-    """Aggregate a column of tallies into one."""
-    return F.expr(f"""named_struct(
-        'n', coalesce(sum({column}.n), 0),
-        'total', CAST(coalesce(sum({column}.total), 0) AS {_TOTAL}),
-        'excess', sum({column}.excess))""")
+    is_short = f"abs({column}) < 1e6 AND {units} / 1e4 = {column}"
+    in_range = f"abs({column}) < 1e17"
+    short_sum = f"CAST(coalesce(sum(IF({is_short}, bigint({units}), 0)), 0) * 0.0001 AS {_TOTAL})"
+    is_long = f"NOT ({is_short}) AND {in_range}"
+    long_sum = _exact_sum(f"IF({is_long}, CAST({column} AS {_TOTAL}), NULL)", f"count_if({is_long})")
+    total = f"try_cast({short_sum} + {long_sum} AS {_TOTAL})"
+    return _tally(f"count({column})", total, f"sum(IF({in_range}, NULL, double({column})))", f"sum(double({column}))")
+
+
+def merge_tallies(column: str, over: str = "") -> Column:
+    """Aggregate a column of tallies into one, or with an `OVER` clause, into one per window frame."""
+    total = _exact_sum(f"{column}.total", f"count({column}.total) {over}", over)
+    rough = f"sum(double({column}.total) + coalesce({column}.excess, 0)) {over}"
+    return _tally(f"coalesce(sum({column}.n) {over}, 0)", total, f"sum({column}.excess) {over}", rough)
+
+
+def _exact_sum(values: str, count: str, over: str = "") -> str:
+    """The sum of `count` decimals; null only if it is too large."""
+    return f"IF({count} = 0, 0, try_cast(try_sum({values}) {over} AS {_TOTAL}))"
+
+
+def _tally(count: str, total: str, excess: str, rough_sum: str) -> Column:
+    return F.expr(
+        f"struct({count} AS n, coalesce({total}, 0) AS total, IF({total} IS NULL, {rough_sum}, {excess}) AS excess)"
+    )
 
 
 def _mean_with_excess(column: str) -> str:

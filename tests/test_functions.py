@@ -35,6 +35,9 @@ def to_tenth(number: Decimal) -> float:
         ([10.049999999999999], 10.0),
         ([-0.04], 0.0),
         ([None], None),
+        ([1000000.1, 1000000.2], 1000000.2),
+        ([123456789012.35, -123456789012.25], 0.1),
+        ([9e16] * 2000, 9e16),
         ([1e300, 1.0], 5e299),
         ([1e30, -1e30, 0.15], 0.1),
     ],
