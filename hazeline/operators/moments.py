@@ -2,14 +2,15 @@
 
 A built-in aggregate per pair of columns would repeat each column's work and outgrow whole-stage code generation.
 Instead, rows are grouped by the pattern of columns that they have values in, every sum is taken once per pattern,
-and a pair then adds up the patterns that have both its columns.
+and a pair then merges the patterns that have both its columns.
 
-Sums of squares cancel badly for a column like pressure, whose spread is small next to its size. So each column is
-measured from an origin in its own range. Which origin it is does not change the result.
+Sums of squares cancel badly for a column like pressure, whose spread is small next to its size. So each pattern
+measures its columns from an origin amid its own values, and a pair is not affected by rows that are not part of it.
 """
 
 from collections.abc import Callable, Sequence
 from itertools import product
+from statistics import median_low
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,8 @@ from hazeline.workspace import checkpoint
 
 # A feature adds nothing to a fit once the others explain all but this share of its variance.
 COLLINEAR = 1e-10
+# Where all rows are one group, their origin is the median of this many.
+ORIGIN_ROWS = 31
 
 # A missing value takes its row out of the pairs that need it, or out of all pairs, or counts as 0.
 NullRule = Literal["pairwise", "listwise", "zero"]
@@ -47,29 +50,29 @@ def co_moments(
     columns = list(dict.fromkeys(name for pair in pairs for name in pair))
     products = list(dict.fromkeys(tuple(sorted(pair)) for pair in pairs))
     rows = having(rows, *by).selectExpr(*by, *(f"double({name}) AS {name}" for name in columns))
-    pattern = []
+    keys = list(by)
     if nulls == "pairwise":
-        pattern = [" + ".join(f"IF({name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(columns))]
+        pattern = " + ".join(f"IF({name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(columns))
+        rows, keys = rows.withColumn("_pattern", F.expr(pattern)), [*by, "_pattern"]
     else:
         rows = rows.fillna(0) if nulls == "zero" else having(rows, *columns)
 
-    if from_zero:
-        add_origin = _fixed_origin([0] * len(columns))
-    elif by:
-        add_origin = _origin_at_group_means(rows, columns, by)
+    if keys and not from_zero:
+        add_origin = _origin_at_group_means(rows, columns, keys)
     else:
-        add_origin = _fixed_origin(rows.first() or [0] * len(columns))
+        first_rows = [] if from_zero else rows.take(ORIGIN_ROWS)
+        add_origin = _fixed_origin([*map(median_low, zip(*first_rows))] or [0] * len(columns))
 
-    sums = _sums_per_pattern(add_origin(rows), columns, products, [*by, *pattern])
-    if pattern and not by:
+    sums = add_origin(_sums_per_pattern(add_origin(rows), columns, products, keys))
+    if keys and not by:
         # A pattern of no rows makes even an empty table yield a result per pair.
-        sums = sums.union(rows.sparkSession.sql("SELECT 0, 0, NULL, NULL"))
+        sums = sums.unionByName(rows.sparkSession.sql("SELECT 0L AS _rows"), allowMissingColumns=True)
     positions = ", ".join(
         f"struct({number} AS pair_no, '{x}' AS x, '{y}' AS y, {columns.index(x)} AS _x, {columns.index(y)} AS _y, "
         f"{products.index(tuple(sorted((x, y))))} AS _xy)"
         for number, (x, y) in enumerate(pairs)
     )
-    return _sums_per_pair(add_origin(sums).selectExpr("*", f"inline(array({positions}))"), by)
+    return _merge_patterns(sums.selectExpr("*", f"inline(array({positions}))"), by)
 
 
 def _fixed_origin(values: Sequence[float | None]) -> Transformation:
@@ -88,40 +91,54 @@ def _sums_per_pattern(
     rows: DataFrame, columns: Sequence[str], products: Sequence[Pair], keys: Sequence[str]
 ) -> DataFrame:
     """`_rows`, an entry of `_sides` per column and one of `_products` per product; null where a column is absent."""
-    shifted = rows.withColumns({name: F.expr(f"{name} - _origin[{index}]") for index, name in enumerate(columns)})
+    shifted = rows.selectExpr("*", *(f"{name} - _origin[{index}] AS _d_{name}" for index, name in enumerate(columns)))
     sides = (
-        f"struct(sum({x}) AS total, sum({x} * {x}) AS squares, min({x}) AS low, max({x}) AS high)" for x in columns
+        f"struct(sum(_d_{x}) AS total, sum(_d_{x} * _d_{x}) AS squares, min({x}) AS low, max({x}) AS high)"
+        for x in columns
     )
-    return shifted.groupBy(*map(F.expr, keys)).agg(
+    return shifted.groupBy(*keys).agg(
         F.expr("count(*) AS _rows"),
         F.expr(f"array({', '.join(sides)}) AS _sides"),
-        F.expr(f"array({', '.join(f'sum({x} * {y})' for x, y in products)}) AS _products"),
+        F.expr(f"array({', '.join(f'sum(_d_{x} * _d_{y})' for x, y in products)}) AS _products"),
     )
 
 
-def _sums_per_pair(patterns: DataFrame, by: Sequence[str]) -> DataFrame:
-    has_both = "FILTER (WHERE _products[_xy] IS NOT NULL)"
-    totals = [f"coalesce(sum(_rows) {has_both}, 0) AS n", "sum(_products[_xy]) AS sum_xy"]
+def _merge_patterns(patterns: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per pair, the spread within its patterns plus the spread of their means."""
+    keys = [*by, "pair_no", "x", "y"]
+    pair = f"OVER (PARTITION BY {', '.join(keys)})"
+    parts = patterns.selectExpr(
+        *keys,
+        "IF(_products[_xy] IS NULL, NULL, _rows) AS n",
+        "_products[_xy] AS products",
+        *(f"IF(_products[_xy] IS NULL, NULL, _sides[_{side}]) AS {side}s" for side in "xy"),
+        *(f"_origin[_{side}] AS origin_{side}" for side in "xy"),
+    )
+    totals = [
+        "coalesce(sum(n), 0) AS n",
+        "sum(products - xs.total * ys.total / n + n * dx * dy) - sum(n * dx) * sum(n * dy) / sum(n) AS sxy",
+    ]
     for side in "xy":
-        own = f"_sides[_{side}]"
+        own, origin, away = f"{side}s", f"origin_{side}", f"d{side}"
+        parts = parts.selectExpr("*", f"sum(n * {origin} + {own}.total) {pair} / sum(n) {pair} AS centre_{side}")
+        parts = parts.selectExpr("*", f"{origin} - centre_{side} + {own}.total / n AS {away}")
+        spread = f"{own}.squares - {own}.total * {own}.total / n + n * {away} * {away}"
         totals += [
-            f"max(_origin[_{side}]) AS origin_{side}",
-            f"sum({own}.total) {has_both} AS sum_{side}",
-            f"sum({own}.squares) {has_both} AS sum_{side}{side}",
-            f"min({own}.low) {has_both} < max({own}.high) {has_both} AS {side}_varies",
+            f"max(centre_{side}) + sum(n * {away}) / sum(n) AS mean_{side}",
+            f"sum({spread}) - pow(sum(n * {away}), 2) / sum(n) AS s{side}{side}",
+            f"min({own}.low) < max({own}.high) AS {side}_varies",
         ]
-    keys = [*by, "pair_no", "x", "y"]
     return (
-        patterns.groupBy(*keys)
+        parts.groupBy(*keys)
         .agg(*map(F.expr, totals))
         .selectExpr(
             *keys,
             "n",
-            "origin_x + try_divide(sum_x, n) AS mean_x",
-            "origin_y + try_divide(sum_y, n) AS mean_y",
-            "IF(x_varies, sum_xx - sum_x * sum_x / n, 0) AS sxx",
-            "IF(y_varies, sum_yy - sum_y * sum_y / n, 0) AS syy",
-            "IF(x_varies AND y_varies, sum_xy - sum_x * sum_y / n, 0) AS sxy",
+            "mean_x",
+            "mean_y",
+            "IF(x_varies, sxx, 0) AS sxx",
+            "IF(y_varies, syy, 0) AS syy",
+            "IF(x_varies AND y_varies, sxy, 0) AS sxy",
         )
         .withColumn("pearson", within_one("try_divide(sxy, sqrt(sxx) * sqrt(syy))"))
     )
