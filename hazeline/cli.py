@@ -1,14 +1,14 @@
 """Run the air-quality jobs.
 
-A TOPIC is a folder or kafka://HOST:PORT/NAME. A STORE is a folder or a JDBC URL. Secrets come from the
-environment: HAZELINE_API_KEY, HAZELINE_KAFKA_USER, HAZELINE_KAFKA_PASSWORD, HAZELINE_DB_USER and
-HAZELINE_DB_PASSWORD.
+A TOPIC is a folder or kafka://HOST:PORT/NAME. A TABLE is a folder, catalog://NAME or delta://NAME. A STORE is a
+folder, catalog://DATABASE or a JDBC URL. Secrets come from the environment: HAZELINE_API_KEY, HAZELINE_KAFKA_USER,
+HAZELINE_KAFKA_PASSWORD, HAZELINE_DB_USER and HAZELINE_DB_PASSWORD.
 """
 
 import os
 import time
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import astuple
 from datetime import date
 
@@ -16,16 +16,18 @@ from pyspark.sql import SparkSession
 
 from hazeline.catalogue import ready_made_queries
 from hazeline.functions.geo import EUROPE, Box
-from hazeline.plans.collector import CollectorLog, collect_sweep, random_step
+from hazeline.plans.collector import collect, collect_sweep, random_step, unfinished_sweeps
+from hazeline.plans.collector_log import CollectorLog
 from hazeline.plans.loads import backfill
-from hazeline.plans.maintenance import FILE_BYTES, compact
+from hazeline.plans.maintenance import FILE_BYTES, compact, compact_in_place
+from hazeline.plans.provider_status import hourly_health
 from hazeline.plans.publishing import publish_reports
-from hazeline.plans.sweep_status import latest_sweeps
-from hazeline.session import LARGE_STATE_SETTINGS, build_session
-from hazeline.sources.appended import FolderTable, read_observations
+from hazeline.plans.sweep_status import backlog, latest_sweeps
+from hazeline.session import build_session, stream_session
+from hazeline.sources.appended import AppendTable, CatalogTable, DeltaTable, FolderTable
 from hazeline.sources.lookups import read_capitals, read_country_codes
-from hazeline.sources.providers import HttpProvider, recorded_provider
-from hazeline.sources.report_stores import FolderStore, JdbcStore, ReportStore
+from hazeline.sources.providers import HttpProvider, RecordedProvider, recorded_provider
+from hazeline.sources.report_stores import CatalogStore, FolderStore, JdbcStore, RenamingStore, ReportStore, ServedTable
 from hazeline.sources.topics import FolderTopic, KafkaTopic, Topic, sasl_plain
 from hazeline.streaming import conditions, ingest, live_reports, windows
 from hazeline.streaming.running import CATCH_UP, EVERY_SECOND, wait_for
@@ -37,6 +39,7 @@ _LIVE_TABLES = {
     "latest": conditions.start_latest_conditions,
 }
 _LIVE_INPUTS = {"countries": "--countries-csv", "grid": "--history", "alerts": "--capitals-csv"}
+_ENDPOINTS = ("pollution", "weather")
 _TRIGGER_HELP = f"an interval, or {CATCH_UP} to stop when idle"
 
 
@@ -51,48 +54,80 @@ def _login(service: str) -> tuple[str, str] | None:
     return (user, _secret(f"HAZELINE_{service}_PASSWORD")) if user else None
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at a folder path or a kafka:// address."""
+def open_topic(spark: SparkSession, address: str, options: Iterable[tuple[str, str]] = ()) -> Topic:
+    """The topic at a folder path or a kafka:// address, with options for its connector."""
     if not address.startswith("kafka://"):
-        return FolderTopic(spark, address)
+        return FolderTopic(spark, address, dict(options))
     servers, _, name = address.removeprefix("kafka://").partition("/")
     login = _login("KAFKA")
-    return KafkaTopic(spark, servers, name, sasl_plain(*login) if login else {})
+    return KafkaTopic(spark, servers, name, (sasl_plain(*login) if login else {}) | dict(options))
 
 
-def open_store(spark: SparkSession, address: str) -> ReportStore:
-    """The report store at a folder path or a JDBC URL."""
-    if not address.startswith("jdbc:"):
-        return FolderStore(spark, address)
-    return JdbcStore(spark, address, dict(zip(("user", "password"), _login("DB") or ())))
+def open_table(spark: SparkSession, address: str) -> AppendTable:
+    """The observations table at a folder path, a catalog:// or a delta:// address."""
+    scheme, _, name = address.partition("://")
+    named = {"catalog": CatalogTable, "delta": DeltaTable}
+    return named[scheme](spark, name) if name and scheme in named else FolderTable(spark, address)
+
+
+def open_store(
+    spark: SparkSession, address: str, options: Iterable[tuple[str, str]] = (), too_long: str | None = None
+) -> ReportStore:
+    """The report store at a folder path, a catalog:// address or a JDBC URL, with options for its connector."""
+    if address.startswith("jdbc:"):
+        return JdbcStore(spark, address, dict(zip(("user", "password"), _login("DB") or ())) | dict(options))
+    if address.startswith("catalog://"):
+        side_output = FolderStore(spark, too_long) if too_long else None
+        return CatalogStore(spark, address.removeprefix("catalog://"), side_output, dict(options))
+    return FolderStore(spark, address)
+
+
+def _served(spark: SparkSession, address: str, args: Namespace) -> ReportStore:
+    tables = {}
+    for report, layout in args.serve_as:
+        name, _, columns = layout.partition(":")
+        tables[report] = ServedTable(name, columns.split(",") if columns else ())
+    return RenamingStore(open_store(spark, address, args.store_option, args.too_long), tables)
 
 
 def _collect(spark: SparkSession, args: Namespace) -> None:
-    """Run one sweep and publish its messages."""
+    """Run one sweep, or resume the unfinished ones, and publish the messages."""
     if args.replay:
-        provider = recorded_provider(spark, args.replay, "pollution", "weather")
+        provider = recorded_provider(spark, args.replay, *_ENDPOINTS)
+    elif args.replay_log:
+        provider = RecordedProvider({name: CollectorLog(spark, args.replay_log).calls(name) for name in _ENDPOINTS})
     else:
         provider = HttpProvider(args.url, _secret("HAZELINE_API_KEY"), args.calls_per_second, args.workers)
-    sweep_id = time.time_ns() // 1_000_000 if args.sweep_id is None else args.sweep_id
-    step = random_step(sweep_id) if args.step is None else args.step
-    target = open_topic(spark, args.topic)
-    collect_sweep(spark, Box(*args.box), step, provider, target, CollectorLog(spark, args.log), sweep_id)
+    target, log, box = open_topic(spark, args.topic, args.topic_option), CollectorLog(spark, args.log), Box(*args.box)
+    if args.resume:
+        collect(unfinished_sweeps(log, box), provider, target, log, box)
+    else:
+        sweep_id = time.time_ns() // 1_000_000 if args.sweep_id is None else args.sweep_id
+        step = random_step(sweep_id) if args.step is None else args.step
+        collect_sweep(spark, box, step, provider, target, log, sweep_id)
 
 
 def _status(spark: SparkSession, args: Namespace) -> None:
-    """Show the latest sweeps of a collector log."""
-    latest_sweeps(CollectorLog(spark, args.log).sweeps()).show(truncate=False)
+    """Show the latest sweeps of a collector log, the provider's health, or the points without a message."""
+    log = CollectorLog(spark, args.log)
+    if args.show == "health":
+        status = hourly_health({name: log.calls(name) for name in _ENDPOINTS}).orderBy("hour_start", ascending=False)
+    elif args.show == "backlog":
+        owed = backlog(log.planned(), log.points(), Box(*args.box))
+        status = owed.groupBy("sweep_id", "reason").count().orderBy("sweep_id", ascending=False)
+    else:
+        status = latest_sweeps(log.sweeps())
+    status.show(truncate=False)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream a topic into an observations table."""
-    topic, table = open_topic(spark, args.topic), FolderTable(spark, args.table)
+    session = stream_session(spark, args.state_partitions, large_state=True)
+    topic, table = open_topic(session, args.topic, args.topic_option), open_table(spark, args.table)
     if args.quarantine:
         quarantine = FolderTable(spark, args.quarantine, ingest.QUARANTINE)
-        wait_for(*ingest.start_ingest_with_quarantine(topic, table, quarantine, args.checkpoint, args.trigger))
+        wait_for(ingest.start_ingest_with_quarantine(topic, table, quarantine, args.checkpoint, args.trigger))
     elif args.deduplicate:
-        for name, value in LARGE_STATE_SETTINGS.items():
-            spark.conf.set(name, value)
         wait_for(ingest.start_deduplicated_ingest(topic, table, args.checkpoint, args.trigger, args.memory))
     else:
         wait_for(ingest.start_ingest(topic, table, args.checkpoint, args.trigger))
@@ -100,15 +135,16 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Keep a result current from a topic."""
-    topic, running = open_topic(spark, args.topic), (args.checkpoint, args.trigger)
+    session = stream_session(spark, args.state_partitions, large_state=args.result in _LIVE_TABLES)
+    topic, running = open_topic(session, args.topic, args.topic_option), (args.checkpoint, args.trigger)
     if args.result == "countries":
         codes = read_country_codes(spark, args.countries_csv)
-        query = live_reports.start_country_ranking(topic, codes, open_store(spark, args.target), *running)
+        query = live_reports.start_country_ranking(topic, codes, _served(spark, args.target, args), *running)
     elif args.result == "correlations":
-        query = live_reports.start_correlations(topic, open_store(spark, args.target), *running)
+        query = live_reports.start_correlations(topic, _served(spark, args.target, args), *running)
     elif args.result == "grid":
         grid = live_reports.LiveGrid(spark, args.target)
-        grid.start_from(read_observations(spark, args.history))
+        grid.start_from(open_table(spark, args.history).read())
         query = grid.start_updates(topic, *running)
     elif args.result == "alerts":
         alerts = FolderTable(spark, args.target, conditions.ALERTS)
@@ -121,17 +157,23 @@ def _live(spark: SparkSession, args: Namespace) -> None:
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Compute the four reports and replace the served ones."""
     lookups = read_country_codes(spark, args.countries_csv), read_capitals(spark, args.capitals_csv)
-    publish_reports(read_observations(spark, args.table), *lookups, open_store(spark, args.store))
+    publish_reports(open_table(spark, args.table).read(), *lookups, _served(spark, args.store, args))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Replay a range of days from a topic into daily folders."""
-    backfill(open_topic(spark, args.topic), args.target, args.first, args.last)
+    backfill(open_topic(spark, args.topic, args.topic_option), args.target, args.first, args.last)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite an observations table into few files per day."""
-    compact(read_observations(spark, args.table), args.target, args.file_bytes)
+    """Replace the small files of an observations table by few files per day, while no stream appends to it."""
+    table = open_table(spark, args.table)
+    if args.target:
+        compact(table.read(), args.target, args.file_bytes)
+    elif isinstance(table, FolderTable):
+        compact_in_place(table, args.file_bytes)
+    else:
+        raise SystemExit("Compact a Delta table with its own OPTIMIZE command.")
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -143,9 +185,31 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=40)
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _add_assignments(parser: ArgumentParser, flag: str, meaning: str, form: str = "NAME=VALUE") -> None:
+    parser.add_argument(flag, type=_assignment, action="append", default=[], metavar=form, help=meaning)
+
+
+def _add_store_options(parser: ArgumentParser) -> None:
+    _add_assignments(parser, "--store-option", "an option for the store's connector, such as driver")
+    _add_assignments(parser, "--serve-as", "the table, and its columns, that a report goes to", "REPORT=TABLE[:A,B]")
+    parser.add_argument("--too-long", metavar="FOLDER", help="keep rows that a catalog table cannot hold here")
+
+
+def _add_stream_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--trigger", default=EVERY_SECOND, help=_TRIGGER_HELP)
+    parser.add_argument("--state-partitions", type=int, help="fixed by the first run; by default one per core")
+
+
 def _with_positional(parser: ArgumentParser, *names: str) -> ArgumentParser:
     for name in names:
         parser.add_argument(name, metavar=name.upper())
+    if "topic" in names:
+        _add_assignments(parser, "--topic-option", "an option for the topic's connector, such as maxOffsetsPerTrigger")
     return parser
 
 
@@ -163,16 +227,21 @@ def _parser() -> ArgumentParser:
     provider = options.add_mutually_exclusive_group(required=True)
     provider.add_argument("--url", help="the provider's base URL")
     provider.add_argument("--replay", metavar="DATA_DIR", help="answer from the call tables in this folder")
-    options.add_argument("--box", nargs=4, type=float, default=astuple(EUROPE), metavar=("S", "N", "W", "E"))
+    provider.add_argument("--replay-log", metavar="LOG", help="answer from the calls in another collector log")
+    box = {"nargs": 4, "type": float, "default": astuple(EUROPE), "metavar": ("S", "N", "W", "E")}
+    options.add_argument("--box", **box)
+    options.add_argument("--resume", action="store_true", help="finish the log's stopped sweeps, while no other runs")
     options.add_argument("--step", type=float, help="degrees between points; by default drawn anew for each sweep")
     options.add_argument("--sweep-id", type=int, help="by default the current time in milliseconds")
     options.add_argument("--calls-per-second", type=float, default=HttpProvider.calls_per_second)
     options.add_argument("--workers", type=int, default=HttpProvider.workers)
 
-    command(_status, "log")
+    options = command(_status, "log")
+    options.add_argument("--show", choices=["sweeps", "health", "backlog"], default="sweeps")
+    options.add_argument("--box", **box)
 
     options = command(_ingest, "topic", "table", "checkpoint")
-    options.add_argument("--trigger", default=EVERY_SECOND, help=_TRIGGER_HELP)
+    _add_stream_options(options)
     variant = options.add_mutually_exclusive_group()
     variant.add_argument("--quarantine", metavar="FOLDER", help="keep the messages without readings here")
     variant.add_argument("--deduplicate", action="store_true", help="drop messages that were delivered before")
@@ -181,17 +250,21 @@ def _parser() -> ArgumentParser:
     results = command(_live).add_subparsers(dest="result", required=True)
     for result in (*_LIVE_INPUTS, "correlations", *_LIVE_TABLES):
         options = _with_positional(results.add_parser(result), "topic", "target", "checkpoint")
-        options.add_argument("--trigger", default=EVERY_SECOND, help=_TRIGGER_HELP)
+        _add_stream_options(options)
+        if result in ("countries", "correlations"):
+            _add_store_options(options)
         if result in _LIVE_INPUTS:
             options.add_argument(_LIVE_INPUTS[result], metavar="PATH", required=True)
 
-    command(_report, "table", "countries_csv", "capitals_csv", "store")
+    _add_store_options(command(_report, "table", "countries_csv", "capitals_csv", "store"))
 
     options = command(_backfill, "topic", "target")
     options.add_argument("--first", type=date.fromisoformat, metavar="DAY")
     options.add_argument("--last", type=date.fromisoformat, metavar="DAY")
 
-    command(_compact, "table", "target").add_argument("--file-bytes", type=int, default=FILE_BYTES)
+    options = command(_compact, "table")
+    options.add_argument("target", metavar="TARGET", nargs="?", help="write a compacted copy here instead")
+    options.add_argument("--file-bytes", type=int, default=FILE_BYTES)
 
     options = command(_query)
     options.add_argument("name", metavar="NAME", choices=list(ready_made_queries()))

@@ -13,8 +13,8 @@ NO_COUNTRY = "no country"
 def fetch(points: DataFrame, provider: Provider, *endpoints: str) -> DataFrame:
     """Ask the endpoints in turn about each point, and add a struct named after each; null once one has failed.
 
-    The struct has `outcome`, `http_status`, `requested_at`, `ended_at`, the `payload` of an `ok` call and the
-    `error` of a failed one, without the API key.
+    The struct has `outcome`, `http_status`, `requested_at`, `ended_at`, the `payload` of an `ok` call, and the
+    `error` and `bad_body` of a failed one, both without the API key.
     """
     answered, still_asked = provider.call(points, endpoints), F.lit(True)
     for endpoint in endpoints:
@@ -23,6 +23,7 @@ def fetch(points: DataFrame, provider: Provider, *endpoints: str) -> DataFrame:
             f"{endpoint}.http_status",
             F.expr(f"IF(_outcome = 'ok', {endpoint}.body, NULL) AS payload"),
             F.when(F.expr("_outcome = 'failed'"), redact(f"{endpoint}.error_text")).alias("error"),
+            F.when(F.expr("_outcome = 'failed'"), redact(f"{endpoint}.body")).alias("bad_body"),
             f"{endpoint}.requested_at",
             f"{endpoint}.ended_at",
         )

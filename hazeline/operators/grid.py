@@ -19,9 +19,13 @@ def degree_cell() -> list[Column]:
     return [degree("lat").alias("lat_deg"), degree("lon").alias("lon_deg")]
 
 
-def latitude_band() -> Column:
-    """The 10 degree band of `lat_cell`. Sweeps move south to north, so a batch of messages touches few bands."""
-    return F.expr("int(floor(greatest(-90, least(90, coalesce(lat_cell, 90))) / 10) * 10)")
+def map_tile(degrees: int = 3) -> Column:
+    """The number of the square that holds `lat_cell` and `lon_cell`, so that updating a cell rewrites little else."""
+    line, place = (
+        f"floor((greatest(-{edge}, least({edge}, {cell})) + {edge}) / {degrees})"
+        for cell, edge in (("lat_cell", 90), ("lon_cell", 180))
+    )
+    return F.expr(f"int({line} * 1000 + {place})")
 
 
 def cell_position() -> list[Column]:

@@ -45,5 +45,9 @@ def to_readings(messages: DataFrame, columns: Sequence[str] = OBSERVATION_COLUMN
     `item_no`. Only the members behind them are parsed.
     """
     paths = [FIELD_PATHS[column] for column in (*columns, "pollution_dt") if column in FIELD_PATHS]
-    parsed = parse_envelope(messages, narrow(ENVELOPE, paths))
+    return flatten(parse_envelope(messages, narrow(ENVELOPE, paths)), columns)
+
+
+def flatten(parsed: DataFrame, columns: Sequence[str] = OBSERVATION_COLUMNS) -> DataFrame:
+    """The readings of messages that `parse_envelope` has parsed."""
     return explode_readings(parsed).selectExpr(*map(field_expression, columns))

@@ -1,23 +1,21 @@
-"""Random samples that depend on the rows and a seed alone, not on files, partitions or retries."""
+"""Random samples that depend on the rows and a seed alone, not on partitions or retries."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def stored_position() -> Column:
+    """A number that tells the rows of a Parquet scan apart, copies too, however the scan is divided."""
+    return F.xxhash64("_metadata.file_name", "_metadata.row_index")
+
+
 def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int = 0) -> DataFrame:
     """Draw up to `size` rows per group without replacement, each equally likely, and add `draw_no` from 1.
 
-    Every row gets an exponential waiting time from a hash of its values, and the earliest rows are drawn.
-    Identical rows would share a hash, so they are counted instead: of c copies, the next one arrives after a
-    wait divided by the number still to come. Each task keeps only its earliest rows before they meet.
+    The rows with the least hashes are drawn, so copies need a column that tells them apart, such as
+    `stored_position`. Each task shuffles only its own `size` rows per group.
     """
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    hashed = distinct.withColumn("_hash", F.xxhash64(*rows.columns, F.lit(seed)))
-    wait = f"-ln((shiftrightunsigned(xxhash64(_hash, turn), 11) + 1) / {2**53}D) / (_copies - turn + 1)"
-    arrivals = hashed.selectExpr("*", f"explode(sequence(1, least(_copies, {size}))) AS _copy").selectExpr(
-        *rows.columns, f"aggregate(sequence(1, _copy), 0D, (time, turn) -> time + {wait}) AS _arrival"
-    )
-    draw_no = F.row_number().over(Window.partitionBy(*keys).orderBy("_arrival"))
-    return arrivals.select(*rows.columns, draw_no.alias("draw_no")).where(F.col("draw_no") <= size)
+    draw_no = F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64(*rows.columns, F.lit(seed))))
+    return rows.withColumn("draw_no", draw_no).where(F.col("draw_no") <= size)

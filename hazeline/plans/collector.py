@@ -1,7 +1,7 @@
 """The collector: visit every point of a sweep's lattice and publish its pollution and weather as a message."""
 
+import math
 import random
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,19 +9,22 @@ from pyspark.sql import functions as F
 from hazeline import sql_fragments as sql
 from hazeline.functions.geo import EUROPE, Box
 from hazeline.operators.calls import build_envelope, fetch, key_by_country
-from hazeline.operators.lattice import lattice_points
-from hazeline.plans.sweep_status import run_log
+from hazeline.operators.lattice import lattice_points, lattice_sizes
+from hazeline.plans.collector_log import CollectorLog
+from hazeline.plans.sweep_status import CALLS_PER_POINT
 from hazeline.schemas import OBSERVATION_COLUMNS
 from hazeline.sources.appended import FolderTable
 from hazeline.sources.providers import POINT_KEY, Provider, recorded_provider
-from hazeline.sources.tables import append_parquet, read_table, scan_parquet
+from hazeline.sources.tables import read_table
 from hazeline.sources.topics import FolderTopic, Topic
 from hazeline.streaming.ingest import start_ingest
 from hazeline.streaming.running import CATCH_UP, wait_for
-from hazeline.workspace import fresh_path, temporary_path
+from hazeline.workspace import fresh_path
 
 # The steps that scheduled sweeps choose from, in 700ths of a degree.
 STEP_CHOICES = range(500, 1500)
+# Messages go out about this often while a sweep runs.
+CHUNK_SECONDS = 60
 
 
 def random_step(sweep_id: int) -> float:
@@ -29,80 +32,94 @@ def random_step(sweep_id: int) -> float:
     return random.Random(sweep_id).choice(STEP_CHOICES) / 700
 
 
-@dataclass(frozen=True)
-class CollectorLog:
-    """The two Parquet tables that every collector run appends to."""
-
-    spark: SparkSession
-    path: str
-
-    def add_failed_points(self, points: DataFrame) -> None:
-        append_parquet(points, f"{self.path}/failed_points")
-
-    def add_sweeps(self, sweeps: DataFrame) -> None:
-        append_parquet(sweeps, f"{self.path}/sweeps")
-
-    def failed_points(self) -> DataFrame:
-        """The points that gave no message, with the `endpoint` that failed and the `cause`."""
-        return scan_parquet(self.spark, f"{self.path}/failed_points")
-
-    def sweeps(self) -> DataFrame:
-        """Messages sent, start, end and duration of each sweep."""
-        return scan_parquet(self.spark, f"{self.path}/sweeps")
-
-
 def visit_points(points: DataFrame, provider: Provider) -> DataFrame:
-    """Ask for both payloads of each point; the result has its message or, if not `sent`, what went wrong.
+    """Ask for the `pollution` and `weather` of each point, and say whether they make a message that can be `sent`.
 
     Weather is not asked for once pollution has failed. An empty pollution response still makes a message, but
     the key has to come from a weather object.
     """
+    points = points.selectExpr("bigint(sweep_id)", "bigint(point_no)", "lat", "lon")
     asked = fetch(points, provider, "pollution", "weather")
-    assessed = key_by_country(asked, "weather.payload").selectExpr(
-        "*", "IF(pollution.outcome = 'failed', pollution, weather) AS last_call"
-    )
-    return assessed.withColumn("envelope", build_envelope("pollution.payload", "weather.payload")).selectExpr(
-        *points.columns,
-        "usable AS sent",
+    return key_by_country(asked, "weather.payload").selectExpr(
+        *asked.columns,
+        "IF(usable, msg_key, NULL) AS msg_key",
         "least(pollution.requested_at, weather.requested_at) AS requested_at",
         "greatest(pollution.ended_at, weather.ended_at) AS ended_at",
-        "IF(usable, msg_key, NULL) AS msg_key",
-        "IF(usable, envelope, NULL) AS msg_value",
-        "weather.ended_at AS msg_ts",
-        "IF(pollution.outcome = 'failed', 'pollution', 'weather') AS endpoint",
-        """CASE WHEN usable THEN NULL
-            WHEN last_call.http_status IS NULL THEN 'no_response'
-            WHEN last_call.outcome = 'empty' THEN 'no_payload'
-            WHEN last_call.http_status = 200 THEN 'bad_payload'
-            ELSE 'error_status' END AS cause""",
-        "last_call.http_status",
-        "last_call.error",
+        "usable AS sent",
     )
 
 
-def collect_points(points: DataFrame, provider: Provider, target: Topic, log: CollectorLog) -> None:
-    """Visit lattice points and publish their messages. A failed point is logged and skipped, never retried.
+def _publish(chunk: str, target: Topic, log: CollectorLog) -> None:
+    envelope = build_envelope("pollution.payload", "weather.payload")
+    sent = log.visits([chunk]).where("sent").withColumn("msg_value", envelope)
+    place = ["sweep_id AS partition_no", "point_no AS offset_no", "weather.ended_at AS msg_ts"]
+    target.publish(sent.selectExpr("msg_key", "msg_value", *place), chunk)
+    log.mark_published(chunk)
+
 
-    The visits are written to the shared folder before anything reads them, so no point is asked for twice.
-    A sweep enters the log only after its messages are out.
+def collect_points(
+    points: DataFrame,
+    provider: Provider,
+    target: Topic,
+    log: CollectorLog,
+    chunks: int | None = None,
+    retry_failed: bool = False,
+) -> None:
+    """Visit lattice points and publish their messages. A failed point is logged and skipped.
+
+    The work is done in `chunks`, by default one for each minute that the provider needs. A chunk's answers are stored
+    in the log before they are published. If a run fails, the same call resumes it: it publishes what is stored, and
+    asks only about points that are not in the log, or that failed if `retry_failed` says so.
     """
-    spark = points.sparkSession
-    with temporary_path(spark, "visits") as staging:
-        pending = visit_points(points.select(*POINT_KEY, "lat", "lon"), provider)
-        pending.write.parquet(staging)
-        visits = spark.read.schema(pending.schema).parquet(staging)
-        log.add_failed_points(visits.where("NOT sent").drop("sent", "msg_key", "msg_value", "msg_ts"))
-        target.publish(
-            visits.where("sent").selectExpr(
-                "msg_key", "msg_value", "sweep_id AS partition_no", "point_no AS offset_no", "msg_ts"
-            )
-        )
-        log.add_sweeps(run_log(visits))
-
-
-def collect(sweeps: DataFrame, provider: Provider, target: Topic, log: CollectorLog, box: Box = EUROPE) -> None:
-    """Run whole sweeps, given as `sweep_id` and `step`."""
-    collect_points(lattice_points(sweeps, box), provider, target, log)
+    extent = points.selectExpr("min(sweep_id)", "max(sweep_id)", "min(point_no)", "max(point_no)", "count(*)")
+    first_sweep, last_sweep, first_point, last_point, count = (value or 0 for value in extent.first())
+    stored = log.chunks(first_sweep, last_sweep)
+    for chunk in stored:
+        if not log.is_published(chunk):
+            _publish(chunk, target, log)
+
+    chunks = chunks or max(math.ceil(CALLS_PER_POINT * count / provider.calls_per_second / CHUNK_SECONDS), 1)
+    stride = math.ceil((last_point - first_point + 1) / chunks)
+    starts = range(first_point, last_point + 1, stride)
+    if stored:
+        points = points.join(log.visits(stored).where(F.col("sent") | F.lit(not retry_failed)), POINT_KEY, "anti")
+        unfinished = points.selectExpr(f"point_no - (point_no - {first_point}) % {stride}").distinct()
+        starts = sorted(start for (start,) in unfinished.collect())
+    for start in starts:
+        visits = visit_points(points.where(F.col("point_no").between(start, start + stride - 1)), provider)
+        _publish(log.add_chunk(visits, first_sweep, last_sweep), target, log)
+
+
+def collect(
+    sweeps: DataFrame,
+    provider: Provider,
+    target: Topic,
+    log: CollectorLog,
+    box: Box = EUROPE,
+    chunks: int | None = None,
+) -> None:
+    """Run or resume whole sweeps, given as `sweep_id` and `step`."""
+    log.add_planned(sweeps)
+    collect_points(lattice_points(sweeps, box), provider, target, log, chunks)
+
+
+def unfinished_sweeps(log: CollectorLog, box: Box = EUROPE) -> DataFrame:
+    """The sweeps of a log that have points which are neither published nor skipped, as `collect` takes them."""
+    progress = lattice_sizes(log.planned(), box).join(log.sweeps(), "sweep_id", "left")
+    return progress.where("coalesce(messages + skipped, 0) < n_lat * n_lon").select("sweep_id", "step")
+
+
+def sweep_accounts(log: CollectorLog, target: FolderTopic) -> DataFrame:
+    """Per planned sweep, its times, and its requests, messages and skipped points as counted in log and target."""
+    requests = log.visits().groupBy("sweep_id").agg(
+        *(F.count(f"{endpoint}.outcome").alias(f"{endpoint}_requests") for endpoint in ("pollution", "weather"))
+    )
+    messages = target.read().groupBy(F.col("partition_no").alias("sweep_id")).agg(F.count("*").alias("messages"))
+    skipped = log.failed_points().groupBy("sweep_id").agg(F.count("*").alias("skipped"))
+    accounts = log.planned().select("sweep_id")
+    for counts in (requests, messages, skipped):
+        accounts = accounts.join(counts, "sweep_id", "left")
+    return accounts.fillna(0).join(log.sweeps().drop("messages", "skipped"), "sweep_id", "left")
 
 
 def collect_sweep(

@@ -2,6 +2,7 @@
 
 from datetime import UTC, date, datetime, time, timedelta
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from hazeline.functions.clock import reading_day, record_day
 from hazeline.functions.means import merge_tallies, rounded_mean, tally
 from hazeline.operators.messages import to_readings
 from hazeline.operators.selection import having
-from hazeline.sources.editions import EditionTable
+from hazeline.sources.replaced import ReplacedTable
 from hazeline.sources.tables import analysed, read_table
 from hazeline.sources.topics import Topic, retained_topic
 from hazeline.workspace import checkpoint, fresh_path
@@ -32,10 +33,10 @@ def within_days(rows: DataFrame, timestamp: str, first: date | None, last: date
     return rows
 
 
-def backfill(topic: Topic, target: str, first: date | None = None, last: date | None = None) -> EditionTable:
+def backfill(topic: Topic, target: str, first: date | None = None, last: date | None = None) -> ReplacedTable:
     """Replay the messages of a range of days into one folder per day. Other days stay as they are."""
     readings = to_readings(within_days(topic.read(), "msg_ts", first, last))
-    table = EditionTable(readings.sparkSession, target, partition_by="day")
+    table = ReplacedTable(readings.sparkSession, target, partition_by="day")
     table.replace_partitions(readings.withColumn("day", record_day()))
     return table
 
@@ -52,7 +53,7 @@ class CurrentReadings:
     """A table with one version per place and reading time. `action` says what merges did to each row."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = EditionTable(spark, path, partition_by="day")
+        self.table = ReplacedTable(spark, path, partition_by="day")
 
     def start_from(self, readings: DataFrame) -> None:
         """Make the current versions of `readings` the whole table."""
@@ -80,26 +81,23 @@ class CountryTotals:
     """Row counts and PM10 tallies per country, to which each load is added once."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = EditionTable(spark, path)
+        self.table = ReplacedTable(spark, path, partition_by="load")
 
     def add(self, load: str, rows: DataFrame) -> bool:
         """Add `rows` unless a load of this name is in already; returns whether it was new.
 
-        The name is committed together with the totals, so a crash can neither lose nor double a load.
+        A load's totals are one small folder under its name, so a crash can neither lose nor double it.
         """
-        before = self.table.current()
-        if before and load in before.loads:
+        if f"load={load}" in map(unquote, self.table.parts()):
             return False
         totals = rows.groupBy("country").agg(F.count("*").alias("row_count"), tally("pm10").alias("pm10"))
-        if before:
-            both = totals.unionByName(self.table.read(before)).groupBy("country")
-            totals = both.agg(F.sum("row_count").alias("row_count"), merge_tallies("pm10").alias("pm10"))
-        self.table.replace(totals, load=load)
+        self.table.replace_partitions(totals.withColumn("load", F.lit(load)))
         return True
 
     def means(self) -> DataFrame:
         """Counts and rounded mean PM10 per country, over the loads added so far."""
-        return self.table.read().select(
+        loads = self.table.read().groupBy("country")
+        return loads.agg(F.sum("row_count").alias("row_count"), merge_tallies("pm10").alias("pm10")).select(
             "country", "row_count", F.col("pm10.n").alias("pm10_count"), rounded_mean("pm10").alias("pm10")
         )
 

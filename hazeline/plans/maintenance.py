@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from hazeline import sql_fragments as sql
 from hazeline.functions.clock import record_day
 from hazeline.operators.joins import join_country, join_lookup
-from hazeline.sources.editions import EditionTable
+from hazeline.sources.appended import FolderTable
+from hazeline.sources.folders import Folder
+from hazeline.sources.replaced import ReplacedTable
 from hazeline.sources.tables import analysed, read_table
 from hazeline.workspace import checkpoint, fresh_path
 
@@ -28,15 +30,8 @@ def write_without_copies(observations: DataFrame, target: str) -> DataFrame:
     return observations.sparkSession.read.schema(cleaned.schema).parquet(target)
 
 
-def compact(
-    observations: DataFrame, target: str, file_bytes: int = FILE_BYTES, row_bytes: int = ROW_BYTES
-) -> EditionTable:
-    """Rewrite observations into one folder per UTC day, in as few time-sorted files of `file_bytes` as hold it.
-
-    Each file is written by a task of its own, so a busy day is written by many. The new table takes over at
-    `target` only if it has as many rows as the old one.
-    """
-    spark = observations.sparkSession
+def _stage_compacted(observations: DataFrame, table: ReplacedTable, file_bytes: int, row_bytes: int) -> str:
+    """Each file is written by a task of its own, so a busy day is written by many. Fails unless all rows arrive."""
     dated = observations.withColumn("day", record_day())
     days = checkpoint(
         dated.groupBy("day")
@@ -52,16 +47,43 @@ def compact(
         .drop("_file")
         .sortWithinPartitions("day", "ts")
     )
-    table = EditionTable(spark, target, partition_by="day")
-    staged = table.stage(arranged)
-    written = table.read(staged).count()
-    if written != expected:
-        raise RuntimeError(f"Compaction wrote {written} of {expected} rows; {target} is unchanged")
-    table.commit(staged)
+    draft = table.stage(arranged)
+    if (written := table.count_staged(draft)) != expected:
+        raise RuntimeError(f"Compaction wrote {written} of {expected} rows; the table is unchanged")
+    return draft
+
+
+def compact(
+    observations: DataFrame, target: str, file_bytes: int = FILE_BYTES, row_bytes: int = ROW_BYTES
+) -> ReplacedTable:
+    """Rewrite observations into one folder per UTC day, in as few time-sorted files of `file_bytes` as hold it.
+
+    The new table takes over at `target` only if it has as many rows as the old one.
+    """
+    table = ReplacedTable(observations.sparkSession, target, partition_by="day")
+    table.take_over(_stage_compacted(observations, table, file_bytes, row_bytes))
     return table
 
 
-def describe_days(table: EditionTable) -> DataFrame:
+def compact_in_place(table: FolderTable, file_bytes: int = FILE_BYTES, row_bytes: int = ROW_BYTES) -> list[str]:
+    """Replace the small files of an ingested table by large ones, and return the days that had any.
+
+    Run this between two runs of the stream. It changes nothing, and fails, if one of those days grows meanwhile.
+    """
+    folder = Folder(table.spark, table.path)
+    days = ReplacedTable(table.spark, table.path, "day", f"{table.schema}, day date")
+    usage = {day: folder.usage(day) for day in days.parts()}
+    crowded = [day for day, (files, size) in usage.items() if files > 1 and size < files * file_bytes / 4]
+    if crowded:
+        draft = _stage_compacted(days.read_partitions(set(crowded)), days, file_bytes, row_bytes)
+        if any(folder.usage(day) != usage[day] for day in crowded):
+            raise RuntimeError(f"{table.path} was appended to while it was compacted, and is unchanged")
+        days.take_over(draft, keep_others=True)
+        table.refresh()
+    return crowded
+
+
+def describe_days(table: ReplacedTable) -> DataFrame:
     """What each day's folder of a compacted table holds, and in how many files."""
     per_file = table.read().groupBy("day", "country", F.input_file_name().alias("file"))
     partial = per_file.agg(
@@ -84,7 +106,7 @@ def export_by_country(rows: DataFrame, codes: DataFrame, target: str) -> DataFra
     """Replace the export at `target` by the rows with a listed code, named, one folder per code; return it."""
     # Folder names cannot tell an empty code from a null one, so the files keep the code too.
     named = join_country(rows, codes).withColumn("country_code", F.col("code"))
-    table = EditionTable(rows.sparkSession, target, partition_by="country_code")
+    table = ReplacedTable(rows.sparkSession, target, partition_by="country_code")
     table.replace(named)
     return table.read().select("code", "country_name", *rows.drop("country").columns)
 

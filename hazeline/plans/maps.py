@@ -8,7 +8,7 @@ from hazeline.functions.geo import EUROPE, Box, tile_x, tile_y
 from hazeline.functions.means import mean
 from hazeline.operators.grid import cell_position, cell_tallies, grow_values, neighbourhood_sums
 from hazeline.operators.selection import having
-from hazeline.sources.editions import EditionTable
+from hazeline.sources.replaced import ReplacedTable
 from hazeline.sources.tables import analysed, read_table
 from hazeline.workspace import checkpoint, fresh_path
 
@@ -34,7 +34,7 @@ def tile_pyramid(rows: DataFrame, measure: str = "pm10", min_zoom: int = 2, max_
 
 def publish_tiles(rows: DataFrame, target: str) -> DataFrame:
     """Replace the PM10 tiles at `target`, one folder per zoom level, and return them."""
-    table = EditionTable(rows.sparkSession, target, partition_by="zoom")
+    table = ReplacedTable(rows.sparkSession, target, partition_by="zoom")
     table.replace(tile_pyramid(rows))
     return table.read()
 

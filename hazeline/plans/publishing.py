@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.operators.selection import exclude_countries
 from hazeline.plans import reports
 from hazeline.sources.appended import AppendTable
-from hazeline.sources.lookups import read_capitals, read_country_codes
 from hazeline.sources.report_stores import FolderStore, ReportStore
 from hazeline.sources.tables import read_table
 from hazeline.sources.topics import Topic
@@ -15,13 +14,13 @@ from hazeline.streaming.ingest import start_ingest
 from hazeline.streaming.running import CATCH_UP, wait_for
 from hazeline.workspace import fresh_path
 
-# The columns of the combined listing, and the column that each report puts there.
+# The columns of the combined listing, and those that each report's columns go to.
 _LISTING = {"label": "string", "pollutant": "string", "lat_cell": "double", "lon_cell": "double", "value": "double"}
 _LISTED = {
-    "countries": {"label": "country", "value": "pm10"},
-    "correlations": {"label": "weather_factor", "pollutant": "pollution_factor", "value": "pearson"},
-    "capitals": {"label": "capital", "value": "no2"},
-    "grid": {"lat_cell": "lat_cell", "lon_cell": "lon_cell", "value": "avg_pm10"},
+    "countries": ("label", "value"),
+    "correlations": ("label", "pollutant", "value"),
+    "capitals": ("label", "value"),
+    "grid": ("lat_cell", "lon_cell", "value"),
 }
 
 
@@ -46,20 +45,19 @@ def list_reports(store: ReportStore) -> DataFrame:
     """The four served reports as one listing; columns that a report does not use are null."""
 
     def listed(report: str) -> DataFrame:
-        columns = (f"CAST({_LISTED[report].get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in _LISTING.items())
-        return store.read(report).selectExpr(f"'{report}' AS report", *columns)
+        used = _LISTED[report]
+        columns = (f"CAST({name if name in used else 'NULL'} AS {kind}) AS {name}" for name, kind in _LISTING.items())
+        return store.read(report).toDF(*used).selectExpr(f"'{report}' AS report", *columns)
 
     return reduce(DataFrame.union, map(listed, _LISTED))
 
 
 def ingest_and_publish(
-    topic: Topic, table: AppendTable, checkpoint: str, countries_csv: str, capitals_csv: str, store: ReportStore
+    topic: Topic, table: AppendTable, checkpoint: str, codes: DataFrame, capitals: DataFrame, store: ReportStore
 ) -> None:
     """The whole analysis run: catch up with the topic, and only then publish the reports."""
     wait_for(start_ingest(topic, table, checkpoint, CATCH_UP))
-    observations = table.read()
-    spark = observations.sparkSession
-    publish_reports(observations, read_country_codes(spark, countries_csv), read_capitals(spark, capitals_csv), store)
+    publish_reports(table.read(), codes, capitals, store)
 
 
 def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.clock import record_day, week_start
 from hazeline.operators.grid import degree_cell
-from hazeline.operators.sampling import sample_per_group
+from hazeline.operators.sampling import sample_per_group, stored_position
 from hazeline.operators.selection import having
 from hazeline.schemas import PM10_LIMIT, POLLUTANTS
-from hazeline.sources.editions import EditionTable
+from hazeline.sources.replaced import ReplacedTable
 from hazeline.sources.tables import analysed
 from hazeline.workspace import fresh_path
 
@@ -51,7 +51,7 @@ def store_site_sketches(rows: DataFrame, target: str) -> DataFrame:
         .groupBy("country", week_start(record_day()).alias("week_start"))
         .agg(F.count("*").alias("row_count"), F.hll_sketch_agg(F.xxhash64("lat", "lon"), SKETCH_BITS).alias("sites"))
     )
-    table = EditionTable(rows.sparkSession, target, partition_by="week_start")
+    table = ReplacedTable(rows.sparkSession, target, partition_by="week_start")
     table.replace_partitions(weekly)
     return table.read()
 
@@ -77,7 +77,8 @@ def even_sample(rows: DataFrame, marked: Column, per_cell: int = 10, seed: int =
     """Up to `per_cell` random rows from every whole-degree cell, each with the `weight` that it stands for.
 
     A few draws can stand for a large part of all rows, so their share of `marked` rows is not left to luck: it is
-    the cell's own, rounded up or down at random so that every row stays equally likely.
+    the cell's own, rounded up or down at random so that every row stays equally likely. No two rows may be
+    equal in all columns.
     """
     cell = ["lat_deg", "lon_deg"]
     located = having(rows, "lat", "lon").select(*degree_cell(), marked.eqNullSafe(True).alias("marked"), "*")
@@ -110,5 +111,6 @@ def approx_site_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_map_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A spatially even, weighted sample of PM10 readings that is small enough to plot."""
-    readings = having(analysed(spark, data_dir), "pm10").select("ts", "lat", "lon", "pm10")
-    return even_sample(readings, marked=F.col("pm10") > PM10_LIMIT)
+    readings = having(analysed(spark, data_dir), "pm10")
+    numbered = readings.select("ts", "lat", "lon", "pm10", stored_position().alias("position"))
+    return even_sample(numbered, marked=F.col("pm10") > PM10_LIMIT).drop("position")

@@ -41,13 +41,23 @@ def logged_visits(pollution_calls: DataFrame, weather_calls: DataFrame) -> DataF
     return _per_point(assess_pollution_calls(pollution_calls), assess_weather_calls(weather_calls))
 
 
-def run_log(visits: DataFrame, zone: str = SUMMARY_ZONE) -> DataFrame:
-    """Messages sent, start, end and true duration per sweep, with a sentence that says so in local time."""
-    sweeps = visits.groupBy("sweep_id").agg(
+def sweep_totals(visits: DataFrame) -> DataFrame:
+    """Per sweep, the `messages` sent, the points `skipped`, and when its first call started and its last ended."""
+    return visits.groupBy("sweep_id").agg(
         F.count_if("sent").alias("messages"),
+        F.count_if(~F.col("sent")).alias("skipped"),
         F.min("requested_at").alias("started_at"),
         F.max("ended_at").alias("finished_at"),
     )
+
+
+def run_log(visits: DataFrame, zone: str = SUMMARY_ZONE) -> DataFrame:
+    """Messages sent, start, end and true duration per sweep, with a sentence that says so in local time."""
+    return with_summary(sweep_totals(visits).drop("skipped"), zone)
+
+
+def with_summary(sweeps: DataFrame, zone: str = SUMMARY_ZONE) -> DataFrame:
+    """Add the duration in `minutes` and the `summary` sentence to sweep totals."""
     summary = F.format_string(
         SUMMARY_FORMAT, "messages", wall_clock("started_at", zone), wall_clock("finished_at", zone), "minutes"
     )
@@ -63,7 +73,7 @@ def latest_sweeps(log: DataFrame, count: int = 10) -> DataFrame:
     """The `count` sweeps of a run log that finished last, oldest first and numbered from 1."""
     latest = _finished_last(log, count)
     position = F.row_number().over(Window.orderBy("finished_at", "sweep_id"))
-    return latest.select(position.alias("position"), "sweep_id", "finished_at", "messages").orderBy("position")
+    return latest.select(position.alias("position"), "*").orderBy("position")
 
 
 def recent_run_log(pollution_calls: DataFrame, weather_calls: DataFrame, count: int = 10) -> DataFrame:
@@ -102,7 +112,7 @@ def backlog(sweeps: DataFrame, visits: DataFrame, box: Box = EUROPE) -> DataFram
 
 
 def call_budget(sweeps: DataFrame, calls_per_hour: int = 3600, box: Box = EUROPE) -> DataFrame:
-    """Per UTC hour with scheduled sweeps, the calls that they need and those still queued when the hour ends.
+    """Per UTC hour with new sweeps or a queue to work off: the calls added, and those still queued at its end.
 
     The queue is the demand so far minus the capacity so far, measured from the lowest that this has ever been.
     """
@@ -115,7 +125,15 @@ def call_budget(sweeps: DataFrame, calls_per_hour: int = 3600, box: Box = EUROPE
     capacity = F.expr(f"unix_seconds(hour_start) div 3600 * {calls_per_hour}")
     balanced = hours.withColumn("opening", F.sum("calls").over(so_far) - F.col("calls") - capacity)
     queued = F.expr(f"opening + calls - {calls_per_hour}") - F.min("opening").over(so_far)
-    return balanced.select(*hours.columns, F.greatest(queued, F.lit(0)).alias("queued_calls"))
+    busy = balanced.withColumns({"queued": F.greatest(queued, F.lit(0)), "next": F.lead("hour_start").over(so_far)})
+    until_next = "(unix_seconds(next) - unix_seconds(hour_start)) div 3600 - 1"
+    draining = f"explode(sequence(0, least(ceil(queued / {calls_per_hour}), {until_next}))) AS later"
+    return busy.selectExpr("*", draining).selectExpr(
+        "timestamp_seconds(unix_seconds(hour_start) + 3600 * later) AS hour_start",
+        "IF(later = 0, sweeps, 0) AS sweeps",
+        "IF(later = 0, calls, 0) AS calls",
+        f"greatest(queued - later * {calls_per_hour}, 0) AS queued_calls",
+    )
 
 
 def _call_logs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -129,7 +147,8 @@ def sweep_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten sweeps that finished last, for the status page."""
-    return latest_sweeps(recent_run_log(*_call_logs(spark, data_dir)))
+    latest = latest_sweeps(recent_run_log(*_call_logs(spark, data_dir)))
+    return latest.select("position", "sweep_id", "finished_at", "messages")
 
 
 def sweep_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,12 +202,15 @@ LEFT JOIN (SELECT DISTINCT sweep_id, point_no, 'failed' AS reason
 SWEEP_CALL_BUDGET_SQL = f"""
 WITH RECURSIVE hours AS (
     SELECT floor(epoch(scheduled_at) / 3600)::BIGINT AS hour, count(*) AS sweeps,
-        sum(2 * n_lat * n_lon)::BIGINT AS calls, row_number() OVER (ORDER BY hour) AS turn
+        sum(2 * n_lat * n_lon)::BIGINT AS calls
     FROM sweeps JOIN {sql.LATTICE_SIZES} USING (sweep_id) GROUP BY 1),
 queue AS (
-    SELECT *, greatest(calls - 3600, 0) AS queued_calls FROM hours WHERE turn = 1
+    SELECT *, 0::BIGINT AS carried FROM hours WHERE hour = (SELECT min(hour) FROM hours)
     UNION ALL
-    SELECT h.*, greatest(greatest(queued_calls - 3600 * (h.hour - q.hour - 1), 0) + h.calls - 3600, 0)
-    FROM queue q JOIN hours h ON h.turn = q.turn + 1)
-SELECT to_timestamp(hour * 3600) AS hour_start, sweeps, calls, queued_calls FROM queue
+    SELECT following, coalesce(h.sweeps, 0), coalesce(h.calls, 0), leftover
+    FROM (SELECT greatest(carried + calls - 3600, 0) AS leftover,
+            if(leftover > 0, q.hour + 1, (SELECT min(hour) FROM hours WHERE hour > q.hour)) AS following FROM queue q)
+    LEFT JOIN hours h ON h.hour = following WHERE following IS NOT NULL)
+SELECT to_timestamp(hour * 3600) AS hour_start, sweeps, calls, greatest(carried + calls - 3600, 0) AS queued_calls
+FROM queue
 """

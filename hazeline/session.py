@@ -36,3 +36,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def stream_session(spark: SparkSession, state_partitions: int | None = None, large_state: bool = False) -> SparkSession:
+    """A copy of a session for starting stateful streams. The original is not changed.
+
+    A checkpoint keeps its number of `state_partitions` for good, and each writes files in every batch. It defaults to
+    the session's shuffle partitions if those were chosen, and otherwise to the number of cores. With `large_state`,
+    the state is kept on disk.
+    """
+    partitions = "spark.sql.shuffle.partitions"
+    settings = spark.conf.getAll | (LARGE_STATE_SETTINGS if large_state else {})
+    settings[partitions] = str(state_partitions or settings.get(partitions) or spark.sparkContext.defaultParallelism)
+    session = spark.newSession()
+    for name, value in settings.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session

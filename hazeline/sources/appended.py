@@ -1,78 +1,135 @@
 """Tables that only grow: a stream appends to them while batch jobs read them."""
 
-from dataclasses import dataclass
-from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hazeline.schemas import OBSERVATION_COLUMNS, OBSERVATIONS
-from hazeline.sources.editions import EditionTable
+from hazeline.functions.clock import record_day
+from hazeline.schemas import OBSERVATIONS
 from hazeline.sources.folders import Folder
+from hazeline.sources.tables import snapshot_reader
+
+# A table with one of these columns has a folder for each of its UTC days.
+_RECORD_TIMES = ("ts", "msg_ts", "completed_at")
+HISTORY = "history"
 
 
 class AppendTable(Protocol):
-    def start_appending(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-        """Start a stream that adds each of its rows exactly once, across restarts."""
+    def append(self, rows: DataFrame, stream: str, batch: int) -> bool:
+        """Add the rows of a stream's batch unless they are in already; returns whether they were read."""
+
+    def streams(self) -> set[str]:
+        """The streams that are known to have appended."""
 
     def read(self) -> DataFrame:
         """The rows stored at this moment."""
 
 
-@dataclass(frozen=True)
 class FolderTable:
-    """A Parquet table in the two subfolders `history` and `stream`.
+    """A plain Parquet table, with one folder per day if its rows have a record time.
 
-    Spark's file sink keeps a log of its files and hides all others in its folder from readers, so rows that
-    were loaded in batch have to lie beside that folder, not in it.
+    Spark's own file sink lists its files in an ever-growing log, which forbids compacting them. Here a batch is
+    written aside and renamed to `_batches/<stream>.<number>`, from where its files move into the table. The emptied
+    folder tells a replay of that batch that there is nothing left to do.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str = OBSERVATIONS
+    def __init__(self, spark: SparkSession, path: str, schema: str = OBSERVATIONS) -> None:
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self._folder = Folder(spark, path)
 
     def load_history(self, rows: DataFrame) -> None:
         """Store the rows from before the stream. Fails if the table has its history already."""
-        rows.write.parquet(f"{self.path}/history")
-
-    def start_appending(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-        # The sink skips batch numbers that it has seen, and a new checkpoint counts from 0 again.
-        has_batches = Folder(self.spark, self.path).names("stream/_spark_metadata")
-        if has_batches and not Folder(self.spark, checkpoint).has("offsets"):
-            raise ValueError(f"{self.path} was written with another checkpoint than {checkpoint}")
-        return writer.format("parquet").start(f"{self.path}/stream", checkpointLocation=checkpoint)
+        gathered = rows.withColumn("day", record_day()).hint("rebalance", "day").drop("day")
+        if not self.append(gathered, HISTORY, 0):
+            raise FileExistsError(f"{self.path} has its history already")
+
+    def append(self, rows: DataFrame, stream: str, batch: int) -> bool:
+        marker, previous = (f"_batches/{stream}.{number}" for number in (batch, batch - 1))
+        days = {"day": record_day(name) for name in _RECORD_TIMES if name in rows.columns}
+        is_new = not self._folder.has(marker)
+        self._folder.create_once(marker, rows.withColumns(days).write.partitionBy(*days).parquet)
+        self._move_in(marker)
+        # A stream never goes back beyond its latest batch.
+        if self._folder.made(previous):
+            self._folder.remove_own(previous)
+        return is_new
+
+    def _move_in(self, marker: str, subfolder: str = "") -> None:
+        for name in self._folder.names(f"{marker}/{subfolder}"):
+            if name.startswith("day="):
+                self._move_in(marker, f"{name}/")
+            elif name.startswith("part-"):
+                self._folder.move(f"{marker}/{subfolder}{name}", f"{subfolder}{name}")
+
+    def streams(self) -> set[str]:
+        return {name.rpartition(".")[0] for name in self._folder.names("_batches")} - {HISTORY}
+
+    def refresh(self) -> None:
+        """Let the session know that files have changed. It remembers nothing about a bare folder."""
 
     def read(self) -> DataFrame:
         """The files are listed once, here, so every action on the result sees the same rows."""
-        folder = Folder(self.spark, self.path)
-        parts = [folder.child(part) for part in ("history", "stream") if folder.has(part)]
-        if not parts:
+        if not self._folder.has(""):
             raise FileNotFoundError(f"{self.path} holds no table")
-        return reduce(DataFrame.union, (self.spark.read.schema(self.schema).parquet(part) for part in parts))
+        return snapshot_reader(self.spark, self.schema).parquet(self.path).drop("day")
 
 
-@dataclass(frozen=True)
-class CatalogTable:
-    """A table in the session's catalog, created by its first stream, in any format that Spark has."""
+class CatalogTable(FolderTable):
+    """Observations as a Parquet table in the session's catalog, partitioned by `day`. It is created if need be.
 
-    spark: SparkSession
-    name: str
-    format: str = "parquet"
+    Anyone can query it by name. `read` goes by the location that the catalog has for the name, because a scan by name
+    lists the files anew for every action, and reports must agree with each other while a stream appends.
+    """
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        table = {"name": name}
+        columns = f"{OBSERVATIONS}, day date"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet PARTITIONED BY (day)", table)
+        details = {row[0]: row[1] for row in spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", table).collect()}
+        partitions = [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
+        if details["Provider"].lower() != "parquet" or partitions != ["day"]:
+            raise ValueError(f"{name} is not a Parquet table that is partitioned by day")
+        super().__init__(spark, details["Location"])
+        self.name = name
+        self._registered: list[str] = []
+
+    def append(self, rows: DataFrame, stream: str, batch: int) -> bool:
+        is_new = super().append(rows, stream, batch)
+        self.refresh()
+        return is_new
+
+    def refresh(self) -> None:
+        if (folders := self._folder.names()) != self._registered:
+            self.spark.catalog.recoverPartitions(self.name)
+            self._registered = folders
+        self.spark.catalog.refreshTable(self.name)
 
-    def start_appending(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-        return writer.format(self.format).toTable(self.name, checkpointLocation=checkpoint)
+
+class DeltaTable:
+    """A Delta Lake table in the session's catalog, created by its first batch. Needs the Delta package."""
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.spark = spark
+        self.name = name
+
+    def append(self, rows: DataFrame, stream: str, batch: int) -> bool:
+        """Delta skips a batch that it has seen, but the rows are computed in any case."""
+        rows.persist().count()
+        try:
+            rows.write.saveAsTable(self.name, "delta", "append", txnAppId=stream, txnVersion=batch)
+        finally:
+            rows.unpersist()
+        return True
+
+    def streams(self) -> set[str]:
+        return set()
 
     def read(self) -> DataFrame:
-        self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
 
 def read_observations(spark: SparkSession, path: str) -> DataFrame:
     """The observations in a folder, whether ingest, a backfill, compaction or a plain Parquet write put them there."""
-    folder, editions = Folder(spark, path), EditionTable(spark, path)
-    if folder.has("history") or folder.has("stream"):
-        return FolderTable(spark, path).read()
-    if editions.current():
-        return editions.read().select(*OBSERVATION_COLUMNS)
-    return spark.read.schema(OBSERVATIONS).parquet(path).select(*OBSERVATION_COLUMNS)
+    return FolderTable(spark, path).read()

@@ -1,12 +1,16 @@
 """Small file operations on any file system that the session can reach."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder, addressed through Hadoop's file system API. It can remove only what it made itself."""
+    """A folder, addressed through Hadoop's file system API. It can remove only what it made itself.
+
+    Entries are named by their path below the folder. Spark's readers skip those that begin with an underscore.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
@@ -31,9 +35,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._locate(subfolder)))
 
-    def size(self) -> int:
-        """The bytes of all files at or below this path."""
-        return self._files.getContentSummary(self._locate("")).getLength()
+    def usage(self, name: str = "") -> tuple[int, int]:
+        """The number of files at or below an entry, and their bytes."""
+        summary = self._files.getContentSummary(self._locate(name))
+        return summary.getFileCount(), summary.getLength()
 
     def read_text(self, name: str) -> str:
         """The contents of a small UTF-8 file."""
@@ -43,33 +48,52 @@ class Folder:
         finally:
             stream.close()
 
-    def reserve(self, prefix: str) -> str:
-        """Make up an unused name, to be written by the caller."""
-        name = f"{prefix}{uuid.uuid4().hex}"
-        self._made.add(name)
-        return name
-
     def create_text(self, name: str, text: str) -> None:
-        """Make a small file appear whole. Fails if the name is taken."""
-        draft = self.reserve("_draft-")
-        stream = self._files.create(self._locate(draft), False)
+        """Write a small file. Fails if the name is taken."""
+        if self.has(name):
+            raise FileExistsError(self.child(name))
+        stream = self._files.create(self._locate(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(self._locate(draft), self._locate(name)):
-            self.remove_own(draft)
-            raise FileExistsError(self.child(name))
-        self._made.remove(draft)
+
+    def reserve(self, prefix: str) -> str:
+        """Make up an unused name, to be written by the caller."""
+        name = f"{prefix}{uuid.uuid4().hex}"
         self._made.add(name)
+        return name
+
+    def move(self, source: str, target: str) -> None:
+        """Rename an entry. Fails if the new name is taken."""
+        destination = self._locate(target)
+        if self._files.exists(destination):
+            raise FileExistsError(self.child(target))
+        self._files.mkdirs(destination.getParent())
+        if not self._files.rename(self._locate(source), destination):
+            raise OSError(f"Could not rename {self.child(source)} to {self.child(target)}")
+        if self.made(source):
+            self._made.discard(source)
+            self._made.add(target)
+
+    def create_once(self, name: str, write: Callable[[str], None]) -> None:
+        """Unless the entry exists, let `write` fill a hidden path and then give that the name."""
+        if not self.has(name):
+            draft = self.reserve("_drafts/")
+            try:
+                write(self.child(draft))
+                self.move(draft, name)
+            except BaseException:
+                self.remove_own(draft)
+                raise
 
     def made(self, name: str) -> bool:
-        """Whether this object reserved or created the entry."""
-        return name in self._made
+        """Whether this object reserved the entry, or the folder that it is directly in."""
+        return name in self._made or name.rpartition("/")[0] in self._made
 
     def remove_own(self, name: str) -> None:
-        """Remove an entry that this object reserved or created."""
+        """Remove an entry that this object made."""
         if not self.made(name):
             raise PermissionError(f"{self.child(name)} was not made by this run")
         self._files.delete(self._locate(name), True)
-        self._made.remove(name)
+        self._made.discard(name)

@@ -4,6 +4,7 @@
 """
 
 import json
+import math
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager
@@ -44,6 +45,10 @@ _RESPONSE_TYPE = pa.struct(zip(Response._fields, (_INSTANT, _INSTANT, pa.int32()
 
 
 class Provider(Protocol):
+    @property
+    def calls_per_second(self) -> float:
+        """How fast it may be asked."""
+
     def call(self, points: DataFrame, endpoints: Sequence[str]) -> DataFrame:
         """Add a `Response` struct per endpoint, named after it, to points with sweep_id, point_no, lat and lon.
 
@@ -57,10 +62,13 @@ class RecordedProvider:
     """Answers from one call table per endpoint. A call that is not on record fails."""
 
     calls: Mapping[str, DataFrame]
+    calls_per_second: float = math.inf
 
     def call(self, points: DataFrame, endpoints: Sequence[str]) -> DataFrame:
         for endpoint in endpoints:
-            recorded = self.calls[endpoint].select(*POINT_KEY, *Response._fields).dropDuplicates(POINT_KEY)
+            # Shuffled first, the calls are sorted once, which serves both for dropping repeats and for the join.
+            recorded = self.calls[endpoint].select(*POINT_KEY, *Response._fields)
+            recorded = recorded.repartition(*POINT_KEY).dropDuplicates(POINT_KEY)
             # Bodies compress so well that their files can look small enough to broadcast when they are not.
             points = (
                 points.join(recorded.hint("merge"), POINT_KEY, "left")

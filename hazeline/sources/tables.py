@@ -1,11 +1,17 @@
 """Plain Parquet tables. A data folder keeps each of its tables as the file or folder `<name>.parquet`."""
 
 import uuid
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructType
 
 from hazeline.operators.selection import exclude_countries
 from hazeline.schemas import TABLES
+from hazeline.sources.folders import Folder
+
+# A stream works through a backlog in batches of this size, so that a crash repeats only one of them.
+BYTES_PER_BATCH = 4 << 30
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,22 +29,34 @@ def analysed(spark: SparkSession, data_dir: str) -> DataFrame:
     return exclude_countries(read_table(spark, data_dir, "observations"))
 
 
-def append_parquet(rows: DataFrame, path: str) -> None:
-    """Add rows in a subfolder of their own. Spark's append mode lets overlapping jobs wipe each other's drafts."""
-    rows.write.parquet(f"{path}/write=w{uuid.uuid4().hex}")
+def append_parquet(rows: DataFrame, path: str, name: str | None = None) -> None:
+    """Add rows in a subfolder of their own, which appears whole. Nothing happens if rows of this `name` are there.
+
+    Spark's append mode would let overlapping jobs wipe each other's drafts.
+    """
+    Folder(rows.sparkSession, path).create_once(f"write=w{name or uuid.uuid4().hex}", rows.write.parquet)
+
+
+def snapshot_reader(spark: SparkSession, schema: str | StructType) -> DataFrameReader:
+    """A reader for the files that a changing folder holds right now.
+
+    Within one query, Spark takes all scans of a folder with equal options for the same, whenever they were listed.
+    """
+    return spark.read.schema(schema).option("snapshot", uuid.uuid4().hex)
 
 
-def scan_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def scan_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet file, or all those in and below a folder."""
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(path, recursiveFileLookup=True)
+    return snapshot_reader(spark, schema).parquet(path, recursiveFileLookup=True)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, bytes_per_batch: int | None = None) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Stream a Parquet file, or all those in and below a folder, from the beginning."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    # By default, Spark silently skips a file that is a week older than the newest, as restored files are.
+    options = {"recursiveFileLookup": True, "maxFileAge": "1000000d", **(options or {})}
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", BYTES_PER_BATCH)
+    reader = spark.readStream.schema(schema).options(**options)
     # A file stream refuses the path of a single file but accepts a pattern that matches it.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

@@ -10,16 +10,17 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.schemas import MESSAGES
-from hazeline.sources.folders import Folder
 from hazeline.sources.tables import append_parquet, scan_parquet, stream_parquet, table_path
 
-_BYTES_WORTH_A_TASK = 512 << 10
-_ROW_GROUP_BYTES = 16 << 20
+MESSAGES_PER_BATCH = 10_000_000
 
 
 class Topic(Protocol):
-    def publish(self, messages: DataFrame) -> None:
-        """Append messages; returns once all are stored."""
+    def publish(self, messages: DataFrame, name: str | None = None) -> None:
+        """Append messages; returns once all are stored.
+
+        A folder ignores a second delivery under the same `name`. Kafka cannot, and may then hold messages twice.
+        """
 
     def read(self) -> DataFrame:
         """Everything that the topic retains."""
@@ -32,15 +33,14 @@ class Topic(Protocol):
 class FolderTopic:
     """Messages in Parquet files. They keep the partition and offset that their publisher gave them.
 
-    With `tasks`, messages are dealt out to that many tasks once read, however few files they came in.
+    `options` go to Spark's file stream, for instance `maxBytesPerTrigger`.
     """
 
     spark: SparkSession
     path: str
-    bytes_per_batch: int | None = None
-    tasks: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, name: str | None = None) -> None:
         records = messages.selectExpr(
             "bigint(partition_no) AS partition_no",
             "bigint(offset_no) AS offset_no",
@@ -48,27 +48,18 @@ class FolderTopic:
             "binary(msg_key) AS msg_key",
             "binary(msg_value) AS msg_value",
         )
-        append_parquet(records, self.path)
+        append_parquet(records, self.path, name)
 
     def read(self) -> DataFrame:
-        return self._dealt_out(scan_parquet(self.spark, self.path, MESSAGES))
+        return scan_parquet(self.spark, self.path, MESSAGES)
 
     def stream(self) -> DataFrame:
-        return self._dealt_out(stream_parquet(self.spark, self.path, MESSAGES, self.bytes_per_batch))
-
-    def _dealt_out(self, messages: DataFrame) -> DataFrame:
-        return messages.repartition(self.tasks, "partition_no", "offset_no") if self.tasks else messages
+        return stream_parquet(self.spark, self.path, MESSAGES, self.options)
 
 
 def retained_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
-    """The `topic_messages` table of a data folder, as a topic.
-
-    Parsing costs far more than moving messages, so a table with too few row groups to occupy all cores is dealt out.
-    """
-    path, cores = table_path(data_dir, "topic_messages"), spark.sparkContext.defaultParallelism
-    size = Folder(spark, path).size()
-    tasks = min(size // _BYTES_WORTH_A_TASK, cores)
-    return FolderTopic(spark, path, tasks=tasks if tasks > 1 and size < cores * _ROW_GROUP_BYTES else None)
+    """The `topic_messages` table of a data folder, as a topic."""
+    return FolderTopic(spark, table_path(data_dir, "topic_messages"))
 
 
 @dataclass(frozen=True)
@@ -83,24 +74,25 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, name: str | None = None) -> None:
         records = messages.selectExpr("msg_key AS key", "msg_value AS value")
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         records.write.format("kafka").options(**options).mode("append").save()
 
     def read(self) -> DataFrame:
-        return self._load(self.spark.read)
+        return self._load(self.spark.read, {})
 
     def stream(self) -> DataFrame:
-        return self._load(self.spark.readStream)
+        return self._load(self.spark.readStream, {"maxOffsetsPerTrigger": str(MESSAGES_PER_BATCH)})
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader, defaults: Mapping[str, str]) -> DataFrame:
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             # Keys are countries, so partitions are uneven. This cuts the large ones into several tasks.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            **defaults,
             **self.options,
         }
         records = reader.format("kafka").options(**options).load()

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline import sql_fragments as sql
-from hazeline.operators.grid import latitude_band, map_cell
+from hazeline.operators.grid import map_cell, map_tile
 from hazeline.operators.selection import having
 from hazeline.operators.spatial import box_names
+from hazeline.session import stream_session
 from hazeline.sources.appended import AppendTable, FolderTable
-from hazeline.sources.editions import EditionTable
+from hazeline.sources.replaced import ReplacedTable
 from hazeline.sources.lookups import numeric_capitals
 from hazeline.sources.tables import read_table
 from hazeline.sources.topics import Topic, retained_topic
@@ -37,15 +38,15 @@ def start_latest_conditions(topic: Topic, target: str, checkpoint: str, trigger:
         "lat_cell",
         "lon_cell",
         *(f"newest.{name}" for name in ("ts", "country", "pollution_dt", *values)),
-        latitude_band().alias("band"),
+        map_tile().alias("tile"),
     )
-    table = EditionTable(cells.sparkSession, target, partition_by="band")
+    table = ReplacedTable(cells.sparkSession, target, partition_by="tile")
     return serve(cells, "update", lambda batch: table.upsert(batch, ["lat_cell", "lon_cell"]), checkpoint, trigger)
 
 
 def read_latest_conditions(spark: SparkSession, target: str) -> DataFrame:
     """What `start_latest_conditions` has stored."""
-    return EditionTable(spark, target).read().drop("band")
+    return ReplacedTable(spark, target).read().drop("tile")
 
 
 def start_capital_alerts(
@@ -66,7 +67,8 @@ def start_capital_alerts(
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest reading of every map cell in the retained topic."""
     out = fresh_path(spark, "latest")
-    wait_for(start_latest_conditions(retained_topic(spark, data_dir), f"{out}/cells", f"{out}/checkpoint", CATCH_UP))
+    topic = retained_topic(stream_session(spark), data_dir)
+    wait_for(start_latest_conditions(topic, f"{out}/cells", f"{out}/checkpoint", CATCH_UP))
     return read_latest_conditions(spark, f"{out}/cells")
 
 

@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazeline import sql_fragments as sql
 from hazeline.functions.documents import narrow
-from hazeline.operators.messages import decode_messages, parse_envelope, to_readings
-from hazeline.schemas import ENVELOPE, MESSAGES, OBSERVATION_COLUMNS
+from hazeline.operators.messages import decode_messages, flatten, parse_envelope, to_readings
+from hazeline.schemas import ENVELOPE, FIELD_PATHS, MESSAGES, OBSERVATION_COLUMNS
+from hazeline.session import stream_session
 from hazeline.sources.appended import AppendTable, FolderTable
 from hazeline.sources.topics import Topic, retained_topic
-from hazeline.streaming.running import CATCH_UP, EVERY_SECOND, append_to, first_copies, wait_for
+from hazeline.streaming.running import CATCH_UP, EVERY_SECOND, append_to, append_to_each, first_copies, wait_for
 from hazeline.workspace import fresh_path
 
 QUARANTINE = f"{MESSAGES}, reason string"
@@ -27,19 +28,29 @@ def start_deduplicated_ingest(
     """Like `start_ingest`, but of messages with the same key and value only the first counts.
 
     The state keeps a key and a SHA-256 digest per distinct message: for good, so that copies may be any time apart,
-    or for a `memory` such as "7 days".
+    or for a `memory` such as "7 days". Open the topic in a `stream_session` with `large_state`.
     """
     digested = topic.stream().withColumn("digest", F.unhex(F.sha2("msg_value", 256)))
     return append_to(to_readings(first_copies(digested, ["msg_key", "digest"], memory)), table, checkpoint, trigger)
 
 
+def _parse_keeping_rejects(messages: DataFrame) -> DataFrame:
+    """Parsed messages. Those without a reading keep their original columns in `message`."""
+    shape = narrow(ENVELOPE, [FIELD_PATHS[name] for name in OBSERVATION_COLUMNS if name in FIELD_PATHS])
+    return parse_envelope(messages.withColumn("message", F.struct(*messages.columns)), shape).selectExpr(
+        "msg_ts", "msg_key", "envelope", "IF(array_size(envelope.pollution.list) > 0, NULL, message) AS message"
+    )
+
+
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """The messages that yield no reading, byte for byte, with the `reason`."""
-    kept = messages.withColumn("message", F.struct(*messages.columns))
-    parsed = parse_envelope(kept, narrow(ENVELOPE, ["pollution.list.dt"]))
-    return parsed.where("coalesce(array_size(envelope.pollution.list), 0) = 0").selectExpr(
+    return _rejected(_parse_keeping_rejects(messages))
+
+
+def _rejected(parsed: DataFrame) -> DataFrame:
+    return parsed.where("message IS NOT NULL").selectExpr(
         "message.*",
-        """CASE WHEN coalesce(msg_value, '') = '' THEN 'empty'
+        """CASE WHEN coalesce(length(message.msg_value), 0) = 0 THEN 'empty'
             WHEN envelope IS NULL THEN 'unreadable'
             WHEN envelope.pollution IS NULL THEN 'no_pollution'
             ELSE 'no_readings' END AS reason""",
@@ -48,17 +59,10 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
 
 def start_ingest_with_quarantine(
     topic: Topic, table: AppendTable, quarantine: AppendTable, checkpoint: str, trigger: str = EVERY_SECOND
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Ingest the topic and set aside the messages that would vanish silently.
-
-    Each output has its own stream, checkpointed below `checkpoint`, which makes both exactly-once.
-    """
-    readings = start_ingest(topic, table, f"{checkpoint}/readings", trigger)
-    try:
-        return readings, append_to(rejected_messages(topic.stream()), quarantine, f"{checkpoint}/rejected", trigger)
-    except BaseException:
-        readings.stop()
-        raise
+) -> StreamingQuery:
+    """Ingest the topic and set aside the messages that would vanish silently. Each is read and parsed once."""
+    parsed = _parse_keeping_rejects(topic.stream())
+    return append_to_each(parsed, [(flatten, table), (_rejected, quarantine)], checkpoint, trigger)
 
 
 def stored_by_country(table: AppendTable) -> DataFrame:
@@ -81,7 +85,7 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_path(spark, "ingest")
     topic, table = retained_topic(spark, data_dir), FolderTable(spark, f"{out}/observations")
     quarantine = FolderTable(spark, f"{out}/quarantine", QUARANTINE)
-    wait_for(*start_ingest_with_quarantine(topic, table, quarantine, f"{out}/checkpoint", CATCH_UP))
+    wait_for(start_ingest_with_quarantine(topic, table, quarantine, f"{out}/checkpoint", CATCH_UP))
     return decode_messages(quarantine.read())
 
 
@@ -89,7 +93,8 @@ def stream_dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the retained topic without its repeated deliveries and return the stored PM10 and NO2."""
     out = fresh_path(spark, "ingest")
     table = FolderTable(spark, f"{out}/observations")
-    wait_for(start_deduplicated_ingest(retained_topic(spark, data_dir), table, f"{out}/checkpoint", CATCH_UP))
+    topic = retained_topic(stream_session(spark, large_state=True), data_dir)
+    wait_for(start_deduplicated_ingest(topic, table, f"{out}/checkpoint", CATCH_UP))
     return table.read().select("ts", "country", "lat", "lon", "pollution_dt", "pm10", "no2")
 
 

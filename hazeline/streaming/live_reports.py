@@ -6,19 +6,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazeline import sql_fragments as sql
 from hazeline.functions.means import merge_tallies, rounded_mean, tally
-from hazeline.functions.statistics import pearson
-from hazeline.operators.grid import latitude_band, map_cell
+from hazeline.functions.statistics import within_one
+from hazeline.operators.grid import map_cell, map_tile
 from hazeline.operators.joins import same_keys
 from hazeline.operators.selection import exclude_countries
 from hazeline.plans.reports import CORRELATED_PAIRS, PAIR_LABELS, rank_country_tallies
-from hazeline.sources.editions import EditionTable
+from hazeline.session import stream_session
+from hazeline.sources.replaced import ReplacedTable
 from hazeline.sources.report_stores import FolderStore, ReportStore
 from hazeline.sources.tables import read_table
 from hazeline.sources.topics import Topic, retained_topic
 from hazeline.streaming.running import CATCH_UP, EVERY_SECOND, analysed_stream, serve, wait_for
 from hazeline.workspace import fresh_path
 
-_CELL = ["lat_cell", "lon_cell", "band"]
+_CELL = ["lat_cell", "lon_cell", "tile"]
 
 
 def start_country_ranking(
@@ -36,21 +37,21 @@ def start_country_ranking(
 def start_correlations(
     topic: Topic, store: ReportStore, checkpoint: str, trigger: str = EVERY_SECOND
 ) -> StreamingQuery:
-    """Replace the served `live_correlations` after each batch. The state is a few moments per pair."""
-    names = ", ".join(f"({number}, '{x}', '{y}')" for number, (x, y) in enumerate(CORRELATED_PAIRS))
-    values = ", ".join(f"struct(double({x}) AS x, {y} AS y)" for x, y in CORRELATED_PAIRS)
+    """Replace the served `live_correlations` after each batch. The state is one row of moments."""
+    columns = sorted({name for pair in CORRELATED_PAIRS for name in pair})
+    ratios = (
+        f"struct('{x}' AS x, '{y}' AS y, try_divide({x}_with_{y}, {x} * {y}) AS ratio)" for x, y in CORRELATED_PAIRS
+    )
+    each_pair = f"inline(array({', '.join(ratios)}))"
 
     def publish(batch: DataFrame) -> None:
-        pairs = batch.sparkSession.sql(f"VALUES {names} AS pairs(pair_no, x, y)").join(batch, "pair_no", "left")
-        report = pairs.selectExpr(*PAIR_LABELS, "coalesce(n, 0) AS reading_count", "pearson")
-        store.replace({"live_correlations": report})
-
-    moments = (
-        analysed_stream(topic, *sorted({name for pair in CORRELATED_PAIRS for name in pair}))
-        .fillna(0)
-        .selectExpr(f"posexplode(array({values})) AS (pair_no, pair)")
-        .groupBy("pair_no")
-        .agg(F.count("*").alias("n"), pearson("pair.x", "pair.y").alias("pearson"))
+        pairs = batch.selectExpr("reading_count", each_pair).withColumn("pearson", within_one("ratio"))
+        store.replace({"live_correlations": pairs.selectExpr(*PAIR_LABELS, "reading_count", "pearson")})
+
+    moments = analysed_stream(topic, *columns).fillna(0).selectExpr(
+        "count(*) AS reading_count",
+        *(f"IF(min({name}) < max({name}), stddev_pop({name}), NULL) AS {name}" for name in columns),
+        *(f"covar_pop({x}, {y}) AS {x}_with_{y}" for x, y in CORRELATED_PAIRS),
     )
     return serve(moments, "complete", publish, checkpoint, trigger)
 
@@ -63,16 +64,16 @@ class LiveGrid:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = EditionTable(spark, path, partition_by="band")
+        self.table = ReplacedTable(spark, path, partition_by="tile")
 
     def start_from(self, observations: DataFrame) -> None:
         """Build the table from history, unless an earlier run has."""
-        if self.table.current() is None:
+        if not self.table.exists():
             self.table.replace(_grid_figures(_cell_totals(exclude_countries(observations), is_history=True)))
 
     def start_updates(self, topic: Topic, checkpoint: str, trigger: str = EVERY_SECOND) -> StreamingQuery:
         """Upsert the cells that each batch touches."""
-        if self.table.current() is None:
+        if not self.table.exists():
             raise FileNotFoundError("The grid has no starting table; call start_from first")
         totals = _cell_totals(analysed_stream(topic, "lat", "lon", "pm10"), is_history=False)
         return serve(totals, "update", lambda batch: self.table.merge(batch, _update_cells), checkpoint, trigger)
@@ -84,7 +85,7 @@ class LiveGrid:
 
 def _cell_totals(rows: DataFrame, is_history: bool) -> DataFrame:
     totals = rows.groupBy(*map_cell()).agg(F.count("*").alias("n"), tally("pm10").alias("pm10"))
-    return totals.withColumns({"band": latitude_band(), "is_history": F.lit(is_history)})
+    return totals.withColumns({"tile": map_tile(), "is_history": F.lit(is_history)})
 
 
 def _grid_figures(totals: DataFrame) -> DataFrame:
@@ -110,7 +111,8 @@ def stream_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live country ranking once it has caught up with the retained topic."""
     out = fresh_path(spark, "live-ranking")
     store, codes = FolderStore(spark, f"{out}/reports"), read_table(spark, data_dir, "country_codes")
-    wait_for(start_country_ranking(retained_topic(spark, data_dir), codes, store, f"{out}/checkpoint", CATCH_UP))
+    topic = retained_topic(stream_session(spark), data_dir)
+    wait_for(start_country_ranking(topic, codes, store, f"{out}/checkpoint", CATCH_UP))
     return store.read("countries")
 
 
@@ -118,7 +120,8 @@ def stream_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live weather correlations once they have caught up with the retained topic."""
     out = fresh_path(spark, "live-correlations")
     store = FolderStore(spark, f"{out}/reports")
-    wait_for(start_correlations(retained_topic(spark, data_dir), store, f"{out}/checkpoint", CATCH_UP))
+    topic = retained_topic(stream_session(spark), data_dir)
+    wait_for(start_correlations(topic, store, f"{out}/checkpoint", CATCH_UP))
     return store.read("live_correlations")
 
 
@@ -127,7 +130,8 @@ def stream_grid_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_path(spark, "live-grid")
     grid = LiveGrid(spark, f"{out}/grid")
     grid.start_from(read_table(spark, data_dir, "observations"))
-    wait_for(grid.start_updates(retained_topic(spark, data_dir), f"{out}/checkpoint", CATCH_UP))
+    topic = retained_topic(stream_session(spark), data_dir)
+    wait_for(grid.start_updates(topic, f"{out}/checkpoint", CATCH_UP))
     return grid.read()
 
 

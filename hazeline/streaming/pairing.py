@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazeline import sql_fragments as sql
 from hazeline.operators.calls import assess_pollution_calls, assess_weather_calls
+from hazeline.session import stream_session
 from hazeline.sources.appended import AppendTable, FolderTable
 from hazeline.sources.providers import POINT_KEY
 from hazeline.sources.tables import stream_table
-from hazeline.streaming.running import CATCH_UP, EVERY_SECOND, append_to, first_copies, wait_for
+from hazeline.streaming.running import CATCH_UP, EVERY_SECOND, append_to, wait_for
 from hazeline.workspace import fresh_path
 
 PAIRS = (
@@ -28,28 +29,39 @@ def start_pairing(
 ) -> StreamingQuery:
     """Append each point once, as soon as both streams have brought a usable call for it.
 
-    Either call may come first and waits in the state: for good, or for a `memory` such as "1 day". Failed calls,
-    repeats and all bodies are dropped before that, which keeps the state per point small.
+    Either call may come first and waits in the state, which has one small row per point and no body. Repeats are
+    merged before the shuffle. A point is put out by the batch whose time is that of its later call's first arrival.
+
+    With a `memory` such as "1 day", a point is in two overlapping windows of twice that length, and is forgotten as
+    they close. Open the streams in a `stream_session` with `large_state`.
     """
     pollution = assess_pollution_calls(pollution_calls).where("usable")
-    pollution = pollution.selectExpr(*POINT_KEY, "lat", "lon", "ended_at", "http_status = 200 AS has_pollution")
-    weather = assess_weather_calls(weather_calls).where("usable")
-    weather = weather.selectExpr(*POINT_KEY, "ended_at AS weather_ended_at", "msg_key")
-    pollution, weather = (first_copies(calls, POINT_KEY, memory) for calls in (pollution, weather))
-    paired = pollution.join(weather.withColumnRenamed("arrived_at", "weather_arrived_at"), POINT_KEY)
+    pollution = pollution.selectExpr(*POINT_KEY, "ended_at", "lat", "lon", "http_status = 200 AS has_pollution")
+    weather = assess_weather_calls(weather_calls).where("usable").select(*POINT_KEY, "ended_at", "msg_key")
+    calls = pollution.unionByName(weather, allowMissingColumns=True).withColumn("arrived_at", F.current_timestamp())
+    keys, is_new = [*POINT_KEY], "greatest(pollution_since, weather_since) = last_arrival"
     if memory:
-        partner, wait = F.col("weather_arrived_at"), F.expr(f"INTERVAL {memory}")
-        paired = paired.where(F.col("arrived_at").between(partner - wait, partner + wait))
-    completed = "greatest(ended_at, weather_ended_at) AS completed_at"
-    pairs = paired.selectExpr(*POINT_KEY, "lat", "lon", completed, "msg_key", "has_pollution")
-    return append_to(pairs, table, checkpoint, trigger)
+        micros = calls.sparkSession.sql(f"SELECT unix_micros(timestamp_micros(0) + INTERVAL {memory})").first()[0]
+        calls = calls.withWatermark("arrived_at", "0 seconds")
+        keys.append(F.window("arrived_at", f"{2 * micros} microseconds", f"{micros} microseconds"))
+        is_new += f" AND unix_micros(last_arrival) >= unix_micros(window.start) + {micros}"
+    points = calls.groupBy(*keys).agg(
+        *(F.max(name).alias(name) for name in ("lat", "lon", "ended_at", "msg_key", "has_pollution")),
+        F.expr("min(IF(has_pollution IS NULL, NULL, arrived_at)) AS pollution_since"),
+        F.expr("min(IF(has_pollution IS NULL, arrived_at, NULL)) AS weather_since"),
+        F.max("arrived_at").alias("last_arrival"),
+    )
+    paired = points.where(f"pollution_since IS NOT NULL AND weather_since IS NOT NULL AND {is_new}")
+    pairs = paired.selectExpr(*POINT_KEY, "lat", "lon", "ended_at AS completed_at", "msg_key", "has_pollution")
+    return append_to(pairs, table, checkpoint, trigger, "update")
 
 
 def stream_pair_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points whose recorded calls, streamed separately, make a message."""
     out = fresh_path(spark, "pairs")
     table = FolderTable(spark, f"{out}/pairs", PAIRS)
-    calls = (stream_table(spark, data_dir, name) for name in ("pollution_calls", "weather_calls"))
+    session = stream_session(spark, large_state=True)
+    calls = (stream_table(session, data_dir, name) for name in ("pollution_calls", "weather_calls"))
     wait_for(start_pairing(*calls, table, f"{out}/checkpoint", CATCH_UP))
     return table.read()
 

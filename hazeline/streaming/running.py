@@ -1,50 +1,76 @@
 """Starting streams and waiting for them."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.operators.messages import to_readings
 from hazeline.operators.selection import exclude_countries
 from hazeline.sources.appended import AppendTable
+from hazeline.sources.folders import Folder
 from hazeline.sources.topics import Topic
-from hazeline.workspace import is_single_machine
 
 # A trigger is an interval, or CATCH_UP to process what has arrived and then stop.
 EVERY_SECOND = "1 second"
 CATCH_UP = "catch-up"
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
+def _start(
+    rows: DataFrame, mode: str, handle: Callable[[DataFrame, int], None], checkpoint: str, trigger: str
+) -> StreamingQuery:
+    writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
+    writer = writer.trigger(availableNow=True) if trigger == CATCH_UP else writer.trigger(processingTime=trigger)
+    return writer.start(checkpointLocation=checkpoint)
 
-@contextmanager
-def _fitting_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """On one machine, give a starting stream a state partition per core, unless the session chose a number.
 
-    Every partition writes files in every batch, and adaptive execution cannot merge Spark's default of 200.
-    """
-    if spark.conf.get(_PARTITIONS, None) or not is_single_machine(spark):
-        yield
-        return
-    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_PARTITIONS)
+def _stream_id(batch: DataFrame) -> str:
+    """The id of the running stream, which its checkpoint keeps across restarts."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
-def _writer(rows: DataFrame, mode: str, trigger: str) -> DataStreamWriter:
-    writer = rows.writeStream.outputMode(mode)
-    return writer.trigger(availableNow=True) if trigger == CATCH_UP else writer.trigger(processingTime=trigger)
+def _refuse_new_checkpoint(rows: DataFrame, table: AppendTable, checkpoint: str) -> None:
+    """A new checkpoint would read its source from the beginning, and append everything again."""
+    if table.streams() and not Folder(rows.sparkSession, checkpoint).has("offsets"):
+        raise ValueError(f"The table was written with another checkpoint than {checkpoint}")
+
+
+def append_to(
+    rows: DataFrame, table: AppendTable, checkpoint: str, trigger: str, mode: str = "append"
+) -> StreamingQuery:
+    """Start appending the rows that a stream puts out to a table, each exactly once."""
+
+    def append_batch(batch: DataFrame, number: int) -> None:
+        if not table.append(batch, _stream_id(batch), number):
+            # Computing a batch is what commits its state, so a replayed one must be computed too.
+            batch.write.format("noop").mode("append").save()
 
+    _refuse_new_checkpoint(rows, table, checkpoint)
+    return _start(rows, mode, append_batch, checkpoint, trigger)
+
+
+def append_to_each(
+    rows: DataFrame,
+    outputs: Sequence[tuple[Callable[[DataFrame], DataFrame], AppendTable]],
+    checkpoint: str,
+    trigger: str,
+) -> StreamingQuery:
+    """Like `append_to`, but a batch is computed once, and each table gets what its function makes of it."""
+
+    def append_batch(batch: DataFrame, number: int) -> None:
+        batch.persist()
+        try:
+            for select, table in outputs:
+                table.append(select(batch), _stream_id(batch), number)
+        finally:
+            batch.unpersist()
 
-def append_to(rows: DataFrame, table: AppendTable, checkpoint: str, trigger: str) -> StreamingQuery:
-    """Start appending a stream's rows to a table, each exactly once."""
-    with _fitting_state_partitions(rows.sparkSession):
-        return table.start_appending(_writer(rows, "append", trigger), checkpoint)
+    for _, table in outputs:
+        _refuse_new_checkpoint(rows, table, checkpoint)
+    return _start(rows, "append", append_batch, checkpoint, trigger)
 
 
 def serve(
@@ -56,7 +82,7 @@ def serve(
     batch that is replayed after a crash stores the same again and counts nothing twice.
     """
 
-    def store_batch(batch: DataFrame, _batch_id: int) -> None:
+    def store_batch(batch: DataFrame, _number: int) -> None:
         # Computing a batch is what commits its state, so that has to happen in full, whatever `store` reads.
         batch.persist().count()
         try:
@@ -64,8 +90,7 @@ def serve(
         finally:
             batch.unpersist()
 
-    with _fitting_state_partitions(totals.sparkSession):
-        return _writer(totals, mode, trigger).foreachBatch(store_batch).start(checkpointLocation=checkpoint)
+    return _start(totals, mode, store_batch, checkpoint, trigger)
 
 
 def wait_for(*queries: StreamingQuery) -> None:
@@ -86,15 +111,22 @@ def analysed_stream(topic: Topic, *columns: str) -> DataFrame:
 def first_copies(rows: DataFrame, keys: Sequence[str], memory: str | None = None) -> DataFrame:
     """Let only the first row with each value of `keys` through, across batches and restarts.
 
-    With a `memory` such as "7 days", keys are forgotten that long after they arrived, a time that is added as
-    `arrived_at`. Unlike a watermark on the sender's clock, this never drops a row for being late.
+    The state has one entry per key. With a `memory` such as "7 days", keys are forgotten that long after they
+    arrived. Unlike a watermark on the sender's clock, this never drops a row for being late.
 
-    Spark deduplicates a stream only after the shuffle, so a flood of copies would all go to one task. A first stage,
-    salted with the task that read them, thins them out to one per task.
+    Spark deduplicates a stream only after the shuffle, so a flood of copies would all go to one task. The reading
+    tasks therefore thin them out first, to one in every few thousand rows, which takes no state.
     """
-    if memory:
-        rows = rows.withColumn("arrived_at", F.current_timestamp()).withWatermark("arrived_at", memory)
-    rows = rows.withColumn("_salt", F.spark_partition_id())
-    for stage_keys in ([*keys, "_salt"], list(keys)):
-        rows = rows.dropDuplicatesWithinWatermark(stage_keys) if memory else rows.dropDuplicates(stage_keys)
-    return rows.drop("_salt")
+    keys = list(keys)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    thinned = rows.mapInArrow(thin, rows.schema)
+    if not memory:
+        return thinned.dropDuplicates(keys)
+    timed = thinned.withColumn("_arrived_at", F.current_timestamp()).withWatermark("_arrived_at", memory)
+    return timed.dropDuplicatesWithinWatermark(keys).drop("_arrived_at")

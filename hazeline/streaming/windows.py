@@ -15,7 +15,8 @@ from hazeline.operators.grid import degree_cell
 from hazeline.operators.messages import decode_messages
 from hazeline.operators.selection import having
 from hazeline.schemas import PM10_LIMIT
-from hazeline.sources.editions import EditionTable
+from hazeline.session import stream_session
+from hazeline.sources.replaced import ReplacedTable
 from hazeline.sources.topics import Topic, retained_topic
 from hazeline.streaming.running import CATCH_UP, EVERY_SECOND, analysed_stream, serve, wait_for
 from hazeline.workspace import fresh_path
@@ -32,7 +33,7 @@ def _upsert_by_day(
     totals: DataFrame, keys: list[str], start: str, target: str, checkpoint: str, trigger: str
 ) -> StreamingQuery:
     """Upsert changed windows into a table with one folder per day, so that a batch rewrites few folders."""
-    table = EditionTable(totals.sparkSession, target, partition_by="day")
+    table = ReplacedTable(totals.sparkSession, target, partition_by="day")
     rows = totals.select(*keys, F.col("window.start").alias(start), *totals.drop("window", *keys).columns)
     rows = rows.withColumn("day", record_day(start))
     return serve(rows, "update", lambda batch: table.upsert(batch, [*keys, start]), checkpoint, trigger)
@@ -54,7 +55,7 @@ def start_hourly_means(
 
 def read_hourly_means(spark: SparkSession, target: str) -> DataFrame:
     """What `start_hourly_means` has stored."""
-    return EditionTable(spark, target).read().drop("day")
+    return ReplacedTable(spark, target).read().drop("day")
 
 
 def start_sliding_windows(
@@ -69,7 +70,7 @@ def start_sliding_windows(
 
 def read_exceedances(spark: SparkSession, target: str, limit: float = PM10_LIMIT) -> DataFrame:
     """The stored windows that are above `limit` now; one that later readings pulled down is not among them."""
-    windows = EditionTable(spark, target).read().where(mean_above("pm10", limit))
+    windows = ReplacedTable(spark, target).read().where(mean_above("pm10", limit))
     return windows.select(
         "lat_deg", "lon_deg", "window_start", F.col("pm10.n").alias("reading_count"), mean("pm10").alias("mean_pm10")
     )
@@ -96,7 +97,7 @@ def read_sessions(spark: SparkSession, target: str) -> DataFrame:
     """The sessions that the stored pieces form. A late message that falls between two joins them."""
     in_order = Window.partitionBy("msg_key").orderBy("piece_start")
     silence = F.unix_micros("first_ts") - F.unix_micros(F.lag("last_ts").over(in_order))
-    pieces = EditionTable(spark, target).read().withColumn("starts", silence > SESSION_GAP_MINUTES * 60_000_000)
+    pieces = ReplacedTable(spark, target).read().withColumn("starts", silence > SESSION_GAP_MINUTES * 60_000_000)
     merges = {"first_ts": F.min, "last_ts": F.max, "messages": F.sum}
     return (
         pieces.withColumn("session", F.count_if("starts").over(in_order))
@@ -109,21 +110,24 @@ def read_sessions(spark: SparkSession, target: str) -> DataFrame:
 def stream_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly pollution means per country, from the retained topic."""
     out = fresh_path(spark, "hourly")
-    wait_for(start_hourly_means(retained_topic(spark, data_dir), f"{out}/hours", f"{out}/checkpoint", CATCH_UP))
+    topic = retained_topic(stream_session(spark), data_dir)
+    wait_for(start_hourly_means(topic, f"{out}/hours", f"{out}/checkpoint", CATCH_UP))
     return read_hourly_means(spark, f"{out}/hours")
 
 
 def stream_sliding_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The areas and 24-hour windows of the retained topic whose mean PM10 is above the daily limit."""
     out = fresh_path(spark, "sliding")
-    wait_for(start_sliding_windows(retained_topic(spark, data_dir), f"{out}/windows", f"{out}/checkpoint", CATCH_UP))
+    topic = retained_topic(stream_session(spark), data_dir)
+    wait_for(start_sliding_windows(topic, f"{out}/windows", f"{out}/checkpoint", CATCH_UP))
     return read_exceedances(spark, f"{out}/windows")
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each country's feed in the retained topic was active."""
     out = fresh_path(spark, "sessions")
-    wait_for(start_feed_activity(retained_topic(spark, data_dir), f"{out}/pieces", f"{out}/checkpoint", CATCH_UP))
+    topic = retained_topic(stream_session(spark), data_dir)
+    wait_for(start_feed_activity(topic, f"{out}/pieces", f"{out}/checkpoint", CATCH_UP))
     return read_sessions(spark, f"{out}/pieces")
 
 

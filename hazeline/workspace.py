@@ -1,5 +1,7 @@
 """Intermediate results, kept in the shared folder `spark.checkpoint.dir` so that they outlive executors."""
 
+import atexit
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -10,19 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.sources.folders import Folder
 
 
-def is_single_machine(spark: SparkSession) -> bool:
-    """Whether all of the session's tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+def _local_root(master: str) -> str:
+    """A folder for a session that runs in this process alone. It goes when the process ends."""
+    if not re.fullmatch(r"local(\[.*])?", master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    folder = tempfile.TemporaryDirectory(prefix="hazeline-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a single-machine session may leave it unset."""
+    """The folder that all executors can reach. Only a single-process session may leave it unset."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root is None:
-        if not is_single_machine(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        root = tempfile.mkdtemp(prefix="hazeline-")
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir() or _local_root(context.master)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")

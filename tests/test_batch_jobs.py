@@ -3,12 +3,13 @@
 from datetime import date
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from hazeline.plans import loads, maintenance, maps, quality, regions, reports
 from hazeline.plans.charts import labelled_bars
 from hazeline.sources.appended import read_observations
-from hazeline.sources.editions import EditionTable
+from hazeline.sources.replaced import ReplacedTable
 from hazeline.sources.topics import FolderTopic
 from tests.builders import T0, at, envelope, frame, messages, observations
 from tests.comparing import assert_same_rows, rows_of
@@ -37,6 +38,17 @@ def test_missing_values_in_correlations(spark, nulls, count, expected):
     assert_same_rows(table, [("humidity", "NO", count, expected)])
 
 
+@pytest.mark.parametrize("by", [[], ["country"]])
+@pytest.mark.parametrize("place", [0, 200])
+def test_a_spike_outside_a_pair_does_not_touch_its_correlation(spark, by, place):
+    temperature, noise = np.random.default_rng(0).normal([[280], [0]], 5, (2, 200))
+    pm10 = temperature - 250 + noise
+    rows = [{"temperature": x, "pm10": y} for x, y in zip(temperature, pm10)]
+    rows.insert(place, {"pm10": 1e9})
+    table = reports.correlation_table(observations(spark, rows), [("temperature", "pm10")], "pairwise", by)
+    assert table.first().pearson == pytest.approx(np.corrcoef(temperature, pm10)[0, 1], abs=1e-12)
+
+
 @pytest.mark.parametrize("count", [0, 1, 30])
 def test_undefined_correlations_are_listed_as_null(spark, count):
     rows = observations(spark, [{"temperature": 280.1, "pm10": n} for n in range(count)])
@@ -95,8 +107,8 @@ def test_compaction_keeps_rows_and_splits_a_busy_day_by_file_size(spark, tmp_pat
 
 def test_a_compaction_that_loses_rows_does_not_take_over(spark, tmp_path, monkeypatch):
     maintenance.compact(observations(spark, [{}]), str(tmp_path))
-    stage = EditionTable.stage
-    monkeypatch.setattr(EditionTable, "stage", lambda self, rows: stage(self, rows.limit(2)))
+    stage = ReplacedTable.stage
+    monkeypatch.setattr(ReplacedTable, "stage", lambda self, rows: stage(self, rows.limit(2)))
     with pytest.raises(RuntimeError, match="2 of 3 rows"):
         maintenance.compact(observations(spark, [{}] * 3), str(tmp_path))
     assert read_observations(spark, str(tmp_path)).count() == 1
@@ -107,6 +119,7 @@ def test_a_new_export_replaces_the_old_one(spark, tmp_path):
     for country in ("PL", "DE"):
         exported = maintenance.export_by_country(observations(spark, [{"country": country}]), codes, str(tmp_path))
     assert rows_of(exported.select("code", "country_name")) == [("DE", "Twinland")]
+    assert rows_of(spark.read.parquet(str(tmp_path)).select("code")) == [("DE",)]
     assert [Path(file).parent.name for file in exported.inputFiles()] == ["country_code=DE"]
 
 
@@ -118,7 +131,8 @@ def test_a_reload_replaces_only_its_own_days(spark, tmp_path):
     topic.publish(arrivals)
     reloaded = loads.backfill(topic, target, date(2024, 2, 6), date(2024, 2, 6)).read()
     expected = [(date(2024, 2, 5), 1), (date(2024, 2, 6), 2), (date(2024, 2, 7), 1)]
-    assert_same_rows(reloaded.groupBy("day").count(), expected)
+    for rows in (reloaded, spark.read.parquet(target)):
+        assert_same_rows(rows.groupBy("day").count(), expected)
 
 
 def test_only_a_strictly_later_version_replaces_a_reading(spark, tmp_path):
@@ -129,10 +143,10 @@ def test_only_a_strictly_later_version_replaces_a_reading(spark, tmp_path):
     current.start_from(versions((1, 5, 1.0), (1, 5, None), (2, 5, 1.0), (3, 5, 1.0)))
     revisions = versions((1, 5, 9.0), (2, 6, None), (3, 4, 9.0), (DAY, 0, 9.0))
     current.merge(revisions)
-    edition = current.table.current()
+    files = sorted(current.read().inputFiles())
     current.merge(revisions)
 
-    assert current.table.current() == edition
+    assert sorted(current.read().inputFiles()) == files
     expected = [(T0 + 1, 1.0, "kept"), (T0 + 2, None, "updated"), (T0 + 3, 1.0, "kept"), (T0 + DAY, 9.0, "inserted")]
     assert_same_rows(current.read().select("pollution_dt", "pm10", "action"), expected)
 

@@ -2,7 +2,7 @@ import pytest
 
 from hazeline.cli import main, open_store, open_topic
 from hazeline.sources.appended import FolderTable, read_observations
-from hazeline.sources.editions import EditionTable
+from hazeline.sources.replaced import ReplacedTable
 from hazeline.sources.report_stores import FolderStore
 from hazeline.sources.topics import FolderTopic
 from hazeline.streaming.conditions import ALERTS
@@ -25,6 +25,7 @@ def test_from_sweep_to_served_reports(spark, tmp_path, capsys):
     (tmp_path / "capitals.csv").write_text("capital,capital_lat,capital_lng\nAlpha,52.2,21\n")
 
     run(tmp_path, "collect ~/topic ~/log --replay ~ --sweep-id 1")
+    run(tmp_path, "collect ~/topic ~/log --replay-log ~/log --resume")
     run(tmp_path, "ingest ~/topic ~/table ~/checkpoint --trigger catch-up --quarantine ~/rejected")
     run(tmp_path, "compact ~/table ~/compacted")
     run(tmp_path, "report ~/compacted ~/countries.csv ~/capitals.csv ~/served")
@@ -39,7 +40,35 @@ def test_from_sweep_to_served_reports(spark, tmp_path, capsys):
     assert served.read("correlations").count() == 37
     assert_same_rows(*(read_observations(spark, str(tmp_path / name)) for name in ("daily", "table")))
     assert spark.read.parquet(str(tmp_path / "recent")).first().messages == 2
-    assert "finished_at" in capsys.readouterr().out
+    assert "2 messages were sent to Kafka at 2024-02-05 01:00:00, finished at" in capsys.readouterr().out
+    for view, expected in (("health", "pollution"), ("backlog", "failed")):
+        run(tmp_path, f"status ~/log --show {view}")
+        assert expected in capsys.readouterr().out
+
+
+def test_from_a_catalog_table_to_tables_with_names_of_their_own(spark, tmp_path):
+    for pm10 in (10.0, 20.0):
+        FolderTopic(spark, str(tmp_path / "topic")).publish(messages(spark, [envelope(pm10=pm10)]))
+    (tmp_path / "lookup.csv").write_text("Code,Country,capital,capital_lat,capital_lng\nPL,Polia,Alpha,52.2,21\n")
+    spark.sql("CREATE DATABASE served")
+    spark.sql("CREATE TABLE served.Worst (Level DOUBLE, Nation VARCHAR(64)) USING parquet")
+    report = "report catalog://served.air ~/lookup.csv ~/lookup.csv --serve-as countries=Worst:Nation,Level"
+    database = f"jdbc:derby:memory:{tmp_path.name}"
+
+    run(tmp_path, "ingest ~/topic catalog://served.air ~/state --trigger catch-up --topic-option maxFilesPerTrigger=1")
+    assert len(spark.table("served.air").inputFiles()) == 2
+    run(tmp_path, "compact catalog://served.air")
+    assert len(spark.table("served.air").inputFiles()) == 1
+    run(tmp_path, f"{report} catalog://served")
+    run(tmp_path, f"{report} {database} --store-option create=true")
+    assert_same_rows(spark.table("served.Worst"), [(15.0, "Polia")])
+    assert_same_rows(open_store(spark, database).read("Worst").select("level", "nation"), [(15.0, "Polia")])
+
+
+def test_connector_options_reach_the_connectors(spark):
+    topic = open_topic(spark, "kafka://broker.invalid:9093/air", [("maxOffsetsPerTrigger", "5")])
+    store = open_store(spark, "jdbc:derby:memory:unused", [("driver", "org.example.Driver")])
+    assert (topic.options, store.properties) == ({"maxOffsetsPerTrigger": "5"}, {"driver": "org.example.Driver"})
 
 
 @pytest.mark.parametrize(
@@ -57,7 +86,7 @@ def test_live_results(spark, tmp_path, result, option, table):
     observations(spark, [{}]).write.parquet(str(tmp_path / "history"))
     (tmp_path / "lookup.csv").write_text("Code,Country,capital,capital_lat,capital_lng\nPL,Polia,Alpha,52.2,21\n")
     run(tmp_path, f"live {result} ~/topic ~/out ~/checkpoint --trigger catch-up {option}")
-    stored = EditionTable(spark, str(tmp_path / table)) if table else FolderTable(spark, str(tmp_path / "out"), ALERTS)
+    stored = ReplacedTable(spark, str(tmp_path / table)) if table else FolderTable(spark, str(tmp_path / "out"), ALERTS)
     assert stored.read().count() == (37 if result == "correlations" else 1)
 
 

@@ -10,8 +10,17 @@ import requests
 
 from hazeline.functions.geo import Box
 from hazeline.operators.calls import fetch
-from hazeline.plans.collector import CollectorLog, collect_points, collect_sweep, random_step
+from hazeline.plans.collector import (
+    collect,
+    collect_points,
+    collect_sweep,
+    random_step,
+    sweep_accounts,
+    unfinished_sweeps,
+)
+from hazeline.plans.collector_log import CollectorLog
 from hazeline.plans.fetching import store_responses
+from hazeline.plans.provider_status import hourly_health
 from hazeline.plans.sweep_status import backlog, latest_sweeps, logged_visits
 from hazeline.schemas import CALLS
 from hazeline.sources.providers import HttpProvider, RecordedProvider
@@ -98,16 +107,60 @@ def test_a_sweep_publishes_pairs_and_logs_the_rest(spark, recorded, topic, log):
         ],
     )
     summary = "3 messages were sent to Kafka at 2024-02-05 01:00:00, finished at 2024-02-05 01:00:07, lasted <b>0</b>"
-    assert_same_rows(log.sweeps(), [(1, 3, at(0), at(7.25), 0, f"{summary} minutes")])
+    assert_same_rows(log.sweeps(), [(1, 3, 7, at(0), at(7.25), 0, f"{summary} minutes")])
 
 
 def test_a_sweep_is_not_logged_as_sent_if_publishing_fails(spark, recorded, log, tmp_path):
-    def refuse(_messages):
+    def refuse(_messages, _name):
         raise ConnectionError("made-up broker outage")
 
     with pytest.raises(ConnectionError):
         collect_sweep(spark, STRIP, 1.0, recorded, SimpleNamespace(publish=refuse), log, sweep_id=1)
-    assert not (tmp_path / "log" / "sweeps").exists()
+    assert log.sweeps().isEmpty()
+
+
+@pytest.mark.parametrize("write_arrives", [False, True], ids=["refused", "unconfirmed"])
+def test_a_sweep_resumes_after_an_outage_without_asking_or_sending_twice(spark, topic, log, tmp_path, write_arrives):
+    provider, writes = scripted_provider(tmp_path / "requests"), []
+
+    def fail_on_second_write(messages, name):
+        writes.append(name)
+        if len(writes) == 1 or write_arrives:
+            topic.publish(messages, name)
+        if len(writes) == 2:
+            raise ConnectionError("made-up broker outage")
+
+    with pytest.raises(ConnectionError):
+        failing = SimpleNamespace(publish=fail_on_second_write)
+        collect(frame(spark, "sweeps", [(1, 1.0)]), provider, failing, log, STRIP, chunks=3)
+    assert rows_of(log.sweeps().select("messages", "skipped")) == [(1, 3)]
+    assert "air_pollution 9" not in (tmp_path / "requests").read_text()
+    for left in (1, 0):
+        assert unfinished_sweeps(log, STRIP).count() == left
+        collect(unfinished_sweeps(log, STRIP), provider, topic, log, STRIP)
+
+    asked = (tmp_path / "requests").read_text().splitlines()
+    assert len(asked) == len(set(asked)) == 17
+    assert [row[:5] for row in rows_of(sweep_accounts(log, topic))] == [(1, 10, 7, 7, 3)]
+
+
+def test_a_slow_provider_is_asked_in_chunks_of_a_minute(spark, recorded, topic, log):
+    collect_sweep(spark, STRIP, 1.0, replace(recorded, calls_per_second=1 / 6), topic, log, sweep_id=1)
+    assert (len(log.chunks(1, 1)), log.chunks(2, 9)) == (2, [])
+
+
+def test_the_log_serves_the_backlog_the_health_report_and_a_replay(spark, recorded, topic, log, tmp_path):
+    collect_sweep(spark, STRIP, 1.0, recorded, topic, log, sweep_id=1)
+    calls = {endpoint: log.calls(endpoint) for endpoint in ("pollution", "weather")}
+    assert [row[0::2][:2] for row in sorted(rows_of(hourly_health(calls)))] == [("pollution", 8), ("weather", 6)]
+
+    copy = FolderTopic(spark, str(tmp_path / "copy"))
+    collect_sweep(spark, STRIP, 1.0, RecordedProvider(calls), copy, CollectorLog(spark, str(tmp_path / "other")), 1)
+    assert_same_rows(copy.read(), topic.read())
+
+    owed = backlog(log.planned(), log.points(), STRIP)
+    collect_points(owed, scripted_provider(tmp_path / "requests"), topic, log, retry_failed=True)
+    assert rows_of(backlog(log.planned(), log.points(), STRIP).select("point_no", "reason")) == [(3, "failed")]
 
 
 def test_the_backlog_of_a_sweep_can_be_collected(spark, recorded, topic, log, tmp_path):

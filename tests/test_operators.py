@@ -226,9 +226,10 @@ def test_least_squares_and_fits_that_are_not_unique(spark, draw):
 def test_sampling_treats_copies_like_any_other_row(spark):
     members = [0] * 15 + [1, 1, 2, 3, 4]
     rows = frame(spark, "k int, v int", [*product(range(1500), members), (-1, 9), (-1, 9)])
-    drawn = rows_of(sample_per_group(rows, ["k"], 4))
+    rows = rows.withColumn("position", F.monotonically_increasing_id())
+    drawn = rows_of(sample_per_group(rows, ["k"], 4).drop("position"))
 
-    assert sorted(drawn) == sorted(rows_of(sample_per_group(rows.repartition(5), ["k"], 4)))
+    assert sorted(drawn) == sorted(rows_of(sample_per_group(rows.repartition(5), ["k"], 4).drop("position")))
     assert sorted(row for row in drawn if row[0] == -1) == [(-1, 9, 1), (-1, 9, 2)]
     drawn = [row for row in drawn if row[0] >= 0]
     assert sorted((k, number) for k, _, number in drawn) == list(product(range(1500), [1, 2, 3, 4]))

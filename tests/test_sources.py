@@ -9,13 +9,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from hazeline.sources.editions import EditionTable
+from hazeline.sources.appended import DeltaTable, FolderTable
 from hazeline.sources.folders import Folder
 from hazeline.sources.lookups import read_capitals, read_country_codes
-from hazeline.sources.report_stores import FolderStore, JdbcStore
-from hazeline.sources.topics import FolderTopic, KafkaTopic, retained_topic, sasl_plain
+from hazeline.sources.replaced import ReplacedTable
+from hazeline.sources.report_stores import CatalogStore, FolderStore, JdbcStore, RenamingStore, ServedTable
+from hazeline.sources.topics import FolderTopic, KafkaTopic, sasl_plain
 from hazeline.workspace import shared_root, temporary_path
-from tests.builders import START, frame, messages
+from tests.builders import START, at, frame, messages, observations
 from tests.comparing import assert_same_rows
 
 MONDAY, TUESDAY = date(2024, 2, 5), date(2024, 2, 6)
@@ -28,9 +29,34 @@ def database(spark, tmp_path):
     return JdbcStore(spark, f"jdbc:derby:memory:{tmp_path.name};create=true")
 
 
-@pytest.fixture(params=["folder", "database"])
-def store(request, spark, tmp_path, database):
-    return FolderStore(spark, str(tmp_path)) if request.param == "folder" else database
+@pytest.fixture
+def catalog(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE {tmp_path.name}")
+    return CatalogStore(spark, tmp_path.name)
+
+
+@pytest.fixture(params=["folder", "database", "catalog"])
+def store(request, spark, tmp_path):
+    return FolderStore(spark, str(tmp_path)) if request.param == "folder" else request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def crash(monkeypatch):
+    """Run an action, but let it die just before it renames anything to a name that starts with `name`."""
+
+    def run(action, name):
+        move = Folder.move
+
+        def move_or_die(self, source, target):
+            if target.startswith(name):
+                raise OSError("made-up crash")
+            move(self, source, target)
+
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+            patch.setattr(Folder, "move", move_or_die)
+            action()
+
+    return run
 
 
 def test_country_csv(spark, tmp_path):
@@ -47,32 +73,56 @@ def test_capital_csv(spark, tmp_path):
 
 
 def test_upsert_rewrites_only_touched_partitions(spark, tmp_path):
-    table = EditionTable(spark, str(tmp_path), partition_by="day")
+    table = ReplacedTable(spark, str(tmp_path), partition_by="day")
     table.replace(frame(spark, DAILY, [(MONDAY, "a", 1), (TUESDAY, "a", 2), (TUESDAY, None, 3), (None, "a", 4)]))
     files_before = set(table.read().inputFiles())
     changes = frame(spark, DAILY, [(TUESDAY, None, 30), (None, "b", 5)])
     for _ in range(2):
         table.upsert(changes, ["day", "k"])
 
-    reopened = EditionTable(spark, str(tmp_path)).read()
+    reopened = ReplacedTable(spark, str(tmp_path)).read()
     expected = [(MONDAY, "a", 1), (TUESDAY, "a", 2), (TUESDAY, None, 30), (None, "a", 4), (None, "b", 5)]
     assert_same_rows(reopened, expected)
     assert [Path(file).parent.name for file in files_before & set(reopened.inputFiles())] == ["day=2024-02-05"]
 
 
-def test_a_staged_edition_is_invisible_and_cannot_overtake_another(spark, tmp_path):
-    ours, theirs = EditionTable(spark, str(tmp_path)), EditionTable(spark, str(tmp_path))
-    ours.replace(spark.range(1))
-    staged = ours.stage(spark.range(2))
-    assert theirs.read().count() == 1
-    theirs.replace(spark.range(3))
-    with pytest.raises(FileExistsError):
-        ours.commit(staged)
-    assert ours.read().count() == 3
+def test_a_draft_is_invisible_to_plain_readers(spark, tmp_path):
+    table = ReplacedTable(spark, str(tmp_path))
+    table.replace(spark.range(1))
+    draft = table.stage(spark.range(2))
+    assert spark.read.parquet(str(tmp_path)).count() == 1
+    table.take_over(draft)
+    assert spark.read.parquet(str(tmp_path)).count() == 2
+
+
+def test_an_upsert_that_dies_between_two_renames_loses_no_row(spark, tmp_path, crash):
+    def upsert(*rows):
+        ReplacedTable(spark, str(tmp_path), "day").upsert(frame(spark, DAILY, rows), ["day", "k"])
+
+    stored, changes = [(MONDAY, "a", 1), (TUESDAY, "a", 2)], [(MONDAY, "b", 3), (TUESDAY, "b", 4)]
+    upsert(*stored)
+    crash(lambda: upsert(*changes), "day=2024-02-06")
+    upsert(*changes)
+    assert_same_rows(spark.read.parquet(str(tmp_path)).select("day", "k", "v"), stored + changes)
+
+
+def test_an_append_that_dies_between_two_renames_is_completed_by_its_replay(spark, tmp_path, crash):
+    rows = observations(spark, [{"ts": at(0)}, {"ts": at(86400)}])
+    crash(lambda: FolderTable(spark, str(tmp_path)).append(rows, "stream", 0), "day=2024-02-06")
+    for _ in range(2):
+        assert not FolderTable(spark, str(tmp_path)).append(rows, "stream", 0)
+    assert_same_rows(spark.read.parquet(str(tmp_path)).drop("day"), rows)
+
+
+def test_a_delta_table_is_told_which_batch_it_gets(spark):
+    rows = MagicMock()
+    DeltaTable(spark, "air.observations").append(rows, "stream", 7)
+    expected = {"txnAppId": "stream", "txnVersion": 7}
+    rows.write.saveAsTable.assert_called_once_with("air.observations", "delta", "append", **expected)
 
 
 def test_an_empty_table_keeps_its_columns_and_a_missing_one_is_an_error(spark, tmp_path):
-    table = EditionTable(spark, str(tmp_path), partition_by="day")
+    table = ReplacedTable(spark, str(tmp_path), partition_by="day")
     with pytest.raises(FileNotFoundError):
         table.read()
     table.replace(frame(spark, DAILY, []))
@@ -80,14 +130,15 @@ def test_an_empty_table_keeps_its_columns_and_a_missing_one_is_an_error(spark, t
 
 
 def test_a_run_removes_only_its_own_superseded_writes(spark, tmp_path):
-    EditionTable(spark, str(tmp_path)).replace(spark.range(1))
-    (earlier_write,) = tmp_path.glob("write=*")
-    table = EditionTable(spark, str(tmp_path), grace_seconds=0)
+    ReplacedTable(spark, str(tmp_path)).replace(spark.range(1))
+    earlier_files = {file.name for file in tmp_path.glob("part-*")}
+    (tmp_path / "_notes.txt").touch()
+    table = ReplacedTable(spark, str(tmp_path))
     for size in (2, 3, 4):
         table.replace(spark.range(size))
-    table.stage(spark.range(5))
-    assert table.superseded() == [str(tmp_path / "edition-0000000001.json"), str(earlier_write)]
-    assert table.read().count() == 4
+    assert {file.name for file in tmp_path.glob("_*/**/part-*")} == earlier_files
+    assert (tmp_path / "_notes.txt").exists()
+    assert spark.read.parquet(str(tmp_path)).count() == 4
 
 
 def test_a_folder_refuses_to_remove_what_it_did_not_make(spark, tmp_path):
@@ -107,8 +158,9 @@ def test_temporary_paths_lie_in_the_shared_folder_and_vanish(spark):
     assert not root.has(Path(path).name)
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(cluster)
 
@@ -139,6 +191,30 @@ def test_a_database_table_keeps_its_definition(spark, database):
     assert_same_rows(own_tables, [("COUNTRIES",)])
 
 
+def test_reports_go_into_existing_tables_under_their_names(spark, database):
+    database.execute("CREATE TABLE Worst (Level FLOAT, Nation VARCHAR(64))")
+    store = RenamingStore(database, {"countries": ServedTable("Worst", ["Nation", "Level"])})
+    store.replace({"countries": frame(spark, RANKING, [("Polia", 1.5), ("Twinland", 7.0)])})
+    assert_same_rows(store.read("countries"), [("Polia", 1.5), ("Twinland", 7.0)])
+    in_slices = database.read("Worst", ["Level < 5", "Level >= 5"]).select("nation", F.spark_partition_id())
+    assert_same_rows(in_slices, [("Polia", 0), ("Twinland", 1)])
+
+
+def test_a_catalog_table_keeps_its_definition_and_sets_aside_what_it_cannot_hold(spark, tmp_path, catalog):
+    spark.sql(f"CREATE TABLE {catalog.database}.countries (pm10 DOUBLE, country VARCHAR(3)) USING parquet")
+    catalog.replace({"countries": frame(spark, RANKING, [("Old", 0.0)])})
+    report = {"countries": frame(spark, RANKING, [("ŻŻ😀", 1.0), ("Long", 2.0), (None, 3.0)])}
+    with pytest.raises(ValueError, match="too long"):
+        catalog.replace(report)
+    assert_same_rows(catalog.read("countries"), [(0.0, "Old")])
+
+    side_output = FolderStore(spark, str(tmp_path))
+    CatalogStore(spark, catalog.database, side_output).replace(report)
+    assert_same_rows(catalog.read("countries"), [(1.0, "ŻŻ😀"), (3.0, None)])
+    assert_same_rows(side_output.read("countries"), [("Long", 2.0)])
+    assert spark.sql(f"DESCRIBE {catalog.database}.countries").collect()[1].data_type == "varchar(3)"
+
+
 def test_a_database_table_that_cannot_be_emptied_is_not_appended_to(spark, database):
     database.execute("CREATE TABLE report (id BIGINT PRIMARY KEY)")
     database.execute("CREATE TABLE bookmark (id BIGINT REFERENCES report)")
@@ -174,6 +250,7 @@ def test_kafka_records_become_messages(spark):
     assert_same_rows(topic.stream(), messages(spark, ["{}"]))
     passed = options.call_args.kwargs
     assert (passed["subscribe"], passed["startingOffsets"]) == ("air", "earliest")
+    assert int(passed["maxOffsetsPerTrigger"]) > 0
     assert passed["kafka.sasl.jaas.config"].endswith('username="user" password="made\\"up";')
     assert "made" not in repr(topic)
 
@@ -191,11 +268,3 @@ def test_overlapping_publishers_lose_no_messages(spark, tmp_path):
     with ThreadPoolExecutor(4) as pool:
         list(pool.map(topic.publish, [messages(spark, ["{}"] * 50, first_offset=50 * n) for n in range(4)]))
     assert_same_rows(topic.read().select("offset_no"), spark.range(200))
-
-
-def test_a_topic_in_one_large_file_is_parsed_by_several_tasks(spark, data_root):
-    tiny, large = (retained_topic(spark, str(data_root / scale)) for scale in ("sf0.001", "sf0.1"))
-    per_task = [count for _, count in large.read().groupBy(F.spark_partition_id()).count().collect()]
-    assert tiny.tasks is None
-    assert len(per_task) >= min(2, spark.sparkContext.defaultParallelism)
-    assert sum(per_task) == spark.read.parquet(large.path).count()

@@ -1,5 +1,6 @@
 """Streams across several batches, restarts and crashes."""
 
+import os
 import time
 
 import pytest
@@ -7,9 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from hazeline import sql_fragments as sql
 from hazeline.operators.messages import decode_messages
+from hazeline.plans.maintenance import compact_in_place
 from hazeline.schemas import CALLS
-from hazeline.session import LARGE_STATE_SETTINGS
+from hazeline.session import LARGE_STATE_SETTINGS, stream_session
 from hazeline.sources.appended import CatalogTable, FolderTable
+from hazeline.sources.replaced import ReplacedTable
 from hazeline.sources.report_stores import FolderStore
 from hazeline.sources.tables import append_parquet, read_table, stream_parquet
 from hazeline.sources.topics import FolderTopic
@@ -47,6 +50,10 @@ def forget_last_commit(tmp_path):
             (commits / name).unlink(missing_ok=True)
 
 
+def state_rows(query) -> int:
+    return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+
+
 def jobs(spark, data_dir, topic, target):
     """Per job: how to start it given checkpoint and trigger, how to read its result, and what that must be."""
     table, store = FolderTable(spark, target), FolderStore(spark, target)
@@ -61,7 +68,7 @@ def jobs(spark, data_dir, topic, target):
     return {
         "ingest": (lambda *how: [ingest.start_ingest(topic, table, *how)], table.read, ingest.INGEST_STREAM_SQL),
         "quarantine": (
-            lambda *how: ingest.start_ingest_with_quarantine(topic, table, quarantine, *how),
+            lambda *how: [ingest.start_ingest_with_quarantine(topic, table, quarantine, *how)],
             lambda: decode_messages(quarantine.read()),
             ingest.INGEST_QUARANTINE_SQL,
         ),
@@ -139,6 +146,62 @@ def test_ingest_keeps_history_and_readers_keep_their_state(spark, topic, target,
         ingest.start_ingest(topic, table, f"{checkpoint}-new", CATCH_UP)
 
 
+def test_a_file_with_an_old_date_is_ingested(spark, tmp_path, topic, target, checkpoint):
+    table = FolderTable(spark, target)
+    for name, age_days in (("fresh", 0), ("restored", 8)):
+        topic.publish(messages(spark, [envelope()]), name)
+        for file in tmp_path.glob(f"topic/*{name}/part-*"):
+            os.utime(file, (time.time() - age_days * 86400,) * 2)
+        wait_for(ingest.start_ingest(topic, table, checkpoint, CATCH_UP))
+    assert table.read().count() == 2
+
+
+@pytest.mark.parametrize("kind", ["folder", "catalog"])
+def test_ingest_compact_and_ingest_again_count_each_row_once(spark, tmp_path, target, checkpoint, kind):
+    topic = FolderTopic(spark, str(tmp_path / "topic"), {"maxFilesPerTrigger": "1"})
+    table = FolderTable(spark, target) if kind == "folder" else CatalogTable(spark, "compacted_ingest")
+
+    def deliver(*values):
+        for pm10 in values:
+            arrivals = [{"msg_value": envelope(pm10=pm10), "msg_ts": at(86400 * day)} for day in (0, 1)]
+            topic.publish(messages(spark, arrivals).coalesce(1))
+        wait_for(ingest.start_ingest(topic, table, checkpoint, CATCH_UP))
+
+    deliver(1.0, 2.0, 3.0)
+    assert len(table.read().inputFiles()) == 6
+    assert [compact_in_place(table) for _ in range(2)] == [["day=2024-02-05", "day=2024-02-06"], []]
+    assert len(table.read().inputFiles()) == 2
+    forget_last_commit(tmp_path)
+    deliver(4.0)
+    plain = spark.read.parquet(target) if kind == "folder" else spark.table("compacted_ingest")
+    assert_same_rows(plain.select("pm10"), [(1.0,), (2.0,), (3.0,), (4.0,)] * 2)
+
+
+def test_compaction_gives_way_to_a_stream_that_appends_meanwhile(spark, target, monkeypatch):
+    table, stage = FolderTable(spark, target), ReplacedTable.stage
+    for batch in (0, 1):
+        table.append(observations(spark, [{}]), "stream", batch)
+
+    def stage_during_an_append(self, rows):
+        table.append(observations(spark, [{}]), "stream", 2)
+        return stage(self, rows)
+
+    monkeypatch.setattr(ReplacedTable, "stage", stage_during_an_append)
+    with pytest.raises(RuntimeError, match="appended to"):
+        compact_in_place(table)
+    assert table.read().count() == 3
+
+
+def test_one_message_rewrites_less_than_a_hundredth_of_the_grid(spark, data_root, topic, target, checkpoint):
+    grid = live_reports.LiveGrid(spark, target)
+    grid.start_from(read_table(spark, str(data_root / "sf0.01"), "observations"))
+    before = set(grid.read().inputFiles())
+    topic.publish(messages(spark, [envelope()]))
+    wait_for(grid.start_updates(topic, checkpoint, CATCH_UP))
+    rewritten = spark.read.parquet(*set(grid.read().inputFiles()) - before)
+    assert 0 < rewritten.count() < grid.read().count() / 100
+
+
 def test_ingest_picks_up_messages_while_it_runs(spark, topic, checkpoint):
     table = CatalogTable(spark, "running_ingest")
     query = ingest.start_ingest(topic, table, checkpoint)
@@ -176,7 +239,8 @@ def test_copies_are_recognised_across_restarts(spark, configure, topic, target,
     table = FolderTable(spark, target)
     for arrivals in ([twins] * 40 + [keyless, None], [much_later, keyless, other_key, envelope(pm10=2.5), None]):
         topic.publish(messages(spark, arrivals))
-        wait_for(ingest.start_deduplicated_ingest(topic, table, checkpoint, CATCH_UP, memory))
+        wait_for(query := ingest.start_deduplicated_ingest(topic, table, checkpoint, CATCH_UP, memory))
+    assert state_rows(query) == 5
     expected = [("PL", 1.0), ("PL", 1.0), (None, 2.0), ("", 2.0), ("PL", 2.5)]
     assert_same_rows(table.read().select("country", "pm10"), expected)
 
@@ -214,10 +278,11 @@ def test_calls_wait_for_their_partner_across_restarts(spark, pair_up, target, me
         assert_same_rows(stored.select("point_no", "msg_key"), [(point, str(point)) for point in paired])
 
 
-def test_a_short_memory_keeps_the_state_small(pair_up):
-    def state_rows(query):
-        return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+def test_pairing_keeps_one_state_row_per_point(pair_up):
+    assert state_rows(pair_up([*range(100)] * 3, range(50, 120), None)) == 120
+
 
+def test_a_short_memory_keeps_the_state_small(pair_up):
     crowded = state_rows(pair_up(range(100), range(100), "100 milliseconds"))
     assert state_rows(pair_up([100], [100], "100 milliseconds")) == crowded / 100
 
@@ -240,11 +305,17 @@ def test_a_window_pulled_back_to_the_limit_disappears(spark, topic, target, chec
         assert windows.read_exceedances(spark, target).count() == windows_above
 
 
-def test_an_untuned_local_session_gets_a_state_partition_per_core(spark, topic, target, checkpoint, tmp_path):
+@pytest.mark.parametrize("partitions", [None, 3])
+def test_a_stream_session_has_its_own_state_settings(spark, configure, topic, target, checkpoint, tmp_path, partitions):
     spark.conf.unset("spark.sql.shuffle.partitions")
+    configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
     topic.publish(messages(spark, [envelope()]))
-    wait_for(windows.start_hourly_means(topic, target, checkpoint, CATCH_UP))
-    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    session = stream_session(spark, partitions, large_state=True)
+    wait_for(windows.start_hourly_means(FolderTopic(session, topic.path), target, checkpoint, CATCH_UP))
+
+    on_disk = list(tmp_path.glob("checkpoint/state/0/*/1.changelog"))
+    assert len(on_disk) == (partitions or spark.sparkContext.defaultParallelism)
+    assert session.conf.get("spark.sql.session.timeZone") == "Asia/Kathmandu"
     assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
 
 
