@@ -22,6 +22,22 @@ from hazeline.workspace import checkpoint
 RANKED_POLLUTANTS = ("pm10", "no2", "o3")
 
 
+def _look_up_each(rows: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Replace every value by its rank, from ranks that are few enough to broadcast. No row is shuffled."""
+    for name in rows.columns:
+        lookup = ranks.where(f"name = '{name}'").selectExpr(f"value AS {name}", "rank")
+        rows = join_lookup(rows, lookup, [name], small=True).drop(name).withColumnRenamed("rank", name)
+    return rows
+
+
+def _look_up_together(rows: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The same for any number of ranks: the values are shuffled once to their ranks and once back to their rows."""
+    numbered = checkpoint(rows.withColumn("row_no", F.monotonically_increasing_id()))
+    values = numbered.unpivot("row_no", rows.columns, "name", "value")
+    ranked = join_lookup(values, ranks, ["name", "value"], small=False).groupBy("row_no")
+    return ranked.agg(*(F.expr(f"max(IF(name = '{name}', rank, NULL)) AS {name}") for name in rows.columns))
+
+
 def spearman_table(
     rows: DataFrame, factors: Sequence[str] = WEATHER_FACTORS, pollutants: Sequence[str] = RANKED_POLLUTANTS
 ) -> DataFrame:
@@ -33,13 +49,7 @@ def spearman_table(
     columns = [*factors, *pollutants]
     complete = having(rows, *columns).selectExpr(*(f"double({name}) AS {name}" for name in columns))
     ranks = checkpoint(average_ranks(complete.unpivot([], columns, "name", "value"), ["name"], "value"))
-    # If all ranks together are too many to broadcast, each column's are measured on their own.
-    small = fits_broadcast(ranks) or None
-    ranked = complete
-    for name in columns:
-        lookup = ranks.where(f"name = '{name}'").selectExpr(f"value AS {name}", f"rank AS {name}_rank")
-        ranked = join_lookup(ranked, lookup, [name], small=small, keys_like=complete)
-    ranked = ranked.selectExpr(*(f"{name}_rank AS {name}" for name in columns))
+    ranked = _look_up_each(complete, ranks) if fits_broadcast(ranks) else _look_up_together(complete, ranks)
     moments = co_moments(ranked, list(product(factors, pollutants)), nulls="listwise", from_zero=True)
     return moments.selectExpr(*PAIR_LABELS, "n AS row_count", "pearson AS spearman")
 

@@ -77,6 +77,9 @@ def calendar_rollup(rows: DataFrame) -> DataFrame:
         *(F.sum(name).alias(name) for name in sums),
         *(F.expr(f"count_if(new_levels > {height}) AS new_in_{level}") for height, level in enumerate(LEVELS)),
     )
+    # A day without rows, so that even an empty table has its total.
+    no_rows = rows.sparkSession.sql(f"SELECT 0L AS n, 0L AS new_in_{LEVELS[-1]}")
+    days = days.unionByName(no_rows, allowMissingColumns=True)
     height = "bit_count(grouping_id())"
     levels = days.rollup("country", "month", "day").agg(
         F.expr(f"array{LEVELS}[{height}] AS level"),
@@ -86,7 +89,7 @@ def calendar_rollup(rows: DataFrame) -> DataFrame:
         F.max("peak").alias("max_pm10"),
         F.expr("try_divide(sum(no2_sum), sum(no2_count)) AS mean_no2"),
     )
-    return levels.select("level", *levels.drop("level").columns)
+    return levels.where(f"row_count > 0 OR level = '{LEVELS[-1]}'").select("level", *levels.drop("level").columns)
 
 
 def by_local_hour(rows: DataFrame) -> DataFrame:

@@ -83,9 +83,14 @@ def delay_profile(observations: DataFrame, late_after: int = HOUR) -> DataFrame:
 
 
 def revision_profile(observations: DataFrame, measure: str = "pm10") -> DataFrame:
-    """Per reading day, how many readings were sent again with another value, how different and how much later."""
+    """Per reading day, how many readings were sent again with another value, how different and how much later.
+
+    A value dates from its first delivery, so delivering it again is no later revision.
+    """
     readings = (
         having(observations, "lat", "lon", "pollution_dt", measure)
+        .groupBy("lat", "lon", "pollution_dt", measure)
+        .agg(F.min("ts").alias("ts"))
         .groupBy("lat", "lon", "pollution_dt")
         .agg(
             F.expr(f"nullif(max({measure}) - min({measure}), 0) AS change"),
@@ -198,7 +203,8 @@ SELECT {sql.READING_DAY} AS day, count(*) AS readings, count(*) FILTER (versions
     max(seconds) FILTER (versions > 1) AS max_seconds_apart
 FROM (SELECT lat, lon, pollution_dt, count(DISTINCT pm10) AS versions, max(pm10) - min(pm10) AS change,
         (floor(epoch(max(ts))) - floor(epoch(min(ts))))::BIGINT AS seconds
-      FROM observations WHERE {sql.filled("lat", "lon", "pollution_dt", "pm10")} GROUP BY ALL)
+      FROM (SELECT DISTINCT ON (lat, lon, pollution_dt, pm10) * FROM observations ORDER BY ts)
+      WHERE {sql.filled("lat", "lon", "pollution_dt", "pm10")} GROUP BY ALL)
 GROUP BY 1
 """
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline import sql_fragments as sql
-from hazeline.functions.clock import reading_day
-from hazeline.functions.means import mean_above, tally
+from hazeline.functions.clock import HOUR, reading_day
+from hazeline.functions.means import mean_above, merge_tallies, tally
 from hazeline.operators.grid import degree_cell
 from hazeline.operators.selection import having, without_error_marks
 from hazeline.sources.tables import analysed
@@ -21,29 +21,38 @@ INDEX_BOUNDS = {
     "o3": (50, 100, 130, 240, 380),
     "so2": (100, 200, 350, 500, 750),
 }
+# The pollutants whose bounds apply to 24-hour running means. The others' apply to hourly means.
+PARTICLES = ("pm2_5", "pm10")
 
 # The World Health Organization's 2021 guideline levels for 24-hour means, in µg/m³.
 DAILY_GUIDELINES = {"pm2_5": 15, "pm10": 45, "no2": 25, "so2": 40, "co": 4000}
 
 
 def index_levels(rows: DataFrame, bounds: Mapping[str, Sequence[float]] = INDEX_BOUNDS) -> DataFrame:
-    """Per country, the number and share of rows at each index level, by the pollutant that sets it.
+    """Per country, how many hours its whole-degree cells spent at each index level, by the pollutant that sets it.
 
-    A row's level is that of its worst pollutant; of equally bad ones, the first in `bounds` is named.
+    An hour with a reading has the level of its worst pollutant; of equally bad ones, the first in `bounds` is named.
     """
-    levels = [" + ".join(f"int({name} > {bound})" for bound in uppers) + " + 1" for name, uppers in bounds.items()]
+    hours = (
+        without_error_marks(having(rows, "lat", "lon", "pollution_dt"), *bounds)
+        .groupBy("country", *degree_cell(), F.floor(F.col("pollution_dt") / HOUR).alias("hour"))
+        .agg(*(tally(name).alias(name) for name in bounds))
+    )
+    last_day = "OVER (PARTITION BY country, lat_deg, lon_deg ORDER BY hour RANGE 23 PRECEDING)"
+    levels = (
+        F.when(F.col(f"{name}.n") > 0, sum(mean_above(name, bound).cast("int") for bound in uppers) + 1)
+        for name, uppers in bounds.items()
+    )
     names = ", ".join(f"'{name}'" for name in bounds)
     counts = (
-        without_error_marks(rows, *bounds)
-        .groupBy("country", *(F.expr(level).alias(name) for name, level in zip(bounds, levels)))
-        .count()
-        .selectExpr("country", "count", f"array({', '.join(bounds)}) AS levels")
+        hours.withColumns({name: merge_tallies(name, last_day) for name in bounds if name in PARTICLES})
+        .select("country", F.array(*levels).alias("levels"))
         .withColumn("level", F.array_max("levels"))
-        .where("level IS NOT NULL")
         .groupBy("country", "level", F.expr(f"elt(int(array_position(levels, level)), {names}) AS pollutant"))
-        .agg(F.sum("count").alias("row_count"))
+        .agg(F.count("level").alias("cell_hours"))
+        .where("cell_hours > 0")
     )
-    return counts.withColumn("share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy("country")))
+    return counts.withColumn("share", F.col("cell_hours") / F.sum("cell_hours").over(Window.partitionBy("country")))
 
 
 def guideline_breaches(rows: DataFrame, guidelines: Mapping[str, float] = DAILY_GUIDELINES) -> DataFrame:
@@ -79,12 +88,20 @@ def daily_guideline_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 _INDEX_ROWS = ", ".join(str((name, list(uppers), turn)) for turn, (name, uppers) in enumerate(INDEX_BOUNDS.items()))
 
 EUROPEAN_INDEX_LEVELS_SQL = f"""
-SELECT country, level, pollutant, count(*) AS row_count, count(*) / sum(count(*)) OVER (PARTITION BY country) AS share
-FROM (SELECT DISTINCT ON (id) country, pollutant, len([bound FOR bound IN uppers IF bound < amount])::INT + 1 AS level
-      FROM (FROM (SELECT *, row_number() OVER () AS id FROM {sql.ANALYSED})
-            UNPIVOT (amount FOR pollutant IN ({", ".join(INDEX_BOUNDS)})))
-      JOIN (VALUES {_INDEX_ROWS}) bounds(pollutant, uppers, turn) USING (pollutant)
-      WHERE amount >= 0 ORDER BY level DESC, turn)
+WITH hours AS (
+    SELECT country, floor(lat) AS y, floor(lon) AS x, floor(pollution_dt / 3600)::BIGINT AS hour, pollutant,
+        sum({sql.printed("amount")}) FILTER (amount >= 0) AS total, count(*) FILTER (amount >= 0) AS n
+    FROM (FROM {sql.ANALYSED} UNPIVOT INCLUDE NULLS (amount FOR pollutant IN ({", ".join(INDEX_BOUNDS)})))
+    WHERE {sql.filled("lat", "lon", "pollution_dt")} GROUP BY ALL),
+means AS (
+    SELECT h.country, h.y, h.x, h.hour, h.pollutant, sum(e.total) AS total, sum(e.n)::BIGINT AS n
+    FROM hours h JOIN hours e USING (country, y, x, pollutant)
+    WHERE h.hour - e.hour BETWEEN 0 AND if(pollutant IN {PARTICLES}, 23, 0) GROUP BY ALL)
+SELECT country, level, pollutant, count(*) AS cell_hours, count(*) / sum(count(*)) OVER (PARTITION BY country) AS share
+FROM (SELECT DISTINCT ON (country, y, x, hour) country, pollutant,
+        len([bound FOR bound IN uppers IF bound * n < total])::INT + 1 AS level
+      FROM means JOIN (VALUES {_INDEX_ROWS}) bounds(pollutant, uppers, turn) USING (pollutant)
+      WHERE n > 0 ORDER BY level DESC, turn)
 GROUP BY 1, 2, 3
 """
 

@@ -1,7 +1,9 @@
 """Comparing results without regard to row order."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -9,17 +11,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hazeline.schemas import TABLES
-
 
 def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return connection.sql(statement).to_arrow_table()
 
 
@@ -33,6 +31,14 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*columns))
 
 
+def final_plan(rows: DataFrame) -> str:
+    """Run a query and return the physical plan that it ended with."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def _order(row: tuple) -> list:
     """Exact values first, so that rounding noise in floats hardly ever decides the order."""
     exact = [repr(value) for value in row if not isinstance(value, float)]

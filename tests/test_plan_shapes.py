@@ -1,24 +1,20 @@
 """The physical plans that make the jobs scale."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 
 from hazeline.catalogue import ready_made_queries
+from hazeline.operators.joins import BROADCAST_SETTING
 from hazeline.operators.sequences import fill_from_latest
+from hazeline.plans.correlations import spearman_table
+from hazeline.sources.tables import analysed
+from hazeline.sources.topics import retained_topic
+from tests.comparing import final_plan
 
 QUERIES = ready_made_queries()
 
 
-def final_plan(rows) -> str:
-    rows.collect()
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue().split("== Initial Plan ==")[0]
-
-
 @pytest.fixture
 def plan_of(spark, configure, data_root):
     configure({"spark.sql.maxMetadataStringLength": 2000})
@@ -51,7 +47,20 @@ def test_messages_are_parsed_in_one_place_and_only_as_far_as_needed(plan_of):
 
 
 def test_the_sample_is_thinned_before_its_shuffle(plan_of):
-    assert re.search("WindowGroupLimit.*Partial", plan_of("balanced_map_sample"))
+    down_to_scan = re.search("WindowGroupLimit[^\n]*Partial.*?FileScan", plan_of("balanced_map_sample"), re.DOTALL)
+    assert down_to_scan and "Exchange" not in down_to_scan[0]
+
+
+def test_rank_correlations_shuffle_rows_no_more_often_for_more_columns(spark, configure, data_root):
+    configure({BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = analysed(spark, str(data_root / "sf0.001"))
+    few, many = (final_plan(spearman_table(rows, *columns)) for columns in ((["humidity"], ["pm10"]), ()))
+    assert few.count("Exchange") == many.count("Exchange")
+
+
+def test_a_topic_is_parsed_without_a_shuffle_at_any_size(spark, data_root):
+    for scale in ("sf0.001", "sf0.1"):
+        assert "Exchange" not in final_plan(retained_topic(spark, str(data_root / scale)).read().select("offset_no"))
 
 
 def test_the_as_of_join_splits_a_hot_key(spark, configure):
