@@ -4,9 +4,14 @@ Air is modelled as a mix of a few sources, each with a fixed profile of pollutan
 mix too, so the model is fitted to daily means per country and whole-degree cell, weighted by their rows.
 Each pass solves for all samples' source strengths in parallel and adds up two small matrices, from which the
 profiles are improved.
+
+With nearly as many sources as pollutants, many sets of profiles fit the samples equally well. The passes therefore
+start from the set under which the sources vary most independently, which the pollutants' covariances determine.
 """
 
-from collections.abc import Iterator, Mapping
+import warnings
+from collections.abc import Callable, Iterator, Mapping
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +21,12 @@ from pyspark.sql import functions as F
 from hazeline.functions.clock import reading_day
 from hazeline.operators.grid import degree_cell
 from hazeline.schemas import POLLUTANTS
+from hazeline.operators.moments import co_moments
 from hazeline.sources.tables import analysed
 from hazeline.workspace import checkpoint
 
-# What each kind of source can emit, with a first guess of how much relative to the pollutants' means. The fit
-# learns the amounts but adds no pollutant to a source, so that each keeps the meaning of its name.
+# What each kind of source can emit, with a rough guess of how much. The fit learns the amounts but adds no pollutant
+# to a source, so that each keeps the meaning of its name. Dust is whatever PM10 the other sources leave unexplained.
 TRACERS = {
     "traffic": {"no1": 1.0, "no2": 0.5, "co": 0.1, "pm2_5": 0.05, "pm10": 0.05},
     "aged_exhaust": {"no2": 1.0, "co": 0.3},
@@ -31,17 +37,42 @@ TRACERS = {
     "background": {"o3": 1.0, "co": 0.6},
 }
 
-_DESCENT_SWEEPS = 30
+
+def _iterate(step: Callable[[np.ndarray], np.ndarray], start: np.ndarray, tolerance: float, limit: int) -> np.ndarray:
+    """Repeat a step until it moves no entry by more than `tolerance`. Warns if that takes more than `limit` steps."""
+    current = start
+    for _ in range(limit):
+        previous, current = current, step(current)
+        if not np.abs(current - previous).max(initial=0) > tolerance:
+            return current
+    warnings.warn(f"{step.__name__} did not converge in {limit} steps", RuntimeWarning, stacklevel=2)
+    return current
 
 
 def non_negative_fit(gram: np.ndarray, cross: np.ndarray, allowed: np.ndarray | None = None) -> np.ndarray:
     """For each column b of `cross`, the x >= 0 that minimises x'Gx / 2 - b'x and is 0 where not `allowed`."""
     ceiling = np.full(len(gram), np.inf) if allowed is None else np.where(allowed, np.inf, 0)
-    solution = np.maximum(np.linalg.pinv(gram) @ cross, 0)
-    for _ in range(_DESCENT_SWEEPS):
+    scale = np.maximum(np.abs(cross).max(axis=0) / max(gram.max(), 1e-300), 1e-300)
+    targets = cross / scale
+
+    def coordinate_descent(solution: np.ndarray) -> np.ndarray:
+        solution = solution.copy()
         for k in np.flatnonzero(gram.diagonal() > 0):
-            solution[k] = np.clip(solution[k] + (cross[k] - gram[k] @ solution) / gram[k, k], 0, ceiling[k])
-    return solution
+            solution[k] = np.clip(solution[k] + (targets[k] - gram[k] @ solution) / gram[k, k], 0, ceiling[k])
+        return solution
+
+    return scale * _iterate(coordinate_descent, np.maximum(np.linalg.pinv(gram) @ targets, 0), 1e-7, 100_000)
+
+
+def independent_profiles(covariances: np.ndarray, guess: np.ndarray) -> np.ndarray:
+    """The profiles, zero where `guess` is, of uncorrelated sources that come closest to causing these covariances."""
+    spread = np.sqrt(np.maximum(covariances.diagonal(), 1e-12))
+    correlations = np.maximum(covariances / np.outer(spread, spread), np.eye(len(spread)))
+
+    def symmetric_factorisation(loadings: np.ndarray) -> np.ndarray:
+        return loadings * (1 + loadings @ correlations / np.maximum(loadings @ loadings.T @ loadings, 1e-300)) / 2
+
+    return spread * _iterate(symmetric_factorisation, guess, 1e-8, 1_000_000)
 
 
 def _matrix(batch: pa.RecordBatch) -> np.ndarray:
@@ -65,16 +96,18 @@ def _add_up_products(samples: DataFrame, profiles: np.ndarray) -> tuple[np.ndarr
     return total[:, : len(profiles)], total[:, len(profiles) :]
 
 
-def learn_profiles(samples: DataFrame, start: np.ndarray, max_passes: int = 30, tolerance: float = 0.01) -> np.ndarray:
-    """Improve unit-length profiles, sources by pollutants, until no entry moves by more than `tolerance`."""
-    profiles = start / np.linalg.norm(start, axis=1, keepdims=True)
-    for _ in range(max_passes):
-        improved = non_negative_fit(*_add_up_products(samples, profiles), allowed=start > 0)
+def learn_profiles(samples: DataFrame, guess: np.ndarray, tolerance: float = 0.01, max_passes: int = 200) -> np.ndarray:
+    """Unit-length profiles, sources by pollutants, improved until no entry moves by more than `tolerance`."""
+    moments = co_moments(samples, list(product(POLLUTANTS, repeat=2)), nulls="listwise")
+    covariances = [value for _, value in sorted(moments.selectExpr("pair_no", "sxy / n").collect())]
+    start = independent_profiles(np.reshape(covariances, (len(POLLUTANTS), -1)), guess)
+
+    def alternating_pass(profiles: np.ndarray) -> np.ndarray:
+        improved = non_negative_fit(*_add_up_products(samples, profiles), allowed=guess > 0)
         lengths = np.linalg.norm(improved, axis=1, keepdims=True)
-        previous, profiles = profiles, np.divide(improved, lengths, out=profiles.copy(), where=lengths > 1e-9)
-        if np.abs(profiles - previous).max() <= tolerance:
-            break
-    return profiles
+        return np.divide(improved, lengths, out=profiles.copy(), where=lengths > 1e-9)
+
+    return _iterate(alternating_pass, start / np.linalg.norm(start, axis=1, keepdims=True), tolerance, max_passes)
 
 
 def apportion(rows: DataFrame, tracers: Mapping[str, Mapping[str, float]] = TRACERS) -> DataFrame:

@@ -1,13 +1,13 @@
 """Tomorrow's mean PM10 per country.
 
 Pollution builds up and clears over days, so a day lies between yesterday and the country's usual level. One
-regression for all countries learns where, on a logarithmic scale that keeps spikes from dominating.
+regression for all countries learns where, on a logarithmic scale that keeps spikes from dominating. It is a ridge
+regression around a fixed blend, so it needs no least amount of history: the less there is, the closer it stays to that.
 """
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,15 +18,19 @@ from hazeline.workspace import checkpoint
 
 HOLDOUT_FROM = date(2024, 3, 4)
 
-_PREDICTORS = (
-    "usual",
-    "last_week - usual",
-    "yesterday.level - usual",
-    "yesterday.late_level - yesterday.level",
-    "yesterday.trust",
-    "yesterday.trust * (yesterday.level - usual)",
-    "coalesce(yesterday.wind - usual_wind, 0)",
-)
+# Each predictor with its coefficient before any training: halfway between yesterday and the usual level.
+_PREDICTORS = {
+    "1": 0.0,
+    "usual": 1.0,
+    "last_week - usual": 0.0,
+    "yesterday.level - usual": 0.5,
+    "yesterday.late_level - yesterday.level": 0.0,
+    "yesterday.trust": 0.0,
+    "yesterday.trust * (yesterday.level - usual)": 0.0,
+    "coalesce(yesterday.wind - usual_wind, 0)": 0.0,
+}
+# The ridge penalty: about the variance of a day's error over that of a coefficient.
+_PENALTY = 2.0
 
 
 def day_features(rows: DataFrame) -> DataFrame:
@@ -64,26 +68,27 @@ def day_features(rows: DataFrame) -> DataFrame:
             "day",
             "actual_pm10",
             F.col("yesterday.actual_pm10").alias("previous_pm10"),
-            array_to_vector(F.expr(f"array({', '.join(_PREDICTORS)})")).alias("features"),
+            F.expr(f"array({', '.join(_PREDICTORS)}) AS features"),
         )
     )
 
 
-def backtest(rows: DataFrame, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
-    """Fit on the days before `holdout_from` and forecast each later day from the days before it.
+def fit_coefficients(days: DataFrame) -> np.ndarray:
+    """The ridge solution, from the sums of products of the features with each other and with the day's level."""
+    size, prior = len(_PREDICTORS), np.array(list(_PREDICTORS.values()))
+    values = days.selectExpr("array_append(features, log1p(greatest(actual_pm10, 0))) AS v")
+    sums = values.selectExpr(*(f"coalesce(sum(v[{i}] * v[{j}]), 0)" for i in range(size) for j in range(size + 1)))
+    products = np.array(sums.first()).reshape(size, size + 1)
+    return np.linalg.solve(products[:, :size] + _PENALTY * np.eye(size), products[:, size] + _PENALTY * prior)
+
 
-    With too few days to fit on, the forecast is yesterday's mean.
-    """
+def backtest(rows: DataFrame, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
+    """Fit on the days before `holdout_from` and forecast each later day from the days before it."""
     days = checkpoint(day_features(rows))
-    training = days.where(F.col("day") < holdout_from).withColumn("label", F.expr("log1p(greatest(actual_pm10, 0))"))
-    later = days.where(F.col("day") >= holdout_from)
-    forecast = "previous_pm10"
-    if training.count() > 2 * len(_PREDICTORS):
-        # Left unstandardised, a predictor that hardly varied in training cannot get a huge coefficient.
-        regression = LinearRegression(regParam=1e-3, standardization=False, solver="normal")
-        later = regression.fit(training).transform(later)
-        forecast = "expm1(least(prediction, 700))"
-    return later.selectExpr(*days.drop("features").columns, f"greatest({forecast}, 0) AS forecast_pm10")
+    coefficients = fit_coefficients(days.where(F.col("day") < holdout_from))
+    level = " + ".join(f"features[{index}] * double('{value}')" for index, value in enumerate(coefficients))
+    forecast = f"greatest(expm1(least({level}, 700)), 0) AS forecast_pm10"
+    return days.where(F.col("day") >= holdout_from).selectExpr(*days.drop("features").columns, forecast)
 
 
 def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

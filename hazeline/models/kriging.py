@@ -1,7 +1,9 @@
-"""A continuous daily PM10 map with its uncertainty, by ordinary kriging of the logarithm.
+"""A continuous daily PM10 map with its uncertainty, by kriging the logarithm around each day's mean.
 
 Readings are first averaged per day and grid cell. That bounds all that follows: the variogram compares each
-cell with a fixed set of others, and each tile of the map is predicted from at most a few hundred cells.
+cell with a fixed set of others, and each tile of the map is predicted from at most a few hundred cells. Tiles overlap
+by half and fade into each other, so the map has no seams. Far from all readings it is the day's mean, with the
+widest interval.
 """
 
 import math
@@ -18,10 +20,11 @@ from hazeline.operators.selection import having
 from hazeline.sources.tables import analysed
 from hazeline.workspace import checkpoint
 
-# All in cells: the offsets that the variogram compares, a tile's side, and the margin it is predicted from.
+# All in cells: the offsets that the variogram compares, the step between tiles, which is half their side, and the
+# margin around a tile that it is predicted from.
 LAGS = (1, 2, 3, 5, 8, 12)
-TILE = 12
-MARGIN = 5
+TILE_STEP = 8
+MARGIN = 3
 # Half the width of a 95% interval, in standard deviations.
 Z_95 = 1.959964
 
@@ -40,10 +43,6 @@ class Covariance:
         return self.sill * np.exp(-km / self.range_km)
 
 
-# Assumed where there are too few pairs of cells to fit a model.
-TYPICAL_COVARIANCE = Covariance(nugget=0.05, sill=0.3, range_km=500)
-
-
 def daily_cells(rows: DataFrame, spacing: float) -> DataFrame:
     """Per day and cell (y, x) of `spacing` degrees, the readings' mean position and `level`, log(1 + PM10)."""
     return (
@@ -74,11 +73,17 @@ def empirical_variogram(cells: DataFrame, bin_km: float) -> DataFrame:
     )
 
 
-def fit_covariance(variogram: DataFrame) -> Covariance:
+def overall_variance(cells: DataFrame) -> DataFrame:
+    """The variance of all levels, as the variogram bin of places too far apart to be related; none for a lone cell."""
+    far = cells.selectExpr(f"{math.pi * EARTH_RADIUS_KM}D AS km", "variance(level) AS gamma", "count(*) AS pairs")
+    return far.where("pairs > 1")
+
+
+def fit_covariance(variogram: DataFrame) -> Covariance | None:
     """The model closest to a variogram, by least squares weighted towards well-filled, short-distance bins."""
     bins = variogram.select("km", "gamma", "pairs").collect()
-    if len(bins) < 3:
-        return TYPICAL_COVARIANCE
+    if not bins:
+        return None
     km, gamma, pairs = np.array(sorted(bins), dtype=float).T
     weight = np.sqrt(pairs / np.maximum(km, 1))
 
@@ -95,55 +100,67 @@ def _unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
     return np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
 
 
-def ordinary_kriging(
-    model: Covariance, known: np.ndarray, levels: np.ndarray, wanted: np.ndarray
+def simple_kriging(
+    model: Covariance, known: np.ndarray, anomalies: np.ndarray, wanted: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The estimate and standard error at the unit vectors `wanted`, given `levels` at `known`."""
-    count = len(known)
-    system = np.ones((count + 1, count + 1))
-    system[:count, :count] = model.between(known, known) + model.nugget * np.eye(count)
-    system[count, count] = 0
-    targets = np.vstack([model.between(known, wanted), np.ones(len(wanted))])
-    weights = np.linalg.solve(system, targets)
-    variance = model.sill + model.nugget - (weights * targets).sum(axis=0)
-    return levels @ weights[:count], np.sqrt(np.maximum(variance, 0))
-
-
-def predict_surface(cells: DataFrame, model: Covariance, spacing: float, box: Box) -> DataFrame:
-    """Per day, the median and 95% interval at each cell centre in `box` whose tile has readings in reach."""
-
-    def predict_tile(key: tuple, near: pa.Table) -> pa.Table:
-        day, tile_y, tile_x = key
-        lines = [(tile.as_py() * TILE + np.arange(TILE) + 0.5) * spacing for tile in (tile_y, tile_x)]
-        lat, lon = (axis.ravel() for axis in np.meshgrid(*lines))
+    """The estimate and its variance at the unit vectors `wanted`, given departures from the mean at `known`."""
+    targets = model.between(known, wanted)
+    weights = np.linalg.solve(model.between(known, known) + model.nugget * np.eye(len(known)), targets)
+    return anomalies @ weights, np.maximum(model.sill + model.nugget - (weights * targets).sum(axis=0), 0)
+
+
+def _predict_tile(key: tuple, rows: pa.Table, model: Covariance | None, spacing: float) -> pa.Table:
+    """A tile's cells, with weights that fall from its centre to its edge and add up to 1 with its neighbours'."""
+    day, tile_y, tile_x = key
+    steps = np.arange(-TILE_STEP, TILE_STEP)
+    y, x = (axis.ravel() for axis in np.meshgrid(*(tile.as_py() * TILE_STEP + steps for tile in (tile_y, tile_x))))
+    fade = 1 - np.abs(steps + 0.5) / TILE_STEP
+    (summary,) = rows.filter(rows["level"].is_null()).to_pylist()
+    level, error = np.full(len(y), summary["day_level"]), pa.nulls(len(y), pa.float64())
+    if model:
+        near = rows.filter(rows["level"].is_valid())
         known = _unit_vectors(near["lat"].to_numpy(), near["lon"].to_numpy())
-        level, error = ordinary_kriging(model, known, near["level"].to_numpy(), _unit_vectors(lat, lon))
-        return pa.table({"day": pa.repeat(day, len(lat)), "lat": lat, "lon": lon, "level": level, "error": error})
+        wanted = _unit_vectors((y + 0.5) * spacing, (x + 0.5) * spacing)
+        anomaly, variance = simple_kriging(model, known, near["level"].to_numpy() - summary["day_level"], wanted)
+        level, error = level + anomaly, np.sqrt(variance * (1 + 1 / summary["day_cells"]))
+    weight = np.outer(fade, fade).ravel()
+    return pa.table({"day": pa.repeat(day, len(y)), "y": y, "x": x, "weight": weight, "level": level, "error": error})
+
 
+def predict_surface(cells: DataFrame, model: Covariance | None, spacing: float, box: Box) -> DataFrame:
+    """Per day with a reading, the median and 95% interval at every cell centre in `box`. No model, no interval."""
+    days = cells.groupBy("day").agg(F.avg("level").alias("day_level"), F.count("*").alias("day_cells"))
+    reach = TILE_STEP + MARGIN
     for axis, low, high in (("y", box.south, box.north), ("x", box.west, box.east)):
-        reached = f"sequence(floor(({axis} - {MARGIN}) / {TILE}), floor(({axis} + {MARGIN}) / {TILE}))"
-        first, last = (math.floor(edge / spacing / TILE) for edge in (low, high))
+        first, last = math.floor(low / spacing / TILE_STEP), math.floor(high / spacing / TILE_STEP) + 1
+        days = days.selectExpr("*", f"explode(sequence({first}L, {last}L)) AS tile_{axis}")
+        reached = f"sequence(floor(({axis} - {reach}) / {TILE_STEP}) + 1, floor(({axis} + {reach}) / {TILE_STEP}))"
         cells = cells.selectExpr("*", f"explode({reached}) AS tile_{axis}")
         cells = cells.where(F.col(f"tile_{axis}").between(first, last))
     # The work per tile is large next to its bytes, so adaptive execution must not merge these partitions.
-    tile = ["day", "tile_y", "tile_x"]
-    tiles = cells.repartition(4 * cells.sparkSession.sparkContext.defaultParallelism, *tile).groupBy(*tile)
-    predicted = tiles.applyInArrow(predict_tile, "day date, lat double, lon double, level double, error double")
-    return predicted.where(box.contains()).selectExpr(
+    tile, tasks = ["day", "tile_y", "tile_x"], 4 * cells.sparkSession.sparkContext.defaultParallelism
+    tiles = cells.unionByName(days, allowMissingColumns=True).repartition(tasks, *tile).groupBy(*tile)
+    predicted = tiles.applyInArrow(
+        lambda key, rows: _predict_tile(key, rows, model, spacing),
+        "day date, y bigint, x bigint, weight double, level double, error double",
+    )
+    placed = predicted.selectExpr("*", f"(y + 0.5D) * {spacing}D AS lat", f"(x + 0.5D) * {spacing}D AS lon")
+    blends = (F.expr(f"sum(weight * {name}) AS {name}") for name in ("level", "error"))
+    return placed.where(box.contains()).groupBy("day", "lat", "lon").agg(*blends).selectExpr(
         "day",
         "lat",
         "lon",
         "greatest(expm1(level), 0) AS pm10",
-        f"greatest(expm1(level - {Z_95} * error), 0) AS pm10_low",
-        f"greatest(expm1(level + {Z_95} * error), 0) AS pm10_high",
+        f"IF(level < {Z_95} * error, 0, expm1(level - {Z_95} * error)) AS pm10_low",
+        f"IF(level < -{Z_95} * error, 0, expm1(level + {Z_95} * error)) AS pm10_high",
     )
 
 
 def krige(rows: DataFrame, spacing: float = 0.5, box: Box = EUROPE) -> DataFrame:
     """Fit one covariance model to all days and predict each day's map at `spacing` degrees."""
     cells = checkpoint(daily_cells(rows, spacing))
-    model = fit_covariance(empirical_variogram(cells, bin_km=math.radians(spacing) * EARTH_RADIUS_KM / 2))
-    return predict_surface(cells, model, spacing, box)
+    near = empirical_variogram(cells, bin_km=math.radians(spacing) * EARTH_RADIUS_KM / 2).drop("bin")
+    return predict_surface(cells, fit_covariance(near.union(overall_variance(cells))), spacing, box)
 
 
 def kriged_surface(spark: SparkSession, data_dir: str) -> DataFrame:

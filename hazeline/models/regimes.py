@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml.feature import MaxAbsScaler, StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,9 @@ def cluster_cells(rows: DataFrame, pollutants: Sequence[str] = PROFILE, regimes:
     )
     if cells.isEmpty():
         return cells.select("lat_cell", "lon_cell", "row_count", F.lit(0).alias("regime"))
-    profiles = StandardScaler(withMean=True, inputCol="means", outputCol="features").fit(cells).transform(cells)
+    # Divided by their greatest magnitudes first, even garbled means have a variance that a double can hold.
+    bounded = MaxAbsScaler(inputCol="means", outputCol="bounded").fit(cells).transform(cells)
+    profiles = StandardScaler(withMean=True, inputCol="bounded", outputCol="features").fit(bounded).transform(bounded)
     model = KMeans(k=regimes, seed=seed, maxIter=100, tol=0.02, predictionCol="regime").fit(profiles)
     return model.transform(profiles).select("lat_cell", "lon_cell", "row_count", "regime")
 

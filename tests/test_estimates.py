@@ -7,11 +7,20 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from hazeline.models import apportionment, classifier, forecast, kriging, principal_components, regimes, regression
+from hazeline.models import (
+    apportionment,
+    bootstrap,
+    classifier,
+    forecast,
+    kriging,
+    principal_components,
+    regimes,
+    regression,
+)
 from hazeline.plans import summaries
 from hazeline.schemas import POLLUTANTS, WEATHER_FACTORS
 from hazeline.sources.tables import analysed
-from tests.builders import T0, frame, observations
+from tests.builders import T0, at, frame, observations
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -191,9 +200,70 @@ def test_forecasts_stay_sane_on_sparse_data(spark, data_root):
     assert (days.forecast_pm10 - days.actual_pm10).abs().mean() < (days.previous_pm10 - days.actual_pm10).abs().mean()
 
 
-def test_without_history_the_forecast_is_yesterday(spark):
-    days = observations(spark, [{"pollution_dt": T0 + 86400 * n, "pm10": v} for n, v in enumerate([-1.0, 4.0, 6.0])])
-    assert sorted(rows_of(forecast.backtest(days, date(2024, 1, 1)).select("forecast_pm10"))) == [(0.0,), (4.0,)]
+@pytest.mark.parametrize("days_of_history", [0, 2])
+def test_forecasts_beat_yesterday_on_a_short_history(rows, days_of_history):
+    first_day = (forecast.HOLDOUT_FROM - date(1970, 1, 1)).days - days_of_history
+    days = local(forecast.backtest(rows.where(F.col("pollution_dt") >= first_day * 86400)))
+    error, naive_error = ((days[name] - days.actual_pm10).abs().mean() for name in ("forecast_pm10", "previous_pm10"))
+    assert len(days) > 300 and error < naive_error
+
+
+def test_without_history_the_forecast_lies_halfway_between_yesterday_and_the_usual_level(spark):
+    days = observations(spark, [{"pollution_dt": T0 + 86400 * n, "pm10": v} for n, v in enumerate([-1.0, 15.0, 6.0])])
+    assert_same_rows(forecast.backtest(days, date(2024, 1, 1)).select("forecast_pm10"), [(0.0,), (16**0.75 - 1,)])
+
+
+def test_resampled_days_give_the_intervals_and_chances_of_a_full_enumeration(spark):
+    readings = {"A": [[10, 20], [30], [50]], "B": [[40], [], [22, 24, 26]], "C": [[], [35], []]}
+    rows = [
+        {"country": code, "ts": at(86400 * day), "pm10": value}
+        for code, days in readings.items()
+        for day, values in enumerate(days)
+        for value in values
+    ]
+    names = {"A": "A", "A's twin": "A", None: "B", "C": "C"}
+    drawn = [
+        {name: sum((readings[code][day] for day in days), []) for name, code in names.items()}
+        for days in np.ndindex(3, 3, 3)
+    ]
+    means = [{name: np.mean(values) for name, values in resample.items() if values} for resample in drawn]
+
+    codes = frame(spark, "country_codes", [(code, name) for name, code in names.items()])
+    result = bootstrap.ranking_intervals(observations(spark, rows), codes, k=1).collect()
+    assert {row.country for row in result} == set(names)
+    for row in result:
+        own = [each[row.country] for each in means if row.country in each]
+        values = sum(readings[names[row.country]], [])
+        assert (row.row_count, row.pm10) == (len(values), pytest.approx(np.mean(values)))
+        assert (row.pm10_low, row.pm10_high) == pytest.approx((min(own), max(own)))
+        is_worst = [each.get(row.country) == max(each.values()) for each in means]
+        assert row.chance == pytest.approx(np.mean(is_worst), abs=0.03)
+
+
+def test_kriged_maps_are_complete_and_without_seams(rows):
+    surface = local(kriging.krige(rows.where(F.col("pollution_dt").between(T0, T0 + 4 * 86400 - 1))))
+    assert surface.notna().all(axis=None) and len(surface) == 4 * 62 * 94
+    levels = np.log1p(surface.sort_values(["day", "lat", "lon"]).pm10.to_numpy()).reshape(4, 62, 94)
+    steps_east = np.abs(np.diff(levels)).mean(axis=(0, 1))
+    by_place_in_tile = [steps_east[place :: kriging.TILE_STEP].mean() for place in range(kriging.TILE_STEP)]
+    assert max(by_place_in_tile) < 1.3 * min(by_place_in_tile)
+
+
+def test_with_few_readings_the_intervals_come_from_their_own_variance(spark):
+    levels = {40.0: 2.0, 60.0: 4.0}
+    apart = [{"lat": lat, "lon": 0.0, "pm10": np.expm1(level)} for lat, level in levels.items()]
+    far_away = kriging.krige(observations(spark, apart)).where("lat = 50.25 AND lon = 40.25").first()
+    spread = kriging.Z_95 * np.sqrt(2 * (1 + 1 / 2))
+    assert np.log1p([far_away.pm10, far_away.pm10_high]) == pytest.approx([3, 3 + spread], rel=0.05)
+    alone = kriging.krige(observations(spark, [{"pm10": 7.0}])).selectExpr("round(pm10, 9)", "pm10_low", "pm10_high")
+    assert rows_of(alone.distinct()) == [(7.0, None, None)]
+
+
+def test_a_garbled_value_gets_a_regime_of_its_own(spark):
+    usual = dict.fromkeys(regimes.PROFILE, 1.0)
+    cells = [usual | {"lat": 40.0 + n, "pm10": pm10} for n, pm10 in enumerate([1.0, 2.0, 3.0, 1e300])]
+    assigned = regimes.cluster_cells(observations(spark, cells), regimes=2)
+    assert sorted(count for _, count in assigned.groupBy("regime").count().collect()) == [1, 3]
 
 
 def test_the_covariance_fit_recovers_a_known_model(spark):
@@ -233,6 +303,37 @@ def test_apportionment_recovers_planted_sources(spark):
     assert found == pytest.approx(planted, rel=0.1)
 
 
+def other_guess(seed: int) -> dict:
+    draw = np.random.default_rng(seed)
+    tracers = apportionment.TRACERS.items()
+    return {source: {name: part * draw.uniform(0.3, 3) for name, part in emits.items()} for source, emits in tracers}
+
+
+@pytest.mark.parametrize("guess", [apportionment.TRACERS, other_guess(1)], ids=["shipped", "other"])
+def test_all_seven_planted_sources_are_recovered_from_any_guess(spark, guess):
+    profiles = np.array([[emits.get(name, 0) for name in POLLUTANTS] for emits in other_guess(0).values()])
+    strengths = np.random.default_rng(0).exponential(1, (20_000, len(profiles)))
+    air = pd.DataFrame(strengths @ profiles, columns=POLLUTANTS).assign(country="A", lat=1.0, lon=1.0)
+    result = apportionment.apportion(spark.createDataFrame(air.assign(pollution_dt=air.index * 86400)), guess)
+    planted = strengths.mean(axis=0) * profiles[:, POLLUTANTS.index("pm10")]
+    found = dict(rows_of(result.where("pollutant = 'pm10'").select("source", "share")))
+    assert found == pytest.approx(dict(zip(guess, planted / planted.sum())), abs=0.02)
+
+
+def test_apportionment_does_not_depend_on_the_guess(rows):
+    first, second = (
+        local(apportionment.apportion(rows, guess).where("country = 'XA'").orderBy("source", "pollutant")).share
+        for guess in (apportionment.TRACERS, other_guess(2))
+    )
+    assert first.tolist() == pytest.approx(second.tolist(), abs=0.005)
+
+
+def test_a_fit_that_does_not_converge_says_so(rows):
+    samples = rows.where(" AND ".join(f"{name} > 0" for name in POLLUTANTS)).withColumn("n", F.lit(1))
+    with pytest.warns(RuntimeWarning, match="alternating_pass did not converge"):
+        apportionment.learn_profiles(samples, np.ones((1, len(POLLUTANTS))), tolerance=0, max_passes=1)
+
+
 def test_apportioned_sources_add_up_to_what_was_measured(spark, data_dir, table):
     result = local(apportionment.source_apportionment(spark, data_dir))
     valid = table[(table[list(POLLUTANTS)] >= 0).all(axis=1)].groupby("country")
