@@ -63,19 +63,25 @@ class ChatTemplate:
 DEFAULT_TEMPLATE = ChatTemplate()
 
 
+def _turn_order() -> list[Column]:
+    return [F.col("turn").isNull(), F.col("turn"), F.col("role"), F.col("text")]
+
+
 def _in_parts(turns: DataFrame, part_turns: int, part_bytes: int) -> DataFrame:
-    """Add `part` and `parts`, cutting the range of turn numbers of an oversized conversation into equal stretches."""
-    keyed = turns.withColumn("conversation", F.struct("conv_id"))
-    needed = F.ceil(F.greatest(F.count("*") / part_turns, F.sum(F.octet_length("text")) / part_bytes))
+    """Add `part`. The rows of oversized conversations get theirs from a distributed sort; all others have null."""
+    keyed, size = turns.withColumn("conversation", F.struct("conv_id")), F.octet_length("text") + 1
     sizes = keyed.groupBy("conversation").agg(
-        needed.alias("parts"), F.min("turn").cast("double").alias("low"), F.max("turn").cast("double").alias("high")
-    )
-    oversized = store(sizes.where("parts > 1"), "long-conversations")
-    return join_lookup(keyed, oversized, ["conversation"], "left").selectExpr(
-        *turns.columns,
-        "coalesce(least(floor((turn - low) * parts / (high - low + 1)), parts - 1), 0) AS part",
-        "coalesce(parts, 1) AS parts",
+        ((F.count("*") > part_turns) | (F.sum(size) > part_bytes)).alias("oversized"),
+        F.least(F.ceil(part_bytes / F.max(size)), F.lit(part_turns)).alias("per_part"),
     )
+    oversized, no_part = store(sizes.where("oversized"), "long-conversations"), F.lit(None).cast("long").alias("part")
+    if oversized.isEmpty():
+        return turns.select("*", no_part)
+    marked = join_lookup(keyed, oversized, ["conversation"], "left")
+    dealt = marked.where("oversized").repartitionByRange("conv_id", *_turn_order(), F.spark_partition_id())
+    part = "monotonically_increasing_id() div per_part AS part"
+    divided = store(dealt.sortWithinPartitions("conv_id", *_turn_order()).selectExpr(*turns.columns, part), "parts")
+    return marked.where("oversized IS NULL").select(*turns.columns, no_part).union(divided)
 
 
 def _merge_roles(collected: DataFrame) -> DataFrame:
@@ -118,31 +124,31 @@ def _loss_spans(blocks: Column, template: ChatTemplate) -> Column:
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, part_turns: int = 1024, part_bytes: int = 4 << 20
 ) -> DataFrame:
-    """Turn rows of conv_id, turn, role and text into conv_id, part, parts, n_turns, text and loss_spans.
+    """Turn rows of conv_id, turn, role and text into conv_id, part, n_turns, text and loss_spans.
 
     `loss_spans` has the start, counted in code points from 0, and the length of every text of a trained role.
 
-    A conversation is one row unless it exceeds `part_turns` or `part_bytes`. It is then formatted in up to `parts`
-    stretches of turn numbers, by as many tasks, and their texts in the order of `part` are the whole conversation.
+    A conversation is one row, with a null `part`, unless it exceeds `part_turns` or `part_bytes`. It is then formatted
+    in stretches of that size at most, by many tasks, and their texts in the order of `part` are the whole conversation.
 
     A null role or text is empty, a null turn comes last, and the rows with a null conv_id are one conversation.
     Rows with equal turn numbers all stay, ordered by role and text.
     """
     rows = turns.select("conv_id", F.col("turn").cast("long"), whole_text("role"), whole_text())
-    ordered = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", "role", "text")))
+    ordered = F.sort_array(F.collect_list(F.struct(*_turn_order())))
     escaped = F.transform(
         ordered, lambda turn: F.struct(*(template.escape(turn[name]).alias(name) for name in ("role", "text")))
     )
-    collected = _in_parts(rows, part_turns, part_bytes).groupBy("conv_id", "part", "parts").agg(escaped.alias("turns"))
+    collected = _in_parts(rows, part_turns, part_bytes).groupBy("conv_id", "part").agg(escaped.alias("turns"))
 
     def rendered(block: Column) -> Column:
         texts = F.array_join(block.texts, template.between)
-        return F.concat(F.lit(template.start), block.role, F.lit(template.after_role), texts, F.lit(f"{template.end}\n"))
+        header = F.concat(F.lit(template.start), block.role, F.lit(template.after_role))
+        return F.concat(header, texts, F.lit(f"{template.end}\n"))
 
     return _merge_roles(collected).select(
         "conv_id",
         "part",
-        "parts",
         F.size("turns").alias("n_turns"),
         F.array_join(F.transform("blocks", rendered), "").alias("text"),
         _loss_spans(F.col("blocks"), template).alias("loss_spans"),
@@ -158,7 +164,8 @@ def parse_turns(text: Column, template: ChatTemplate = DEFAULT_TEMPLATE) -> Colu
         return F.transform(texts, lambda each: F.struct(role, template.unescape(each).alias("text")))
 
     blocks = F.regexp_extract_all(text, F.lit(f"(?s){re.escape(template.start)}(.*?){re.escape(template.end)}"), 1)
-    return F.flatten(F.transform(F.transform(blocks, lambda block: F.split(block, re.escape(template.after_role))), turns))
+    roles_and_texts = F.transform(blocks, lambda block: F.split(block, re.escape(template.after_role)))
+    return F.flatten(F.transform(roles_and_texts, turns))
 
 
 def text_under_loss(text: Column, loss_spans: Column, template: ChatTemplate = DEFAULT_TEMPLATE) -> Column:
