@@ -19,7 +19,7 @@ _LINE_START = r"(?md)^[^\p{L}\p{N}\n©]*"
 # A wrapped licence may happen to begin a line with "copyright notice" or "copyright holders"; those lines stay.
 _CLAIM = r"(?:copyright\b(?![\s,]*(?:notice|holder|owner|law|interest|licen[cs]e|and\b))|\(c\) *\d{4}|©)"
 COPYRIGHT_LINE = rf"{_LINE_START}{_CLAIM}.*(?:\n[^\p{{L}}\p{{N}}]*all rights reserved)?"
-LIST_NUMBER = rf"{_LINE_START}(?:\d{{1,2}}|[a-z]|[ivx]{{2,4}})[.)] "
+LIST_NUMBER = rf"{_LINE_START}(?:\d{{1,2}}|[a-z]|[ivx]{{2,4}})[.)] (?!\d)"
 NOT_WORDING = r"[^a-z\n\p{L}\p{N}]+"
 
 # Spellings that mean the same in a licence, and the one that stands for each. Spaces and hyphens are gone by then.
