@@ -18,15 +18,16 @@ from hazeline.workspace import checkpoint
 
 HOLDOUT_FROM = date(2024, 3, 4)
 
-# Each predictor with its coefficient before any training: halfway between yesterday and the usual level.
+# Each predictor with its coefficient before any training: yesterday as far as its readings can be trusted, otherwise
+# the usual level, and half of the drift towards the end of yesterday.
 _PREDICTORS = {
     "1": 0.0,
     "usual": 1.0,
     "last_week - usual": 0.0,
-    "yesterday.level - usual": 0.5,
-    "yesterday.late_level - yesterday.level": 0.0,
+    "yesterday.level - usual": 0.0,
+    "yesterday.late_level - yesterday.level": 0.5,
     "yesterday.trust": 0.0,
-    "yesterday.trust * (yesterday.level - usual)": 0.0,
+    "yesterday.trust * (yesterday.level - usual)": 1.0,
     "coalesce(yesterday.wind - usual_wind, 0)": 0.0,
 }
 # The ridge penalty: about the variance of a day's error over that of a coefficient.

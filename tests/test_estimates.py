@@ -208,9 +208,9 @@ def test_forecasts_beat_yesterday_on_a_short_history(rows, days_of_history):
     assert len(days) > 300 and error < naive_error
 
 
-def test_without_history_the_forecast_lies_halfway_between_yesterday_and_the_usual_level(spark):
+def test_without_history_the_forecast_lies_between_yesterday_and_the_usual_level(spark):
     days = observations(spark, [{"pollution_dt": T0 + 86400 * n, "pm10": v} for n, v in enumerate([-1.0, 15.0, 6.0])])
-    assert_same_rows(forecast.backtest(days, date(2024, 1, 1)).select("forecast_pm10"), [(0.0,), (16**0.75 - 1,)])
+    assert_same_rows(forecast.backtest(days, date(2024, 1, 1)).select("forecast_pm10"), [(0.0,), (16 ** (7 / 12) - 1,)])
 
 
 def test_resampled_days_give_the_intervals_and_chances_of_a_full_enumeration(spark):
