@@ -6,14 +6,7 @@ catalogue, give the scan a table of your own, such as the texts of the SPDX lice
 
 from itertools import product
 
-_MIT_DISCLAIMER = """
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
-WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
-COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
-OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
-"""
-
-MIT = f"""
+MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -21,7 +14,12 @@ persons to whom the Software is furnished to do so, subject to the following con
 
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
 Software.
-{_MIT_DISCLAIMER}"""
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
 
 _ISC_GRANT = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted
@@ -111,14 +109,18 @@ _GNU_LICENCES = {
 _CREATIVE_COMMONS = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
 _CREATIVE_COMMONS_TERMS = {"BY": "Attribution", "SA": "ShareAlike", "ND": "NoDerivatives", "NC": "NonCommercial"}
 
-# The parts of a one-line notice, around the name.
-_SUBJECTS = ["", "This work is", "This project is", "This software is", "This file is"]
-_VERBS = ["licensed under", "released under", "distributed under"]
-_ARTICLES = ["", "a", "the", "the terms of the"]
-_ENDINGS = ["", "License"]
+# The ways to say in one line that a work has the licence %s.
+NOTICES = [
+    f"{subject} {verb} under {article} %s {ending}"
+    for subject in ["", "This work is", "This project is", "This software is", "This file is"]
+    for verb in ["licensed", "released", "distributed"]
+    for article in ["", "a", "the", "the terms of the"]
+    for ending in ["", "License"]
+] + ["SPDX-License-Identifier: %s"]
 
 
-def _names() -> dict[str, list[str]]:
+def licence_names() -> dict[str, list[str]]:
+    """What a notice may call each licence."""
     names = dict.fromkeys(TEXTS, []) | _NAMES
     for short, (title, versions) in _GNU_LICENCES.items():
         for version in versions:
@@ -129,17 +131,11 @@ def _names() -> dict[str, list[str]]:
     for terms, (version, reach) in product(_CREATIVE_COMMONS, [("3.0", "Unported"), ("4.0", "International")]):
         title = f"Creative Commons {'-'.join(map(_CREATIVE_COMMONS_TERMS.get, terms.split('-')))} {version}"
         names[f"CC-{terms}-{version}"] = [title, f"{title} {reach}"]
-    return names
-
-
-def known_wordings() -> list[tuple[str, str]]:
-    """Pairs of a licence and a text that stands for it."""
-    wordings = [(RIGHTS_RESERVED, "All rights reserved.")]
-    for licence, text in TEXTS.items():
-        titles = ["", f"{licence} License", f"The {licence} License", f"The {licence} License ({licence})"]
-        wordings += [(licence, f"{title}\n{text}") for title in titles]
-    for licence, names in _names().items():
-        wordings.append((licence, f"SPDX-License-Identifier: {licence}"))
-        notices = product(_SUBJECTS, _VERBS, _ARTICLES, [licence, *names], _ENDINGS)
-        wordings += [(licence, " ".join(parts)) for parts in notices]
-    return wordings
+    return {licence: [licence, *others] for licence, others in names.items()}
+
+
+def full_texts() -> dict[str, list[str]]:
+    """Each of `TEXTS` with and without the titles that it usually bears, and the refusal of any licence."""
+    titles = ["", "{0} License", "The {0} License", "The {0} License ({0})"]
+    texts = {licence: [f"{title.format(licence)}\n{text}" for title in titles] for licence, text in TEXTS.items()}
+    return texts | {RIGHTS_RESERVED: ["All rights reserved."]}

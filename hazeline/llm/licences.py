@@ -6,12 +6,13 @@ licence. Its paragraphs and lines are looked up in the same way, to find the not
 Any other change of wording, such as an added "not", matches nothing.
 """
 
-import pyarrow as pa
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.llm.corpus import read_corpus_table, row_key, whole_text
-from hazeline.llm.licence_texts import known_wordings
+from hazeline.llm.licence_texts import NOTICES, full_texts, licence_names
 from hazeline.llm.stages import store
 from hazeline.operators.joins import join_lookup
 
@@ -62,7 +63,13 @@ def canonical_digest(lines: Column) -> Column:
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """The built-in catalogue: a `licence` and a `text` that stands for it."""
-    return spark.createDataFrame(pa.table(dict(zip(["licence", "text"], zip(*known_wordings())))))
+
+    def listed(texts: dict[str, list[str]]) -> DataFrame:
+        entries = F.explode(F.from_json(F.lit(json.dumps(texts)), "map<string, array<string>>"))
+        return spark.range(1).select(entries).select(F.col("key").alias("licence"), F.explode("value").alias("text"))
+
+    notices = listed(licence_names()).withColumn("notice", F.explode(F.lit(NOTICES)))
+    return listed(full_texts()).union(notices.select("licence", F.printf("notice", "text")))
 
 
 def licence_digests(catalogue: DataFrame) -> DataFrame:
