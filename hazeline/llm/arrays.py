@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 
 # What a row costs besides its text, so that a block of empty texts is bounded too.
 ROW_BYTES = 64
+SLICE_VALUES = 1 << 18
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -50,6 +51,11 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def slices(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of rows with about `SLICE_VALUES` values each. Working on those keeps temporary arrays small."""
+    return pairwise(run_offsets((offsets[:-1] - offsets[0]) // SLICE_VALUES))
+
+
 def from_binary(column: pa.Array | pa.ChunkedArray, dtype: np.dtype | str = "u1") -> tuple[np.ndarray, np.ndarray]:
     """View a string or binary column without nulls as a ragged array."""
     if isinstance(column, pa.ChunkedArray):

@@ -6,7 +6,7 @@ A bucket thus sees all requests for its keys, and replies in the same order, so
 block again, which looks them up by position.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hazeline.llm.arrays import from_binary, runs_of, text_blocks
 from hazeline.llm.corpus import doc_id, whole_text
-from hazeline.llm.stages import shuffle_tasks
+from hazeline.llm.stages import shuffle_tasks, tidy
 
 BLOCK_BYTES = 12 << 20
 # There is one bucket for about this much text.
@@ -69,23 +69,32 @@ class BlockedCorpus:
                 asked = ask(block)
                 yield asked.append_column("block", pa.repeat(name, len(asked)))
 
-        return self._rows.mapInArrow(ask_all, f"{schema}, block binary")
+        return self._rows.mapInArrow(tidy(ask_all), f"{schema}, block binary")
 
     def join(
-        self, replies: DataFrame, use: Callable[[pa.RecordBatch, pa.Table], pa.Table], schema: str, part: int | None = None
+        self,
+        replies: DataFrame,
+        use: Callable[[pa.RecordBatch, pa.Table], Iterable[pa.RecordBatch]],
+        schema: str,
+        part: int | None = None,
     ) -> DataFrame:
         """The rows that `use` makes of every block, or of those of one `part`, and the replies to that block."""
-        size = self._block_bytes
+        size, rows = self._block_bytes, self._rows
+        if part is not None:
+            # A filter could change how the input is divided into partitions, and with that the blocks.
+            rows = rows.withColumn("text", F.when(F.col("part") == part, F.col("text")).otherwise(""))
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for name, block in _named_blocks(batches, size):
-                yield pa.record_batch({"block": [name], "body": [_compressed(block)]})
+                if part in (None, block["part"][0].as_py()):
+                    yield pa.record_batch({"block": [name], "body": [_compressed(block)]})
 
-        def unpack(bodies: pa.Table, own_replies: pa.Table) -> pa.Table:
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+            met = pa.Table.from_batches(batches)
+            bodies, own_replies = met["body"].drop_null(), met.filter(met["body"].is_null())
             if len(bodies) != 1:
                 raise RuntimeError("The documents differed between two reads. Write them to a table first.")
-            return use(pa.ipc.open_stream(bodies["body"][0].as_buffer()).read_next_batch(), own_replies)
+            return use(pa.ipc.open_stream(bodies[0].as_buffer()).read_next_batch(), own_replies)
 
-        rows = self._rows if part is None else self._rows.where(F.col("part") == part)
-        bodies = rows.mapInArrow(pack, "block binary, body binary")
-        return bodies.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(unpack, schema)
+        both = rows.mapInArrow(tidy(pack), "block binary, body binary").unionByName(replies, allowMissingColumns=True)
+        return both.groupBy("block").applyInArrow(tidy(unpack), schema)

@@ -15,9 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers import Tokenizer, decoders
 
-from hazeline.llm.arrays import from_binary, from_varints, offsets_of, run_offsets, to_binary, to_lists, to_varints
+from hazeline.llm.arrays import (
+    from_binary,
+    from_varints,
+    offsets_of,
+    run_offsets,
+    slices,
+    to_binary,
+    to_lists,
+    to_varints,
+)
 from hazeline.llm.block_join import BLOCK_BYTES, BlockedCorpus
 from hazeline.llm.corpus import read_corpus_table
+from hazeline.llm.stages import store, tidy
 from hazeline.llm.vocabularies import vocabulary_path
 from hazeline.llm.word_encoder import ID_TYPE, WordEncoder, cut_words, ids_by_position
 from hazeline.llm.words import Words
@@ -25,6 +35,8 @@ from hazeline.llm.words import Words
 TOKENIZER = "byte_bpe_50k.json"
 # The pieces are broadcast. The largest public vocabularies are a quarter of this size.
 MOST_PIECES = 1 << 20
+# A row costs far more than a lookup in it, so ids are joined with their pieces this many to a row.
+IDS_PER_ROW = 8
 
 
 def _by_bucket(words: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -44,22 +56,25 @@ def _send_words(block: pa.RecordBatch, bits: int) -> pa.RecordBatch:
     return pa.record_batch({"bucket": buckets[cells[:-1]], "spellings": spellings, "lengths": lengths})
 
 
-def _encode_bucket(requests: pa.Table, encoder: WordEncoder, narrow: np.dtype) -> pa.Table:
+def _encode_bucket(batches: Iterator[pa.RecordBatch], definition: str, narrow: np.dtype) -> list[pa.RecordBatch]:
+    """Make one bucket of the word table, and join the requests with it."""
+    requests = pa.Table.from_batches(batches)
     lengths, cells = from_varints(requests["lengths"])
     words = to_binary(from_binary(requests["spellings"])[0], offsets_of(lengths)).dictionary_encode()
-    ids, offsets = from_binary(encoder.encode_words(words.dictionary).take(words.indices), ID_TYPE)
+    ids, offsets = from_binary(WordEncoder(definition).encode_words(words.dictionary).take(words.indices), ID_TYPE)
     reply = {"ids": to_binary(ids.astype(narrow), offsets[cells]), "lengths": to_varints(np.diff(offsets), cells)}
-    return pa.table({"block": requests["block"], "bucket": requests["bucket"], **reply})
+    return pa.table({"block": requests["block"], "bucket": requests["bucket"], **reply}).to_batches()
 
 
-def _place_ids(block: pa.RecordBatch, replies: pa.Table, bits: int, narrow: np.dtype) -> pa.Table:
+def _place_ids(block: pa.RecordBatch, replies: pa.Table, bits: int, narrow: np.dtype) -> Iterator[pa.RecordBatch]:
     words, offsets = cut_words(block["text"])
     order, _ = _by_bucket(words.dictionary, bits)
     replies = replies.sort_by("bucket")
     replied = from_binary(replies["ids"], narrow)[0].astype(ID_TYPE)
     word_ids = to_binary(replied, offsets_of(from_varints(replies["lengths"])[0])).take(np.argsort(order))
-    ids, offsets = ids_by_position(word_ids, words.indices, offsets)
-    return pa.table({"doc_id": block["doc_id"], "ids": to_lists(ids.view(np.int32), offsets)})
+    for low, high in slices(offsets):
+        ids, id_offsets = ids_by_position(word_ids, words.indices, offsets[low : high + 1])
+        yield pa.record_batch({"doc_id": block["doc_id"][low:high], "ids": to_lists(ids.view(np.int32), id_offsets)})
 
 
 def encode(docs: DataFrame, tokenizer_path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -73,7 +88,7 @@ def encode(docs: DataFrame, tokenizer_path: str, block_bytes: int = BLOCK_BYTES)
     bits = corpus.bucket_bits
     requests = corpus.requests(partial(_send_words, bits=bits), "bucket int, spellings binary, lengths binary")
     replies = requests.groupBy("bucket").applyInArrow(
-        lambda asked: _encode_bucket(asked, WordEncoder(definition), narrow),
+        tidy(partial(_encode_bucket, definition=definition, narrow=narrow)),
         "block binary, bucket int, ids binary, lengths binary",
     )
     return corpus.join(replies, partial(_place_ids, bits=bits, narrow=narrow), "doc_id bigint, ids array<int>")
@@ -89,8 +104,9 @@ def piece_table(spark: SparkSession, tokenizer_path: str) -> DataFrame:
     hidden = [byte for byte in range(256) if byte not in visible]
     byte_of = {chr(byte): byte for byte in visible} | {chr(256 + rank): byte for rank, byte in enumerate(hidden)}
     vocabulary = tokenizer.get_vocab()
-    pieces = [bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode() for token in vocabulary]
-    return spark.createDataFrame(pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": pieces}))
+    pieces = [bytes(map(byte_of.get, text)) if byte_of.keys() >= set(text) else text.encode() for text in vocabulary]
+    table = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": pieces})
+    return store(spark.createDataFrame(table).coalesce(1), "pieces")
 
 
 def _concatenate_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,17 +141,23 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     others = encoded.drop("ids", "text").columns
     numbered = [F.col(f"`{name.replace('`', '``')}`").alias(f"c{number}") for number, name in enumerate(others)]
     document = F.array(F.struct(*numbered or [F.lit(0)])).alias("document")
-    tokens = encoded.select(F.inline(F.arrays_zip(document, F.coalesce("ids", F.array()).alias("id"))))
-    pieces = tokens.join(F.broadcast(piece_table(encoded.sparkSession, tokenizer_path)), "id", "left")
-    schema = StructType([tokens.schema["document"], StructField("joined", BinaryType())])
-    joined = pieces.select("document", "piece").mapInArrow(_concatenate_pieces, schema)
+    ids = F.coalesce("ids", F.array())
+    starts = F.sequence(F.lit(1), F.greatest(F.size(ids), F.lit(1)), F.lit(IDS_PER_ROW))
+    stretches = F.transform(starts, lambda start: F.slice(ids, start, IDS_PER_ROW)).alias("ids")
+    rows = encoded.select(F.inline(F.arrays_zip(document, stretches)))
+    pieces, spelled = F.broadcast(piece_table(encoded.sparkSession, tokenizer_path)), []
+    for place in range(IDS_PER_ROW):
+        rows = rows.withColumn("id", F.get("ids", place)).join(pieces.toDF("id", f"piece{place}"), "id", "left")
+        spelled.append(F.coalesce(f"piece{place}", F.lit(b"")))
+    schema = StructType([rows.schema["document"], StructField("joined", BinaryType())])
+    joined = rows.select("document", F.concat(*spelled).alias("piece")).mapInArrow(_concatenate_pieces, schema)
     restored = [F.col(f"document.c{number}").alias(name) for number, name in enumerate(others)]
     return joined.select(*restored, F.make_valid_utf8(F.col("joined").cast("string")).alias("text"))
 
 
 def round_trip(docs: DataFrame, tokenizer_path: str, with_ids: bool = False) -> DataFrame:
     """Encode and decode. Per input row: doc_id, n_tokens, ids_sha256, decoded_sha256 and, if wanted, token_ids."""
-    digest = F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256)
+    digest = F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256)
     summary = ["doc_id", F.size("ids").cast("long").alias("n_tokens"), digest.alias("ids_sha256")]
     kept_ids = ["token_ids"] if with_ids else []
     encoded = encode(docs, tokenizer_path).withColumn("token_ids", F.col("ids")).select(*summary, *kept_ids, "ids")

@@ -93,12 +93,15 @@ def _fit_weights(events: DataFrame, model: Interpolation, order: int) -> tuple[n
         for bucket in range(1, CONTEXT_BUCKETS):
             numbers, sums = binned[:, bucket, binned[0, bucket] > 0]
             # A bucket in which no deleted token fell is like the one below it.
-            weights[bucket] = fit_weight(sums / numbers, numbers) if len(numbers) or bucket == 1 else weights[bucket - 1]
+            is_empty = len(numbers) == 0 and bucket > 1
+            weights[bucket] = weights[bucket - 1] if is_empty else fit_weight(sums / numbers, numbers)
         model = replace(model, weights=(*model.weights, weights))
     return model.weights
 
 
-def _score_block(block: pa.RecordBatch, replies: pa.Table, model: Interpolation, documents: int) -> pa.Table:
+def _score_block(
+    block: pa.RecordBatch, replies: pa.Table, model: Interpolation, documents: int
+) -> Iterator[pa.RecordBatch]:
     counts = look_up(block, replies, len(model.weights), "counts")
     words = counts.ngrams[0]
     per_token = {
@@ -107,7 +110,7 @@ def _score_block(block: pa.RecordBatch, replies: pa.Table, model: Interpolation,
         "score": np.log10(model.probabilities(_events(counts, documents))),
     }
     sums = {name: np.add.reduceat(values, counts.offsets[:-1]) for name, values in per_token.items()}
-    return pa.table({"doc_id": block["doc_id"], "n_tokens": np.diff(counts.offsets), **sums})
+    yield pa.record_batch({"doc_id": block["doc_id"], "n_tokens": np.diff(counts.offsets), **sums})
 
 
 def score_documents(
@@ -132,7 +135,7 @@ def score_documents(
     columns = [f"count{n}" for n in range(1, order + 1)] + [f"context{n}" for n in range(2, order + 1)]
     deleted_events = corpus.join(
         replies.where(F.col("part") == DELETED).select("block", "n", "bucket", "kept_counts"),
-        lambda block, own: _events(look_up(block, own, order, "kept_counts"), kept_documents),
+        lambda block, own: _events(look_up(block, own, order, "kept_counts"), kept_documents).to_batches(1 << 16),
         ", ".join(f"{name} bigint" for name in columns),
         DELETED,
     )

@@ -1,6 +1,8 @@
 """Spark steps that several operators share."""
 
-from collections.abc import Callable, Iterator, Sequence
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,20 @@ from hazeline.workspace import fresh_path
 SLICE_VALUES = 4096
 
 
+def tidy(
+    step: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Let a Python step give its memory back when it ends. Workers are reused, and each would keep its peak."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+            libc.malloc_trim(0)
+
+    return run
+
+
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Write `rows` to the shared folder and read them back, so that no lost executor makes them be computed again."""
     path = fresh_path(rows.sparkSession, purpose)
@@ -53,7 +69,7 @@ def sum_over_partitions(
         lists = to_lists(slices[used].ravel(), np.arange(len(used) + 1) * SLICE_VALUES)
         yield pa.record_batch({"slice": used, "part": lists})
 
-    parts = rows.mapInArrow(sliced, "slice bigint, part array<double>")
+    parts = rows.mapInArrow(tidy(sliced), "slice bigint, part array<double>")
     added = vector_to_array(Summarizer.sum(array_to_vector(F.col("part"))))
     sums = parts.groupBy("slice").agg(added.alias("total")).toArrow()
     size = int(np.prod(shape))

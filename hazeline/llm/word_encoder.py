@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from hazeline.llm.arrays import from_binary, offsets_of, to_binary
+from hazeline.llm.arrays import from_binary, offsets_of, slices, to_binary
 
 ID_TYPE = np.dtype("<u4")
 WORDS_PER_STRING = 100
@@ -37,18 +37,28 @@ def _is_boundary(data: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 def cut_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The texts as a ragged array of words that add up to them again, white space included."""
-    data, offsets = from_binary(texts)
-    places = np.flatnonzero(np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8) > 0)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[places[_is_boundary(data, places)]] = is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    return to_binary(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
-
-
-def ids_by_position(word_ids: pa.Array, words: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    (whole, text_offsets), words, counts = from_binary(texts), [], []
+    for low, high in slices(text_offsets):
+        offsets = text_offsets[low : high + 1]
+        data, offsets = whole[offsets[0] : offsets[-1]], offsets - offsets[0]
+        places = np.flatnonzero(np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8) > 0)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[places[_is_boundary(data, places)]] = is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words.append(to_binary(data, cuts))
+        counts.append(np.diff(np.searchsorted(cuts, offsets)))
+    return pa.concat_arrays(words).dictionary_encode(), offsets_of(np.concatenate(counts))
+
+
+def ids_by_position(word_ids: pa.Array, words: pa.Array, text_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Replace each entry in a ragged array of word numbers by that word's ids."""
-    ids, word_offsets = from_binary(word_ids.take(words), ID_TYPE)
-    return ids, word_offsets[offsets]
+    parts, counts = [], []
+    for low, high in slices(text_offsets):
+        offsets = text_offsets[low : high + 1]
+        ids, word_offsets = from_binary(word_ids.take(words[offsets[0] : offsets[-1]]), ID_TYPE)
+        parts.append(ids)
+        counts.append(np.diff(word_offsets[offsets - offsets[0]]))
+    return np.concatenate(parts), offsets_of(np.concatenate(counts))
 
 
 class WordEncoder:
@@ -63,11 +73,14 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.tokenizer.post_processor = None
         self.tokenizer.encode_special_tokens = specials_as_text
         self._memory_bytes = memory_bytes
         self._known = pa.table({"word": pa.array([], pa.binary()), "ids": pa.array([], pa.binary())})
         probe = " ".join([_PROBE, *map(str, self.tokenizer.get_added_tokens_decoder().values()), _PROBE])
-        if self.encode_texts(pa.array([probe]))[0].tolist() != self.tokenizer.encode(probe, None, False, False).ids:
+        words = [word.decode() for word in cut_words(pa.array([probe]))[0].to_pylist()]
+        whole, *parts = (each.ids for each in self.tokenizer.encode_batch([probe, *words], add_special_tokens=False))
+        if whole != [*chain.from_iterable(parts)]:
             raise ValueError("This tokenizer does not encode words independently of each other")
 
     def encode_words(self, words: pa.Array) -> pa.Array:
@@ -84,7 +97,7 @@ class WordEncoder:
         if self._known.nbytes < self._memory_bytes:
             self._known = pa.concat_tables([self._known, learnt])
         table = pa.concat_tables([known, learnt])
-        word_ids = table["ids"].take(pc.index_in(words.dictionary, table["word"]))
+        word_ids = table["ids"].take(pc.index_in(words.dictionary, table["word"])).combine_chunks()
         return ids_by_position(word_ids, words.indices, offsets)
 
     def _encode(self, words: pa.Array) -> pa.Array:
