@@ -18,11 +18,12 @@ def least_connected(edges: DataFrame) -> DataFrame:
         links = store(links.distinct(), "links")
         least = links.groupBy("node").agg(F.min("root").alias("least"))
         above = join_spread(links, least.withColumnRenamed("node", "root"), ["root"], by="node", how="left")
-        raised = store(above.selectExpr("node", "coalesce(least, root) AS root", "least IS NOT NULL AS moved"), "links")
+        raised = above.selectExpr("node", "coalesce(least, root) AS root", "least IS NOT NULL AS moved")
+        raised = store(raised.distinct(), "links")
         nodes = raised.groupBy("node").agg(
             F.min("root").alias("least"), (F.bool_or("moved") | (F.count("*") > 1)).alias("unsettled")
         )
         if nodes.where("unsettled").count() == 0:
             return links
-        others = raised.join(nodes, "node").where("root != least").select(F.col("root").alias("node"), "least")
-        links = others.union(nodes.select("node", "least")).withColumnRenamed("least", "root")
+        others = join_spread(raised, nodes, ["node"], by="root").where("root != least").select("root", "least")
+        links = nodes.select("node", "least").union(others).withColumnRenamed("least", "root")

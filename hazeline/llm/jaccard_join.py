@@ -4,9 +4,10 @@
 2. A tree is its paths in sorted order, so a node of the trie is a run of paths with a common prefix.
 3. Sets that share a node are candidates. The search starts with whole paths and shortens the prefix one label at a
    time, until the links verified so far show that the target recall is reached.
-4. Candidates are verified exactly, but never listed in pairs. Each set joins the least set of its nodes in a "home",
-   homes are cut into blocks of bounded size, and two blocks that meet in a node are compared by one matrix product.
-   Every pair of sets is in just one such tile, which returns link counts and a spanning forest.
+4. Candidates are verified exactly, but never listed in pairs. Each set joins the least set of its nodes in a "home".
+   A home is compared with itself and, as their host, with all smaller homes that it meets in a node. Both sides are
+   cut into blocks of bounded size, and two blocks are compared by one matrix product. Every pair of sets is in at
+   most one such tile, which returns link counts and a spanning forest.
 5. The classes are the connected components of those forests.
 
 Copies cost linear work. A group of m different near copies costs m squared arithmetic, as exact link counts must,
@@ -20,6 +21,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from hazeline.llm.arrays import text_blocks, to_lists
 from hazeline.llm.corpus import ROW_KEY, join_on_row_key, keep_marked, read_corpus_table, row_key, whole_text
 from hazeline.llm.graph import least_connected
 from hazeline.llm.minhash import TREE_DEPTH, ShingleSets, shared_shingles
-from hazeline.llm.stages import join_spread, shuffle_tasks, store
+from hazeline.llm.stages import join_spread, shuffle_tasks, store, tidy
 
 TEXT_BLOCK_BYTES = 2 << 20
 # A block has about this many sets at most, and fewer if they are longer than `SET_SHINGLES`.
@@ -68,7 +70,8 @@ def _sign(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.Reco
     for block in text_blocks(batches, TEXT_BLOCK_BYTES):
         sets = ShingleSets.of(block["text"], forest.shingle_words)
         paths = to_lists(sets.paths(forest.trees).ravel(), np.arange(len(block) + 1) * forest.trees)
-        yield pa.record_batch({"row_key": block["row_key"], "digest": sets.digests(), "size": sets.sizes, "paths": paths})
+        signature = {"digest": sets.digests(), "size": sets.sizes, "paths": paths}
+        yield pa.record_batch({"row_key": block["row_key"], **signature})
 
 
 def _with_neighbours(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
@@ -86,31 +89,34 @@ def _shared_branches(sets: DataFrame, depth: int) -> DataFrame:
     return store(tries.mapInArrow(partial(_with_neighbours, depth=depth), tries.schema), "forest")
 
 
-def _assign_blocks(sets: DataFrame, branches: DataFrame, depth: int) -> DataFrame:
-    """For each set that shares a node: its home, the number of `pieces` in which that is cut, and its own `piece`."""
+def _assign_homes(sets: DataFrame, branches: DataFrame, depth: int) -> DataFrame:
+    """For each set that shares a node, its `home`: a struct of the `load` of all its sets and an id."""
     leaves = branches.withColumn("prefix", _prefix(depth))
-    nodes = leaves.groupBy("tree", "prefix").agg(F.min("set_id").alias("home"), F.count("*").alias("sets"))
+    nodes = leaves.groupBy("tree", "prefix").agg(F.min("set_id").alias("id"), F.count("*").alias("sets"))
     met = join_spread(leaves, nodes.where("sets > 1"), ["tree", "prefix"], by="set_id")
-    homes = met.groupBy("set_id").agg(F.min("home").alias("home"))
+    homes = met.groupBy("set_id").agg(F.min("id").alias("id"))
     housed = store(sets.select("set_id", "row_key", "copies", "size").join(homes, "set_id"), "homes")
-    load = F.sum(F.greatest("size", F.lit(SET_SHINGLES))) / (BLOCK_SETS * SET_SHINGLES)
-    # Blocks are made smaller, down to a sixteenth, as far as it takes to give every task some tiles.
-    enough = F.lit(2 * math.isqrt(shuffle_tasks(sets)))
-    pieces = housed.groupBy("home").agg(F.ceil(F.greatest(load, F.least(16 * load, enough))).alias("pieces"))
-    cut = join_spread(housed, pieces, ["home"], by="set_id")
-    return store(cut.withColumn("piece", F.pmod("set_id", "pieces")), "blocks")
+    loads = housed.groupBy("id").agg(F.sum(F.greatest("size", F.lit(SET_SHINGLES))).alias("load"))
+    loaded = join_spread(housed, loads, ["id"], by="set_id")
+    return store(loaded.select("set_id", "row_key", "copies", F.struct("load", "id").alias("home")), "homes")
 
 
-def _meetings(branches: DataFrame, blocks: DataFrame, least_depth: int) -> DataFrame:
-    """The pairs of homes, `left` not after `right`, two of whose sets share a node, and the deepest such node."""
-    homes = blocks.select("set_id", F.struct("home", "pieces").alias("home"))
+def _plan_comparisons(branches: DataFrame, homes: DataFrame, least_depth: int) -> DataFrame:
+    """The `side` that each `home` takes in each comparison, which has a `depth`, a `host`, and is `inner` or not.
+
+    Two homes are compared at the depth of the deepest node that two of their sets share.
+    """
     depths = F.explode(F.sequence(F.lit(least_depth), F.lit(TREE_DEPTH)))
     leaves = branches.join(homes, "set_id").withColumn("depth", depths).withColumn("prefix", _prefix("depth"))
-    node = ["tree", "depth", "prefix"]
+    node, comparison = ["tree", "depth", "prefix"], ["depth", "host", "inner"]
     present = store(leaves.groupBy(*node, "home").count(), "node-homes")
-    left, right = present.withColumnRenamed("home", "left"), present.select(*node, F.col("home").alias("right"))
-    met = left.join(right, node).where("left < right OR left = right AND count > 1")
-    return store(met.groupBy("left", "right").agg(F.max("depth").alias("depth")), "meetings")
+    met = present.join(present.select(*node, F.col("home").alias("host")), node)
+    met = met.where("home < host OR home = host AND count > 1")
+    deepest = met.groupBy("home", "host").agg(F.max("depth").alias("depth"))
+    meetings = store(deepest.withColumn("inner", F.col("home") == F.col("host")), "meetings")
+    hosts = meetings.groupBy(*comparison).agg(F.sum("home.load").alias("guest_load"))
+    guests = join_spread(meetings.where(~F.col("inner")), hosts, comparison, by="home").withColumn("side", F.lit(1))
+    return store(hosts.withColumns({"home": F.col("host"), "side": F.lit(0)}).unionByName(guests), "comparisons")
 
 
 def _local_components(linked: np.ndarray) -> np.ndarray:
@@ -124,14 +130,14 @@ def _local_components(linked: np.ndarray) -> np.ndarray:
 
 
 def _verify_tile(members: pa.Table, forest: Forest) -> pa.Table:
-    members = members.sort_by("side")
-    cut = int(np.count_nonzero(members["side"].to_numpy() == 0))
+    members = members.take(pc.sort_indices(pc.struct_field(members["row_key"], "doc_id")))
+    sides = [np.flatnonzero(members[side].combine_chunks()) for side in ("is_left", "is_right")]
     texts = members["text"].combine_chunks()
-    left = ShingleSets.of(texts[:cut], forest.shingle_words)
-    right = left if members["alone"][0].as_py() else ShingleSets.of(texts[cut:], forest.shingle_words)
+    left = ShingleSets.of(texts.take(sides[0]), forest.shingle_words)
+    right = left if np.array_equal(*sides) else ShingleSets.of(texts.take(sides[1]), forest.shingle_words)
     shared = shared_shingles(left, right)
     similarity = np.zeros((len(members), len(members)))
-    similarity[:cut, len(members) - len(right.sizes) :] = shared / (np.add.outer(left.sizes, right.sizes) - shared)
+    similarity[np.ix_(*sides)] = shared / (np.add.outer(left.sizes, right.sizes) - shared)
     similarity = np.maximum(similarity, similarity.T)
     np.fill_diagonal(similarity, 0)
     linked = similarity >= forest.threshold
@@ -144,20 +150,33 @@ def _verify_tile(members: pa.Table, forest: Forest) -> pa.Table:
     return pa.table(found).filter(linked.any(axis=1))
 
 
-def _verify(meetings: DataFrame, candidates: DataFrame, forest: Forest) -> DataFrame:
+def _verify(comparisons: DataFrame, candidates: DataFrame, forest: Forest) -> DataFrame:
     """Per tile and set with links in it: their number, the weakest one's similarity, and a set it is connected to."""
-
-    def blocks_of(home: Column) -> Column:
-        pieces = F.sequence(F.lit(0).cast("long"), home["pieces"] - 1)
-        return F.explode(F.transform(pieces, lambda piece: F.struct(home["home"].alias("home"), piece.alias("piece"))))
-
-    rows = meetings.select(blocks_of(F.col("left")).alias("left"), "right").repartition("left", "right")
-    tiles = rows.select("left", blocks_of(F.col("right")).alias("right")).where("left <= right")
-    sides = tiles.select("*", F.posexplode(F.array_distinct(F.array("left", "right"))).alias("side", "block"))
-    members = sides.join(candidates, "block").withColumn("alone", F.col("left") == F.col("right"))
-    dealt = members.repartition(shuffle_tasks(members), "left", "right").groupBy("left", "right")
+    tasks = shuffle_tasks(candidates)
+
+    def blocks(load: str) -> Column:
+        # Blocks are made smaller, down to an eighth, as far as it takes to give every task a tile.
+        full = F.col(load) / (BLOCK_SETS * SET_SHINGLES)
+        return F.ceil(F.greatest(full, F.least(8 * full, F.lit(math.isqrt(2 * tasks)))))
+
+    def each_of(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+
+    is_host, inner, own, other = F.col("side") == 0, F.col("inner"), F.col("own"), F.col("other")
+    hosted, guested = blocks("host.load"), blocks("guest_load")
+    is_left, is_right = F.when(inner, own <= other).otherwise(is_host), F.when(inner, own >= other).otherwise(~is_host)
+    members = (
+        candidates.withColumn("salt", F.pmod("set_id", blocks("home.load")))
+        .join(comparisons.withColumn("salt", each_of(blocks("home.load"))), ["home", "salt"])
+        .withColumn("own", F.pmod("set_id", F.when(is_host, hosted).otherwise(guested)))
+        .withColumn("other", each_of(F.when(is_host, guested).otherwise(hosted)))
+        .withColumn("place", F.when(is_left, F.array(own, other)).otherwise(F.array(other, own)))
+        .withColumns({"tile": F.struct("host.id", inner, "place"), "is_left": is_left, "is_right": is_right})
+        .select("tile", "is_left", "is_right", "row_key", "copies", "text")
+    )
     schema = f"row_key {ROW_KEY}, anchor {ROW_KEY}, links bigint, weakest double"
-    return store(dealt.applyInArrow(lambda tile: _verify_tile(tile, forest), schema), "verified")
+    tiles = members.repartition(tasks, "tile").groupBy("tile")
+    return store(tiles.applyInArrow(lambda tile: _verify_tile(tile, forest), schema), "verified")
 
 
 def _estimated_recall(verified: DataFrame, forest: Forest, depth: int) -> float:
@@ -172,14 +191,13 @@ def _estimated_recall(verified: DataFrame, forest: Forest, depth: int) -> float:
 def _search(docs: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
     """Verify the candidates of ever shorter prefixes until the recall is reached."""
     branches = _shared_branches(sets, forest.least_depth)
-    blocks = _assign_blocks(sets, branches, forest.least_depth)
-    meetings = _meetings(branches, blocks, forest.least_depth)
-    wanted = blocks.select("row_key", "copies", F.struct("home", "piece").alias("block"))
-    texts = join_on_row_key(docs.select("doc_id", "text"), wanted, "inner").select(*wanted.columns, whole_text())
+    homes = _assign_homes(sets, branches, forest.least_depth)
+    comparisons = _plan_comparisons(branches, homes, forest.least_depth)
+    texts = join_on_row_key(docs.select("doc_id", "text"), homes, "inner").select(*homes.columns, whole_text())
     candidates = store(texts.distinct(), "candidates")
     levels = []
     for depth in range(TREE_DEPTH, forest.least_depth - 1, -1):
-        new = meetings.where(F.col("depth") == depth)
+        new = comparisons.where(F.col("depth") == depth)
         if not levels or not new.isEmpty():
             levels.append(_verify(new, candidates, forest))
         verified = reduce(DataFrame.union, levels)
@@ -189,7 +207,8 @@ def _search(docs: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
 
 def _classes(docs: DataFrame, forest: Forest) -> DataFrame:
     schema = f"row_key {ROW_KEY}, digest binary, size bigint, paths array<bigint>"
-    signed = store(docs.select(row_key(), whole_text()).mapInArrow(partial(_sign, forest=forest), schema), "signatures")
+    texts = docs.select(row_key(), whole_text())
+    signed = store(texts.mapInArrow(tidy(partial(_sign, forest=forest)), schema), "signatures")
     grouped = signed.where("size > 0").groupBy("digest", "size", "paths")
     distinct = grouped.agg(F.min("row_key").alias("row_key"), F.count("*").alias("copies"))
     sets = store(distinct.withColumn("set_id", F.xxhash64("digest")), "shingle-sets")
