@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from hazeline.llm.block_join import BLOCK_BYTES, BlockedCorpus
 from hazeline.llm.corpus import in_fold, read_corpus_table
 from hazeline.llm.ngram_counts import DELETED, KEPT, UNSEEN, TokenCounts, count_ngrams, look_up
-from hazeline.llm.stages import store, sum_over_partitions
+from hazeline.llm.stages import scratch_tables, store, sum_over_partitions
 
 CONTEXT_BUCKETS = 64
 # Deleted tokens are summarised by the ratio of the two estimates, in bins of a sixteenth of an octave.
@@ -139,8 +139,9 @@ def score_documents(
         ", ".join(f"{name} bigint" for name in columns),
         DELETED,
     )
-    events = store(deleted_events, "deleted-tokens")
-    model = Interpolation(tokens, types, _fit_weights(events, Interpolation(tokens - events.count(), types), order))
+    with scratch_tables() as scratch:
+        events = scratch(deleted_events, "deleted-tokens")
+        model = Interpolation(tokens, types, _fit_weights(events, Interpolation(tokens - events.count(), types), order))
 
     score = partial(_score_block, model=model, documents=kept_documents + deleted_documents)
     return corpus.join(replies.select("block", "n", "bucket", "counts"), score, _SCORES).selectExpr(

@@ -3,6 +3,7 @@
 import ctypes
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm.arrays import to_lists
-from hazeline.workspace import fresh_path
+from hazeline.workspace import fresh_path, temporary_path
 
 SLICE_VALUES = 4096
 
+Store = Callable[[DataFrame, str], DataFrame]
+
 
 def tidy(
     step: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
@@ -31,13 +34,27 @@ def tidy(
     return run
 
 
-def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write `rows` to the shared folder and read them back, so that no lost executor makes them be computed again."""
-    path = fresh_path(rows.sparkSession, purpose)
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write `rows` to the shared folder and read them back, so that no lost executor makes them be computed again."""
+    return _write_and_read(rows, fresh_path(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_tables() -> Iterator[Store]:
+    """A function like `store` whose tables are removed again when the block ends."""
+    with ExitStack() as made:
+
+        def scratch(rows: DataFrame, purpose: str) -> DataFrame:
+            return _write_and_read(rows, made.enter_context(temporary_path(rows.sparkSession, purpose)))
+
+        yield scratch
+
+
 def shuffle_tasks(rows: DataFrame) -> int:
     """Into how many partitions the session shuffles."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
