@@ -6,6 +6,7 @@ A bucket thus sees all requests for its keys, and replies in the same order, so
 block again, which looks them up by position.
 """
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hazeline.llm.arrays import from_binary, runs_of, text_blocks
 from hazeline.llm.corpus import doc_id, whole_text
-from hazeline.llm.stages import shuffle_tasks, tidy
+from hazeline.llm.stages import shuffle_tasks, store, tidy
 
 BLOCK_BYTES = 12 << 20
 # There is one bucket for about this much text.
@@ -44,15 +45,23 @@ def _compressed(block: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
+def _is_plain_scan(rows: DataFrame) -> bool:
+    query = rows._jdf.queryExecution()
+    moves_rows = re.search("Exchange|Limit|TakeOrdered|Coalesce", query.executedPlan().toString())
+    return query.analyzed().deterministic() and not moves_rows
+
+
 class BlockedCorpus:
     """Documents as blocks of `doc_id`, `text` and `part`, an integer that all rows of a block share.
 
-    Blocks are cut anew by every step, from sorted rows, so they are the same whenever a task is repeated. `docs` must
-    put the same rows into each partition every time it is read, as files and hash shuffles do.
+    Blocks are cut anew by every step, from sorted rows, so they are the same whenever a task is repeated. Documents
+    that do not come straight from a scan might be partitioned differently each time, and are stored first.
     """
 
     def __init__(self, docs: DataFrame, part: Column | None = None, block_bytes: int = BLOCK_BYTES) -> None:
         rows = docs.select(doc_id(), whole_text(), (F.lit(0) if part is None else part).alias("part"))
+        if not _is_plain_scan(rows):
+            rows = store(rows, "documents")
         self._rows = rows.sortWithinPartitions("part", "doc_id", "text")
         self._block_bytes = block_bytes
         sizes = rows.groupBy("part").agg(F.count("*"), F.sum(F.octet_length("text"))).collect()
@@ -93,7 +102,7 @@ class BlockedCorpus:
             met = pa.Table.from_batches(batches)
             bodies, own_replies = met["body"].drop_null(), met.filter(met["body"].is_null())
             if len(bodies) != 1:
-                raise RuntimeError("The documents differed between two reads. Write them to a table first.")
+                raise RuntimeError("The documents changed between two reads")
             return use(pa.ipc.open_stream(bodies[0].as_buffer()).read_next_batch(), own_replies)
 
         both = rows.mapInArrow(tidy(pack), "block binary, body binary").unionByName(replies, allowMissingColumns=True)

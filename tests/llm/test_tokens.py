@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from hazeline.llm import bpe, packed_tokens, token_scan
@@ -70,6 +71,12 @@ def test_odd_rows_in_many_blocks_are_encoded_and_decoded(spark, configure, rows)
     assert_same_rows(decoded, [(doc_id, ids_of(text), text or "") for doc_id, text in rows])
 
 
+def test_documents_that_come_from_a_random_shuffle_are_encoded(spark):
+    texts = [" ".join(prose(n, 20)) for n in range(200)]
+    shuffled = documents(spark, texts).repartition(5, F.rand()).orderBy("text")
+    assert_same_rows(bpe.encode(shuffled, vocabulary_path(bpe.TOKENIZER)), enumerate(map(ids_of, texts)))
+
+
 def test_any_ids_decode_as_in_the_library(spark):
     draw = np.random.default_rng(0)
     sequences = [list(range(50257)), [], [99_999, 64]] + draw.integers(90, 256, (500, 9)).tolist()
