@@ -22,6 +22,10 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
+    def uri(self, name: str) -> str:
+        """The absolute URI of an entry, for tools that do not know the session's default file system."""
+        return self._files.makeQualified(self._locate(name)).toUri().toASCIIString()
+
     def _locate(self, name: str):
         return self._hadoop_path(self.child(name))
 
