@@ -104,7 +104,8 @@ def write_packed(
     of their texts. Each shard is one task, which encodes a distinct word only once. The index is written last.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
-    if Folder(spark, folder).names():
+    target = Folder(spark, folder)
+    if target.names():
         raise FileExistsError(f"{folder} is not empty")
     bits = max(end_id, *WordEncoder(definition).tokenizer.get_vocab().values()).bit_length()
     texts = docs.select(doc_id(), whole_text())
@@ -112,7 +113,7 @@ def write_packed(
     shards = max(-(-size // shard_text_bytes), spark.sparkContext.defaultParallelism)
     order = ["doc_id", F.xxhash64("text")]
     ordered = texts.repartitionByRange(shards, *order, F.spark_partition_id()).sortWithinPartitions(*order)
-    write = partial(_write_shard, folder=f"{folder}/tokens", definition=definition, end_id=end_id, bits=bits)
+    write = partial(_write_shard, folder=target.uri("tokens"), definition=definition, end_id=end_id, bits=bits)
     placed = store(ordered.mapInArrow(write, _PLACEMENT), "token-placement")
 
     sizes = placed.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
@@ -146,7 +147,7 @@ def _adjoining(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Reco
 
 def _read_documents(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     for name, stretches in groupby(_adjoining(batches), itemgetter(0)):
-        with open_file(f"{folder}/tokens/{name}") as file:
+        with open_file(f"{folder}/{name}") as file:
             for _, rows in stretches:
                 first, offsets = rows.slice(0, 1).to_pylist()[0], offsets_of(rows["n_tokens"].to_numpy())
                 ids = read_ids(file, first["bits"], first["block_offset"], first["skip"], int(offsets[-1]))
@@ -161,9 +162,10 @@ def read_packed(index: DataFrame, folder: str, with_ids: bool = True) -> DataFra
     Only the blocks of those documents are read. The checksum is over the ids as little-endian 32-bit integers.
     """
     columns = ["doc_id bigint", "start bigint", "n_tokens bigint", "ids_crc32 bigint"] + ["ids array<int>"] * with_ids
+    shards = Folder(index.sparkSession, folder).uri("tokens")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.select(range(len(columns))) for batch in _read_documents(batches, folder))
+        return (batch.select(range(len(columns))) for batch in _read_documents(batches, shards))
 
     dealt = index.repartition(shuffle_tasks(index), F.expr(f"start div {READ_IDS}")).sortWithinPartitions("start")
     return dealt.mapInArrow(read, ", ".join(columns))
