@@ -6,6 +6,8 @@ bucket of the table, where it is encoded once. Its ids are then joined back to t
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +22,7 @@ from hazeline.llm.arrays import (
     from_varints,
     offsets_of,
     run_offsets,
+    runs_of,
     slices,
     to_binary,
     to_lists,
@@ -56,14 +59,16 @@ def _send_words(block: pa.RecordBatch, bits: int) -> pa.RecordBatch:
     return pa.record_batch({"bucket": buckets[cells[:-1]], "spellings": spellings, "lengths": lengths})
 
 
-def _encode_bucket(batches: Iterator[pa.RecordBatch], definition: str, narrow: np.dtype) -> list[pa.RecordBatch]:
-    """Make one bucket of the word table, and join the requests with it."""
-    requests = pa.Table.from_batches(batches)
-    lengths, cells = from_varints(requests["lengths"])
-    words = to_binary(from_binary(requests["spellings"])[0], offsets_of(lengths)).dictionary_encode()
-    ids, offsets = from_binary(WordEncoder(definition).encode_words(words.dictionary).take(words.indices), ID_TYPE)
-    reply = {"ids": to_binary(ids.astype(narrow), offsets[cells]), "lengths": to_varints(np.diff(offsets), cells)}
-    return pa.table({"block": requests["block"], "bucket": requests["bucket"], **reply}).to_batches()
+def _encode_buckets(batches: Iterator[pa.RecordBatch], definition: str, narrow: np.dtype) -> Iterator[pa.RecordBatch]:
+    """Make the word table one bucket at a time, and join that bucket's requests with it."""
+    encoder = WordEncoder(definition)
+    for _, pieces in groupby(runs_of(batches, "bucket"), itemgetter(0)):
+        requests = pa.concat_batches([piece for _, piece in pieces])
+        lengths, cells = from_varints(requests["lengths"])
+        words = to_binary(from_binary(requests["spellings"])[0], offsets_of(lengths)).dictionary_encode()
+        ids, offsets = from_binary(encoder.encode_words(words.dictionary).take(words.indices), ID_TYPE)
+        reply = {"ids": to_binary(ids.astype(narrow), offsets[cells]), "lengths": to_varints(np.diff(offsets), cells)}
+        yield pa.record_batch({"block": requests["block"], "bucket": requests["bucket"], **reply})
 
 
 def _place_ids(block: pa.RecordBatch, replies: pa.Table, bits: int, narrow: np.dtype) -> Iterator[pa.RecordBatch]:
@@ -87,8 +92,8 @@ def encode(docs: DataFrame, tokenizer_path: str, block_bytes: int = BLOCK_BYTES)
     corpus = BlockedCorpus(docs, block_bytes=block_bytes)
     bits = corpus.bucket_bits
     requests = corpus.requests(partial(_send_words, bits=bits), "bucket int, spellings binary, lengths binary")
-    replies = requests.groupBy("bucket").applyInArrow(
-        tidy(partial(_encode_bucket, definition=definition, narrow=narrow)),
+    replies = requests.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        tidy(partial(_encode_buckets, definition=definition, narrow=narrow)),
         "block binary, bucket int, ids binary, lengths binary",
     )
     return corpus.join(replies, partial(_place_ids, bits=bits, narrow=narrow), "doc_id bigint, ids array<int>")
