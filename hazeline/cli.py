@@ -63,11 +63,13 @@ def open_topic(spark: SparkSession, address: str, options: Iterable[tuple[str, s
     return KafkaTopic(spark, servers, name, (sasl_plain(*login) if login else {}) | dict(options))
 
 
-def open_table(spark: SparkSession, address: str) -> AppendTable:
+def open_table(spark: SparkSession, address: str, create: bool = False) -> AppendTable:
     """The observations table at a folder path, a catalog:// or a delta:// address."""
-    scheme, _, name = address.partition("://")
-    named = {"catalog": CatalogTable, "delta": DeltaTable}
-    return named[scheme](spark, name) if name and scheme in named else FolderTable(spark, address)
+    if address.startswith("catalog://"):
+        return CatalogTable(spark, address.removeprefix("catalog://"), create)
+    if address.startswith("delta://"):
+        return DeltaTable(spark, address.removeprefix("delta://"))
+    return FolderTable(spark, address)
 
 
 def open_store(
@@ -123,7 +125,7 @@ def _status(spark: SparkSession, args: Namespace) -> None:
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream a topic into an observations table."""
     session = stream_session(spark, args.state_partitions, large_state=True)
-    topic, table = open_topic(session, args.topic, args.topic_option), open_table(spark, args.table)
+    topic, table = open_topic(session, args.topic, args.topic_option), open_table(spark, args.table, create=True)
     if args.quarantine:
         quarantine = FolderTable(spark, args.quarantine, ingest.QUARANTINE)
         wait_for(ingest.start_ingest_with_quarantine(topic, table, quarantine, args.checkpoint, args.trigger))

@@ -25,6 +25,14 @@ class AppendTable(Protocol):
         """The rows stored at this moment."""
 
 
+def _move_files_in(table: Folder, source: str, subfolder: str = "") -> None:
+    for name in table.names(f"{source}/{subfolder}"):
+        if name.startswith("day="):
+            _move_files_in(table, source, f"{name}/")
+        elif name.startswith("part-"):
+            table.move(f"{source}/{subfolder}{name}", f"{subfolder}{name}")
+
+
 class FolderTable:
     """A plain Parquet table, with one folder per day if its rows have a record time.
 
@@ -50,19 +58,12 @@ class FolderTable:
         days = {"day": record_day(name) for name in _RECORD_TIMES if name in rows.columns}
         is_new = not self._folder.has(marker)
         self._folder.create_once(marker, rows.withColumns(days).write.partitionBy(*days).parquet)
-        self._move_in(marker)
+        _move_files_in(Folder(self.spark, self.path), marker)
         # A stream never goes back beyond its latest batch.
         if self._folder.made(previous):
             self._folder.remove_own(previous)
         return is_new
 
-    def _move_in(self, marker: str, subfolder: str = "") -> None:
-        for name in self._folder.names(f"{marker}/{subfolder}"):
-            if name.startswith("day="):
-                self._move_in(marker, f"{name}/")
-            elif name.startswith("part-"):
-                self._folder.move(f"{marker}/{subfolder}{name}", f"{subfolder}{name}")
-
     def streams(self) -> set[str]:
         return {name.rpartition(".")[0] for name in self._folder.names("_batches")} - {HISTORY}
 
@@ -77,16 +78,12 @@ class FolderTable:
 
 
 class CatalogTable(FolderTable):
-    """Observations as a Parquet table in the session's catalog, partitioned by `day`. It is created if need be.
-
-    Anyone can query it by name. `read` goes by the location that the catalog has for the name, because a scan by name
-    lists the files anew for every action, and reports must agree with each other while a stream appends.
-    """
+    """Observations as a Parquet table in the session's catalog, partitioned by `day`."""
 
-    def __init__(self, spark: SparkSession, name: str) -> None:
-        table = {"name": name}
-        columns = f"{OBSERVATIONS}, day date"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet PARTITIONED BY (day)", table)
+    def __init__(self, spark: SparkSession, name: str, create: bool = True) -> None:
+        table, layout = {"name": name}, f"({OBSERVATIONS}, day date) USING parquet PARTITIONED BY (day)"
+        if create:
+            spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) {layout}", table)
         details = {row[0]: row[1] for row in spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", table).collect()}
         partitions = [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
         if details["Provider"].lower() != "parquet" or partitions != ["day"]:
@@ -106,6 +103,13 @@ class CatalogTable(FolderTable):
             self._registered = folders
         self.spark.catalog.refreshTable(self.name)
 
+    def read(self) -> DataFrame:
+        """A scan by name lists the files anew for every action, so those written from now on are filtered out."""
+        self.spark.catalog.refreshTable(self.name)
+        table, written = self.spark.table(self.name), "unix_micros(_metadata.file_modification_time)"
+        newest = table.selectExpr(f"coalesce(max({written}), 0)").first()[0]
+        return table.where(f"{written} <= {newest}").drop("day")
+
 
 class DeltaTable:
     """A Delta Lake table in the session's catalog, created by its first batch. Needs the Delta package."""
