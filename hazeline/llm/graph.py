@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.llm.stages import join_spread, store
+from hazeline.llm.stages import Store, join_spread
 
 
-def least_connected(edges: DataFrame) -> DataFrame:
+def least_connected(edges: DataFrame, store: Store) -> DataFrame:
     """For every `node` but the least of each component, that least one as its `root`.
 
     `edges` has two columns of any orderable type. This alternates the large-star and small-star steps of Kiveris et
-    al. (2014), which never add edges and flatten even a long chain in a logarithmic number of passes.
+    al. (2014), which never add edges and flatten even a long chain in a logarithmic number of passes. `store` cuts
+    the lineage between them.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node != root")

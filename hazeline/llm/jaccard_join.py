@@ -1,223 +1,75 @@
-"""A Jaccard similarity self-join on word shingles, with a MinHash LSH forest (Bawa, Condie and Ganesan, 2005).
-
-1. Every text is signed with one path through each tree. Texts with equal shingle sets go on as one.
-2. A tree is its paths in sorted order, so a node of the trie is a run of paths with a common prefix.
-3. Sets that share a node are candidates. The search starts with whole paths and shortens the prefix one label at a
-   time, until the links verified so far show that the target recall is reached.
-4. Candidates are verified exactly, but never listed in pairs. Each set joins the least set of its nodes in a "home".
-   A home is compared with itself and, as their host, with all smaller homes that it meets in a node. Both sides are
-   cut into blocks of bounded size, and two blocks are compared by one matrix product. Every pair of sets is in at
-   most one such tile, which returns link counts and a spanning forest.
-5. The classes are the connected components of those forests.
-
-Copies cost linear work. A group of m different near copies costs m squared arithmetic, as exact link counts must,
-and its tiles are spread over all tasks.
+"""A Jaccard similarity self-join on word shingles, with a MinHash LSH forest.
+
+1. Every text is signed. Texts with equal shingle sets go on as one.
+2. Sets whose paths through a tree share a prefix are candidates (see `lsh_forest`).
+3. The search starts with whole paths and shortens the prefix one label at a time. The new candidates of each length
+   are verified exactly (see `tiles`), until the links found show that the target recall is reached.
+4. The classes are the connected components of the links.
+
+Copies cost linear work, and so do texts that share a passage but are otherwise unique. A group of m different near
+copies costs m squared arithmetic, as exact link counts must, and its tiles are spread over all tasks.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.llm.arrays import text_blocks, to_lists
-from hazeline.llm.corpus import ROW_KEY, join_on_row_key, keep_marked, read_corpus_table, row_key, whole_text
+from hazeline.llm.corpus import join_on_row_key, keep_marked, read_corpus_table, whole_text
 from hazeline.llm.graph import least_connected
-from hazeline.llm.minhash import TREE_DEPTH, ShingleSets, shared_shingles
-from hazeline.llm.stages import join_spread, shuffle_tasks, store, tidy
-
-TEXT_BLOCK_BYTES = 2 << 20
-# A block has about this many sets at most, and fewer if they are longer than `SET_SHINGLES`.
-BLOCK_SETS = 1024
-SET_SHINGLES = 512
-
-
-@dataclass(frozen=True)
-class Forest:
-    """What counts as a link, how many trees look for links, and the share of them that they must find."""
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    trees: int = 32
-    recall: float = 0.9999
-
-    def miss_chance(self, similarity: float | Column, depth: int) -> float | Column:
-        """The probability that two sets share a prefix of this length in no tree."""
-        return (1 - similarity**depth) ** self.trees
-
-    @property
-    def least_depth(self) -> int:
-        """The prefix length that reaches the recall even if every link is right at the threshold."""
-        for depth in range(TREE_DEPTH, 0, -1):
-            if self.miss_chance(self.threshold, depth) <= 1 - self.recall:
-                return depth
-        raise ValueError(f"{self.trees} trees cannot reach a recall of {self.recall} at {self.threshold}")
-
+from hazeline.llm.lsh_forest import Forest, weigh_homes
+from hazeline.llm.minhash import TREE_DEPTH
+from hazeline.llm.stages import Store, join_spread, scratch_tables, store
+from hazeline.llm.tiles import BLOCK_LOAD, find_loners, verify
 
 DEFAULT_FOREST = Forest()
 
 
-def _prefix(depth: int | str) -> Column:
-    return F.expr(f"shiftright(path, 8 * ({TREE_DEPTH} - {depth}))")
-
-
-def _sign(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches, TEXT_BLOCK_BYTES):
-        sets = ShingleSets.of(block["text"], forest.shingle_words)
-        paths = to_lists(sets.paths(forest.trees).ravel(), np.arange(len(block) + 1) * forest.trees)
-        signature = {"digest": sets.digests(), "size": sets.sizes, "paths": paths}
-        yield pa.record_batch({"row_key": block["row_key"], **signature})
-
-
-def _with_neighbours(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
-    """The sorted paths that share a prefix with the one before or after. At the edge of a batch, they might."""
-    for batch in batches:
-        prefixes = batch["path"].to_numpy() >> 8 * (TREE_DEPTH - depth)
-        shared = np.concatenate([[True], prefixes[1:] == prefixes[:-1], [True]])
-        yield batch.filter(shared[:-1] | shared[1:])
-
-
-def _shared_branches(sets: DataFrame, depth: int) -> DataFrame:
-    """The sorted tries without the leaves that are alone below `depth`. A crowded node may span many partitions."""
-    leaves = sets.select(F.posexplode("paths").alias("tree", "path"), "set_id")
-    tries = leaves.repartitionByRange(shuffle_tasks(sets), *leaves.columns).sortWithinPartitions("tree", "path")
-    return store(tries.mapInArrow(partial(_with_neighbours, depth=depth), tries.schema), "forest")
-
-
-def _assign_homes(sets: DataFrame, branches: DataFrame, depth: int) -> DataFrame:
-    """For each set that shares a node, its `home`: a struct of the `load` of all its sets and an id."""
-    leaves = branches.withColumn("prefix", _prefix(depth))
-    nodes = leaves.groupBy("tree", "prefix").agg(F.min("set_id").alias("id"), F.count("*").alias("sets"))
-    met = join_spread(leaves, nodes.where("sets > 1"), ["tree", "prefix"], by="set_id")
-    homes = met.groupBy("set_id").agg(F.min("id").alias("id"))
-    housed = store(sets.select("set_id", "row_key", "copies", "size").join(homes, "set_id"), "homes")
-    loads = housed.groupBy("id").agg(F.sum(F.greatest("size", F.lit(SET_SHINGLES))).alias("load"))
-    loaded = join_spread(housed, loads, ["id"], by="set_id")
-    return store(loaded.select("set_id", "row_key", "copies", F.struct("load", "id").alias("home")), "homes")
-
-
-def _plan_comparisons(branches: DataFrame, homes: DataFrame, least_depth: int) -> DataFrame:
-    """The `side` that each `home` takes in each comparison, which has a `depth`, a `host`, and is `inner` or not.
-
-    Two homes are compared at the depth of the deepest node that two of their sets share.
-    """
-    depths = F.explode(F.sequence(F.lit(least_depth), F.lit(TREE_DEPTH)))
-    leaves = branches.join(homes, "set_id").withColumn("depth", depths).withColumn("prefix", _prefix("depth"))
-    node, comparison = ["tree", "depth", "prefix"], ["depth", "host", "inner"]
-    present = store(leaves.groupBy(*node, "home").count(), "node-homes")
-    met = present.join(present.select(*node, F.col("home").alias("host")), node)
-    met = met.where("home < host OR home = host AND count > 1")
-    deepest = met.groupBy("home", "host").agg(F.max("depth").alias("depth"))
-    meetings = store(deepest.withColumn("inner", F.col("home") == F.col("host")), "meetings")
-    hosts = meetings.groupBy(*comparison).agg(F.sum("home.load").alias("guest_load"))
-    guests = join_spread(meetings.where(~F.col("inner")), hosts, comparison, by="home").withColumn("side", F.lit(1))
-    return store(hosts.withColumns({"home": F.col("host"), "side": F.lit(0)}).unionByName(guests), "comparisons")
-
-
-def _local_components(linked: np.ndarray) -> np.ndarray:
-    """For a symmetric adjacency matrix, the least row connected with each row."""
-    labels = np.arange(len(linked), dtype=np.int32)
-    while True:
-        lowest = np.minimum(labels, np.where(linked, labels, len(labels)).min(axis=1, initial=len(labels)))
-        if np.array_equal(lowest, labels):
-            return labels
-        labels = lowest[lowest]
-
-
-def _verify_tile(members: pa.Table, forest: Forest) -> pa.Table:
-    members = members.take(pc.sort_indices(pc.struct_field(members["row_key"], "doc_id")))
-    sides = [np.flatnonzero(members[side].combine_chunks()) for side in ("is_left", "is_right")]
-    texts = members["text"].combine_chunks()
-    left = ShingleSets.of(texts.take(sides[0]), forest.shingle_words)
-    right = left if np.array_equal(*sides) else ShingleSets.of(texts.take(sides[1]), forest.shingle_words)
-    shared = shared_shingles(left, right)
-    similarity = np.zeros((len(members), len(members)))
-    similarity[np.ix_(*sides)] = shared / (np.add.outer(left.sizes, right.sizes) - shared)
-    similarity = np.maximum(similarity, similarity.T)
-    np.fill_diagonal(similarity, 0)
-    linked = similarity >= forest.threshold
-    found = {
-        "row_key": members["row_key"],
-        "anchor": members["row_key"].take(_local_components(linked)),
-        "links": linked @ members["copies"].to_numpy(),
-        "weakest": similarity.min(axis=1, where=linked, initial=1),
-    }
-    return pa.table(found).filter(linked.any(axis=1))
-
-
-def _verify(comparisons: DataFrame, candidates: DataFrame, forest: Forest) -> DataFrame:
-    """Per tile and set with links in it: their number, the weakest one's similarity, and a set it is connected to."""
-    tasks = shuffle_tasks(candidates)
-
-    def blocks(load: str) -> Column:
-        # Blocks are made smaller, down to an eighth, as far as it takes to give every task a tile.
-        full = F.col(load) / (BLOCK_SETS * SET_SHINGLES)
-        return F.ceil(F.greatest(full, F.least(8 * full, F.lit(math.isqrt(2 * tasks)))))
-
-    def each_of(count: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
-
-    is_host, inner, own, other = F.col("side") == 0, F.col("inner"), F.col("own"), F.col("other")
-    hosted, guested = blocks("host.load"), blocks("guest_load")
-    is_left, is_right = F.when(inner, own <= other).otherwise(is_host), F.when(inner, own >= other).otherwise(~is_host)
-    members = (
-        candidates.withColumn("salt", F.pmod("set_id", blocks("home.load")))
-        .join(comparisons.withColumn("salt", each_of(blocks("home.load"))), ["home", "salt"])
-        .withColumn("own", F.pmod("set_id", F.when(is_host, hosted).otherwise(guested)))
-        .withColumn("other", each_of(F.when(is_host, guested).otherwise(hosted)))
-        .withColumn("place", F.when(is_left, F.array(own, other)).otherwise(F.array(other, own)))
-        .withColumns({"tile": F.struct("host.id", inner, "place"), "is_left": is_left, "is_right": is_right})
-        .select("tile", "is_left", "is_right", "row_key", "copies", "text")
-    )
-    schema = f"row_key {ROW_KEY}, anchor {ROW_KEY}, links bigint, weakest double"
-    tiles = members.repartition(tasks, "tile").groupBy("tile")
-    return store(tiles.applyInArrow(lambda tile: _verify_tile(tile, forest), schema), "verified")
-
+def _prepare(docs: DataFrame, sets: DataFrame, forest: Forest, scratch: Store) -> tuple[DataFrame, DataFrame]:
+    """The comparisons to make, and the candidate sets with their homes and texts."""
+    branches = scratch(forest.shared_branches(sets), "forest")
+    housed = sets.select("set_id", "row_key", "copies", "size").join(forest.assign_homes(branches), "set_id")
+    homes = scratch(weigh_homes(scratch(housed, "homes")), "homes")
+    comparisons = forest.plan_comparisons(branches, homes, scratch)
+    texts = join_on_row_key(docs.select("doc_id", "text"), homes, "inner").select(*homes.columns, whole_text())
+    candidates = scratch(texts.distinct(), "candidates")
 
-def _estimated_recall(verified: DataFrame, forest: Forest, depth: int) -> float:
-    """A link that was found with probability p stands for 1 / p links. Sets are judged by their weakest links.
+    # Boilerplate crowds homes with sets that resemble no other closely enough. All possible partners of such a set
+    # are in the comparisons of crowded hosts, so counting shingles there proves which sets need no comparing.
+    involved = comparisons.where(F.col("host.load") > BLOCK_LOAD).select("home")
+    if involved.isEmpty():
+        return comparisons, candidates
+    loners = find_loners(join_spread(candidates, involved.distinct(), ["home"], by="set_id"), forest)
+    is_loner = (homes["set_id"] == loners["set_id"]) & (homes["home.load"] > BLOCK_LOAD)
+    homes = scratch(weigh_homes(scratch(homes.join(loners, is_loner, "anti").drop("home"), "homes")), "homes")
+    remaining = scratch(candidates.select("row_key", "text").join(homes, "row_key"), "candidates")
+    return forest.plan_comparisons(branches, homes, scratch), remaining
 
-    One link at the threshold is always assumed, so that a search which has found little does not stop early.
-    """
-    found, expected = verified.agg(F.count("*"), F.sum(1 / (1 - forest.miss_chance(F.col("weakest"), depth)))).first()
-    return (found + 1) / ((expected or 0) + 1 / (1 - forest.miss_chance(forest.threshold, depth)))
 
-
-def _search(docs: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
+def _search(comparisons: DataFrame, candidates: DataFrame, forest: Forest, scratch: Store) -> DataFrame:
     """Verify the candidates of ever shorter prefixes until the recall is reached."""
-    branches = _shared_branches(sets, forest.least_depth)
-    homes = _assign_homes(sets, branches, forest.least_depth)
-    comparisons = _plan_comparisons(branches, homes, forest.least_depth)
-    texts = join_on_row_key(docs.select("doc_id", "text"), homes, "inner").select(*homes.columns, whole_text())
-    candidates = store(texts.distinct(), "candidates")
     levels = []
     for depth in range(TREE_DEPTH, forest.least_depth - 1, -1):
         new = comparisons.where(F.col("depth") == depth)
         if not levels or not new.isEmpty():
-            levels.append(_verify(new, candidates, forest))
+            levels.append(scratch(verify(new, candidates, forest), "verified"))
         verified = reduce(DataFrame.union, levels)
-        if depth == forest.least_depth or _estimated_recall(verified, forest, depth) >= forest.recall:
+        if depth == forest.least_depth or forest.estimated_recall(verified, depth) >= forest.recall:
             return verified
 
 
 def _classes(docs: DataFrame, forest: Forest) -> DataFrame:
-    schema = f"row_key {ROW_KEY}, digest binary, size bigint, paths array<bigint>"
-    texts = docs.select(row_key(), whole_text())
-    signed = store(texts.mapInArrow(tidy(partial(_sign, forest=forest)), schema), "signatures")
+    signed = store(forest.sign(docs), "signatures")
     grouped = signed.where("size > 0").groupBy("digest", "size", "paths")
     distinct = grouped.agg(F.min("row_key").alias("row_key"), F.count("*").alias("copies"))
-    sets = store(distinct.withColumn("set_id", F.xxhash64("digest")), "shingle-sets")
-
-    verified = _search(docs, sets, forest)
-    links = verified.groupBy("row_key").agg(F.sum("links").alias("links"))
-    roots = least_connected(verified.select("row_key", "anchor")).withColumnRenamed("node", "row_key")
-    known = sets.join(links, "row_key", "left").where("copies > 1 OR links > 0").join(roots, "row_key", "left")
-    known = known.selectExpr("digest", "coalesce(root, row_key) AS root", "coalesce(links, 0) + copies - 1 AS links")
+    with scratch_tables() as scratch:
+        sets = scratch(distinct.withColumn("set_id", F.xxhash64("digest")), "shingle-sets")
+        verified = _search(*_prepare(docs, sets, forest, scratch), forest, scratch)
+        links = verified.groupBy("row_key").agg(F.sum("links").alias("links"))
+        roots = least_connected(verified.select("row_key", "anchor"), scratch).withColumnRenamed("node", "row_key")
+        linked = sets.join(links, "row_key", "left").where("copies > 1 OR links > 0").join(roots, "row_key", "left")
+        columns = ["digest", "coalesce(root, row_key) AS root", "coalesce(links, 0) + copies - 1 AS links"]
+        known = store(linked.selectExpr(*columns), "linked-sets")
     return join_spread(signed.select("row_key", "digest"), known, ["digest"], by="row_key", how="left").selectExpr(
         "row_key",
         "row_key.doc_id",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hazeline.llm.arrays import from_varints, offsets_of, text_blocks, to_varints
 from hazeline.llm.graph import least_connected
-from hazeline.llm.stages import join_spread, sum_over_partitions
+from hazeline.llm.stages import join_spread, store, sum_over_partitions
 from hazeline.llm.words import space_separated
 from tests.builders import frame
 from tests.comparing import assert_same_rows
@@ -59,4 +59,4 @@ def test_arrays_are_summed_over_partitions(spark):
 def test_a_long_shuffled_chain_is_one_component(spark):
     chain = random.Random(0).sample(range(10, 70), 60)
     edges = frame(spark, "a int, b int", [*zip(chain, chain[1:]), (2, 1), (1, 2), (3, 3)])
-    assert_same_rows(least_connected(edges), [(2, 1)] + [(node, 10) for node in range(11, 70)])
+    assert_same_rows(least_connected(edges, store), [(2, 1)] + [(node, 10) for node in range(11, 70)])

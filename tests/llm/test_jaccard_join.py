@@ -54,18 +54,33 @@ def test_a_large_group_chains_and_odd_texts_match_brute_force(spark, configure):
 
 @pytest.mark.parametrize(("shorter", "depths"), [(103, [8]), (84, [8, 7])])
 def test_prefixes_are_shortened_only_while_links_may_be_missing(spark, monkeypatch, shorter, depths):
-    estimate, judged = jaccard_join._estimated_recall, []
+    estimate, judged = Forest.estimated_recall, []
 
-    def noted_estimate(verified, forest, depth):
+    def noted_estimate(forest, verified, depth):
         judged.append(depth)
-        return estimate(verified, forest, depth)
+        return estimate(forest, verified, depth)
 
-    monkeypatch.setattr(jaccard_join, "_estimated_recall", noted_estimate)
+    monkeypatch.setattr(Forest, "estimated_recall", noted_estimate)
     texts = [" ".join(prose(seed, size)) for seed in range(1000) for size in (104, shorter)]
     assert find_near_copies(documents(spark, texts)).where("n_links = 1").count() == 2000
     assert judged == depths
 
 
+def test_texts_that_share_only_boilerplate_are_not_compared(spark, monkeypatch):
+    verify, compared = jaccard_join.verify, []
+
+    def noted_verify(comparisons, candidates, forest):
+        compared.append(candidates.count())
+        return verify(comparisons, candidates, forest)
+
+    monkeypatch.setattr(jaccard_join, "verify", noted_verify)
+    monkeypatch.setattr(jaccard_join, "BLOCK_LOAD", 10_000)
+    texts = [" ".join(prose("boilerplate", 100) + prose(n, 30)) for n in range(300)]
+    texts += [f"{text} more" for text in texts[:5]]
+    assert_same_rows(find_near_copies(documents(spark, texts)), brute_force(texts))
+    assert compared[0] < 60
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     text, other = " ".join(prose(1, 100)), " ".join(prose(2, 100))
     docs = documents(spark, [(None, text), (4, f"{text} x"), (4, f"{text} x"), (9, f"{text} y"), (4, other), (6, None)])
