@@ -72,7 +72,7 @@ def co_moments(
         f"{products.index(tuple(sorted((x, y))))} AS _xy)"
         for number, (x, y) in enumerate(pairs)
     )
-    return _merge_patterns(sums.selectExpr("*", f"inline(array({positions}))"), by)
+    return _merge_patterns(sums.selectExpr("*", f"inline(array({positions}))"), by, several="_pattern" in keys)
 
 
 def _fixed_origin(values: Sequence[float | None]) -> Transformation:
@@ -103,25 +103,28 @@ def _sums_per_pattern(
     )
 
 
-def _merge_patterns(patterns: DataFrame, by: Sequence[str]) -> DataFrame:
+def _merge_patterns(patterns: DataFrame, by: Sequence[str], several: bool) -> DataFrame:
     """Per pair, the spread within its patterns plus the spread of their means."""
     keys = [*by, "pair_no", "x", "y"]
     pair = f"OVER (PARTITION BY {', '.join(keys)})"
-    parts = patterns.selectExpr(
-        *keys,
-        "IF(_products[_xy] IS NULL, NULL, _rows) AS n",
-        "_products[_xy] AS products",
-        *(f"IF(_products[_xy] IS NULL, NULL, _sides[_{side}]) AS {side}s" for side in "xy"),
-        *(f"_origin[_{side}] AS origin_{side}" for side in "xy"),
+    centre = f"sum(n * origin_{{0}} + {{0}}s.total) {pair} / sum(n) {pair}" if several else "origin_{0}"
+    parts = (
+        patterns.selectExpr(
+            *keys,
+            "IF(_products[_xy] IS NULL, NULL, _rows) AS n",
+            "_products[_xy] AS products",
+            *(f"IF(_products[_xy] IS NULL, NULL, _sides[_{side}]) AS {side}s" for side in "xy"),
+            *(f"_origin[_{side}] AS origin_{side}" for side in "xy"),
+        )
+        .selectExpr("*", *(f"{centre.format(side)} AS centre_{side}" for side in "xy"))
+        .selectExpr("*", *(f"origin_{side} - centre_{side} + {side}s.total / n AS d{side}" for side in "xy"))
     )
     totals = [
         "coalesce(sum(n), 0) AS n",
         "sum(products - xs.total * ys.total / n + n * dx * dy) - sum(n * dx) * sum(n * dy) / sum(n) AS sxy",
     ]
     for side in "xy":
-        own, origin, away = f"{side}s", f"origin_{side}", f"d{side}"
-        parts = parts.selectExpr("*", f"sum(n * {origin} + {own}.total) {pair} / sum(n) {pair} AS centre_{side}")
-        parts = parts.selectExpr("*", f"{origin} - centre_{side} + {own}.total / n AS {away}")
+        own, away = f"{side}s", f"d{side}"
         spread = f"{own}.squares - {own}.total * {own}.total / n + n * {away} * {away}"
         totals += [
             f"max(centre_{side}) + sum(n * {away}) / sum(n) AS mean_{side}",
