@@ -39,6 +39,8 @@ def _prepare(docs: DataFrame, sets: DataFrame, forest: Forest, scratch: Store) -
     involved = comparisons.where(F.col("host.load") > BLOCK_LOAD).select("home")
     if involved.isEmpty():
         return comparisons, candidates
+    # Near copies compress so well that their files can look small enough to broadcast when they are not.
+    candidates = candidates.hint("merge")
     loners = find_loners(join_spread(candidates, involved.distinct(), ["home"], by="set_id"), forest)
     is_loner = (homes["set_id"] == loners["set_id"]) & (homes["home.load"] > BLOCK_LOAD)
     homes = scratch(weigh_homes(scratch(homes.join(loners, is_loner, "anti").drop("home"), "homes")), "homes")
