@@ -49,11 +49,14 @@ def visit_points(points: DataFrame, provider: Provider) -> DataFrame:
     )
 
 
-def _publish(chunk: str, target: Topic, log: CollectorLog) -> None:
-    envelope = build_envelope("pollution.payload", "weather.payload")
-    sent = log.visits([chunk]).where("sent").withColumn("msg_value", envelope)
+def _messages(visits: DataFrame) -> DataFrame:
+    sent = visits.where("sent").withColumn("msg_value", build_envelope("pollution.payload", "weather.payload"))
     place = ["sweep_id AS partition_no", "point_no AS offset_no", "weather.ended_at AS msg_ts"]
-    target.publish(sent.selectExpr("msg_key", "msg_value", *place), chunk)
+    return sent.selectExpr("msg_key", "msg_value", *place)
+
+
+def _publish(chunk: str, target: Topic, log: CollectorLog) -> None:
+    target.publish(_messages(log.visits([chunk])), chunk)
     log.mark_published(chunk)
 
 
@@ -72,7 +75,11 @@ def collect_points(
     asks only about points that are not in the log, or that failed if `retry_failed` says so.
     """
     extent = points.selectExpr("min(sweep_id)", "max(sweep_id)", "min(point_no)", "max(point_no)", "count(*)")
-    first_sweep, last_sweep, first_point, last_point, count = (value or 0 for value in extent.first())
+    first_sweep, last_sweep, first_point, last_point, count = extent.first()
+    if count == 0:
+        # Even without a message, a new target has to exist for its readers.
+        target.publish(_messages(log.visits([])), "empty")
+        return
     stored = log.chunks(first_sweep, last_sweep)
     for chunk in stored:
         if not log.is_published(chunk):

@@ -144,6 +144,11 @@ def test_a_sweep_resumes_after_an_outage_without_asking_or_sending_twice(spark,
     assert [row[:5] for row in rows_of(sweep_accounts(log, topic))] == [(1, 10, 7, 7, 3)]
 
 
+def test_no_sweeps_leave_an_empty_topic(spark, recorded, topic, log):
+    collect(frame(spark, "sweeps", []), recorded, topic, log)
+    assert topic.read().isEmpty() and log.visits().isEmpty()
+
+
 def test_a_slow_provider_is_asked_in_chunks_of_a_minute(spark, recorded, topic, log):
     collect_sweep(spark, STRIP, 1.0, replace(recorded, calls_per_second=1 / 6), topic, log, sweep_id=1)
     assert (len(log.chunks(1, 1)), log.chunks(2, 9)) == (2, [])
