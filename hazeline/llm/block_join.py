@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm.arrays import from_binary, runs_of, text_blocks
-from hazeline.llm.corpus import doc_id, whole_text
+from hazeline.llm.corpus import doc_id, select_texts
 from hazeline.llm.stages import shuffle_tasks, store, tidy
 
 BLOCK_BYTES = 12 << 20
@@ -59,7 +59,7 @@ class BlockedCorpus:
     """
 
     def __init__(self, docs: DataFrame, part: Column | None = None, block_bytes: int = BLOCK_BYTES) -> None:
-        rows = docs.select(doc_id(), whole_text(), (F.lit(0) if part is None else part).alias("part"))
+        rows = select_texts(docs, doc_id(), (F.lit(0) if part is None else part).alias("part"))
         if not _is_plain_scan(rows):
             rows = store(rows, "documents")
         self._rows = rows.sortWithinPartitions("part", "doc_id", "text")

@@ -160,16 +160,16 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return joined.select(*restored, F.make_valid_utf8(F.col("joined").cast("string")).alias("text"))
 
 
-def round_trip(docs: DataFrame, tokenizer_path: str, with_ids: bool = False) -> DataFrame:
-    """Encode and decode. Per input row: doc_id, n_tokens, ids_sha256, decoded_sha256 and, if wanted, token_ids."""
+def summarise(encoded: DataFrame, tokenizer_path: str, with_ids: bool = False) -> DataFrame:
+    """Decode the result of `encode`. Per row: doc_id, n_tokens, ids_sha256, decoded_sha256 and perhaps token_ids."""
     digest = F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256)
     summary = ["doc_id", F.size("ids").cast("long").alias("n_tokens"), digest.alias("ids_sha256")]
     kept_ids = ["token_ids"] if with_ids else []
-    encoded = encode(docs, tokenizer_path).withColumn("token_ids", F.col("ids")).select(*summary, *kept_ids, "ids")
-    decoded = decode(encoded, tokenizer_path)
+    decoded = decode(encoded.withColumn("token_ids", F.col("ids")).select(*summary, *kept_ids, "ids"), tokenizer_path)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"), *kept_ids)
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its number of tokens and digests of their ids and of the text they decode to."""
-    return round_trip(read_corpus_table(spark, data_dir), vocabulary_path(TOKENIZER))
+    path = vocabulary_path(TOKENIZER)
+    return summarise(encode(read_corpus_table(spark, data_dir), path), path)

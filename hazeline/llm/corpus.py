@@ -8,6 +8,8 @@ from hazeline.operators.joins import fits_broadcast
 from hazeline.sources.tables import table_path
 
 ROW_KEY = "struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>"
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 6 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -25,6 +27,21 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias(column)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Lower the bytes in a batch that goes to Python, unless the session has chosen a limit.
+
+    Long texts fill the default of 64 MiB, and a task holds several copies of a batch outside the heap.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
+def select_texts(docs: DataFrame, *others: Column) -> DataFrame:
+    """Some columns and the `whole_text`, ready for a Python step."""
+    limit_arrow_batches(docs.sparkSession)
+    return docs.select(*others, whole_text())
+
+
 def in_fold(remainder: int, folds: int) -> Column:
     """Whether the CRC-32 of the decimal `doc_id` leaves this remainder. A null id is in no fold."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == remainder, F.lit(False))

@@ -9,6 +9,7 @@ Only letters are looked at, in lower case. A run of more than `WORD_BYTES` bytes
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.llm.arrays import offsets_of, owners, spans, text_blocks, to_binary
-from hazeline.llm.corpus import doc_id, in_fold, read_corpus_table, whole_text
+from hazeline.llm.arrays import offsets_of, owners, slices, spans, text_blocks, to_binary
+from hazeline.llm.corpus import doc_id, in_fold, limit_arrow_batches, read_corpus_table, select_texts, whole_text
 from hazeline.llm.segmentations import Lattice, PieceTrie
-from hazeline.llm.stages import store, sum_over_partitions
+from hazeline.llm.stages import scratch_tables, sum_over_partitions, tidy
 from hazeline.llm.vocabularies import read_ranked_pieces, vocabulary_path
 from hazeline.llm.words import SPACE, letter_runs
 
@@ -36,12 +37,16 @@ MOST_LANGUAGES = 512
 
 def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of all texts as a ragged array, each with the space that marks a word's start in the vocabulary."""
-    runs = letter_runs(texts)
-    parts = -(-runs.lengths // WORD_BYTES)
-    lengths = np.minimum(np.repeat(runs.lengths, parts) - WORD_BYTES * spans(0, parts), WORD_BYTES)
-    words = to_binary(runs.data[runs.data != SPACE], offsets_of(lengths)).dictionary_encode()
+    spellings, counts = [], []
+    for low, high in slices(offsets_of(pc.binary_length(texts).to_numpy())):
+        runs = letter_runs(texts[low:high])
+        parts = -(-runs.lengths // WORD_BYTES)
+        lengths = np.minimum(np.repeat(runs.lengths, parts) - WORD_BYTES * spans(0, parts), WORD_BYTES)
+        spellings.append(to_binary(runs.data[runs.data != SPACE], offsets_of(lengths)))
+        counts.append(np.diff(offsets_of(parts)[runs.offsets]))
+    words = pa.concat_arrays(spellings).dictionary_encode()
     marked = pc.binary_join_element_wise(b"", words.dictionary, b" ")
-    return pa.DictionaryArray.from_arrays(words.indices, marked), offsets_of(parts)[runs.offsets]
+    return pa.DictionaryArray.from_arrays(words.indices, marked), offsets_of(np.concatenate(counts))
 
 
 def word_pieces(path: str) -> list[bytes]:
@@ -82,16 +87,19 @@ class LanguageModel:
     def prediction(self) -> Column:
         """A struct of `lang_pred` and `score` for the column `text`."""
 
-        @F.arrow_udf("lang_pred string, score double")
-        def predict(texts: pa.Array) -> pa.Array:
+        def predict_batch(texts: pa.Array) -> pa.Array:
             blocks = text_blocks([pa.record_batch({"text": texts})], BLOCK_BYTES)
             return pa.concat_arrays([self._predict(block["text"]) for block in blocks])
 
+        @F.arrow_udf("lang_pred string, score double")
+        def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return tidy(partial(map, predict_batch))(batches)
+
         return predict(whole_text())
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches, 2 * BLOCK_BYTES):
+    for block in text_blocks(batches, BLOCK_BYTES):
         for language in pc.unique(block["lang"]):
             words, _ = _words(block["text"].filter(pc.equal(block["lang"], language)))
             counts = np.bincount(words.indices.to_numpy())
@@ -120,16 +128,18 @@ def train_language_model(docs: DataFrame, vocabulary: str | None = None, steps:
     `vocabulary` is the path of a `.tiktoken` file. The texts are read once, to count each language's words; the
     steps work on those counts. Repeated rows count as often as they occur.
     """
-    labelled = docs.select(F.col("lang").cast("string"), whole_text()).where(F.col("lang") != UNDETERMINED)
+    labelled = select_texts(docs, F.col("lang").cast("string")).where(F.col("lang") != UNDETERMINED)
     sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MOST_LANGUAGES + 1))
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"lang has more than {MOST_LANGUAGES} different values")
     languages, trie = list(sizes), PieceTrie(word_pieces(vocabulary or vocabulary_path(VOCABULARY)))
-    partial = labelled.mapInArrow(_count_words, "lang string, word binary, n bigint")
-    words = store(partial.groupBy("lang", "word").agg(F.sum("n").alias("n")).sortWithinPartitions("lang"), "words")
+    counted = labelled.mapInArrow(tidy(_count_words), "lang string, word binary, n bigint")
+    totals = counted.groupBy("lang", "word").agg(F.sum("n").alias("n")).sortWithinPartitions("lang")
     log_pieces = np.full((len(languages), trie.size), -np.log(trie.size), np.float32)
-    for _ in range(steps if languages else 0):
-        log_pieces = _reestimate(words, languages, trie, log_pieces)
+    with scratch_tables() as scratch:
+        words = scratch(totals, "words")
+        for _ in range(steps if languages else 0):
+            log_pieces = _reestimate(words, languages, trie, log_pieces)
     documents = np.array(list(sizes.values()), float)
     return LanguageModel(languages, np.log(documents / documents.sum()), log_pieces, trie)
 
@@ -140,11 +150,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is `und` with score 0, as is every text if the model has seen no label.
     Equally likely languages go by name.
     """
+    limit_arrow_batches(docs.sparkSession)
     return docs.select(doc_id(), model.prediction().alias("prediction")).select("doc_id", "prediction.*")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows of `docs`, with all their columns, whose language is determined with at least `min_score`."""
+    limit_arrow_batches(docs.sparkSession)
     prediction = model.prediction()
     return docs.where((prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= min_score))
 

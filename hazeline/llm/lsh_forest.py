@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm.arrays import text_blocks, to_lists
-from hazeline.llm.corpus import ROW_KEY, row_key, whole_text
+from hazeline.llm.corpus import ROW_KEY, row_key, select_texts
 from hazeline.llm.minhash import TREE_DEPTH, ShingleSets
 from hazeline.llm.stages import Store, join_spread, shuffle_tasks, tidy
 
@@ -69,7 +69,7 @@ class Forest:
                 yield pa.record_batch({"row_key": block["row_key"], **signature})
 
         schema = f"row_key {ROW_KEY}, digest binary, size bigint, paths array<bigint>"
-        return docs.select(row_key(), whole_text()).mapInArrow(tidy(sign_all), schema)
+        return select_texts(docs, row_key()).mapInArrow(tidy(sign_all), schema)
 
     def shared_branches(self, sets: DataFrame) -> DataFrame:
         """The sorted tries without the leaves that are alone in their node. A crowded node may span many partitions."""

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline.llm.arrays import offsets_of, run_offsets, text_blocks, to_lists
-from hazeline.llm.corpus import doc_id, read_corpus_table, whole_text
+from hazeline.llm.corpus import doc_id, read_corpus_table, select_texts
 from hazeline.llm.raw_files import create_file, open_file
 from hazeline.llm.stages import shuffle_tasks, store
 from hazeline.llm.vocabularies import vocabulary_path
@@ -108,7 +108,7 @@ def write_packed(
     if target.names():
         raise FileExistsError(f"{folder} is not empty")
     bits = max(end_id, *WordEncoder(definition).tokenizer.get_vocab().values()).bit_length()
-    texts = docs.select(doc_id(), whole_text())
+    texts = select_texts(docs, doc_id())
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(-(-size // shard_text_bytes), spark.sparkContext.defaultParallelism)
     order = ["doc_id", F.xxhash64("text")]
