@@ -47,7 +47,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per document, its token ids, their number, and digests of the ids and of the text that they decode to."""
-    return bpe.round_trip(docs, vocabulary_path(bpe.TOKENIZER), with_ids=True)
+    path = vocabulary_path(bpe.TOKENIZER)
+    # With the ids stored in between, a task needs one Python worker at a time rather than two.
+    return bpe.summarise(store(bpe.encode(docs, path), "token-ids"), path, with_ids=True)
 
 
 STAGES = [
