@@ -40,6 +40,7 @@ TOKENIZER = "byte_bpe_50k.json"
 MOST_PIECES = 1 << 20
 # A row costs far more than a lookup in it, so ids are joined with their pieces this many to a row.
 IDS_PER_ROW = 8
+HELD_BYTES = 128 << 20
 
 
 def _by_bucket(words: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -136,6 +137,17 @@ def _concatenate_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield finished(held)
 
 
+def _held_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass results on in rare bursts. A worker's socket can stall for good while it is full in both directions."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (size := size + batch.nbytes) > HELD_BYTES:
+            yield from held
+            held, size = [], 0
+    yield from held
+
+
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Replace the column `ids` by the `text` that they spell, special tokens included, and keep all other columns.
 
@@ -155,7 +167,8 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
         rows = rows.withColumn("id", F.get("ids", place)).join(pieces.toDF("id", f"piece{place}"), "id", "left")
         spelled.append(F.coalesce(f"piece{place}", F.lit(b"")))
     schema = StructType([rows.schema["document"], StructField("joined", BinaryType())])
-    joined = rows.select("document", F.concat(*spelled).alias("piece")).mapInArrow(_concatenate_pieces, schema)
+    concatenate = tidy(lambda batches: _held_back(_concatenate_pieces(batches)))
+    joined = rows.select("document", F.concat(*spelled).alias("piece")).mapInArrow(concatenate, schema)
     restored = [F.col(f"document.c{number}").alias(name) for number, name in enumerate(others)]
     return joined.select(*restored, F.make_valid_utf8(F.col("joined").cast("string")).alias("text"))
 
