@@ -155,7 +155,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose language is determined with at least `min_score`."""
+    """The rows of `docs`, with all their columns, whose language is determined with at least `min_score`.
+
+    A model that has seen no label has no grounds to reject a text, unless that has no letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     limit_arrow_batches(docs.sparkSession)
     prediction = model.prediction()
     return docs.where((prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= min_score))

@@ -6,7 +6,8 @@ import pyarrow as pa
 import pytest
 
 from hazeline.llm import jaccard_join
-from hazeline.llm.jaccard_join import Forest, drop_near_copies, find_near_copies, near_copies
+from hazeline.llm.jaccard_join import drop_near_copies, find_near_copies, near_copies
+from hazeline.llm.lsh_forest import Forest
 from hazeline.llm.minhash import ShingleSets
 from hazeline.operators.joins import BROADCAST_SETTING
 from tests.comparing import assert_same_rows

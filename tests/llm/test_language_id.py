@@ -83,3 +83,4 @@ def test_without_labels_nothing_is_determined(spark):
     untrained = train_language_model(documents(spark, []))
     assert_same_rows(identify_languages(documents(spark, ["text"]), untrained), [(0, "und", 0.0)])
     assert identify_languages(documents(spark, []), untrained).collect() == []
+    assert_same_rows(keep_identified(documents(spark, ["text", "123", None]), untrained).select("doc_id"), [(0,)])
