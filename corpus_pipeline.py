@@ -25,7 +25,8 @@ from hazeline.session import build_session
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of the labelled documents, and drop texts without a letter or a likely language.
 
-    A document need not have a label itself, and is judged by its text alone.
+    A document need not have a label itself, and is judged by its text alone. If none has a label, all texts with a
+    letter stay.
     """
     return keep_identified(docs, train_language_model(docs))
 
