@@ -1,13 +1,14 @@
 """Finding benchmark items in training documents, verbatim or paraphrased, by latent semantic retrieval.
 
 1. Documents and items are cut into overlapping passages, weighted by TF-IDF with frequencies from all documents.
-2. A randomised SVD of the items' passages and a sample of the documents' gives a latent space. Its terms are those of
-   the benchmark, since no other term can make a passage resemble an item.
+2. A randomised SVD of all distinct passages, the items' and the documents', gives a latent space. Its terms are those
+   of the benchmark, since no other term can make a passage resemble an item.
 3. Every passage of every document is projected into that space and compared with the items' by cosine.
 4. A candidate is confirmed if its longest common subsequence with the item's passage is long enough, or fairly long
    and the document also gives the item's answer.
 
-Documents are only scanned, never shuffled. The benchmark is searched in shares of bounded size, one scan for each.
+Texts are only scanned; their passages' terms are shuffled once, to drop repeats. The benchmark is searched in shares
+of bounded size, with one latent space and one scan for each.
 """
 
 import math
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from hazeline.llm.arrays import text_blocks, to_binary
 from hazeline.llm.corpus import ROW_KEY, join_on_row_key, read_corpus_table, row_key, select_texts, whole_text
 from hazeline.llm.passages import BLOCK_BYTES, STRIDE, LatentSpace, Passages, TermWeights, bags, passage_matrix
-from hazeline.llm.stages import store, tidy
+from hazeline.llm.stages import scratch_tables, store, tidy
 from hazeline.llm.words import alphanumeric_runs
 
 # An item without an answer is taken to end with one of this many words.
@@ -42,8 +43,7 @@ class Retrieval:
 
     `overlap` is the share of an item passage's IDF weight that lies in its heaviest common subsequence with a stretch
     of the document, so that common words alone prove nothing. Items of fewer than `min_words` prove nothing either.
-    The latent space is fitted on about `sample_passages` passages of documents; all of them are searched. Every
-    task holds the space of about `share_passages` passages of items.
+    Every task holds the space of about `share_passages` passages of items.
     """
 
     rank: int = 256
@@ -51,7 +51,6 @@ class Retrieval:
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
     min_words: int = 5
-    sample_passages: int = 50_000
     share_passages: int = 4096
 
 
@@ -85,15 +84,15 @@ def _cut_items(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa
 class _ItemIndex:
     """A share of the benchmark's passages, with the latent space in which they are looked for."""
 
-    def __init__(self, items: DataFrame, sample: DataFrame, weights: TermWeights, settings: Retrieval) -> None:
+    def __init__(self, items: DataFrame, corpus: DataFrame, weights: TermWeights, settings: Retrieval) -> None:
         table = items.toArrow().sort_by([("words", "ascending")])
         self.settings, self.weights = settings, weights
         self.item_ids, self.answers = table["item_id"].combine_chunks(), table["answer"].to_pylist()
         self.words, self.terms = passage_matrix(table["words"], np.uint64), passage_matrix(table["terms"], np.int32)
 
-        # The sample as a whole weighs as much as the items, so that neither crowds the other out of the space.
-        sample_weight = math.sqrt(len(table) / min(settings.sample_passages, weights.passages))
-        both = items.select("terms", F.lit(1.0).alias("weight")).union(sample.select("terms", F.lit(sample_weight)))
+        # The corpus as a whole weighs as much as the items, so that neither crowds the other out of the space.
+        corpus_weight = math.sqrt(len(table) / weights.passages)
+        both = items.select("terms", F.lit(1.0).alias("weight")).union(corpus.select("terms", F.lit(corpus_weight)))
         self.space = LatentSpace(both, weights, self.terms, settings.rank)
 
         # Dividing by the share of a vector that the space retains lets a copy reach a cosine of 1 at any rank.
@@ -146,16 +145,16 @@ def _matches(docs: DataFrame, benchmark: DataFrame, settings: Retrieval) -> Data
 
     texts = select_texts(docs, row_key())
     weights = TermWeights.of(texts.select("text"))
-    drawn = F.pmod(F.xxhash64("row_key"), F.lit(weights.passages)) < settings.sample_passages
-    sampled = texts.where(drawn).select("text").mapInArrow(_passage_terms, "terms binary")
-    sample = store(sampled.distinct(), "sampled-passages")
+    passages = texts.select("text").mapInArrow(tidy(_passage_terms), "terms binary")
 
     found = [docs.sparkSession.createDataFrame([], _MATCHES).limit(0)]
-    for number in range(shares):
-        share = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(shares)) == number)
-        if not share.isEmpty():
-            index = _ItemIndex(share, sample, weights, settings)
-            found.append(store(texts.mapInArrow(tidy(index.search), _MATCHES), "item-matches"))
+    with scratch_tables() as scratch:
+        corpus = scratch(passages.distinct(), "corpus-passages")
+        for number in range(shares):
+            share = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(shares)) == number)
+            if not share.isEmpty():
+                index = _ItemIndex(share, corpus, weights, settings)
+                found.append(store(texts.mapInArrow(tidy(index.search), _MATCHES), "item-matches"))
     return reduce(DataFrame.union, found)
 
 

@@ -2,14 +2,15 @@
 
 from collections.abc import Iterator
 from functools import cached_property, partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hazeline.llm.arrays import from_binary, spans, text_blocks
-from hazeline.llm.stages import sum_over_partitions
+from hazeline.llm.arrays import from_binary, run_offsets, spans, text_blocks
+from hazeline.llm.stages import scratch_tables, sum_over_partitions, tidy
 from hazeline.llm.words import alphanumeric_runs
 
 PASSAGE_WORDS = 32
@@ -22,6 +23,10 @@ BLOCK_BYTES = 1 << 20
 # So many passages are projected at a time, to stay within the processor's cache.
 PROJECTED_TOGETHER = 256
 OVERSAMPLING = 16
+# A task holds a sum for every pair of this many terms, 30 MiB in all. The number has no bearing on the result.
+FREQUENT_TERMS = 2800
+# Every task of the SVD shuffles a whole matrix, so each is given about this many passages.
+TASK_PASSAGES = 1 << 21
 
 
 class Passages(NamedTuple):
@@ -129,24 +134,44 @@ class LatentSpace:
     """The leading right singular vectors of a distributed matrix A, by randomised SVD (Halko et al., 2011).
 
     A has a row for each of `passages`: its `weight` times the unit TF-IDF vector of its `terms`, restricted to the
-    `vocabulary`. Each pass over the rows multiplies a thin sketch by A'A, so nothing larger than the vocabulary times
-    the rank is ever collected.
+    `vocabulary`. Each pass multiplies a thin sketch by A'A, to which every row contributes in one of two ways. Rows
+    within the vocabulary's `frequent_terms` commonest terms are added up once, as a small square matrix. The others
+    are set aside and read in each pass. Only that square and the sketches are ever collected.
     """
 
     def __init__(
-        self, passages: DataFrame, weights: TermWeights, vocabulary: np.ndarray, rank: int, power_steps: int = 1
+        self,
+        passages: DataFrame,
+        weights: TermWeights,
+        vocabulary: np.ndarray,
+        rank: int,
+        power_steps: int = 1,
+        frequent_terms: int = FREQUENT_TERMS,
     ) -> None:
         vocabulary = np.union1d(vocabulary, [0])
         self._weights, self._vocabulary, self._idf = weights, vocabulary, weights.idf(vocabulary)[:, None]
+        commonest = np.argsort(self._idf[:, 0], kind="stable")
+        self._rarity, self._frequent = np.argsort(commonest), commonest[:frequent_terms]
 
-        def times_gram(sketch: np.ndarray) -> np.ndarray:
-            multiply = partial(self._times_gram, weighted=(self._idf * sketch).astype(np.float32))
-            return self._idf * sum_over_partitions(passages, multiply, sketch.shape)
+        tasks = max(passages.sparkSession.sparkContext.defaultParallelism, weights.passages // TASK_PASSAGES)
+        passages, lower = passages.coalesce(tasks), np.tri(len(self._frequent), dtype=bool)
+        half = np.zeros(lower.shape)
+        half[lower] = sum_over_partitions(passages, self._frequent_pairs, [lower.sum()])
 
         sketch = np.random.default_rng(0).standard_normal((len(vocabulary), min(rank + OVERSAMPLING, len(vocabulary))))
-        for _ in range(power_steps + 1):
-            sketch = np.linalg.qr(times_gram(sketch)).Q
-        squares, rotation = np.linalg.eigh(sketch.T @ times_gram(sketch))
+        with scratch_tables() as scratch:
+            others = scratch(passages.mapInArrow(tidy(self._with_rare_terms), passages.schema), "rare-passages")
+
+            def times_gram(sketch: np.ndarray) -> np.ndarray:
+                weighted = (self._idf * sketch).astype(np.float32)
+                multiply = partial(self._times_gram, weighted=weighted)
+                product = sum_over_partitions(others.coalesce(tasks), multiply, sketch.shape)
+                product[self._frequent] += half @ weighted[self._frequent] + half.T @ weighted[self._frequent]
+                return self._idf * product
+
+            for _ in range(power_steps + 1):
+                sketch = np.linalg.qr(times_gram(sketch)).Q
+            squares, rotation = np.linalg.eigh(sketch.T @ times_gram(sketch))
         self.singular_values = np.sqrt(np.maximum(squares[::-1][:rank], 0))
         self._basis = (self._idf * (sketch @ rotation[:, ::-1][:, :rank])).astype(np.float32)
 
@@ -160,16 +185,45 @@ class LatentSpace:
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "_column_of"}
 
-    def _times_gram(self, batches: Iterator[pa.RecordBatch], weighted: np.ndarray) -> np.ndarray:
-        product = np.zeros(weighted.T.shape)
+    def _rows(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """For each passage, the columns of its terms and the square of the factor by which its row is scaled."""
+        terms = bags(passage_matrix(batch["terms"], np.int32))
+        return self._column_of[terms], np.square(batch["weight"].to_numpy() / self._weights.norms(terms))
+
+    def _frequent_pairs(self, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        """For the rows without a rare term, the lower triangle of A'A before IDF weighting, its diagonal halved."""
+        size = len(self._frequent)
+        sums = np.zeros(size * (size + 1) // 2)
+        for columns, squares in map(self._rows, batches):
+            rarities = np.sort(self._rarity[columns])
+            used = np.count_nonzero(rarities, axis=1) * (rarities[:, -1] < size)
+            # With the fullest rows and the rarest terms first, the rows that reach a place are the leading ones.
+            by_use = np.argsort(-used)
+            places, squares = np.ascontiguousarray(rarities[by_use, ::-1].T), squares[by_use]
+            starts = places * (places + 1) // 2
+            for place in range(used.max(initial=0)):
+                rows = slice(np.count_nonzero(used > place))
+                np.add.at(sums, starts[place, rows] + places[place, rows], squares[rows] / 2)
+                for earlier in starts[:place, rows]:
+                    np.add.at(sums, earlier + places[place, rows], squares[rows])
+        return sums
+
+    def _with_rare_terms(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rare = (self._rarity >= len(self._frequent))[self._column_of]
         for batch in batches:
-            terms = bags(passage_matrix(batch["terms"], np.int32))
-            columns, scales = self._column_of[terms], batch["weight"].to_numpy() / self._weights.norms(terms)
-            images = np.ascontiguousarray(_sum_rows(weighted, columns).T) * np.square(scales)
-            rows, targets = np.nonzero(columns)[0], columns[columns > 0].astype(np.intp)
-            for total, image in zip(product, images):
-                total += np.bincount(targets, image[rows], len(total))
-        return product.T
+            yield batch.filter(rare[passage_matrix(batch["terms"], np.int32)].any(axis=1))
+
+    def _times_gram(self, batches: Iterator[pa.RecordBatch], weighted: np.ndarray) -> np.ndarray:
+        product = np.zeros(weighted.shape)
+        for columns, squares in map(self._rows, batches):
+            images, rows, targets = _sum_rows(weighted, columns), np.nonzero(columns)[0], columns[columns > 0]
+            by_target = np.argsort(targets)
+            rows, targets = rows[by_target], targets[by_target]
+            for start, end in pairwise(run_offsets(targets).tolist()):
+                for first in range(start, end, PROJECTED_TOGETHER):
+                    picked = rows[first : min(first + PROJECTED_TOGETHER, end)]
+                    product[targets[start]] += squares[picked] @ images.take(picked, axis=0)
+        return product
 
     def project(self, terms: np.ndarray) -> np.ndarray:
         """The images of the unit TF-IDF vectors of passages."""

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from hazeline.llm import decontamination
 from hazeline.llm.decontamination import (
     Retrieval,
     contaminated_documents,
@@ -14,7 +15,7 @@ from hazeline.llm.decontamination import (
     find_contamination,
     heaviest_common_subsequence,
 )
-from hazeline.llm.passages import PASSAGE_WORDS, TERMS, LatentSpace, TermWeights, bags
+from hazeline.llm.passages import PASSAGE_WORDS, TERMS, LatentSpace, Passages, TermWeights, bags
 from tests.builders import frame
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.texts import ODD_TEXTS, documents, prose
@@ -64,6 +65,42 @@ def test_the_randomised_svd_agrees_with_an_exact_one(spark):
     assert LatentSpace(rows, weights, terms, rank=5).singular_values == pytest.approx(exact[:5], rel=1e-3)
 
 
+@pytest.mark.parametrize("frequent_terms", [1, 15, 21], ids=["none", "some", "all"])
+def test_every_row_counts_once_whichever_terms_are_frequent(spark, frequent_terms):
+    draw = np.random.default_rng(0)
+    terms, scales = draw.integers(0, 120, (600, PASSAGE_WORDS)).astype(np.int32), draw.random(600)
+    weights = TermWeights(np.append(0, draw.integers(8, 17, TERMS - 1)).astype(np.uint8), len(terms), 1.0)
+    vectors = np.array([np.bincount(row, minlength=120).clip(max=2) for row in terms]) * weights.idf(np.arange(120))
+    vectors *= (scales / np.linalg.norm(vectors, axis=1))[:, None]
+
+    rows = spark.createDataFrame(pa.table({"terms": [row.tobytes() for row in terms], "weight": scales}))
+    space = LatentSpace(rows, weights, np.arange(21), rank=20, frequent_terms=frequent_terms)
+    assert space.singular_values == pytest.approx(np.linalg.svd(vectors[:, 1:21], compute_uv=False), rel=1e-5)
+
+
+def test_cosines_are_those_of_an_exact_svd_of_all_passages_of_a_large_corpus(spark, monkeypatch):
+    spaces = []
+
+    def recorded_space(*arguments):
+        spaces.append(LatentSpace(*arguments))
+        return spaces[-1]
+
+    monkeypatch.setattr(decontamination, "LatentSpace", recorded_space)
+    item = [f"w{n}" for n in range(1, 17)]
+    texts = [" ".join(item[:6] + item[8:])] + [" ".join(prose(n, 16_000)) for n in range(100)]
+    docs, benchmark = documents(spark, texts), frame(spark, BENCHMARK, [(0, " ".join(item))])
+    found = find_contamination(docs, benchmark, Retrieval(rank=3)).where("doc_id = 0")
+
+    weights, terms = TermWeights.of(docs.select("text")), bags(Passages.of(pa.array([" ".join(item), *texts])).terms())
+    vectors = np.column_stack([(terms == term).sum(axis=1) * weights.idf(term) for term in np.unique(terms[0])])
+    vectors /= weights.norms(terms)[:, None]
+    matrix = np.vstack([vectors[:1], vectors[1:] / np.sqrt(len(vectors) - 1)])
+    exact = np.linalg.svd(matrix, full_matrices=False)
+    assert spaces[0].singular_values == pytest.approx(exact.S[:3], rel=1e-5)
+    wanted, leak = vectors[:2] @ exact.Vh[:3].T
+    assert [row.cosine for row in found.collect()] == pytest.approx([leak @ wanted / (wanted @ wanted)], abs=6e-5)
+
+
 def test_retrieval_finds_nearly_all_that_comparing_every_pair_finds(spark):
     draw, items = random.Random(0), [prose(("item", n), 14 + n % 50) for n in range(400)]
     paraphrases = [
