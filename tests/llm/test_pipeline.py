@@ -1,6 +1,8 @@
 import pytest
 
 import corpus_pipeline
+from hazeline.llm import decontamination
+from hazeline.llm.passages import STRIDE, LatentSpace
 from tests.builders import frame
 from tests.comparing import assert_same_rows
 from tests.llm.texts import documents, prose, sha256
@@ -24,3 +26,18 @@ def test_each_stage_drops_its_own_kind_and_the_rest_is_encoded(spark, tmp_path,
     result = corpus_pipeline.run(spark, str(tmp_path))
     expected = [(doc_id, sha256(text), True) for doc_id, text, _ in kept]
     assert_same_rows(result.selectExpr("doc_id", "decoded_sha256", "n_tokens = size(token_ids)"), expected)
+
+
+def test_the_leak_stage_learns_from_every_passage_of_a_large_corpus(spark, tmp_path, monkeypatch):
+    learned_from = []
+
+    def counting_space(passages, *others):
+        learned_from.append(passages.count())
+        return LatentSpace(passages, *others)
+
+    monkeypatch.setattr(decontamination, "LatentSpace", counting_space)
+    docs = documents(spark, [" ".join(prose(("clean", n), 1001 * STRIDE)) for n in range(70)] + [ITEM])
+    frame(spark, "item_id bigint, text string", [(0, ITEM)]).write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = corpus_pipeline.keep_uncontaminated(spark, docs, str(tmp_path))
+    assert_same_rows(kept.select("doc_id"), [(n,) for n in range(70)])
+    assert learned_from == [70 * 1000 + 2]
