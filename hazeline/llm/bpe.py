@@ -30,7 +30,7 @@ from hazeline.llm.arrays import (
 )
 from hazeline.llm.block_join import BLOCK_BYTES, BlockedCorpus
 from hazeline.llm.corpus import read_corpus_table
-from hazeline.llm.stages import store, tidy
+from hazeline.llm.stages import releasing_memory, store, tidy
 from hazeline.llm.vocabularies import vocabulary_path
 from hazeline.llm.word_encoder import ID_TYPE, WordEncoder, cut_words, ids_by_position
 from hazeline.llm.words import Words
@@ -83,6 +83,7 @@ def _place_ids(block: pa.RecordBatch, replies: pa.Table, bits: int, narrow: np.d
         yield pa.record_batch({"doc_id": block["doc_id"][low:high], "ids": to_lists(ids.view(np.int32), id_offsets)})
 
 
+@releasing_memory
 def encode(docs: DataFrame, tokenizer_path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per input row: doc_id and the `ids` of its whole text, which are none for a null or empty one.
 
@@ -100,6 +101,7 @@ def encode(docs: DataFrame, tokenizer_path: str, block_bytes: int = BLOCK_BYTES)
     return corpus.join(replies, partial(_place_ids, bits=bits, narrow=narrow), "doc_id bigint, ids array<int>")
 
 
+@releasing_memory
 def piece_table(spark: SparkSession, tokenizer_path: str) -> DataFrame:
     """Every `id` of a byte-level tokenizer with the bytes of its `piece`."""
     tokenizer = Tokenizer.from_file(tokenizer_path)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from hazeline.llm.arrays import text_blocks, to_binary
 from hazeline.llm.corpus import ROW_KEY, join_on_row_key, read_corpus_table, row_key, select_texts, whole_text
 from hazeline.llm.passages import BLOCK_BYTES, STRIDE, LatentSpace, Passages, TermWeights, bags, passage_matrix
-from hazeline.llm.stages import scratch_tables, store, tidy
+from hazeline.llm.stages import releasing_memory, scratch_tables, store, tidy
 from hazeline.llm.words import alphanumeric_runs
 
 # An item without an answer is taken to end with one of this many words.
@@ -84,6 +84,7 @@ def _cut_items(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa
 class _ItemIndex:
     """A share of the benchmark's passages, with the latent space in which they are looked for."""
 
+    @releasing_memory
     def __init__(self, items: DataFrame, corpus: DataFrame, weights: TermWeights, settings: Retrieval) -> None:
         table = items.toArrow().sort_by([("words", "ascending")])
         self.settings, self.weights = settings, weights

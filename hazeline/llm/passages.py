@@ -1,5 +1,6 @@
 """Overlapping passages of texts as TF-IDF vectors, and their latent semantic space."""
 
+import math
 from collections.abc import Iterator
 from functools import cached_property, partial
 from itertools import pairwise
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hazeline.llm.arrays import from_binary, run_offsets, spans, text_blocks
-from hazeline.llm.stages import scratch_tables, sum_over_partitions, tidy
+from hazeline.llm.stages import SLICE_VALUES, releasing_memory, scratch_tables, sum_in_slices, sum_over_partitions, tidy
 from hazeline.llm.words import alphanumeric_runs
 
 PASSAGE_WORDS = 32
@@ -25,6 +26,8 @@ PROJECTED_TOGETHER = 256
 OVERSAMPLING = 16
 # A task holds a sum for every pair of this many terms, 30 MiB in all. The number has no bearing on the result.
 FREQUENT_TERMS = 2800
+# Those sums are laid out in square tiles of this many terms a side, so that each shuffled slice is one tile.
+TILE_TERMS = math.isqrt(SLICE_VALUES)
 # Every task of the SVD shuffles a whole matrix, so each is given about this many passages.
 TASK_PASSAGES = 1 << 21
 
@@ -94,6 +97,7 @@ class TermWeights(NamedTuple):
     typical_norm: float
 
     @classmethod
+    @releasing_memory
     def of(cls, texts: DataFrame) -> "TermWeights":
         counts = np.rint(sum_over_partitions(texts, _count_passages, [TERMS]))
         passages = max(int(counts[0]), 1)
@@ -135,8 +139,8 @@ class LatentSpace:
 
     A has a row for each of `passages`: its `weight` times the unit TF-IDF vector of its `terms`, restricted to the
     `vocabulary`. Each pass multiplies a thin sketch by A'A, to which every row contributes in one of two ways. Rows
-    within the vocabulary's `frequent_terms` commonest terms are added up once, as a small square matrix. The others
-    are set aside and read in each pass. Only that square and the sketches are ever collected.
+    within the vocabulary's `frequent_terms` commonest terms are added up once, as the tiles of a square matrix. The
+    others are set aside. Tasks read both in each pass, so only the sketches are ever collected.
     """
 
     def __init__(
@@ -152,22 +156,21 @@ class LatentSpace:
         self._weights, self._vocabulary, self._idf = weights, vocabulary, weights.idf(vocabulary)[:, None]
         commonest = np.argsort(self._idf[:, 0], kind="stable")
         self._rarity, self._frequent = np.argsort(commonest), commonest[:frequent_terms]
+        bands = np.split(self._frequent, range(TILE_TERMS, len(self._frequent), TILE_TERMS))
+        self._tile_terms = [(rows, columns) for band, rows in enumerate(bands) for columns in bands[: band + 1]]
 
         tasks = max(passages.sparkSession.sparkContext.defaultParallelism, weights.passages // TASK_PASSAGES)
-        passages, lower = passages.coalesce(tasks), np.tri(len(self._frequent), dtype=bool)
-        half = np.zeros(lower.shape)
-        half[lower] = sum_over_partitions(passages, self._frequent_pairs, [lower.sum()])
+        passages = passages.coalesce(tasks)
 
         sketch = np.random.default_rng(0).standard_normal((len(vocabulary), min(rank + OVERSAMPLING, len(vocabulary))))
         with scratch_tables() as scratch:
+            tiles = scratch(sum_in_slices(passages, self._frequent_pairs), "term-pairs")
             others = scratch(passages.mapInArrow(tidy(self._with_rare_terms), passages.schema), "rare-passages")
+            both = others.unionByName(tiles, allowMissingColumns=True).coalesce(tasks)
 
             def times_gram(sketch: np.ndarray) -> np.ndarray:
-                weighted = (self._idf * sketch).astype(np.float32)
-                multiply = partial(self._times_gram, weighted=weighted)
-                product = sum_over_partitions(others.coalesce(tasks), multiply, sketch.shape)
-                product[self._frequent] += half @ weighted[self._frequent] + half.T @ weighted[self._frequent]
-                return self._idf * product
+                multiply = partial(self._times_gram, weighted=(self._idf * sketch).astype(np.float32))
+                return self._idf * sum_over_partitions(both, multiply, sketch.shape)
 
             for _ in range(power_steps + 1):
                 sketch = np.linalg.qr(times_gram(sketch)).Q
@@ -191,16 +194,18 @@ class LatentSpace:
         return self._column_of[terms], np.square(batch["weight"].to_numpy() / self._weights.norms(terms))
 
     def _frequent_pairs(self, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        """For the rows without a rare term, the lower triangle of A'A before IDF weighting, its diagonal halved."""
-        size = len(self._frequent)
-        sums = np.zeros(size * (size + 1) // 2)
+        """For rows without a rare term, the tiled lower triangle of A'A before IDF weighting, its diagonal halved."""
+        size, sums = len(self._frequent), np.zeros(len(self._tile_terms) * SLICE_VALUES)
+        band, within = np.divmod(np.arange(len(self._vocabulary)), TILE_TERMS)
+        row_starts = band * (band + 1) // 2 * SLICE_VALUES + within * TILE_TERMS
+        column_places = band * SLICE_VALUES + within
         for columns, squares in map(self._rows, batches):
             rarities = np.sort(self._rarity[columns])
             used = np.count_nonzero(rarities, axis=1) * (rarities[:, -1] < size)
             # With the fullest rows and the rarest terms first, the rows that reach a place are the leading ones.
             by_use = np.argsort(-used)
             places, squares = np.ascontiguousarray(rarities[by_use, ::-1].T), squares[by_use]
-            starts = places * (places + 1) // 2
+            starts, places = row_starts[places], column_places[places]
             for place in range(used.max(initial=0)):
                 rows = slice(np.count_nonzero(used > place))
                 np.add.at(sums, starts[place, rows] + places[place, rows], squares[rows] / 2)
@@ -215,16 +220,29 @@ class LatentSpace:
 
     def _times_gram(self, batches: Iterator[pa.RecordBatch], weighted: np.ndarray) -> np.ndarray:
         product = np.zeros(weighted.shape)
-        for columns, squares in map(self._rows, batches):
-            images, rows, targets = _sum_rows(weighted, columns), np.nonzero(columns)[0], columns[columns > 0]
-            by_target = np.argsort(targets)
-            rows, targets = rows[by_target], targets[by_target]
-            for start, end in pairwise(run_offsets(targets).tolist()):
-                for first in range(start, end, PROJECTED_TOGETHER):
-                    picked = rows[first : min(first + PROJECTED_TOGETHER, end)]
-                    product[targets[start]] += squares[picked] @ images.take(picked, axis=0)
+        for batch in batches:
+            self._add_tiles(product, batch.select(["slice", "total"]).drop_null(), weighted)
+            self._add_passages(product, batch.select(["terms", "weight"]).drop_null(), weighted)
         return product
 
+    def _add_tiles(self, product: np.ndarray, batch: pa.RecordBatch, weighted: np.ndarray) -> None:
+        tiles = batch["total"].flatten().to_numpy().reshape(-1, TILE_TERMS, TILE_TERMS)
+        for number, padded in zip(batch["slice"].to_pylist(), tiles):
+            rows, columns = self._tile_terms[number]
+            tile = padded[: len(rows), : len(columns)]
+            product[rows] += tile @ weighted[columns]
+            product[columns] += tile.T @ weighted[rows]
+
+    def _add_passages(self, product: np.ndarray, batch: pa.RecordBatch, weighted: np.ndarray) -> None:
+        columns, squares = self._rows(batch)
+        images, rows, targets = _sum_rows(weighted, columns), np.nonzero(columns)[0], columns[columns > 0]
+        by_target = np.argsort(targets)
+        rows, targets = rows[by_target], targets[by_target]
+        for start, end in pairwise(run_offsets(targets).tolist()):
+            for first in range(start, end, PROJECTED_TOGETHER):
+                picked = rows[first : min(first + PROJECTED_TOGETHER, end)]
+                product[targets[start]] += squares[picked] @ images.take(picked, axis=0)
+
     def project(self, terms: np.ndarray) -> np.ndarray:
         """The images of the unit TF-IDF vectors of passages."""
         terms = bags(terms)

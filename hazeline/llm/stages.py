@@ -4,6 +4,8 @@ import ctypes
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from functools import wraps
+from typing import ParamSpec, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,26 @@ from hazeline.workspace import fresh_path, temporary_path
 SLICE_VALUES = 4096
 
 Store = Callable[[DataFrame, str], DataFrame]
+P = ParamSpec("P")
+T = TypeVar("T")
+
+
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
+def releasing_memory(function: Callable[P, T]) -> Callable[P, T]:
+    """Let a function give its memory back when it returns. The process that submits a job would keep its peak."""
+
+    @wraps(function)
+    def run(*args: P.args, **kwargs: P.kwargs) -> T:
+        result = function(*args, **kwargs)
+        _release_memory()
+        return result
+
+    return run
 
 
 def tidy(
@@ -27,9 +49,7 @@ def tidy(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from step(batches)
-        pa.default_memory_pool().release_unused()
-        if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
-            libc.malloc_trim(0)
+        _release_memory()
 
     return run
 
@@ -71,12 +91,10 @@ def join_spread(rows: DataFrame, lookup: DataFrame, on: Sequence[str], by: str,
     return salted.join(copies, [*on, "salt"], how).drop("salt")
 
 
-def sum_over_partitions(
-    rows: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: Sequence[int]
-) -> np.ndarray:
-    """Add up the array of a fixed shape that `summarise` makes of each partition.
+def sum_in_slices(rows: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> DataFrame:
+    """Add up the array that `summarise` makes of each partition, without collecting the sum.
 
-    The arrays are shuffled in slices, so only the finished sum is collected, however many partitions there are.
+    A row has the number of a `slice` of `SLICE_VALUES` values, and their `total`. Slices of zeros may be missing.
     """
 
     def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,8 +106,19 @@ def sum_over_partitions(
 
     parts = rows.mapInArrow(tidy(sliced), "slice bigint, part array<double>")
     added = vector_to_array(Summarizer.sum(array_to_vector(F.col("part"))))
-    sums = parts.groupBy("slice").agg(added.alias("total")).toArrow()
+    return parts.groupBy("slice").agg(added.alias("total"))
+
+
+@releasing_memory
+def sum_over_partitions(
+    rows: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: Sequence[int]
+) -> np.ndarray:
+    """Add up the array of a fixed shape that `summarise` makes of each partition.
+
+    The arrays are shuffled in slices, so only the finished sum is collected, however many partitions there are.
+    """
     size = int(np.prod(shape))
     total = np.zeros((-(-size // SLICE_VALUES), SLICE_VALUES))
-    total[sums["slice"].to_numpy()] = sums["total"].combine_chunks().flatten().to_numpy().reshape(-1, SLICE_VALUES)
+    for sums in sum_in_slices(rows, summarise).toArrow().to_batches():
+        total[sums["slice"].to_numpy()] = sums["total"].flatten().to_numpy().reshape(-1, SLICE_VALUES)
     return total.ravel()[:size].reshape(shape)

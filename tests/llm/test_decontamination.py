@@ -1,5 +1,6 @@
 import random
 import re
+import tracemalloc
 from functools import cache
 
 import numpy as np
@@ -15,7 +16,7 @@ from hazeline.llm.decontamination import (
     find_contamination,
     heaviest_common_subsequence,
 )
-from hazeline.llm.passages import PASSAGE_WORDS, TERMS, LatentSpace, Passages, TermWeights, bags
+from hazeline.llm.passages import FREQUENT_TERMS, PASSAGE_WORDS, TERMS, LatentSpace, Passages, TermWeights, bags
 from tests.builders import frame
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.texts import ODD_TEXTS, documents, prose
@@ -78,6 +79,32 @@ def test_every_row_counts_once_whichever_terms_are_frequent(spark, frequent_term
     assert space.singular_values == pytest.approx(np.linalg.svd(vectors[:, 1:21], compute_uv=False), rel=1e-5)
 
 
+@pytest.mark.parametrize("frequent_terms", [128, 129, 200], ids=["full tiles", "one term more", "all"])
+def test_pairs_of_terms_count_once_across_tiles(spark, frequent_terms):
+    draw = np.random.default_rng(0)
+    terms, scales = draw.integers(0, 1500, (2000, PASSAGE_WORDS)).astype(np.int32), draw.random(2000)
+    weights = TermWeights(np.append(0, draw.integers(8, 17, TERMS - 1)).astype(np.uint8), len(terms), 1.0)
+    vectors = np.array([np.bincount(row, minlength=1500).clip(max=2) for row in terms]) * weights.idf(np.arange(1500))
+    vectors *= (scales / np.linalg.norm(vectors, axis=1))[:, None]
+
+    rows = spark.createDataFrame(pa.table({"terms": [row.tobytes() for row in terms], "weight": scales}))
+    space = LatentSpace(rows, weights, np.arange(200), rank=199, frequent_terms=frequent_terms)
+    assert space.singular_values == pytest.approx(np.linalg.svd(vectors[:, 1:200], compute_uv=False), rel=1e-5)
+
+
+def test_fitting_a_space_does_not_collect_the_sums_of_all_pairs_of_terms(spark):
+    terms = np.random.default_rng(0).integers(1, FREQUENT_TERMS, (600, PASSAGE_WORDS)).astype(np.int32)
+    weights = TermWeights(np.append(0, np.full(TERMS - 1, 8)).astype(np.uint8), len(terms), 1.0)
+    rows = spark.createDataFrame(pa.table({"terms": [row.tobytes() for row in terms], "weight": np.ones(len(terms))}))
+    tracemalloc.start()
+    try:
+        LatentSpace(rows, weights, np.arange(FREQUENT_TERMS), rank=5)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * FREQUENT_TERMS**2 // 2
+
+
 def test_cosines_are_those_of_an_exact_svd_of_all_passages_of_a_large_corpus(spark, monkeypatch):
     spaces = []
 
